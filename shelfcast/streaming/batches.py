@@ -1,0 +1,28 @@
+"""Handling micro-batches, and reading no more of a large saved table than a batch touches."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+MAX_LISTED_VALUES = 1000
+
+
+def covering(rows: DataFrame, column: str) -> str:
+    """A condition that every non-null value of an integer column meets, and that Parquet scans can skip by.
+
+    It lists the values if they are few, and otherwise gives their range.
+    """
+    values = rows.select(column).dropna()
+    listed = [str(row[0]) for row in values.distinct().take(MAX_LISTED_VALUES + 1)]
+    if len(listed) > MAX_LISTED_VALUES:
+        lowest, highest = values.selectExpr(f"min({column})", f"max({column})").first()
+        return f"({column} BETWEEN {lowest} AND {highest})"
+    return f"({column} IN ({', '.join(listed)}))" if listed else "false"
+
+
+def each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """A writer that hands each batch's new or changed rows, and the batch's number, to a function."""
+    return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
