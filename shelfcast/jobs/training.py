@@ -16,11 +16,11 @@ from shelfcast.analysis.accuracy import forecast_errors, with_actual_sales
 from shelfcast.columns import ROW_KEY, SPINE, builtin_inputs, recent_means
 from shelfcast.functions.names import named
 from shelfcast.jobs.workspace import Workspace
-from shelfcast.model.boosting import TrainingSet
 from shelfcast.model.linear import fit_linear, predict_linear
 from shelfcast.model.models import Models
 from shelfcast.model.scoring import predict
 from shelfcast.model.training import ModelFolder, compare_powers, train_models
+from shelfcast.model.training_set import TrainingSet
 from shelfcast.model.tuning import choose_settings, constant_errors
 from shelfcast.operators.panel import Panel
 from shelfcast.plans.features import feature_table, grid_table, training_rows, validation_table

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 # The column that names the model which a row belongs to: its store, or one value for a chain-wide model.
 OWNER = "_owner"
-CHUNK_BYTES = 32 << 20
+CHUNK_BYTES = 16 << 20
 
 
 def chunks_by_owner(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
@@ -38,6 +38,23 @@ def _split(batches: list[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]
         yield owner, rows.slice(start, size)
 
 
+def to_bytes(chunk: pa.RecordBatch) -> bytes:
+    """A chunk as one compressed value, which Spark can store and hand back without converting its rows."""
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    with pa.ipc.new_stream(sink, chunk.schema, options=options) as writer:
+        writer.write_batch(chunk)
+    return sink.getvalue().to_pybytes()
+
+
+def stored_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """The owners and chunks in batches whose column ``chunk`` was made by ``to_bytes``."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    for batch in batches:
+        for owner, cell in zip(batch[OWNER].to_pylist(), batch["chunk"]):
+            yield owner, pa.ipc.open_stream(cell.as_py(), options=options).read_next_batch()
+
+
 def is_text(column: pa.Array) -> bool:
     """Whether a column holds categories and not numbers."""
     return pa.types.is_string(column.type) or pa.types.is_large_string(column.type)

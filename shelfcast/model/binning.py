@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.names import listed, named, quoted
-from shelfcast.model.batches import OWNER, as_floats, chunks_by_owner, is_text
+from shelfcast.model.batches import OWNER, as_floats, chunks_by_owner, is_text, stored_chunks
 from shelfcast.sources.scratch import ship_package
 
 # Bin edges for training have this many significant bits, which tells apart values that differ by 0.8%.
@@ -27,16 +27,17 @@ MERGE_GROUPS = 256
 Summary = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def training_bins(rows: DataFrame, inputs: Sequence[str], max_bins: int, owner: str = "store_id") -> DataFrame:
+def training_bins(chunks: DataFrame, inputs: Sequence[str], max_bins: int) -> DataFrame:
     """Per model (``store_id``) and ``feature``, its bins' upper ``edges``, or its ``categories`` in order of code.
 
-    Every row counts and all sums are whole numbers, so the bins don't depend on how the rows are partitioned.
+    Every row of a training set's ``chunks`` counts and all sums are whole numbers, so the bins don't depend on
+    how the rows are partitioned.
     The last bin of a number is open-ended. The last bin of a text is for values too rare to get their own.
     """
     keys = ["store_id", "feature"]
     by_input = f"PARTITION BY {listed(keys)}"
     counts = (
-        _weighted_values(rows, inputs, owner, _rounded_up)
+        _weighted_values(chunks, stored_chunks, inputs, _rounded_up)
         .groupBy(*keys, "value", "text")
         .agg(*named(weight="sum(weight)"))
         .selectExpr("*", f"rank() OVER ({by_input} ORDER BY if(text IS NULL, 0, weight) DESC, text) AS place")
@@ -63,7 +64,8 @@ def quantile_edges(rows: DataFrame, inputs: Sequence[str], bins: int) -> DataFra
     most 0.1% of ``n_values``, the exact number of non-null values.
     """
     keys = ["store_id", "feature"]
-    points = _weighted_values(rows, inputs, "store_id", _evenly_ranked).selectExpr(
+    owned = rows.selectExpr(f"store_id AS {OWNER}", *map(quoted, inputs))
+    points = _weighted_values(owned, chunks_by_owner, inputs, _evenly_ranked).selectExpr(
         "*", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group"
     )
     merged = (
@@ -95,7 +97,7 @@ def _with_running_weight(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _weighted_values(rows: DataFrame, inputs: Sequence[str], owner: str, summary: Summary) -> DataFrame:
+def _weighted_values(source: DataFrame, chunks_in: Callable, inputs: Sequence[str], summary: Summary) -> DataFrame:
     """Per chunk and input, the counts of its texts or the summary of its finite numbers."""
 
     def summarize(column: pa.Array) -> dict:
@@ -107,15 +109,14 @@ def _weighted_values(rows: DataFrame, inputs: Sequence[str], owner: str, summary
         return {"value": values, "text": pa.nulls(len(values), pa.string()), "weight": weights}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for store, chunk in chunks_by_owner(batches):
+        for store, chunk in chunks_in(batches):
             parts = [pa.record_batch(summarize(chunk[name])) for name in inputs]
             points = pa.concat_batches(parts)
             features = pa.array(inputs).take(np.repeat(np.arange(len(inputs)), [len(part) for part in parts]))
             yield points.append_column("feature", features).append_column("store_id", pa.repeat(store, len(points)))
 
-    ship_package(rows.sparkSession)
-    owned = rows.selectExpr(f"{owner} AS {OWNER}", *map(quoted, inputs))
-    return owned.mapInArrow(run, "value double, text string, weight bigint, feature string, store_id string")
+    ship_package(source.sparkSession)
+    return source.mapInArrow(run, "value double, text string, weight bigint, feature string, store_id string")
 
 
 def _run_ends(values: np.ndarray) -> np.ndarray:

@@ -9,27 +9,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.columns import ROW_KEY
-from shelfcast.functions.names import listed, quoted
 from shelfcast.model import tweedie
-from shelfcast.model.batches import OWNER, as_floats, chunks_by_owner
 from shelfcast.model.binned import Binning, Block
 from shelfcast.model.diagnostics import total_errors
 from shelfcast.model.splits import Round, grow_trees
+from shelfcast.model.training_set import TrainingSet
 from shelfcast.settings import Boosting
 from shelfcast.sources import schemas
-from shelfcast.sources.scratch import checkpoint, scratch_path, ship_package
+from shelfcast.sources.scratch import checkpoint, scratch_path
 from shelfcast.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -42,6 +39,8 @@ LEAVES_PER_WAVE = 1 << 17
 SETTLE_STEPS = 150
 # Settled scores are checkpointed after this many trees, which bounds the work that a lost executor undoes.
 TREES_PER_CHECKPOINT = 25
+# Finished nodes and errors are written out whenever there are more than this many.
+MAX_HELD_ROWS = 500_000
 
 NODES = schemas.TREES | {"tweedie_power": "double"}
 ERRORS = {
@@ -61,26 +60,6 @@ BLOCK_ERRORS = pa.list_(
 )
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Labelled rows and the parts that their columns play. All but ``rows`` and ``inputs`` are SQL expressions.
-
-    Attributes:
-        rows: Modelling rows with ``id``, ``d`` and a label ``sales`` that is at least 0.
-        owner: The name of the model that a row belongs to.
-        train: Whether trees may learn from a row.
-        valid: Whether a row counts towards the validation error. It may be a training row too.
-        offset: The score that a row starts from.
-    """
-
-    rows: DataFrame
-    inputs: Sequence[str]
-    owner: str = "store_id"
-    train: str = "true"
-    valid: str = "false"
-    offset: str = "0D"
-
-
 def waves(stores: Sequence[str], boosting: Boosting, n_candidates: int = 1) -> Iterator[Sequence[str]]:
     """Cut stores into the groups that ``boost`` takes at once."""
     size = min(STORES_PER_WAVE, max(1, LEAVES_PER_WAVE // (boosting.max_leaves * n_candidates)))
@@ -111,7 +90,7 @@ def boost(
                 yield row | models[model] | {"tree_no": number}
 
     nodes, errors = _Spool(spark, NODES), _Spool(spark, ERRORS)
-    cached = checkpoint(_binned_blocks(training, binnings, len(powers))).persist()
+    cached = training.blocks(binnings, len(powers)).persist()
     n_tasks = cached.rdd.getNumPartitions()
     blocks, pending, checkpointed = cached, [], 0
     try:
@@ -141,37 +120,6 @@ def node_ids_per_model(boosting: Boosting) -> int:
     return boosting.rounds * 2 * boosting.max_leaves
 
 
-def _binned_blocks(training: TrainingSet, binnings: dict[str, Binning], n_candidates: int) -> DataFrame:
-    spark = training.rows.sparkSession
-    groups = {store: group for group, store in enumerate(binnings)}
-    shared = spark.sparkContext.broadcast(binnings)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for store, chunk in chunks_by_owner(batches):
-            block = Block(
-                group=groups[store],
-                bins=shared.value[store].apply(chunk),
-                scores=np.tile(as_floats(chunk["_offset"]), (n_candidates, 1)),
-                label=as_floats(chunk["_label"]),
-                ticket=chunk["_ticket"].to_numpy(),
-                train=chunk["_train"].to_numpy(zero_copy_only=False),
-                valid=chunk["_valid"].to_numpy(zero_copy_only=False),
-            )
-            yield pa.record_batch(block.as_row())
-
-    ship_package(spark)
-    rows = training.rows.selectExpr(
-        f"{training.owner} AS {OWNER}",
-        "sales AS _label",
-        f"{training.offset} AS _offset",
-        f"xxhash64({listed(ROW_KEY)}) AS _ticket",
-        f"{training.train} AS _train",
-        f"{training.valid} AS _valid",
-        *map(quoted, training.inputs),
-    )
-    return rows.where(F.col(OWNER).isin(list(groups))).mapInArrow(run, Block.SCHEMA)
-
-
 def _settled_blocks(blocks: DataFrame, pending: Sequence[Broadcast], rate: float) -> DataFrame:
     """The blocks with the pending trees added to their scores, and with their ``errors`` after each of these."""
     schema = f"{Block.SCHEMA}, errors {from_arrow_type(BLOCK_ERRORS).simpleString()}"
@@ -207,9 +155,7 @@ def _report(errors: Sequence[dict], boosting: Boosting) -> None:
 class _Spool:
     """Rows that are made between passes. They move to the shared folder as they pile up, to keep memory bounded."""
 
-    MAX_HELD = 500_000
-
-    def __init__(self, spark, types: dict[str, str]):
+    def __init__(self, spark: SparkSession, types: dict[str, str]):
         self.spark = spark
         self.schema = to_arrow_schema(StructType.fromDDL(schemas.ddl(types)))
         self.spilled = Table(spark, scratch_path(spark))
@@ -217,7 +163,7 @@ class _Spool:
 
     def add(self, rows: Iterator[dict] | Sequence[dict]) -> None:
         self.held.append(pa.RecordBatch.from_pylist(list(rows), self.schema))
-        if sum(map(len, self.held)) > self.MAX_HELD:
+        if sum(map(len, self.held)) > MAX_HELD_ROWS:
             self.spilled.append(self._held_frame())
             self.held = []
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -27,15 +29,14 @@ def fit_linear(training: DataFrame, power: float) -> dict[str, float]:
     coefficients = dict.fromkeys(["intercept", *TERMS], 0.0)
     rows = training.where(USABLE).select(*named(label="sales", **TERMS)).persist()
     try:
-        varies = rows.agg(*named(n_rows="count(*)", **{name: f"min({name}) < max({name})" for name in TERMS})).first()
-        if not varies.n_rows:
-            return coefficients
+        varies = rows.agg(*named(mean="avg(label)", **{name: f"min({name}) < max({name})" for name in TERMS})).first()
         terms = [name for name in TERMS if varies[name]]
-        design = rows.select("label", array_to_vector(F.expr(array_of(["1D", *terms]))).alias("features"))
-        estimator = GeneralizedLinearRegression(
-            family="tweedie", variancePower=power, linkPower=0.0, fitIntercept=False, tol=1e-9, maxIter=100
-        )
-        return coefficients | dict(zip(["intercept", *terms], map(float, estimator.fit(design).coefficients)))
+        if not terms:
+            return coefficients | {"intercept": math.log(varies.mean) if varies.mean else 0.0}
+        design = rows.select("label", array_to_vector(F.expr(array_of(terms))).alias("features"))
+        estimator = GeneralizedLinearRegression(family="tweedie", variancePower=power, linkPower=0.0)
+        fitted = estimator.setTol(1e-10).setMaxIter(100).fit(design)
+        return coefficients | {"intercept": fitted.intercept} | dict(zip(terms, fitted.coefficients.values.tolist()))
     finally:
         rows.unpersist()
 

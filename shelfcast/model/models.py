@@ -21,7 +21,6 @@ from shelfcast.sources.tables import StoreTable, one_file_per_store
 
 BROADCAST_BYTES = 64 << 20
 NODE_BYTES = 100
-# When models are too large to broadcast, a task gets one model and about this many rows.
 ROWS_PER_SHARD = 500_000
 
 # Takes a model and a chunk of its rows; returns the result's columns by name.
@@ -37,11 +36,14 @@ class Models:
 
     Attributes:
         covers_all: Whether a store without nodes has a model of no trees, which predicts 1, instead of no model.
+        broadcast_bytes: Up to this size all models together are broadcast.
+        rows_per_shard: Beyond that size, a task gets one model and about this many rows at a time.
     """
 
     trees: DataFrame
     covers_all: bool = False
     broadcast_bytes: int = BROADCAST_BYTES
+    rows_per_shard: int = ROWS_PER_SHARD
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, stores: Collection[str] | None = None) -> Models:
@@ -77,7 +79,7 @@ class Models:
         kernel: Kernel,
         schema: str,
         owner: str = "store_id",
-        rows_per_shard: int = ROWS_PER_SHARD,
+        days_per_row: int = 1,
     ) -> DataFrame:
         """Run a kernel on chunks of rows together with their model. Rows without a model are left out.
 
@@ -88,12 +90,13 @@ class Models:
             columns: What the kernel gets to see of the rows.
             schema: The columns that the kernel returns.
             owner: SQL for the name of a row's model.
+            days_per_row: How many days each row holds, if the rows are packed series.
         """
         ship_package(rows.sparkSession)
         owned = rows.selectExpr(f"{owner} AS {OWNER}", *map(quoted, dict.fromkeys(columns)))
         if (self._summary.size or 0) <= self.broadcast_bytes:
             return self._apply_in_place(owned, kernel, schema)
-        return self._apply_by_shard(stage(owned), kernel, schema, rows_per_shard)
+        return self._apply_by_shard(stage(owned), kernel, schema, max(self.rows_per_shard // days_per_row, 1))
 
     @cached_property
     def _summary(self) -> Row:

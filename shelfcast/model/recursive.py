@@ -17,7 +17,7 @@ from shelfcast.columns import recent_means
 from shelfcast.functions.names import listed, named
 from shelfcast.model.batches import OWNER, as_floats
 from shelfcast.model.forest import Forest
-from shelfcast.model.models import ROWS_PER_SHARD, Models, typed_like
+from shelfcast.model.models import Models, typed_like
 from shelfcast.settings import Settings
 from shelfcast.sources.schemas import ddl
 
@@ -57,7 +57,7 @@ def recursive_forecast(tail: DataFrame, models: Models, settings: Settings, keep
 
     result = {"id": "string", "d": "int", "step": "int", "store_id": "string", "prediction": "double"}
     schema = ddl(result | typed_like(tail, keep))
-    return models.apply(series, ["id", "past", "future"], kernel, schema, rows_per_shard=ROWS_PER_SHARD // settings.horizon)
+    return models.apply(series, ["id", "past", "future"], kernel, schema, days_per_row=settings.horizon)
 
 
 def _unnest(lists: pa.ListArray) -> tuple[pa.RecordBatch, np.ndarray]:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.columns import SPINE
 from shelfcast.functions.names import named
 from shelfcast.model.binning import training_bins
-from shelfcast.model.boosting import ERRORS, TrainingSet, boost, node_ids_per_model, waves
+from shelfcast.model.boosting import ERRORS, boost, node_ids_per_model, waves
 from shelfcast.model.models import Models
 from shelfcast.model.scoring import predict
+from shelfcast.model.training_set import TrainingSet
 from shelfcast.settings import Boosting
 from shelfcast.sources import schemas
 from shelfcast.sources.tables import StoreTable, Table, one_file_per_store
@@ -46,11 +47,11 @@ class ModelFolder:
         if not self.bins.exists():
             self.trees.create(schemas.ddl(schemas.TREES), **notes)
             self.errors.create(schemas.ddl(ERRORS))
-            # The label is binned too, so that a store whose inputs are all null is still listed.
-            learned = training.rows.where(training.train)
-            self.bins.write(training_bins(learned, [*training.inputs, "sales"], boosting.max_bins, training.owner), **notes)
+            # The label is binned too, so that every owner of a row is listed, even if all its inputs are null.
+            bins = training_bins(training.chunks.where("train"), [*training.inputs, "_label"], boosting.max_bins)
+            self.bins.write(bins, **notes)
         self.bins.require_notes(**notes)
-        return sorted(row.store_id for row in self.bins.read().where("feature = 'sales'").select("store_id").collect())
+        return sorted(row.store_id for row in self.bins.read().where("feature = '_label'").select("store_id").collect())
 
 
 def train_models(training: TrainingSet, boosting: Boosting, folder: ModelFolder, start: Models | None = None) -> Models:

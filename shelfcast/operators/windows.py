@@ -51,17 +51,19 @@ def _by_running_sums(rows: DataFrame, order: str, value: str, lags: list[str], s
     The high and low bits of the squares are summed apart, which keeps the sums exact for any int.
     """
     square = f"bigint({value}) * {value}"
+    terms = {
+        "n": f"int({value} IS NOT NULL)",
+        "total": value,
+        "high": f"shiftright({square}, {LOW_BITS})",
+        "low": f"{square} & {2**LOW_BITS - 1}",
+    }
     so_far = f"OVER ({order} ROWS UNBOUNDED PRECEDING)"
-    running = f"""struct(
-        count({value}) {so_far} AS n,
-        sum(coalesce({value}, 0)) {so_far} AS total,
-        sum(coalesce(shiftright({square}, {LOW_BITS}), 0)) {so_far} AS high,
-        sum(coalesce({square} & {2**LOW_BITS - 1}, 0)) {so_far} AS low
-    ) AS _sums"""
+    running = ", ".join(f"coalesce(sum(double({term})) {so_far}, 0D) AS {name}" for name, term in terms.items())
+    nothing = f"struct({', '.join(f'0D AS {name}' for name in terms)})"
     ends = sorted({back for _, _, shift, span in statistics for back in (shift, shift + span)})
 
-    def within(field: str, shift: int, span: int) -> str:
-        return f"(_sums_{shift}.{field} - coalesce(_sums_{shift + span}.{field}, 0))"
+    def within(term: str, shift: int, span: int) -> str:
+        return f"(_sums_{shift}.{term} - _sums_{shift + span}.{term})"
 
     features = []
     for name, statistic, shift, span in statistics:
@@ -71,8 +73,8 @@ def _by_running_sums(rows: DataFrame, order: str, value: str, lags: list[str], s
         features.append(f"if({within('n', shift, span)} = {span}, {result}, NULL) AS {name}")
 
     return (
-        rows.selectExpr("*", running)
-        .selectExpr("*", *lags, *(f"lag(_sums, {back}) OVER ({order}) AS _sums_{back}" for back in ends))
+        rows.selectExpr("*", f"struct({running}) AS _sums")
+        .selectExpr("*", *lags, *(f"lag(_sums, {back}, {nothing}) OVER ({order}) AS _sums_{back}" for back in ends))
         .selectExpr("*", *features)
         .drop("_sums", *(f"_sums_{back}" for back in ends))
     )

@@ -21,6 +21,8 @@ RUNTIME_SETTINGS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # The modelling table alone has more generated classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "3000",
     # Training replaces its checkpoint again and again, and needs only the newest.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -136,4 +136,4 @@ DEFAULTS = Settings()
 FULL_BOOSTING = Boosting()
 
 # A few small trees with long steps: a usable model from a few dozen passes over the data.
-QUICK_BOOSTING = Boosting(rounds=10, learning_rate=0.45, max_leaves=8, min_leaf_rows=50)
+QUICK_BOOSTING = Boosting(rounds=8, learning_rate=0.5, max_leaves=8, min_leaf_rows=100)

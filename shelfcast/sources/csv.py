@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shelfcast.columns import SERIES
+from shelfcast.columns import PRICE_KEY, SERIES
 from shelfcast.functions.dates import day_of_column
+from shelfcast.operators.keys import require
 from shelfcast.sources import schemas
 from shelfcast.sources.tables import Table
 
@@ -35,15 +36,20 @@ def read_sales(spark: SparkSession, path: str, multiline: bool = False, cell_typ
 
 
 def read_prices(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """Weekly prices."""
-    return _read_by_name(spark, path, _header(spark, path, multiline), schemas.PRICES, multiline)
+    """Weekly prices. NaN and infinity may be spelled in any of the usual ways, of which the CSV parser knows one."""
+    types = schemas.PRICES | {"sell_price": "string"}
+    rows = _read_by_name(spark, path, _header(spark, path, multiline), types, multiline)
+    readable = "sell_price IS NULL OR try_cast(sell_price AS double) IS NOT NULL"
+    checked = require(rows, readable, "the price file has an unreadable price", list(types))
+    return checked.selectExpr(*PRICE_KEY, "try_cast(sell_price AS double) AS sell_price")
 
 
 def read_calendar(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The calendar. An empty event is null."""
     header = _header(spark, path, multiline)
-    synonyms = {other: name for other, name in schemas.CALENDAR_SYNONYMS.items() if name not in header}
-    return _read_by_name(spark, path, [synonyms.get(name, name) for name in header], schemas.CALENDAR, multiline)
+    in_file = [name if name in header else schemas.CALENDAR_SYNONYMS.get(name, name) for name in schemas.CALENDAR]
+    rows = _read_by_name(spark, path, header, dict(zip(in_file, schemas.CALENDAR.values())), multiline)
+    return rows.select(*in_file).toDF(*schemas.CALENDAR)
 
 
 def read_template(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -77,10 +83,8 @@ def _read_by_name(
     missing = sorted(set(types) - set(header))
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
-    unused = {f"_unused_{position}" for position, name in enumerate(header) if name not in types}
-    layout = dict(
-        (name, types[name]) if name in types else (f"_unused_{position}", "string")
-        for position, name in enumerate(header)
-    )
-    reader = spark.read.options(**DIALECT, multiLine=multiline, mode="FAILFAST")
-    return reader.csv(path, schemas.ddl(layout)).drop(*unused)
+    layout = {name: types.get(name, "string") for name in header}
+    # Spark compares every file's header with this one, unless it had to make up a name for an unnamed column.
+    unnamed = any(name == f"_c{position}" for position, name in enumerate(header))
+    reader = spark.read.options(**DIALECT, multiLine=multiline, mode="FAILFAST", enforceSchema=unnamed)
+    return reader.csv(path, schemas.ddl(layout)).drop(*(name for name in header if name not in types))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,14 +63,14 @@ class ParquetInputs:
 
         If the folder has them as ``<name>.csv``, those files are used. Otherwise they are exported, once.
         """
-        if all(files.exists(self.spark, f"{self.folder}/{name}.csv") for name in names):
-            return CsvInputs(self.spark, self.folder)
+        delivered = {name: f"{self.folder}/{name}.csv" for name in names}
+        if all(files.exists(self.spark, path) for path in delivered.values()):
+            return CsvInputs(self.spark, delivered)
         exports = {name: csv.CsvTable(self.spark, f"{export_folder}/{name}") for name in names}
         for name, export in exports.items():
             if not export.exists():
                 export.write(self.table(name))
-        paths = {name: export.folders()[0] for name, export in exports.items()}
-        return CsvInputs(self.spark, export_folder, paths, multiline=True)
+        return CsvInputs(self.spark, {name: export.folders()[0] for name, export in exports.items()}, multiline=True)
 
 
 @dataclass(frozen=True)
@@ -78,36 +78,32 @@ class CsvInputs:
     """The four raw inputs as CSV with headers, each a file or a folder of files.
 
     Attributes:
-        paths: Where a table is, by its name, if not at ``<folder>/<name>.csv``.
+        paths: Where ``sales_wide``, ``weekly_prices``, ``day_calendar`` and ``forecast_template`` are.
         multiline: Allow line breaks inside quoted fields. A file is then read by a single task.
         cell_type: ``int`` for counted goods, ``double`` for goods sold by weight.
     """
 
     spark: SparkSession
-    folder: str
-    paths: Mapping[str, str] = field(default_factory=dict)
+    paths: Mapping[str, str]
     multiline: bool = False
     cell_type: str = "int"
 
     def sales(self) -> DataFrame:
         """Daily unit sales, with a row per series and a column per day."""
-        return csv.read_sales(self.spark, self._path("sales_wide"), self.multiline, self.cell_type)
+        return csv.read_sales(self.spark, self.paths["sales_wide"], self.multiline, self.cell_type)
 
     def prices(self) -> DataFrame:
         """The shelf price per store, item and week."""
-        return csv.read_prices(self.spark, self._path("weekly_prices"), self.multiline)
+        return csv.read_prices(self.spark, self.paths["weekly_prices"], self.multiline)
 
     def calendar(self) -> Calendar:
         """The checked calendar."""
-        return Calendar.check(csv.read_calendar(self.spark, self._path("day_calendar"), self.multiline))
+        return Calendar.check(csv.read_calendar(self.spark, self.paths["day_calendar"], self.multiline))
 
     def template(self) -> DataFrame:
         """The ids to report."""
-        return csv.read_template(self.spark, self._path("forecast_template"), self.multiline)
+        return csv.read_template(self.spark, self.paths["forecast_template"], self.multiline)
 
     def panel(self, settings: Settings) -> Panel:
         """Sales, prices and calendar, checked and ready to build features from. The prices are parsed only once."""
         return Panel.from_wide(self.sales(), stage(self.prices()), self.calendar(), settings)
-
-    def _path(self, name: str) -> str:
-        return self.paths.get(name, f"{self.folder}/{name}.csv")

@@ -16,7 +16,7 @@ CALENDAR = {
     **dict.fromkeys(BENEFIT_FLAGS.values(), "int"),
 }
 # Other names under which a calendar file may hold these columns.
-CALENDAR_SYNONYMS = {"date": "date_text", "month": "month_no", "year": "year_no"}
+CALENDAR_SYNONYMS = {"date_text": "date", "month_no": "month", "year_no": "year"}
 
 TEMPLATE = {"id": "string"}
 

@@ -48,3 +48,13 @@ def _assert_same_column(name: str, actual: pa.ChunkedArray, expected: pa.Chunked
         differs = pc.not_equal(actual, expected)
         first = [column.filter(differs)[:3].to_pylist() for column in (actual, expected)]
         assert not first[0], f"{name} has {first[0]} in the place of {first[1]}"
+
+
+def column(rows: DataFrame, name: str, *order: str) -> list:
+    """One column's values, in the order of other columns."""
+    return [row[name] for row in sorted(rows.collect(), key=lambda row: [row[key] for key in order])]
+
+
+def files_in(folder: Path) -> dict[Path, int]:
+    """Every file under a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
