@@ -184,6 +184,6 @@ def tweedie_linear_baseline(
 def _train_per_store(
     work: Workspace, panel: Panel, boosting: Boosting, inputs: Sequence[str], start: Models | None = None
 ) -> Models:
-    settings = panel.settings
-    training = TrainingSet(training_rows(feature_table(panel), settings), inputs, valid=f"d > {settings.cutoff_day}")
-    return train_models(training, boosting, ModelFolder(work.spark, work.path("models")), start)
+    rows = training_rows(feature_table(panel), panel.settings)
+    training = TrainingSet(rows, inputs, valid=f"d > {panel.settings.cutoff_day}", start=start)
+    return train_models(training, boosting, ModelFolder(work.spark, work.path("models")))

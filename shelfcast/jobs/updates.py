@@ -9,6 +9,7 @@ from shelfcast.columns import PRICE_KEY, ROW_KEY, window_names
 from shelfcast.functions.names import named
 from shelfcast.functions.numbers import units
 from shelfcast.jobs.workspace import Workspace
+from shelfcast.operators.keys import covering
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.prices import distinct_prices
 from shelfcast.operators.reports import REPORT_ORDER, in_arrival_order, standing_reports, with_reported_sales
@@ -36,7 +37,7 @@ def upsert_sales_history(
         unranked = (f"cast(NULL AS {schemas.REPORTS[name]}) AS {name}" for name in REPORT_ORDER)
         history.write(cells.selectExpr(*ROW_KEY, "sales", *unranked))
     for batch in in_arrival_order(work.inputs.reports(), n_batches):
-        history.merge(standing_reports(batch))
+        history.merge(standing_reports(batch), within=covering(batch, "d"))
     return history.read().select(*ROW_KEY, "sales", "report_id")
 
 

@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.names import listed, named, quoted
-from shelfcast.model.batches import OWNER, as_floats, chunks_by_owner, is_text, stored_chunks
+from shelfcast.model.batches import OWNER, as_floats, chunks_by_owner, is_text
+from shelfcast.model.training_set import LABEL, TrainingSet, learned_chunks
 from shelfcast.sources.scratch import ship_package
 
 # Bin edges for training have this many significant bits, which tells apart values that differ by 0.8%.
@@ -27,17 +28,17 @@ MERGE_GROUPS = 256
 Summary = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def training_bins(chunks: DataFrame, inputs: Sequence[str], max_bins: int) -> DataFrame:
+def training_bins(training: TrainingSet, max_bins: int) -> DataFrame:
     """Per model (``store_id``) and ``feature``, its bins' upper ``edges``, or its ``categories`` in order of code.
 
-    Every row of a training set's ``chunks`` counts and all sums are whole numbers, so the bins don't depend on
-    how the rows are partitioned.
+    Every row counts and all sums are whole numbers, so the bins don't depend on how the rows are partitioned.
     The last bin of a number is open-ended. The last bin of a text is for values too rare to get their own.
+    The label is binned too, so that every model with a training row appears, even if all its inputs are null.
     """
     keys = ["store_id", "feature"]
     by_input = f"PARTITION BY {listed(keys)}"
     counts = (
-        _weighted_values(chunks, stored_chunks, inputs, _rounded_up)
+        _weighted_values(training.chunks, learned_chunks, [*training.inputs, LABEL], _rounded_up)
         .groupBy(*keys, "value", "text")
         .agg(*named(weight="sum(weight)"))
         .selectExpr("*", f"rank() OVER ({by_input} ORDER BY if(text IS NULL, 0, weight) DESC, text) AS place")

@@ -26,7 +26,7 @@ from shelfcast.model.splits import Round, grow_trees
 from shelfcast.model.training_set import TrainingSet
 from shelfcast.settings import Boosting
 from shelfcast.sources import schemas
-from shelfcast.sources.scratch import checkpoint, scratch_path
+from shelfcast.sources.scratch import cache_large_rows, checkpoint, scratch_path
 from shelfcast.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -90,7 +90,7 @@ def boost(
                 yield row | models[model] | {"tree_no": number}
 
     nodes, errors = _Spool(spark, NODES), _Spool(spark, ERRORS)
-    cached = training.blocks(binnings, len(powers)).persist()
+    cached = cache_large_rows(training.blocks(binnings, len(powers)))
     n_tasks = cached.rdd.getNumPartitions()
     blocks, pending, checkpointed = cached, [], 0
     try:
@@ -104,7 +104,7 @@ def boost(
             if number < boosting.rounds:
                 if number - checkpointed >= TREES_PER_CHECKPOINT:
                     settled, checkpointed = checkpoint(settled), number
-                settled.persist()
+                cache_large_rows(settled)
             measured = [row | models[row["model"]] for row in _measure(settled, number - len(pending) + 1)]
             _report(measured, boosting)
             errors.add(measured)

@@ -126,7 +126,12 @@ class Models:
 
     def _apply_by_shard(self, rows: DataFrame, kernel: Kernel, schema: str, rows_per_shard: int) -> DataFrame:
         shards = rows.groupBy(OWNER).agg(*named(_shards=f"ceil(count(*) / {rows_per_shard})"))
-        sharded = rows.join(shards, OWNER).selectExpr("* EXCEPT (_shards)", "pmod(xxhash64(*), _shards) AS _shard")
+        # A row's place in the staged files tells even equal rows apart, and is the same when a task is retried.
+        sharded = (
+            rows.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS _place")
+            .join(shards, OWNER)
+            .selectExpr("* EXCEPT (_place, _shards)", "pmod(_place, _shards) AS _shard")
+        )
         copies = self.trees.join(shards.withColumnRenamed(OWNER, "store_id"), "store_id").selectExpr(
             "* EXCEPT (_shards)", "explode(sequence(0L, _shards - 1)) AS _copy"
         )

@@ -3,17 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict, replace
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.columns import SPINE
 from shelfcast.functions.names import named
 from shelfcast.model.binning import training_bins
 from shelfcast.model.boosting import ERRORS, boost, node_ids_per_model, waves
 from shelfcast.model.models import Models
-from shelfcast.model.scoring import predict
-from shelfcast.model.training_set import TrainingSet
+from shelfcast.model.training_set import LABEL, TrainingSet
 from shelfcast.settings import Boosting
 from shelfcast.sources import schemas
 from shelfcast.sources.tables import StoreTable, Table, one_file_per_store
@@ -47,26 +45,19 @@ class ModelFolder:
         if not self.bins.exists():
             self.trees.create(schemas.ddl(schemas.TREES), **notes)
             self.errors.create(schemas.ddl(ERRORS))
-            # The label is binned too, so that every owner of a row is listed, even if all its inputs are null.
-            bins = training_bins(training.chunks.where("train"), [*training.inputs, "_label"], boosting.max_bins)
-            self.bins.write(bins, **notes)
+            self.bins.write(training_bins(training, boosting.max_bins), **notes)
         self.bins.require_notes(**notes)
-        return sorted(row.store_id for row in self.bins.read().where("feature = '_label'").select("store_id").collect())
+        return sorted(row.store_id for row in self.bins.read().where(f"feature = '{LABEL}'").select("store_id").collect())
 
 
-def train_models(training: TrainingSet, boosting: Boosting, folder: ModelFolder, start: Models | None = None) -> Models:
+def train_models(training: TrainingSet, boosting: Boosting, folder: ModelFolder) -> Models:
     """Fit and save a model for every store that has training rows, and load the models back.
 
-    Stores are saved wave by wave, and those that the folder already holds are kept as they are.
-
-    Args:
-        start: Models to extend. Their trees stay as they are, rows start from their scores, and the new trees are
-            numbered after theirs. A store that has none starts from a score of 0.
+    Stores are saved wave by wave, and those that the folder already holds are kept as they are. If the training
+    set starts from other models, their trees are saved unchanged and the new ones are numbered after them.
     """
-    first_id = 0
-    if start is not None:
-        training = _from_scores_of(training, start)
-        first_id = start.trees.selectExpr("coalesce(max(node_id) + 1, 0)").first()[0]
+    start = training.start
+    first_id = start.trees.selectExpr("coalesce(max(node_id) + 1, 0)").first()[0] if start else 0
     finished = folder.trees.stores()
     for stores in waves(folder.prepare(training, boosting), boosting):
         if not finished.issuperset(stores):
@@ -76,7 +67,7 @@ def train_models(training: TrainingSet, boosting: Boosting, folder: ModelFolder,
             folder.errors.append(errors)
             folder.trees.replace_stores(stores, one_file_per_store(_after(start, nodes, stores) if start else nodes))
         first_id += len(stores) * node_ids_per_model(boosting)
-    if start is not None:
+    if start:
         untrained = start.trees.where(~start.trees.store_id.isin(list(folder.trees.stores())))
         if not untrained.isEmpty():
             folder.trees.append(one_file_per_store(untrained))
@@ -90,12 +81,6 @@ def compare_powers(training: TrainingSet, boosting: Boosting, powers: Sequence[f
     return folder.error_history()
 
 
-def _from_scores_of(training: TrainingSet, start: Models) -> TrainingSet:
-    """The training set with each row starting from its score in the given models."""
-    keep = list(dict.fromkeys([*SPINE, *training.inputs]))
-    return replace(training, rows=predict(training.rows, start.covering_all(), keep), offset="ln(prediction)")
-
-
 def _after(start: Models, added: DataFrame, stores: Sequence[str]) -> DataFrame:
     """The given stores' starting trees, followed by the added ones."""
     kept = start.trees.where(start.trees.store_id.isin(list(stores)))

@@ -15,19 +15,24 @@ from shelfcast.columns import ROW_KEY
 from shelfcast.functions.names import listed, quoted
 from shelfcast.model.batches import OWNER, as_floats, chunks_by_owner, stored_chunks, to_bytes
 from shelfcast.model.binned import Binning, Block
+from shelfcast.model.forest import Forest
+from shelfcast.model.models import Models
 from shelfcast.sources.scratch import checkpoint, ship_package
 
+LABEL = "_label"
+CHUNKS = f"{OWNER} string, chunk binary"
+
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows and the parts that their columns play. All but ``rows`` and ``inputs`` are SQL expressions.
+    """Labelled rows and the parts that their columns play. ``owner``, ``train`` and ``valid`` are SQL.
 
     Attributes:
         rows: Modelling rows with ``id``, ``d`` and a label ``sales`` that is at least 0.
         owner: The name of the model that a row belongs to.
         train: Whether trees may learn from a row.
         valid: Whether a row counts towards the validation error. It may be a training row too.
-        offset: The score that a row starts from.
+        start: Models whose scores the rows start from. A row without one starts from 0.
     """
 
     rows: DataFrame
@@ -35,31 +40,24 @@ class TrainingSet:
     owner: str = "store_id"
     train: str = "true"
     valid: str = "false"
-    offset: str = "0D"
+    start: Models | None = None
 
     @cached_property
     def chunks(self) -> DataFrame:
-        """The rows, computed once, as a checkpoint of chunks that each have one owner and one value of ``train``."""
-
-        def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for owner, chunk in chunks_by_owner(batches):
-                learned = chunk["_train"].to_numpy(zero_copy_only=False)
-                parts = np.unique(learned).tolist()
-                for train in parts:
-                    part = chunk.filter(learned == train) if len(parts) > 1 else chunk
-                    yield pa.record_batch({OWNER: [owner], "train": [train], "chunk": [to_bytes(part)]})
-
-        ship_package(self.rows.sparkSession)
+        """The rows, computed once, as a checkpoint with a row per chunk."""
         rows = self.rows.selectExpr(
             f"{self.owner} AS {OWNER}",
-            "sales AS _label",
-            f"{self.offset} AS _offset",
+            f"sales AS {LABEL}",
             f"xxhash64({listed(ROW_KEY)}) AS _ticket",
             f"{self.train} AS _train",
             f"{self.valid} AS _valid",
             *map(quoted, self.inputs),
         )
-        return checkpoint(rows.mapInArrow(store, f"{OWNER} string, train boolean, chunk binary"))
+        if self.start is None:
+            ship_package(rows.sparkSession)
+            return checkpoint(rows.mapInArrow(_store_from_zero, CHUNKS))
+        self.start.require_inputs(self.inputs)
+        return checkpoint(self.start.covering_all().apply(rows, rows.columns[1:], _store_from_scores, CHUNKS, OWNER))
 
     def blocks(self, binnings: dict[str, Binning], n_candidates: int) -> DataFrame:
         """The rows of the owners whose bins are given, as ``Block`` rows with a score for each candidate model."""
@@ -72,7 +70,7 @@ class TrainingSet:
                     group=groups[owner],
                     bins=shared.value[owner].apply(chunk),
                     scores=np.tile(as_floats(chunk["_offset"]), (n_candidates, 1)),
-                    label=as_floats(chunk["_label"]),
+                    label=as_floats(chunk[LABEL]),
                     ticket=chunk["_ticket"].to_numpy(),
                     train=chunk["_train"].to_numpy(zero_copy_only=False),
                     valid=chunk["_valid"].to_numpy(zero_copy_only=False),
@@ -80,3 +78,21 @@ class TrainingSet:
                 yield pa.record_batch(block.as_row())
 
         return self.chunks.where(F.col(OWNER).isin(list(groups))).mapInArrow(bin_rows, Block.SCHEMA)
+
+
+def learned_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """In a task over ``TrainingSet.chunks``: each chunk's owner, and its rows that trees may learn from."""
+    for owner, chunk in stored_chunks(batches):
+        yield owner, chunk.filter(chunk["_train"]) if chunk["_train"].false_count else chunk
+
+
+def _store_from_zero(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch(_stored(chunk, np.zeros(len(chunk)))) for _, chunk in chunks_by_owner(batches))
+
+
+def _store_from_scores(forest: Forest, chunk: pa.RecordBatch) -> dict:
+    return _stored(chunk, forest.score(forest.matrix(chunk)))
+
+
+def _stored(chunk: pa.RecordBatch, scores: np.ndarray) -> dict:
+    return {OWNER: chunk[OWNER][:1], "chunk": [to_bytes(chunk.append_column("_offset", pa.array(scores)))]}

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 
 from shelfcast.functions.names import listed, named, quoted
 
+MAX_LISTED_VALUES = 1000
+
 
 def require(rows: DataFrame, condition: str, problem: str, shown: Sequence[str]) -> DataFrame:
     """The same rows, but computing one that fails the condition raises the problem with its ``shown`` columns."""
@@ -50,3 +52,16 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -
     the join back adaptive execution broadcasts them if they prove small, or else splits the large groups.
     """
     return rows.join(rows.groupBy(*keys).agg(*named(**aggregates)), list(keys))
+
+
+def covering(rows: DataFrame, column: str) -> str:
+    """A condition that every non-null value of an integer column meets, and that Parquet scans can skip by.
+
+    It lists the values if they are few, and otherwise gives their range.
+    """
+    values = rows.select(column).dropna()
+    found = [str(row[0]) for row in values.distinct().take(MAX_LISTED_VALUES + 1)]
+    if len(found) > MAX_LISTED_VALUES:
+        lowest, highest = values.selectExpr(f"min({column})", f"max({column})").first()
+        return f"({column} BETWEEN {lowest} AND {highest})"
+    return f"({column} IN ({', '.join(found)}))" if found else "false"

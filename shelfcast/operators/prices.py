@@ -69,14 +69,15 @@ def price_profiles(prices: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
-def with_price_features(rows: DataFrame) -> DataFrame:
+def with_price_features(rows: DataFrame, week_no: str = "int(array_position(pair.weeks, wm_yr_wk)) - 1") -> DataFrame:
     """Turn the ``pair`` profile of each row into the price features of its week ``wm_yr_wk``.
 
     All are null if the pair has no price row for exactly that week: a price is never carried forward.
+    ``week_no`` is SQL for the week's position among the pair's weeks.
     """
     statistics = ["price_max", "price_min", "price_std", "price_mean", "price_nunique"]
     return (
-        rows.selectExpr("*", "int(array_position(pair.weeks, wm_yr_wk)) - 1 AS week_no")
+        rows.selectExpr("*", f"{week_no} AS week_no")
         .selectExpr("*", "get(pair.prices, week_no) AS sell_price")
         .selectExpr(
             "* EXCEPT (pair, week_no)",
@@ -92,8 +93,8 @@ def with_price_features(rows: DataFrame) -> DataFrame:
 
 def weekly_price_features(prices: DataFrame, calendar: Calendar) -> DataFrame:
     """Price level, variety and momentum for every store, item and priced week."""
-    weeks = price_profiles(prices, calendar).selectExpr("*", "explode(pair.weeks) AS wm_yr_wk")
-    return with_price_features(weeks).select(*PRICE_KEY, *PRICE_FEATURES)
+    weeks = price_profiles(prices, calendar).selectExpr("*", "posexplode(pair.weeks) AS (position, wm_yr_wk)")
+    return with_price_features(weeks, "position").select(*PRICE_KEY, *PRICE_FEATURES)
 
 
 def point_in_time_price_features(prices: DataFrame) -> DataFrame:

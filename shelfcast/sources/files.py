@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -47,9 +49,10 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(f"could not create {path}")
 
 
-def create_temporary(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed when the application ends."""
-    system, location = _resolve(spark, folder)
+def create_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a subfolder with a new random name, to be removed when the application ends, and return its full URI."""
+    system, location = _resolve(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
     if system.exists(location) or not system.mkdirs(location):
-        raise FileExistsError(f"could not create {folder}")
+        raise FileExistsError(f"could not create a new folder in {parent}")
     system.deleteOnExit(location)
+    return system.makeQualified(location).toString()

@@ -42,9 +42,7 @@ def scratch_path(spark: SparkSession) -> str:
     """An unused path for data that is needed only until the application ends."""
     context = spark.sparkContext
     if context not in _scratch_roots:
-        root = f"{shared_root(spark)}/shelfcast-scratch-{uuid.uuid4().hex}"
-        files.create_temporary(spark, root)
-        _scratch_roots[context] = root
+        _scratch_roots[context] = files.create_temporary(spark, shared_root(spark), "shelfcast-scratch")
     return f"{_scratch_roots[context]}/{uuid.uuid4().hex}"
 
 
@@ -62,6 +60,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def cache_large_rows(frame: DataFrame) -> DataFrame:
+    """Cache a frame whose rows have megabytes each. Spark would otherwise put thousands of them in one buffer."""
+    conf, key = frame.sparkSession.conf, "spark.sql.inMemoryColumnarStorage.batchSize"
+    before = conf.get(key)
+    conf.set(key, "1")
+    try:
+        return frame.persist()
+    finally:
+        conf.set(key, before)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, once per application."""
     context = spark.sparkContext

@@ -15,10 +15,11 @@ from shelfcast.analysis.accuracy import forecast_errors
 from shelfcast.columns import ROW_KEY, recent_means
 from shelfcast.functions.names import named
 from shelfcast.functions.numbers import units
+from shelfcast.operators.keys import covering
 from shelfcast.operators.reports import REPORT_ORDER, standing_reports
 from shelfcast.settings import Settings
 from shelfcast.sources.tables import KeyedTable, Table
-from shelfcast.streaming.batches import covering, each_batch
+from shelfcast.streaming.inbox import each_batch
 
 
 class StandingView(ABC):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,11 @@ def first_deliveries(reports: DataFrame) -> DataFrame:
     return reports.mapInArrow(thin_out, reports.schema).dropDuplicates(["report_id"])
 
 
+def each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
+    """A writer that hands each batch's new or changed rows, and the batch's number, to a function."""
+    return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(handle)
+
+
 def catch_up(*writers: DataStreamWriter) -> None:
     """Resume the streams from their checkpoints, work off all that has been delivered, and stop."""
     queries = [writer.trigger(availableNow=True).start() for writer in writers]

@@ -4,9 +4,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.jobs import streams_sql
+from shelfcast.operators import keys
 from shelfcast.settings import DEFAULTS
 from shelfcast.sources import files
-from shelfcast.streaming import batches
 from shelfcast.streaming.arrivals import EnrichedReports, LatestCounts, ReportDelays
 from shelfcast.streaming.corrections import ForecastErrors, RecentMeans, StoreDayTotals
 from shelfcast.streaming.inbox import catch_up, read_inbox
@@ -79,6 +79,6 @@ def test_a_correction_to_null_takes_a_comparison_back(spark, tmp_path):
 
 def test_many_touched_values_are_covered_by_their_range(spark, monkeypatch):
     rows = spark.createDataFrame([(3,), (None,), (9,), (-4,)], "d int")
-    assert batches.covering(rows.where("d IS NULL"), "d") == "false"
-    monkeypatch.setattr(batches, "MAX_LISTED_VALUES", 2)
-    assert batches.covering(rows, "d") == "(d BETWEEN -4 AND 9)"
+    assert keys.covering(rows.where("d IS NULL"), "d") == "false"
+    monkeypatch.setattr(keys, "MAX_LISTED_VALUES", 2)
+    assert keys.covering(rows, "d") == "(d BETWEEN -4 AND 9)"
