@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+
+SUM_BLOCK = 32
 
 
 def array_of(items: Iterable[object]) -> str:
@@ -29,3 +31,16 @@ def array_mean(array: str, term: str = "x") -> str:
 def array_count(array: str, condition: str) -> str:
     """How many elements ``x`` meet the condition."""
     return f"array_size(filter({array}, x -> {condition}))"
+
+
+def running_sums(array: str, term: Callable[[str], str]) -> str:
+    """For each position of a non-empty array, and for its end, the sum of a bigint ``term`` of all earlier elements.
+
+    Appending to an array copies it, so the sums are built in short blocks, each of which starts where the last ended.
+    """
+    last = f"array_size({array}) - 1"
+    positions = f"sequence(head, least(head + {SUM_BLOCK - 1}, {last}))"
+    append = f"(sums, at) -> array_append(sums, element_at(sums, -1) + {term(f'get({array}, at)')})"
+    block = f"slice(aggregate({positions}, slice(element_at(blocks, -1), -1, 1), {append}), 2, {SUM_BLOCK})"
+    heads = f"sequence(0, {last}, {SUM_BLOCK})"
+    return f"flatten(aggregate({heads}, array(array(0L)), (blocks, head) -> array_append(blocks, {block})))"

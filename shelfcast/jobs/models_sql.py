@@ -18,6 +18,25 @@ SELECT sizes.*, count(prediction) AS n_scored, coalesce(sum(prediction), 0) AS t
 FROM sizes LEFT JOIN ({scored("(SELECT * FROM features WHERE d = 1914)")}) USING (store_id) GROUP BY ALL
 """
 
+MODEL_DAMAGE = f"""
+WITH {FEATURES}, {NODES},
+of_nodes AS (
+    SELECT n.store_id, count(*) AS nodes,
+           count(*) FILTER (n.feature IS NOT NULL AND (l.node_id IS NULL OR r.node_id IS NULL)) AS childless,
+           count(*) FILTER (n.feature IS NOT NULL AND n.threshold IS NULL AND n.left_values IS NULL) AS untested,
+           count(*) FILTER (n.feature IS NULL AND n.leaf_value IS NULL) AS valueless
+    FROM nodes n LEFT JOIN nodes l ON l.node_id = n.left_id LEFT JOIN nodes r ON r.node_id = n.right_id GROUP BY ALL
+),
+of_rows AS (
+    SELECT store_id, count(DISTINCT (id, d)) AS scored, count(DISTINCT (id, d)) FILTER (cut_short) AS cut
+    FROM {_VALIDATION} LEFT JOIN ({descents(_VALIDATION, "id, d, store_id")}) USING (id, d, store_id) GROUP BY ALL
+)
+SELECT store_id, coalesce(nodes, 0) AS n_nodes, coalesce(childless, 0) AS childless_splits,
+       coalesce(untested, 0) AS untested_splits, coalesce(valueless, 0) AS valueless_leaves,
+       coalesce(scored, 0) AS n_rows, coalesce(cut, 0) AS rows_cut_short
+FROM of_nodes FULL JOIN of_rows USING (store_id)
+"""
+
 SCORED_HISTORY = f"WITH {FEATURES}, {NODES} {scored(_HISTORY)}"
 
 ERRORS_BY_TREE = f"""

@@ -203,6 +203,7 @@ def descents(rows: str, keep: str) -> str:
     texts = names([name if name in columns.TEXT_INPUTS else "NULL" for name in INPUTS])
     levels = [f"n{depth}" for depth in range(TREE_DEPTH + 1)]
     missing = {n: f"(numbers[{n}.slot] IS NULL AND texts[{n}.slot] IS NULL)" for n in levels}
+    reached = names([f"if({n}.feature IS NULL, {n}.leaf_value, NULL)" for n in levels])
     joins = "".join(
         f"""
     LEFT JOIN nodes {child} ON {child}.node_id = CASE
@@ -214,7 +215,7 @@ def descents(rows: str, keep: str) -> str:
     )
     return f"""
     SELECT r.* EXCLUDE (numbers, texts), n0.tree_no,
-           coalesce({names([f"if({n}.feature IS NULL, {n}.leaf_value, NULL)" for n in levels])}, 0) AS leaf_value,
+           coalesce({reached}, 0) AS leaf_value, coalesce({reached}) IS NULL AS cut_short,
            [{names([f"{{'node_id': {n}.node_id, 'on_null': {missing[n]}}}" for n in levels])}] AS tests
     FROM (SELECT {keep}, [{numbers}] AS numbers, [{texts}] AS texts FROM {rows}) r
     JOIN nodes n0 ON n0.store_id = r.store_id AND n0.node_depth = 0 {joins}"""
@@ -228,7 +229,10 @@ def scored(rows: str, keep: str = "id, d, store_id, sales") -> str:
 def forecast(last_day: int = 1913, prices: str = PRICES, cells: str = CELLS) -> str:
     """A query for the modelling rows of the horizon, with their ``step`` and recursive ``prediction``."""
     spans = {name: (f"history[-{shift + span - 1}:-{shift}]", span) for name, (shift, span) in RECENT_MEANS.items()}
-    means = names([f"if(list_count({days}) = {n}, list_sum({days}) / {n}, NULL) AS {name}" for name, (days, n) in spans.items()])
+    means = ", ".join(
+        f"if(list_count({days}) = {span}, list_sum({days}) / {span}, NULL) AS {name}"
+        for name, (days, span) in spans.items()
+    )
     next_day = f"""(
         SELECT horizon.* REPLACE ({means}), history
         FROM days JOIN horizon ON horizon.id = days.id AND horizon.d = days.d + 1

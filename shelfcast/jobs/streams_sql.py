@@ -21,7 +21,9 @@ _SPANS = {
     name: (f"FILTER (d > next_day - {shift + span} AND d <= next_day - {shift})", span)
     for name, (shift, span) in RECENT_MEANS.items()
 }
-_MEANS = [f"if(count(sales) {days} = {span}, avg(sales) {days}, NULL) AS {name}" for name, (days, span) in _SPANS.items()]
+_MEANS = [
+    f"if(count(sales) {days} = {span}, avg(sales) {days}, NULL) AS {name}" for name, (days, span) in _SPANS.items()
+]
 
 NEXT_DAY_MEANS = f"""
 WITH {STANDING}

@@ -71,7 +71,7 @@ def refresh_window_features(
     table = work.keyed_table("window_features", ROW_KEY)
     if not table.exists():
         table.write(select_labelled(window_table(panel), [*ROW_KEY, "sales", *window_names(settings)]))
-    return table.merge(refreshed_rows(table.read(), panel.as_of(settings.end_day), work.inputs.reports()))
+    return table.merge(refreshed_rows(panel.as_of(settings.end_day), work.inputs.reports()))
 
 
 def rebuild_one_store(

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from shelfcast.model.batches import as_floats, is_text, positions_in
 
@@ -20,18 +19,10 @@ class Binning:
     """One model's bins. Bin 0 is for missing values; a text's last bin is for every category without its own."""
 
     inputs: tuple[str, ...]
-    edges: dict[str, np.ndarray]
-    categories: dict[str, list[str]]
+    text_inputs: frozenset[str]
     max_bins: int
-
-    @classmethod
-    def collect(cls, bins: DataFrame, stores: Sequence[str], inputs: Sequence[str], max_bins: int) -> dict[str, Binning]:
-        """The given stores' bins, out of a table made by ``training_bins``."""
-        binnings = {store: cls(tuple(inputs), {}, {}, max_bins) for store in stores}
-        for row in bins.where(bins.store_id.isin(list(stores))).toArrow().to_pylist():
-            binnings[row["store_id"]].edges[row["feature"]] = np.array(row["edges"])
-            binnings[row["store_id"]].categories[row["feature"]] = row["categories"]
-        return binnings
+    edges: dict[str, np.ndarray] = field(default_factory=dict)
+    categories: dict[str, list[str]] = field(default_factory=dict)
 
     def apply(self, rows: pa.RecordBatch) -> np.ndarray:
         """The bin of every input and row."""
@@ -82,7 +73,6 @@ class Block:
     valid: np.ndarray
 
     ARRAYS = {"bins": "u1", "scores": "f8", "label": "f8", "ticket": "u4", "train": "?", "valid": "?"}
-    COLUMNS = ("group", *ARRAYS)
     SCHEMA = ", ".join(["group int", *(f"{name} binary" for name in ARRAYS)])
 
     def as_row(self) -> dict:

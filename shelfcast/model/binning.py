@@ -53,9 +53,8 @@ def training_bins(training: TrainingSet, max_bins: int) -> DataFrame:
     )
     ends_share = f"(so_far * {max_bins}) DIV total > ((so_far - weight) * {max_bins}) DIV total"
     is_edge = f"so_far < total AND (n_distinct <= {max_bins} OR {ends_share})"
-    return edges.groupBy(*keys).agg(
-        *named(edges=f"sort_array(collect_list(if({is_edge}, value, NULL)))", categories="sort_array(collect_list(text))")
-    )
+    sorted_edges = f"sort_array(collect_list(if({is_edge}, value, NULL)))"
+    return edges.groupBy(*keys).agg(*named(edges=sorted_edges, categories="sort_array(collect_list(text))"))
 
 
 def quantile_edges(rows: DataFrame, inputs: Sequence[str], bins: int) -> DataFrame:

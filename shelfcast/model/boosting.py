@@ -8,7 +8,8 @@ over as many tasks as its rows fill, and its model is the same however it is spr
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import replace
 from functools import partial
 
@@ -20,10 +21,11 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.model import tweedie
-from shelfcast.model.binned import Binning, Block
+from shelfcast.model.binned import Block
 from shelfcast.model.diagnostics import total_errors
 from shelfcast.model.splits import Round, grow_trees
 from shelfcast.model.training_set import TrainingSet
+from shelfcast.model.tree import Tree
 from shelfcast.settings import Boosting
 from shelfcast.sources import schemas
 from shelfcast.sources.scratch import cache_large_rows, checkpoint, scratch_path
@@ -58,6 +60,7 @@ BLOCK_ERRORS = pa.list_(
         | dict.fromkeys(["train_squares", "valid_squares"], pa.float64())
     )
 )
+SETTLED_BLOCKS = f"{Block.SCHEMA}, errors {from_arrow_type(BLOCK_ERRORS).simpleString()}"
 
 
 def waves(stores: Sequence[str], boosting: Boosting, n_candidates: int = 1) -> Iterator[Sequence[str]]:
@@ -77,41 +80,21 @@ def boost(
     spark = training.rows.sparkSession
     powers = tuple(powers) or (boosting.power,)
     models = [{"store_id": store, "tweedie_power": power} for store in stores for power in powers]
-    types = dict(training.rows.dtypes)
-    text_inputs = {name for name in training.inputs if types[name] == "string"}
-    is_text = np.array([name in text_inputs for name in training.inputs])
-    binnings = Binning.collect(bins, stores, training.inputs, boosting.max_bins)
-    settle_every = max(1, SETTLE_STEPS // boosting.levels**2)
-
-    def node_rows(number: int, trees: dict) -> Iterator[dict]:
-        for model, tree in trees.items():
-            first_id = model * node_ids_per_model(boosting) + (number - 1) * 2 * boosting.max_leaves
-            for row in tree.node_rows(binnings[models[model]["store_id"]], text_inputs, first_id, boosting.learning_rate):
-                yield row | models[model] | {"tree_no": number}
-
+    binnings = training.binnings(bins, stores, boosting.max_bins)
+    is_text = np.isin(training.inputs, list(training.text_inputs))
     nodes, errors = _Spool(spark, NODES), _Spool(spark, ERRORS)
-    cached = cache_large_rows(training.blocks(binnings, len(powers)))
-    n_tasks = cached.rdd.getNumPartitions()
-    blocks, pending, checkpointed = cached, [], 0
-    try:
+
+    with closing(_CachedBlocks(training.blocks(binnings, len(powers)), boosting)) as cached:
         for number in range(1, boosting.rounds + 1):
-            trees = grow_trees(blocks, n_tasks, len(models), Round.draw(number, boosting, powers, is_text, pending))
-            nodes.add(node_rows(number, trees))
-            pending.append(spark.sparkContext.broadcast(trees))
-            if len(pending) < settle_every and number < boosting.rounds:
-                continue
-            settled = _settled_blocks(blocks, pending, boosting.learning_rate)
-            if number < boosting.rounds:
-                if number - checkpointed >= TREES_PER_CHECKPOINT:
-                    settled, checkpointed = checkpoint(settled), number
-                cache_large_rows(settled)
-            measured = [row | models[row["model"]] for row in _measure(settled, number - len(pending) + 1)]
+            this_round = Round.draw(number, boosting, powers, is_text, cached.pending)
+            trees = grow_trees(cached.blocks, cached.n_tasks, len(models), this_round)
+            for model, tree in trees.items():
+                first_id = model * node_ids_per_model(boosting) + (number - 1) * 2 * boosting.max_leaves
+                rows = tree.node_rows(binnings[models[model]["store_id"]], first_id, boosting.learning_rate)
+                nodes.add(row | models[model] | {"tree_no": number} for row in rows)
+            measured = [row | models[row["model"]] for row in cached.add_trees(trees)]
             _report(measured, boosting)
             errors.add(measured)
-            cached.unpersist()
-            cached, blocks, pending = settled, settled.select(*Block.COLUMNS), []
-    finally:
-        cached.unpersist()
     return nodes.frame(), errors.frame()
 
 
@@ -120,13 +103,42 @@ def node_ids_per_model(boosting: Boosting) -> int:
     return boosting.rounds * 2 * boosting.max_leaves
 
 
-def _settled_blocks(blocks: DataFrame, pending: Sequence[Broadcast], rate: float) -> DataFrame:
-    """The blocks with the pending trees added to their scores, and with their ``errors`` after each of these."""
-    schema = f"{Block.SCHEMA}, errors {from_arrow_type(BLOCK_ERRORS).simpleString()}"
-    return blocks.mapInArrow(partial(_settle, pending=tuple(pending), rate=rate), schema)
+class _CachedBlocks:
+    """The cached ``blocks`` of a wave, and the ``pending`` trees that their scores don't include yet."""
+
+    def __init__(self, blocks: DataFrame, boosting: Boosting):
+        self.boosting = boosting
+        self.blocks = self._cache = cache_large_rows(blocks)
+        self.n_tasks = blocks.rdd.getNumPartitions()
+        self.pending: list[Broadcast] = []
+        self._n_trees = self._n_checkpointed = 0
+
+    def add_trees(self, trees: dict[int, Tree]) -> list[dict]:
+        """Take every model's next tree. If that settles the scores, return the errors after each settled tree."""
+        self.pending.append(self.blocks.sparkSession.sparkContext.broadcast(trees))
+        self._n_trees += 1
+        is_last = self._n_trees == self.boosting.rounds
+        if not is_last and (len(self.pending) + 1) * self.boosting.levels**2 <= SETTLE_STEPS:
+            return []
+
+        settle = partial(_settle, pending=tuple(self.pending), rate=self.boosting.learning_rate)
+        settled = self.blocks.mapInArrow(settle, SETTLED_BLOCKS)
+        if not is_last:
+            if self._n_trees - self._n_checkpointed >= TREES_PER_CHECKPOINT:
+                settled, self._n_checkpointed = checkpoint(settled), self._n_trees
+            cache_large_rows(settled)
+        errors = _measure(settled, first_tree=self._n_trees - len(self.pending) + 1)
+        self._cache.unpersist()
+        self._cache, self.blocks, self.pending = settled, settled.drop("errors"), []
+        return errors
+
+    def close(self) -> None:
+        """Free the cache."""
+        self._cache.unpersist()
 
 
 def _settle(batches: Iterator[pa.RecordBatch], pending: Sequence[Broadcast], rate: float) -> Iterator[pa.RecordBatch]:
+    """A task's blocks with the pending trees added to their scores, and with their ``errors`` after each of these."""
     for block in Block.read(batches):
         rows, scores, errors = np.arange(len(block.label)), block.scores.copy(), []
         for model, score in enumerate(scores, block.group * len(scores)):
@@ -149,7 +161,7 @@ def _measure(settled: DataFrame, first_tree: int) -> list[dict]:
 def _report(errors: Sequence[dict], boosting: Boosting) -> None:
     for row in errors:
         if row["tree_no"] % boosting.report_every == 0 or row["tree_no"] == boosting.rounds:
-            log.info("%(store_id)s after %(tree_no)d trees: training RMSE %(train_rmse)s, validation %(valid_rmse)s", row)
+            log.info("%(store_id)s after %(tree_no)d trees: RMSE %(train_rmse)s, in validation %(valid_rmse)s", row)
 
 
 class _Spool:
@@ -159,11 +171,11 @@ class _Spool:
         self.spark = spark
         self.schema = to_arrow_schema(StructType.fromDDL(schemas.ddl(types)))
         self.spilled = Table(spark, scratch_path(spark))
-        self.held: list[pa.RecordBatch] = []
+        self.held: list[dict] = []
 
-    def add(self, rows: Iterator[dict] | Sequence[dict]) -> None:
-        self.held.append(pa.RecordBatch.from_pylist(list(rows), self.schema))
-        if sum(map(len, self.held)) > MAX_HELD_ROWS:
+    def add(self, rows: Iterable[dict]) -> None:
+        self.held.extend(rows)
+        if len(self.held) > MAX_HELD_ROWS:
             self.spilled.append(self._held_frame())
             self.held = []
 
@@ -171,4 +183,4 @@ class _Spool:
         return self.spilled.read().union(self._held_frame()) if self.spilled.exists() else self._held_frame()
 
     def _held_frame(self) -> DataFrame:
-        return self.spark.createDataFrame(pa.Table.from_batches(self.held, self.schema).combine_chunks())
+        return self.spark.createDataFrame(pa.Table.from_pylist(self.held, self.schema))

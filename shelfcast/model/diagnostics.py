@@ -16,6 +16,8 @@ from shelfcast.model.forest import Forest
 from shelfcast.model.models import Models
 from shelfcast.model.scoring import predict
 
+ERROR_SUMS = "train_rows bigint, valid_rows bigint, train_squares double, valid_squares double"
+
 
 def model_sizes(models: Models) -> DataFrame:
     """Per store, the number of its trees, nodes, leaves and tested inputs, and its greatest depth."""
@@ -60,7 +62,7 @@ def rmse_by_round(training: DataFrame, models: Models, validation: str) -> DataF
         training.selectExpr("*", f"{validation} AS valid"),
         ["sales", "valid", *models.inputs],
         kernel,
-        "store_id string, tree_no int, train_rows bigint, valid_rows bigint, train_squares double, valid_squares double",
+        f"store_id string, tree_no int, {ERROR_SUMS}",
     )
     return total_errors(sums, ["store_id", "tree_no"])
 
@@ -112,6 +114,40 @@ def feature_usage(rows: DataFrame, models: Models) -> DataFrame:
     )
 
 
+def damage_report(rows: DataFrame, models: Models) -> DataFrame:
+    """Per store with a model or rows: its nodes, the damaged ones by kind, its rows, and those that damage cuts short.
+
+    Scoring steps over damage without a word, so this is the place to notice it. A row is cut short if in any tree
+    it meets a missing child or a leaf without a value.
+    """
+    models.require_inputs(rows.columns)
+
+    def kernel(forest: Forest, chunk: pa.RecordBatch) -> dict:
+        matrix = forest.matrix(chunk)
+        reached = (forest.leaves(matrix[part]) for part in forest.slices(len(matrix)))
+        whole = sum(forest.has_value.take(leaves).all(axis=1).sum() for leaves in reached)
+        return {"store_id": chunk[OWNER][:1], "scored": [len(chunk)], "whole": [whole]}
+
+    of_rows = (
+        models.covering_all()
+        .apply(rows, models.inputs, kernel, "store_id string, scored bigint, whole bigint")
+        .groupBy("store_id")
+        .agg(*named(n_rows="sum(scored)", rows_cut_short="sum(scored - whole)"))
+    )
+    nodes = models.trees
+    for side in ("left", "right"):
+        nodes = nodes.join(models.trees.selectExpr(f"node_id AS {side}_id", f"1 AS {side}_found"), f"{side}_id", "left")
+    of_nodes = nodes.groupBy("store_id").agg(
+        *named(
+            n_nodes="count(*)",
+            childless_splits="count_if(feature IS NOT NULL AND left_found + right_found IS NULL)",
+            untested_splits="count_if(feature IS NOT NULL AND threshold IS NULL AND left_values IS NULL)",
+            valueless_leaves="count_if(feature IS NULL AND leaf_value IS NULL)",
+        )
+    )
+    return of_nodes.join(of_rows, "store_id", "full").fillna(0)
+
+
 def block_ablation(rows: DataFrame, models: Models, blocks: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per store and block, the error when that block's inputs are null. The block ``none`` leaves all in place."""
     models.require_inputs(rows.columns)

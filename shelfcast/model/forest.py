@@ -33,7 +33,8 @@ class Forest:
         self.tested = np.where(self.is_split, np.append(positions_in(nodes["feature"], inputs), 0), 0)
         self.threshold = np.append(as_floats(nodes["threshold"]), np.nan)
         self.missing_left = np.append(nodes["missing_left"].to_numpy(), False)
-        self.value = np.where(self.is_split, 0.0, np.append(np.nan_to_num(as_floats(nodes["leaf_value"])), 0.0))
+        self.has_value = np.append(nodes["leaf_value"].is_valid().to_numpy(), False) & ~self.is_split
+        self.value = np.where(self.has_value, np.append(as_floats(nodes["leaf_value"]), 0.0), 0.0)
         self.roots = np.flatnonzero(depth == 0)
         self.tree_numbers = nodes["tree_no"].to_numpy()[self.roots]
         self.levels = int(depth.max(initial=0))

@@ -54,7 +54,8 @@ class Models:
         """Save the trees by store with the ordered inputs that they draw on, and load them back."""
         self.require_inputs(inputs)
         spark = self.trees.sparkSession
-        StoreTable(spark, path).write(one_file_per_store(self.trees.select(*schemas.TREES)), inputs=list(inputs), **notes)
+        nodes = one_file_per_store(self.trees.select(*schemas.TREES))
+        StoreTable(spark, path).write(nodes, inputs=list(inputs), **notes)
         return Models.load(spark, path)
 
     def covering_all(self) -> Models:

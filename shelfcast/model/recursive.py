@@ -77,7 +77,8 @@ def _roll_forward(forest: Forest, series: pa.RecordBatch, settings: Settings) ->
     future, future_series = _unnest(series["future"])
     future_days = future["d"].to_numpy() - first_day
     matrix = forest.matrix(future)
-    tested = {forest.inputs.index(name): window for name, window in recent_means(settings).items() if name in forest.inputs}
+    recent = recent_means(settings)
+    tested = {position: recent[name] for position, name in enumerate(forest.inputs) if name in recent}
     for today in range(reach, reach + settings.horizon):
         rows = np.flatnonzero(future_days == today)
         inputs, known = matrix[rows], sales[future_series[rows]]

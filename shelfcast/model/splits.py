@@ -109,9 +109,8 @@ def grow_trees(blocks: DataFrame, n_tasks: int, n_models: int, this_round: Round
         for found in sorted(findings, key=lambda found: (-found.gain, found.input)):
             best[found.model].setdefault(found.node, found.asDict())
         trees |= {model: tree.grown(list(best[model].values()), boosting.max_leaves) for model, tree in growing.items()}
-        growing = {
-            model: tree for model, tree in trees.items() if tree.depth[-1] > level and tree.n_leaves < boosting.max_leaves
-        }
+        deepened = {model: tree for model, tree in trees.items() if tree.depth[-1] > level}
+        growing = {model: tree for model, tree in deepened.items() if tree.n_leaves < boosting.max_leaves}
         if not growing:
             break
     return trees
@@ -140,7 +139,7 @@ def _histograms(
 
 
 class _Histogram:
-    """One model's sums per input, newest leaf and bin. Gradient and hessian are added in one go, as a complex number."""
+    """One model's sums per input, newest leaf and bin. Gradient and hessian are added as one complex number."""
 
     def __init__(self, this_round: Round, model: int, tree: Tree):
         self.round, self.model, self.tree = this_round, model, tree
@@ -170,7 +169,9 @@ class _Histogram:
         return ((node, leaf) for node, leaf in enumerate(by_slot[1:], self.first_leaf) if leaf[COUNT, 0].any())
 
 
-def _findings(batches: Iterator[pa.RecordBatch], this_round: Round, parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _findings(
+    batches: Iterator[pa.RecordBatch], this_round: Round, parts: list[np.ndarray]
+) -> Iterator[pa.RecordBatch]:
     """Add up the sorted histograms of each leaf and part as they stream by, and search the total."""
     rows = (row for batch in batches for row in batch.to_pylist())
     findings = []

@@ -47,7 +47,8 @@ class ModelFolder:
             self.errors.create(schemas.ddl(ERRORS))
             self.bins.write(training_bins(training, boosting.max_bins), **notes)
         self.bins.require_notes(**notes)
-        return sorted(row.store_id for row in self.bins.read().where(f"feature = '{LABEL}'").select("store_id").collect())
+        labelled = self.bins.read().where(f"feature = '{LABEL}'").select("store_id")
+        return sorted(row.store_id for row in labelled.collect())
 
 
 def train_models(training: TrainingSet, boosting: Boosting, folder: ModelFolder) -> Models:
@@ -74,7 +75,9 @@ def train_models(training: TrainingSet, boosting: Boosting, folder: ModelFolder)
     return folder.models()
 
 
-def compare_powers(training: TrainingSet, boosting: Boosting, powers: Sequence[float], folder: ModelFolder) -> DataFrame:
+def compare_powers(
+    training: TrainingSet, boosting: Boosting, powers: Sequence[float], folder: ModelFolder
+) -> DataFrame:
     """The errors after every tree of one candidate model per store and power. All candidates share each pass."""
     for stores in waves(folder.prepare(training, boosting), boosting, len(powers)):
         folder.errors.append(boost(training, folder.bins.read(), stores, boosting, powers)[1])

@@ -59,6 +59,19 @@ class TrainingSet:
         self.start.require_inputs(self.inputs)
         return checkpoint(self.start.covering_all().apply(rows, rows.columns[1:], _store_from_scores, CHUNKS, OWNER))
 
+    @property
+    def text_inputs(self) -> frozenset[str]:
+        """The inputs that are categories."""
+        return frozenset(name for name, kind in self.rows.dtypes if kind == "string" and name in self.inputs)
+
+    def binnings(self, bins: DataFrame, owners: Sequence[str], max_bins: int) -> dict[str, Binning]:
+        """The given owners' bins, out of a table made by ``training_bins``."""
+        binnings = {owner: Binning(tuple(self.inputs), self.text_inputs, max_bins) for owner in owners}
+        for row in bins.where(F.col("store_id").isin(list(owners))).toArrow().to_pylist():
+            binnings[row["store_id"]].edges[row["feature"]] = np.array(row["edges"])
+            binnings[row["store_id"]].categories[row["feature"]] = row["categories"]
+        return binnings
+
     def blocks(self, binnings: dict[str, Binning], n_candidates: int) -> DataFrame:
         """The rows of the owners whose bins are given, as ``Block`` rows with a score for each candidate model."""
         groups = {owner: group for group, owner in enumerate(binnings)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -73,7 +73,7 @@ class Tree:
             nodes = following.take(nodes * following.shape[1] + bins.take(input_starts.take(nodes) + rows))
         return nodes
 
-    def node_rows(self, binning: Binning, text_inputs: Collection[str], first_id: int, rate: float) -> Iterator[dict]:
+    def node_rows(self, binning: Binning, first_id: int, rate: float) -> Iterator[dict]:
         """The nodes as they are stored, with thresholds and texts in the place of bins."""
         goes_left = np.unpackbits(self.goes_right, axis=1, count=binning.max_bins + 1) == 0
         for node, (tested, left) in enumerate(zip(self.tested.tolist(), self.left.tolist())):
@@ -82,7 +82,7 @@ class Tree:
                 yield row | {"leaf_value": rate * float(self.value[node])}
                 continue
             name, sides = binning.inputs[tested], goes_left[node]
-            if name in text_inputs:
+            if name in binning.text_inputs:
                 row["left_values"] = binning.left_values(name, sides)
             else:
                 row["threshold"] = binning.threshold(name, sides)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from shelfcast.columns import BENEFIT_FLAGS, EVENTS
 from shelfcast.functions.arrays import array_count, int_array
 from shelfcast.functions.dates import date_parts, parse_date, parse_day
-from shelfcast.functions.names import named
 
 # Over a century of days. The check against it is what makes the calendar safe to broadcast.
 MAX_DAYS = 45_000

@@ -39,9 +39,8 @@ def series_encodings(panel: Panel, scope: Sequence[str] = ("store_id",)) -> Data
         )
         .selectExpr("*", f"posexplode({array_of(map(array_of, groupings))}) AS (grouping_no, group_key)")
     )
-    groups = with_group_totals(
-        memberships, ["grouping_no", "group_key"], n="sum(own_count)", total="sum(own_total)", squares="sum(own_squares)"
-    )
+    sums = {"n": "sum(own_count)", "total": "sum(own_total)", "squares": "sum(own_squares)"}
+    groups = with_group_totals(memberships, ["grouping_no", "group_key"], **sums)
     statistics = f"struct(grouping_no, try_divide(total, n) AS mean, {sample_std('n', 'total', 'squares')} AS std)"
     picked = (f"by_grouping[{groupings.index(keys)}].{statistic}" for keys in scoped for statistic in ("mean", "std"))
     return (
@@ -63,9 +62,8 @@ def point_in_time_encodings(panel: Panel) -> DataFrame:
     """
     shift = panel.settings.base_shift
     department_day = ["store_id", "cat_id", "dept_id", "d"]
-    grid = panel.grid().selectExpr(
-        "id", *department_day, "int(sales IS NOT NULL) AS n", "double(sales) AS total", "double(sales) * sales AS squares"
-    )
+    terms = ["int(sales IS NOT NULL) AS n", "double(sales) AS total", "double(sales) * sales AS squares"]
+    grid = panel.grid().selectExpr("id", *department_day, *terms)
     shared = grid.groupBy(*department_day).agg(*named(n="sum(n)", total="sum(total)", squares="sum(squares)"))
     for keys in STORE_GROUPINGS:
         shared = _with_past_statistics(shared, keys, encoding_names([keys]), shift)
@@ -78,7 +76,8 @@ def point_in_time_encodings(panel: Panel) -> DataFrame:
 def _with_past_statistics(sums: DataFrame, keys: Sequence[str], names: Sequence[str], shift: int) -> DataFrame:
     """Add the mean and deviation, under the two names, of the group's days at least ``shift`` back."""
     past = f"OVER (PARTITION BY {listed(keys)} ORDER BY d RANGE BETWEEN UNBOUNDED PRECEDING AND {shift} PRECEDING)"
-    return sums.selectExpr("*", *(f"sum({name}) {past} AS past_{name}" for name in ("n", "total", "squares"))).selectExpr(
+    running = (f"sum({name}) {past} AS past_{name}" for name in ("n", "total", "squares"))
+    return sums.selectExpr("*", *running).selectExpr(
         "* EXCEPT (past_n, past_total, past_squares)",
         f"try_divide(past_total, past_n) AS {names[0]}",
         f"{sample_std('past_n', 'past_total', 'past_squares')} AS {names[1]}",

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from shelfcast.columns import PAIR_KEY, SERIES
-from shelfcast.functions.arrays import int_array
-from shelfcast.functions.names import named
+from shelfcast.functions.arrays import array_count, int_array
+from shelfcast.functions.names import listed, named
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.prices import price_lists, release_weeks
 from shelfcast.operators.reshape import day_columns, pack_days, spread_series
@@ -32,6 +32,7 @@ class Panel:
         origin: The day of the first element of ``history``.
         n_series: The number of series, which sizes the tasks.
         first_release: The earliest release week of the whole chain, from which ``release`` counts.
+        largest_count: The largest size of any cell if sales are whole numbers, else None.
     """
 
     series: DataFrame
@@ -41,6 +42,7 @@ class Panel:
     origin: int
     n_series: int
     first_release: int
+    largest_count: int | None
 
     @classmethod
     def from_wide(cls, sales: DataFrame, prices: DataFrame, calendar: Calendar, settings: Settings) -> Panel:
@@ -59,10 +61,7 @@ class Panel:
             .join(release_weeks(prices), PAIR_KEY, "left")
             .selectExpr("*", f"{calendar.first_day_from('release_week')} AS release_day")
         )
-        seen = Observation()
-        series = checkpoint(released.observe(seen, *named(n_series="count(*)", first_release="min(release_week)")))
-        totals = seen.get
-        return cls(series, prices, calendar, settings, origin, totals["n_series"], totals["first_release"] or 0)
+        return cls(prices=prices, calendar=calendar, settings=settings, origin=origin, **_measured(released))
 
     @property
     def first_year(self) -> int:
@@ -79,6 +78,10 @@ class Panel:
         """The same sales under another price table, with the releases that follow from it."""
         return self.from_packed(self.series, self.origin, prices, self.calendar, self.settings)
 
+    def with_history(self, series: DataFrame) -> Panel:
+        """The panel with other sales for the same series."""
+        return replace(self, **_measured(series) | {"first_release": self.first_release})
+
     def of_stores(self, stores: Collection[str]) -> Panel:
         """Some stores' part of the panel. Releases and years still count from those of the whole chain."""
         chosen = F.col("store_id").isin(list(stores))
@@ -109,27 +112,49 @@ class Panel:
         """SQL for a released series' first grid day."""
         return f"greatest(release_day, {self.origin})"
 
-    def weeks(self, first: int = 0, last: int | None = None) -> DataFrame:
+    def weeks(
+        self,
+        first: int = 0,
+        last: int | None = None,
+        since: str = "NULL",
+        past: Mapping[str, Callable[[str], str]] | None = None,
+    ) -> DataFrame:
         """One row per series and calendar week from its release on, within the given days or to the horizon's end.
 
         A row has its series' columns, ``release``, ``wm_yr_wk``, and ``week_sales``, the array of the week's cells
         from day ``week_start`` on. Zeros before the release mean that the item was not on the shelf, which is why
         those weeks are left out.
+
+        Args:
+            since: SQL for a later first day of each series.
+            past: Arrays by name, each made once per series from the array of its grid sales. Of these, and of those
+                sales as ``past_sales``, a week gets the part from ``settings.reach`` days before it to its end.
         """
         first = max(first, self.origin)
         last = self.settings.end_day if last is None else last
+        reach, past = (self.settings.reach, past) if past else (0, {})
         starts = self.calendar.week_starts(first, last)
         bounds = int_array([*starts.values(), last + 1])
+        known_from = f"greatest({self.grid_start}, start - {reach})"
+        cells = f"concat(array_repeat(NULL, {known_from} - start + {reach}), {self.cells(known_from, last)})"
+        week_numbers = f"sequence({array_count(bounds, 'x <= start')} - 1, {len(starts) - 1})"
+        week_start = f"greatest({bounds}[week_no], start)"
+        offset, n_days = f"{week_start} - start + 1", f"{bounds}[week_no + 1] - {week_start}"
+        has_weeks = f"start <= {last}" if starts else "false"
         return (
             spread_series(self.released(last), self.n_series * (last - first + 1))
-            .selectExpr("* EXCEPT (history, release_day)", f"{self.cells(first, last)} AS cells")
-            .selectExpr("*", f"posexplode({int_array(starts)}) AS (week_no, wm_yr_wk)")
-            .where("wm_yr_wk >= release_week")
+            .selectExpr("*", f"greatest(release_day, {min(starts.values(), default=first)}, {since}) AS start")
+            .where(has_weeks)
+            .selectExpr("* EXCEPT (history, release_day)", f"{cells} AS past_sales")
+            .selectExpr("*", *(f"{make('past_sales')} AS {name}" for name, make in past.items()))
+            .selectExpr("*", f"explode({week_numbers}) AS week_no")
             .selectExpr(
-                "* EXCEPT (cells, week_no, release_week)",
+                f"* EXCEPT ({listed(['start', 'week_no', 'release_week', 'past_sales', *past])})",
                 f"release_week - {self.first_release} AS release",
-                f"{bounds}[week_no] AS week_start",
-                f"slice(cells, week_start - {first} + 1, {bounds}[week_no + 1] - week_start) AS week_sales",
+                f"{int_array(starts)}[week_no] AS wm_yr_wk",
+                f"{week_start} AS week_start",
+                f"slice(past_sales, {offset} + {reach}, {n_days}) AS week_sales",
+                *(f"slice({name}, {offset}, {reach} + {n_days}) AS {name}" for name in ["past_sales", *past] if past),
             )
         )
 
@@ -143,10 +168,23 @@ class Panel:
 
         ``per_day`` adds SQL expressions over the calendar, which are computed once per day and not per row.
         """
-        cells = weeks.selectExpr("* EXCEPT (week_sales)", "posexplode(week_sales) AS (weekday_no, sales)")
-        days = cells.selectExpr("* EXCEPT (week_start, weekday_no)", "week_start + weekday_no AS d")
+        # No week is empty. The outer form just keeps Spark from slicing each one a second time to find that out.
+        cells = weeks.selectExpr("* EXCEPT (week_sales)", "posexplode_outer(week_sales) AS (weekday_no, sales)")
+        days = cells.selectExpr("* EXCEPT (week_start)", "week_start + weekday_no AS d")
         return self.calendar.attach(days, *per_day)
 
     def grid(self, first: int = 0, last: int | None = None) -> DataFrame:
         """One row per series and calendar day from its release on, within the given days or to the horizon's end."""
         return self.days(self.weeks(first, last))
+
+
+def _measured(series: DataFrame) -> dict:
+    """Checkpoint packed series, and take the measures that a panel keeps of them in the same pass."""
+    seen = Observation()
+    measures = named(
+        n_series="count(*)",
+        first_release="coalesce(min(release_week), 0)",
+        largest_count="max(greatest(array_max(history), -1L * array_min(history), 0))",
+    )
+    fields = {"series": checkpoint(series.observe(seen, *measures))} | seen.get
+    return fields if dict(series.dtypes)["history"] == "array<int>" else fields | {"largest_count": None}

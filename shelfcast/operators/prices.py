@@ -118,11 +118,12 @@ def point_in_time_price_features(prices: DataFrame) -> DataFrame:
     )
     # An item joins a price point in the first week it has that price, so a running sum counts distinct items.
     point = ["store_id", "sell_price", "wm_yr_wk"]
+    joined_so_far = "sum(joined) OVER (PARTITION BY store_id, sell_price ORDER BY wm_yr_wk)"
     items = (
         weeks.where("sell_price IS NOT NULL")
         .groupBy(*point)
         .agg(*named(joined="count_if(new_price)"))
-        .selectExpr(*point, "int(sum(joined) OVER (PARTITION BY store_id, sell_price ORDER BY wm_yr_wk)) AS item_nunique")
+        .selectExpr(*point, f"int({joined_so_far}) AS item_nunique")
     )
     return running.join(items.hint("merge"), point, "left").select(*running.columns, "item_nunique")
 

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from shelfcast.columns import ROW_KEY
 from shelfcast.functions.names import named
 from shelfcast.operators.keys import latest_per_key
 from shelfcast.operators.panel import Panel
-from shelfcast.sources.scratch import checkpoint
 
 # Which of a series and day's reports stands: the last by these columns.
 REPORT_ORDER = ["reported_at", "report_id"]
@@ -32,7 +29,10 @@ def in_arrival_order(reports: DataFrame, n_batches: int) -> list[DataFrame]:
 
 
 def with_reported_sales(panel: Panel, reports: DataFrame) -> Panel:
-    """The panel with standing reports in the place of its training days' cells. Other reports have no effect."""
+    """The panel with standing reports in the place of its training days' cells. Other reports have no effect.
+
+    Each series gets ``reported_days``, the days that were replaced; null if there are none.
+    """
     first, last = panel.origin, panel.settings.last_day
     by_series = (
         standing_reports(reports.where(f"d BETWEEN {first} AND {last}"))
@@ -44,5 +44,6 @@ def with_reported_sales(panel: Panel, reports: DataFrame) -> Panel:
     series = panel.lookup(by_series, ["id"]).series.selectExpr(
         "* EXCEPT (history, reported, first_reported)",
         f"transform({panel.cells(first, last)}, (old, position) -> {cell}) AS history",
+        "map_keys(reported) AS reported_days",
     )
-    return replace(panel, series=checkpoint(series))
+    return panel.with_history(series)

@@ -1,19 +1,31 @@
-"""Lags and rolling statistics of any long table with one row per series and time step."""
+"""Lags and rolling statistics of a series' own past.
+
+A statistic is null unless every day of its span exists and has a value. There are two ways to the same columns:
+sliding frames over any long table, and lookups in the running sums of packed series, which need no sort and cost
+the same for a span of any length.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shelfcast.columns import lag_names, recent_means
+from shelfcast.functions.arrays import running_sums
 from shelfcast.functions.names import listed, quoted
-from shelfcast.functions.numbers import sample_std
+from shelfcast.operators.panel import Panel
 from shelfcast.settings import Settings
 
-# Targets whose squares fit a bigint, so that running sums of them are exact.
-EXACT_TYPES = {"tinyint", "smallint", "int"}
-LOW_BITS = 31
+# What a null adds to a running total: so much that no span which holds one can pass for a sum of sales.
+GAP = 2**46
+
+# The arrays that the lookups need, each made from the array of a series' sales.
+RUNNING_SUMS = {
+    "past_totals": partial(running_sums, term=lambda cell: f"coalesce(bigint({cell}), {GAP})"),
+    "past_squares": partial(running_sums, term=lambda cell: f"coalesce(bigint({cell}) * {cell}, 0)"),
+}
 
 
 def with_window_features(
@@ -23,68 +35,52 @@ def with_window_features(
     time: str = "d",
     target: str = "sales",
 ) -> DataFrame:
-    """Add the lags, the rolling means and deviations, and the recent means of the target.
+    """Add the lags, the rolling means and deviations, and the recent means to a long table without gaps.
 
-    Shifts count rows, so a series must have no gaps. A statistic is null unless every row of its span exists
-    and has a value. All columns share one sort, and Spark computes only those that are used.
+    All columns share one sort. Each span is aggregated on its own, so no value outside it can disturb it.
     """
     order = f"PARTITION BY {listed(series)} ORDER BY {quoted(time)}"
-    value = quoted(target)
-    lags = [
-        f"double(lag({value}, {lag}) OVER ({order})) AS {quoted(name)}"
+    value = f"double({quoted(target)})"
+    features = [
+        f"lag({value}, {lag}) OVER ({order}) AS {quoted(name)}"
         for name, lag in zip(lag_names(settings, target), settings.lags)
     ]
-    statistics = [
-        (f"rolling_{statistic}_{span}", statistic, settings.base_shift, span)
-        for span in settings.rolling_spans
-        for statistic in ("mean", "std")
-    ]
-    statistics += [(name, "mean", shift, span) for name, (shift, span) in recent_means(settings).items()]
-    if dict(rows.dtypes)[target] in EXACT_TYPES:
-        return _by_running_sums(rows, order, value, lags, statistics)
-    return _by_sliding_frames(rows, order, value, lags, statistics)
+    for name, aggregate, shift, span in _statistics(settings):
+        frame = f"OVER ({order} ROWS BETWEEN {shift + span - 1} PRECEDING AND {shift} PRECEDING)"
+        features.append(f"if(count({value}) {frame} = {span}, {aggregate}({value}) {frame}, NULL) AS {name}")
+    return rows.selectExpr("*", *features)
 
 
-def _by_running_sums(rows: DataFrame, order: str, value: str, lags: list[str], statistics: list[tuple]) -> DataFrame:
-    """Each span is the difference of two running sums, so its cost doesn't depend on its length.
+def running_sums_are_exact(panel: Panel) -> bool:
+    """Whether sales are whole numbers, and small enough for every sum of their squares to fit a bigint."""
+    if panel.largest_count is None:
+        return False
+    n_days = panel.settings.end_day - panel.origin + 1 + panel.settings.reach
+    return panel.largest_count**2 * max(n_days, panel.settings.reach**2) < 2**63 and n_days * GAP < 2**62
 
-    The high and low bits of the squares are summed apart, which keeps the sums exact for any int.
-    """
-    square = f"bigint({value}) * {value}"
-    terms = {
-        "n": f"int({value} IS NOT NULL)",
-        "total": value,
-        "high": f"shiftright({square}, {LOW_BITS})",
-        "low": f"{square} & {2**LOW_BITS - 1}",
-    }
-    so_far = f"OVER ({order} ROWS UNBOUNDED PRECEDING)"
-    running = ", ".join(f"coalesce(sum(double({term})) {so_far}, 0D) AS {name}" for name, term in terms.items())
-    nothing = f"struct({', '.join(f'0D AS {name}' for name in terms)})"
-    ends = sorted({back for _, _, shift, span in statistics for back in (shift, shift + span)})
-
-    def within(term: str, shift: int, span: int) -> str:
-        return f"(_sums_{shift}.{term} - _sums_{shift + span}.{term})"
-
-    features = []
-    for name, statistic, shift, span in statistics:
-        total = within("total", shift, span)
-        squares = f"{within('high', shift, span)} * {2**LOW_BITS}D + {within('low', shift, span)}"
-        result = f"{total} / {span}" if statistic == "mean" else sample_std(str(span), total, squares)
-        features.append(f"if({within('n', shift, span)} = {span}, {result}, NULL) AS {name}")
-
-    return (
-        rows.selectExpr("*", f"struct({running}) AS _sums")
-        .selectExpr("*", *lags, *(f"lag(_sums, {back}, {nothing}) OVER ({order}) AS _sums_{back}" for back in ends))
-        .selectExpr("*", *features)
-        .drop("_sums", *(f"_sums_{back}" for back in ends))
-    )
-
-
-def _by_sliding_frames(rows: DataFrame, order: str, value: str, lags: list[str], statistics: list[tuple]) -> DataFrame:
-    """Each span is aggregated on its own, since a running sum of fractions would carry old rounding along."""
-    features = []
-    for name, statistic, shift, span in statistics:
-        frame = f"OVER ({order} ROWS BETWEEN {shift + span - 1} PRECEDING AND {shift} PRECEDING)"
-        aggregate = {"mean": "avg", "std": "stddev_samp"}[statistic]
-        features.append(f"if(count({value}) {frame} = {span}, {aggregate}(double({value})) {frame}, NULL) AS {name}")
-    return rows.selectExpr("*", *lags, *features)
+
+def with_looked_up_features(days: DataFrame, settings: Settings) -> DataFrame:
+    """The columns of ``with_window_features``, for days whose weeks were unfolded with ``RUNNING_SUMS``."""
+
+    def at(array: str, back: int) -> str:
+        return f"get({array}, weekday_no + {settings.reach - back})"
+
+    def within(array: str, shift: int, span: int) -> str:
+        return f"({at(array, shift - 1)} - {at(array, shift + span - 1)})"
+
+    features = [f"double({at('past_sales', lag)}) AS {name}" for name, lag in zip(lag_names(settings), settings.lags)]
+    for name, aggregate, shift, span in _statistics(settings):
+        total = within("past_totals", shift, span)
+        spread = f"{span} * {within('past_squares', shift, span)} - {total} * {total}"
+        result = f"{total} / {span}" if aggregate == "avg" else f"sqrt(try_divide({spread}, {span * (span - 1)}))"
+        features.append(f"if({total} < {GAP // 2}, {result}, NULL) AS {name}")
+    return days.selectExpr(f"* EXCEPT (past_sales, {listed(RUNNING_SUMS)})", *features)
+
+
+def _statistics(settings: Settings) -> Iterator[tuple[str, str, int, int]]:
+    """The name, aggregate, shift and span of each rolling column."""
+    for span in settings.rolling_spans:
+        yield f"rolling_mean_{span}", "avg", settings.base_shift, span
+        yield f"rolling_std_{span}", "stddev_samp", settings.base_shift, span
+    for name, (shift, span) in recent_means(settings).items():
+        yield name, "avg", shift, span

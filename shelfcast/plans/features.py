@@ -1,13 +1,12 @@
 """From the panel to the base table and the modelling table.
 
-Price features and encodings are joined to the packed series, the calendar is broadcast, and the windows
-reuse the partitioning of the series. So the long rows are never shuffled: the task that makes them also
-writes or scores them.
+Price profiles and encodings are joined to the packed series, the windows are looked up in them, and the calendar is
+broadcast. So the long rows are neither shuffled nor sorted: the task that makes them also writes or scores them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -29,7 +28,12 @@ from shelfcast.operators.calendar import day_features
 from shelfcast.operators.encodings import series_encodings, unpacked_encodings
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.prices import price_profiles, with_price_features
-from shelfcast.operators.windows import with_window_features
+from shelfcast.operators.windows import (
+    RUNNING_SUMS,
+    running_sums_are_exact,
+    with_looked_up_features,
+    with_window_features,
+)
 from shelfcast.settings import Settings
 
 GRID_COLUMNS = [*ROW_KEY, *ATTRIBUTES, "sales", "release"]
@@ -43,7 +47,8 @@ def grid_table(panel: Panel) -> DataFrame:
 
 def base_table(panel: Panel) -> DataFrame:
     """The grid with its price and calendar features."""
-    rows = _base_rows(panel).select("*", "price.*", "day.*")
+    priced = _with_prices(panel)
+    rows = _base_days(priced, priced.weeks()).select("*", "price.*", "day.*")
     return select_labelled(rows, [*GRID_COLUMNS, *PRICE_FEATURES, *CALENDAR_FEATURES, "__date"])
 
 
@@ -57,11 +62,9 @@ def encoding_table(panel: Panel) -> DataFrame:
     return _with_encodings(panel).grid().selectExpr("*", *unpacked_encodings())
 
 
-def window_table(panel: Panel, first: int = 0) -> DataFrame:
-    """The grid from day ``first`` on, with its lag and rolling features."""
-    settings = panel.settings
-    panel.calendar.require_unbroken(panel.origin, settings.end_day)
-    return with_window_features(panel.grid(first - settings.reach), settings).where(f"d >= {first}")
+def window_table(panel: Panel, first: int = 0, since: str = "NULL") -> DataFrame:
+    """The grid with its lag and rolling features, from day ``first`` on or from each series' later day ``since``."""
+    return _with_windows(panel, Panel.days, first, since)
 
 
 def feature_table(
@@ -70,15 +73,14 @@ def feature_table(
     """The modelling table: key, store, label, date and the model inputs in their fixed order.
 
     Args:
-        first: Only rows from this day on are made. Their values are those of the whole table, but no more
-            history is unfolded than their windows reach.
+        first: Only rows from this day on are made. Their values are those of the whole table.
         blocks: Further features by name. Each function gets the whole base table and returns rows by ``id``
             and ``d``; see ``attach_block``.
         carry: Further columns of the series to keep, such as ``state_id``.
     """
     settings = panel.settings
-    rows = _base_rows(_with_encodings(panel), first - settings.reach)
-    rows = with_window_features(rows, settings).where(f"d >= {first}")
+    # Prices come first: the last join runs twice, because its output is sampled to find the tasks' ranges.
+    rows = _with_windows(_with_encodings(_with_prices(panel)), _base_days, first)
     rows = rows.selectExpr("*", "price.*", "day.*", *unpacked_encodings())
     table = select_labelled(rows, [*SPINE, "__date", *builtin_inputs(settings), *carry])
     for name, block in (blocks or {}).items():
@@ -118,12 +120,28 @@ def select_labelled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _with_encodings(panel: Panel) -> Panel:
-    panel.calendar.require_unbroken(panel.origin, panel.settings.end_day)
+    panel.calendar.require_unbroken(panel.origin, panel.settings.cutoff_day)
     return panel.lookup(series_encodings(panel), ["id"])
 
 
-def _base_rows(panel: Panel, first: int = 0) -> DataFrame:
-    """The grid with its features in the structs ``price`` and ``day``, which later steps copy in one piece."""
-    weeks = with_price_features(panel.lookup(price_profiles(panel.prices, panel.calendar), PAIR_KEY).weeks(first))
-    priced = weeks.selectExpr(f"* EXCEPT ({listed(PRICE_FEATURES)})", f"struct({listed(PRICE_FEATURES)}) AS price")
+def _with_prices(panel: Panel) -> Panel:
+    return panel.lookup(price_profiles(panel.prices, panel.calendar), PAIR_KEY)
+
+
+def _base_days(panel: Panel, weeks: DataFrame) -> DataFrame:
+    """The weeks' days, with their features in the structs ``price`` and ``day``, which are copied in one piece."""
+    features = listed(PRICE_FEATURES)
+    priced = with_price_features(weeks).selectExpr(f"* EXCEPT ({features})", f"struct({features}) AS price")
     return panel.days(priced, [f"struct({', '.join(day_features(panel.first_year))}) AS day"])
+
+
+def _with_windows(
+    panel: Panel, to_days: Callable[[Panel, DataFrame], DataFrame], first: int, since: str = "NULL"
+) -> DataFrame:
+    """Unfold the panel into days with their window features. Fractional or enormous sales take the slower frames."""
+    settings = panel.settings
+    panel.calendar.require_unbroken(panel.origin, settings.end_day)
+    if running_sums_are_exact(panel):
+        return with_looked_up_features(to_days(panel, panel.weeks(first, since=since, past=RUNNING_SUMS)), settings)
+    days = to_days(panel, panel.weeks(first - settings.reach, since=f"int({since}) - {settings.reach}"))
+    return with_window_features(days, settings).where(f"d >= greatest({first}, {since})")

@@ -2,45 +2,26 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from shelfcast.columns import ROW_KEY, window_names
-from shelfcast.functions.names import named
 from shelfcast.operators.panel import Panel
-from shelfcast.operators.reports import standing_reports
-from shelfcast.operators.windows import with_window_features
-from shelfcast.plans.features import select_labelled
-
+from shelfcast.operators.reports import with_reported_sales
+from shelfcast.plans.features import select_labelled, window_table
 
-def refreshed_rows(saved: DataFrame, panel: Panel, reports: DataFrame) -> DataFrame:
-    """The rows of a saved window table that reports and a later last training day touch, with their new values.
 
-    A row is touched if it lies in the new horizon, or if a report falls on its day or within its windows' reach.
-    Each series is recomputed from one reach before its first touched day, out of the saved sales alone.
+def refreshed_rows(panel: Panel, reports: DataFrame) -> DataFrame:
+    """The rows of a saved window table that reports and a new horizon touch, with their new values.
 
-    Args:
-        saved: ``id``, ``d`` and ``sales`` of the table as it stands. It must reach the panel's last training day.
-        panel: The panel as of the new last training day. It says which series there are, and from when.
+    ``panel`` is as of the new last training day. A row is touched if it lies in the new horizon, or if a report
+    falls on its day or on a grid day within its windows' reach. A series is unfolded from its first touched day only.
     """
     settings = panel.settings
-    last_day, reach = settings.last_day, settings.reach
-    panel.calendar.require_unbroken(panel.origin, settings.end_day)
-    cell_type = panel.series.schema["history"].dataType.elementType.simpleString()
-    applied = standing_reports(reports.where(f"d <= {last_day}")).selectExpr(*ROW_KEY, "struct(sales) AS report")
-
-    # Every series needs its last days. Older rows are read only for the series with a report that reaches them.
-    recent = f"d > {last_day - reach}"
-    known = saved.selectExpr(*ROW_KEY, f"cast(sales AS {cell_type}) AS sales").where(f"d <= {last_day}")
-    starts = applied.groupBy("id").agg(*named(first_needed=f"min(d) - {reach}L"))
-    older = known.where(f"NOT {recent}").join(starts, "id").where("d >= first_needed").drop("first_needed")
-    horizon = panel.grid(last_day + 1).select(*ROW_KEY, "sales")
-    last_report = "max(if(report IS NULL, NULL, d)) OVER (PARTITION BY id ORDER BY d ROWS UNBOUNDED PRECEDING)"
-    rows = (
-        known.where(recent)
-        .unionByName(older)
-        .unionByName(horizon)
-        .join(applied, ROW_KEY, "left")
-        .selectExpr(*ROW_KEY, "if(report IS NULL, sales, report.sales) AS sales", f"{last_report} AS last_report")
-    )
-    touched = with_window_features(rows, settings, ["id"]).where(f"d > {last_day} OR d - last_report <= {reach}")
+    last_day = settings.last_day
+    updated = with_reported_sales(panel, reports)
+    series = updated.series.selectExpr("*", f"filter(reported_days, day -> day >= {panel.grid_start}) AS applied")
+    rows = window_table(replace(updated, series=series), since=f"least(array_min(applied), {last_day + 1})")
+    touched = rows.where(f"d > {last_day} OR exists(applied, day -> day BETWEEN d - {settings.reach} AND d)")
     return select_labelled(touched, [*ROW_KEY, "sales", *window_names(settings)])

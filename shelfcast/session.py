@@ -6,9 +6,11 @@ from pyspark.sql import SparkSession
 
 # Settings that a running session can still take. They change speed and memory use, never results.
 RUNTIME_SETTINGS = {
-    # The JVM never compiles a method of more than 8000 bytes. A fused stage over the ninety-odd feature
-    # columns is larger, and runs several times slower than the split code that Spark then falls back to.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The JVM compiles large methods badly or not at all. A fused stage over the ninety-odd feature columns runs
+    # several times slower than the split code that Spark falls back to beyond this many bytes.
+    "spark.sql.codegen.hugeMethodLimit": "4000",
+    # A task makes the rows of a few stores, one store after the other, so they need no sort to be saved by store.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Packed series compress very well, so even a small shuffle partition holds work enough for a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Reports may come years late, so stream state never expires and belongs on disk.
@@ -21,7 +23,7 @@ RUNTIME_SETTINGS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # The modelling table alone has more generated classes than the default cache holds.
+    # Jobs share most of their generated code, which the default cache is too small to keep compiled.
     "spark.sql.codegen.cache.maxEntries": "3000",
     # Training replaces its checkpoint again and again, and needs only the newest.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -38,4 +40,5 @@ def tune(spark: SparkSession) -> SparkSession:
 
 def build_session(overrides: dict[str, str] | None = None) -> SparkSession:
     """A tuned session. The master, memory and ``spark.checkpoint.dir`` are left to the cluster or the overrides."""
-    return tune(SparkSession.builder.appName("shelfcast").config(map=STARTUP_SETTINGS | (overrides or {})).getOrCreate())
+    builder = SparkSession.builder.appName("shelfcast").config(map=STARTUP_SETTINGS | (overrides or {}))
+    return tune(builder.getOrCreate())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import re
 import tempfile
+import threading
 import uuid
 import zipfile
 from pathlib import Path
@@ -17,6 +18,7 @@ from shelfcast.sources import files
 
 _scratch_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 _shipped: WeakSet[SparkContext] = WeakSet()
+_settings_lock = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -63,12 +65,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def cache_large_rows(frame: DataFrame) -> DataFrame:
     """Cache a frame whose rows have megabytes each. Spark would otherwise put thousands of them in one buffer."""
     conf, key = frame.sparkSession.conf, "spark.sql.inMemoryColumnarStorage.batchSize"
-    before = conf.get(key)
-    conf.set(key, "1")
-    try:
-        return frame.persist()
-    finally:
-        conf.set(key, before)
+    with _settings_lock:
+        before = conf.get(key)
+        conf.set(key, "1")
+        try:
+            return frame.persist()
+        finally:
+            conf.set(key, before)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -44,7 +44,8 @@ def test_any_number_of_blocks_extend_the_modelling_table(spark, shop_dir):
         "discount": lambda base: base.selectExpr("id", "d", "1 - price_norm AS discount"),
         "place": lambda base: base.selectExpr("id", "d", "state_id AS __state"),
     }
-    row = features.custom_feature_block(spark, shop_dir, shop.SETTINGS, blocks).where("id = 'tea_007' AND d = 1").first()
+    extended = features.custom_feature_block(spark, shop_dir, shop.SETTINGS, blocks)
+    row = extended.where("id = 'tea_007' AND d = 1").first()
     assert (row["discount"], row["__state"], row["n_inputs"]) == (pytest.approx(0.2), "TX", 60)
 
 

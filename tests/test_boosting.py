@@ -41,9 +41,9 @@ def planted_rows(spark, seed=0, n=3000):
     return spark.createDataFrame(pa.table(columns))
 
 
-def fit(rows, path, parameters=SMALL, start=None) -> ModelFolder:
+def fit(rows, path, parameters=SMALL) -> ModelFolder:
     folder = ModelFolder(rows.sparkSession, str(path))
-    train_models(TrainingSet(rows, INPUTS, valid="d >= 2500"), parameters, folder, start)
+    train_models(TrainingSet(rows, INPUTS, valid="d >= 2500"), parameters, folder)
     return folder
 
 

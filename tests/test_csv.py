@@ -48,7 +48,8 @@ def test_files_that_order_their_columns_differently_fail(spark, tmp_path):
 def test_a_calendar_may_use_the_short_column_names(spark, tmp_path):
     path = tmp_path / "calendar.csv"
     path.write_text(
-        "date,wm_yr_wk,weekday,month,year,d,event_name_1,event_type_1,event_name_2,event_type_2,snap_CA,snap_TX,snap_WI\n"
+        "date,wm_yr_wk,weekday,month,year,d,event_name_1,event_type_1,event_name_2,event_type_2,"
+        "snap_CA,snap_TX,snap_WI\n"
         '2020-01-04,12001,Saturday,1,2020,d_1,"Bread, Salt",Civic,"",,1,0,0\n'
     )
     row = csv.read_calendar(spark, str(path)).first()
@@ -75,8 +76,8 @@ def test_every_uploaded_line_gets_the_first_status_that_applies(spark):
         "s,x,1,nan": "bad_price",
         "s,x,1,1\n": "bad_price",
     }
-    uploads = spark.createDataFrame([(n, "f.csv", text) for n, text in enumerate(expected)], schemas.ddl(schemas.UPLOADS))
-    parsed = parse_price_lines(uploads)
+    lines = [(number, "f.csv", text) for number, text in enumerate(expected)]
+    parsed = parse_price_lines(spark.createDataFrame(lines, schemas.ddl(schemas.UPLOADS)))
     for text, *found in parsed.select("line_text", "status", *schemas.PRICES).collect():
         wanted = expected[text]
         assert tuple(found) == ((wanted, None, None, None, None) if isinstance(wanted, str) else wanted)

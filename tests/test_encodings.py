@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from shelfcast.operators.categories import with_codes
+from shelfcast.operators.categories import VALUE_KEY, with_codes
 from shelfcast.operators.encodings import point_in_time_encodings, series_encodings, unpacked_encodings
 from shelfcast.settings import Settings
 from tests import shop
@@ -37,7 +37,7 @@ def test_point_in_time_encodings_never_see_their_own_day(panel):
 
 def test_codes_follow_byte_order_across_many_tasks(spark):
     words = ["", " a", "A", "a", "a ", "é", "é", "￿", "😀", *map(str, range(200))]
-    values = spark.createDataFrame([(name, word) for name in "xy" for word in words], "column_name string, category string")
+    values = spark.createDataFrame([(name, word) for name in "xy" for word in words], VALUE_KEY)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         codes = with_codes(values).collect()

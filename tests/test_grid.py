@@ -93,7 +93,8 @@ def test_a_chain_without_prices_has_an_empty_modelling_table(make_panel):
 
 def test_unpivoting_gives_no_row_for_a_day_without_a_column(make_inputs):
     wide = make_inputs(sales_wide=shop.sales([("s", "x", [1, 2, None, 4])]).drop_columns("d_2")).sales()
-    assert sorted(unpivot_days(wide, 0, 3).select("d", "d_label", "sales").collect()) == [(1, "d_1", 1), (3, "d_3", None)]
+    cells = unpivot_days(wide, 0, 3).select("d", "d_label", "sales")
+    assert sorted(cells.collect()) == [(1, "d_1", 1), (3, "d_3", None)]
 
 
 def test_date_parts_around_a_new_year_and_a_leap_day(make_inputs):

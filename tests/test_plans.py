@@ -22,13 +22,13 @@ def plan_of(capsys):
 
 def above_the_unfolding(plan: str) -> str:
     """The part of a plan that handles long rows."""
-    return plan[: plan.index("Generate posexplode(week_sales")]
+    return plan[: plan.index("Generate explode(sequence")]
 
 
-def test_the_long_rows_of_the_modelling_table_are_sorted_once_and_never_shuffled(shop_panel, plan_of):
+def test_the_long_rows_of_the_modelling_table_are_neither_shuffled_nor_sorted(shop_panel, plan_of):
     plan = above_the_unfolding(plan_of(feature_table(shop_panel)))
     assert "Exchange" not in plan
-    assert len(re.findall(r"\bSort \[", plan)) == 1
+    assert "Sort" not in plan
 
 
 def test_features_need_no_python_no_cross_join_and_no_single_task(shop_panel, plan_of):
@@ -42,7 +42,7 @@ def test_a_forecast_runs_in_the_tasks_that_build_its_features(spark, shop_dir, s
 
 def test_unused_features_are_not_computed(shop_panel, plan_of):
     plan = plan_of(feature_table(shop_panel).select("id", "d", "sell_price"))
-    assert "Window" not in plan and "grouping_no" not in plan
+    assert "past_totals" not in plan and "grouping_no" not in plan
 
 
 def test_only_the_wanted_day_columns_are_scanned(spark, shop_dir, plan_of):

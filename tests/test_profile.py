@@ -35,13 +35,13 @@ def test_an_empty_table_still_has_a_row_per_numeric_column(spark):
 def test_correlation_is_null_if_either_side_is_constant_over_the_pairs(spark):
     rows = [(1.0, 2.0, 0.1, 1.0), (1.0, 2.0, 0.1, 5.0), (3.0, 0.0, 0.1, None)]
     frame = spark.createDataFrame(rows, "sales double, falling double, flat double, partial double")
-    found = target_correlation(frame, ["falling", "flat", "partial"]).collect()
-    assert {row.feature: row.correlation for row in found} == pytest.approx({"falling": -1, "flat": None, "partial": None})
+    found = target_correlation(frame, ["falling", "flat", "partial"]).select("feature", "correlation")
+    assert dict(found.collect()) == pytest.approx({"falling": -1, "flat": None, "partial": None})
 
 
 def assert_edges_are_quantiles(edges, rows, inputs, bins):
     edges, rows = edges.toArrow().to_pandas(), rows.toArrow().to_pandas()
-    values = {(store, name): own[name].dropna().to_numpy() for store, own in rows.groupby("store_id") for name in inputs}
+    values = {(store, name): own[name].dropna() for store, own in rows.groupby("store_id") for name in inputs}
     found = dict(list(edges.sort_values("k").groupby(["store_id", "feature"])))
     assert set(found) == {key for key, own in values.items() if len(own)}
     shares = np.arange(1, bins) / bins

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from shelfcast.jobs import models as jobs
 from shelfcast.model import refit
+from shelfcast.model.diagnostics import damage_report
 from shelfcast.model.forest import Forest
 from shelfcast.model.models import BROADCAST_BYTES, Models
 from shelfcast.model.recursive import recursive_forecast
@@ -77,6 +78,19 @@ def test_a_model_that_needs_a_missing_input_is_refused(spark, shop_features):
         predict(shop_features.drop("sell_price"), models_of(spark))
 
 
+def test_the_damage_report_names_each_kind_of_damage_and_the_rows_it_affects(spark):
+    # A made-up model that is damaged on purpose.
+    nodes = [
+        (1, "s", 1, 0, "x", 1.0, None, False, 2, 99, None),
+        (2, "s", 1, 1, "x", None, None, False, 3, 4, None),
+        (3, "s", 1, 2, None, None, None, False, None, None, None),
+        (4, "s", 1, 2, None, None, None, False, None, None, 0.5),
+    ]
+    rows = spark.createDataFrame([("s", 0.0), ("s", 2.0), ("s", None), ("bare", 1.0)], "store_id string, x double")
+    found = damage_report(rows, models_of(spark, nodes))
+    assert sorted(found.collect()) == [("bare", 0, 0, 0, 0, 1, 0), ("s", 4, 1, 1, 1, 3, 2)]
+
+
 def test_saved_models_come_back_unchanged_and_one_by_one(spark, tmp_path):
     models = models_of(spark)
     inputs = [*reversed(models.inputs), "untested"]

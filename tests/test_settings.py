@@ -20,7 +20,7 @@ def test_horizon_and_cutoff_follow_the_last_training_day():
 
 @pytest.mark.parametrize(
     ("changes", "problem"),
-    [({"base_shift": 27}, "smaller than the horizon"), ({"tail_days": 72}, "73 days"), ({"first_day": 2000}, "between")],
+    [({"base_shift": 27}, "smaller than the horizon"), ({"tail_days": 72}, "73 days"), ({"first_day": -1}, "between")],
 )
 def test_settings_that_would_starve_the_forecast_are_refused(changes, problem):
     with pytest.raises(ValueError, match=problem):

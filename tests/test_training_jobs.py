@@ -8,6 +8,8 @@ import pytest
 
 from shelfcast.jobs import training
 from shelfcast.model.training import ModelFolder
+from shelfcast.plans.run import run_forecast
+from shelfcast.sources.inputs import ParquetInputs
 from shelfcast.sources.tables import Table
 from tests import brute_force, shop
 from tests.compare import files_in
@@ -118,7 +120,8 @@ def test_the_linear_model_has_the_coefficients_that_newtons_method_finds(spark,
     usable = labelled.dropna(subset=["rolling_mean_tmp_1_7", "rolling_mean_30", "price_norm"]).sort_values(["id", "d"])
     means = np.log(0.1 + usable[["rolling_mean_tmp_1_7", "rolling_mean_30"]].clip(lower=0))
     design = np.column_stack([np.ones(len(usable)), means, usable.price_norm, usable.tm_w_end])
-    x, y, coefficients = design[usable.d <= 133], usable.sales[usable.d <= 133].to_numpy(), np.array([0, 0.5, 0.5, 0, 0])
+    x, y = design[usable.d <= 133], usable.sales[usable.d <= 133].to_numpy()
+    coefficients = np.array([0, 0.5, 0.5, 0, 0])
     for _ in range(30):
         expected, observed = np.exp(0.9 * x @ coefficients), y * np.exp(-0.1 * x @ coefficients)
         coefficients -= np.linalg.solve(x.T * (0.9 * expected + 0.1 * observed) @ x, x.T @ (expected - observed))
@@ -141,3 +144,14 @@ def test_the_whole_run_fills_the_template_and_a_restart_does_nothing(run, labell
     before = files_in(tmp_path)
     assert run(training.forecast_end_to_end).equals(wide)
     assert files_in(tmp_path) == before
+
+
+def test_a_custom_block_reaches_the_models_and_the_forecast(spark, shop_dir, tmp_path):
+    def planted_level(base):
+        levels = spark.createDataFrame(list(shop.ITEM_LEVELS.items()), "item_id string, level double")
+        return base.join(levels, "item_id").selectExpr("id", "d", "level * (1 + tm_w_end) AS planted_level")
+
+    boosting = replace(shop.BOOSTING, rounds=2, input_fraction=1.0)
+    wide = run_forecast(ParquetInputs(spark, shop_dir), str(tmp_path), shop.SETTINGS, boosting, {"hint": planted_level})
+    assert "planted_level" in ModelFolder(spark, str(tmp_path / "models")).models().inputs
+    assert wide.where("f1 > 0").count() == 11

@@ -7,17 +7,33 @@ import pytest
 
 from shelfcast.operators.densify import daily_panel
 from shelfcast.operators.windows import with_window_features
+from shelfcast.plans.features import window_table
 from shelfcast.settings import Settings
+from tests import shop
 from tests.compare import column
 
 SHORT = Settings(horizon=2, base_shift=2, n_lags=2, rolling_spans=(2, 5), recent_shifts=(1,), recent_spans=(2,))
 
 
-def windows_of(spark, values, kind):
-    """The window features of one series, which is given in reverse order and beside another."""
-    rows = [("s", name, d, value) for d, value in enumerate(values) for name in ("a", "b")][::-1]
-    frame = spark.createDataFrame(rows, f"store_id string, id string, d int, sales {kind}")
-    return with_window_features(frame, SHORT).where("id = 'b'").toArrow().sort_by("d").to_pydict()
+@pytest.fixture(params=["long", "packed"])
+def windows_of(request, spark, make_inputs):
+    """Computes the window features of one series, which is given beside another, from either layout."""
+
+    def from_long(values, kind):
+        rows = [("s", name, d, value) for d, value in enumerate(values) for name in ("a_s", "b_s")][::-1]
+        frame = spark.createDataFrame(rows, f"store_id string, id string, d int, sales {kind}")
+        return with_window_features(frame, SHORT)
+
+    def from_packed(values, kind):
+        inputs = make_inputs(
+            sales_wide=shop.sales([("s", item, values) for item in "ab"], kind),
+            weekly_prices=shop.prices([("s", item, 0, 1.0) for item in "ab"]),
+            day_calendar=shop.calendar(len(values)),
+        )
+        return window_table(inputs.panel(SHORT.as_of(len(values))))
+
+    compute = from_long if request.param == "long" else from_packed
+    return lambda values, kind: compute(values, kind).where("id = 'b_s'").toArrow().sort_by("d").to_pydict()
 
 
 def by_hand(values, statistic, shift, span):
@@ -25,8 +41,8 @@ def by_hand(values, statistic, shift, span):
     return [statistic(days) if len(days) == span and None not in days else None for days in spans]
 
 
-def test_a_null_keeps_its_place_and_blanks_every_span_that_holds_it(spark):
-    found = windows_of(spark, [1, 3, 5, None, 2, 4, 6, 8], "int")
+def test_a_null_keeps_its_place_and_blanks_every_span_that_holds_it(windows_of):
+    found = windows_of([1, 3, 5, None, 2, 4, 6, 8], "int")
     assert found["sales_lag_2"] == [None, None, 1, 3, 5, None, 2, 4]
     assert found["rolling_mean_tmp_1_2"] == [None, None, 2, 4, None, None, 3, 5]
     assert found["rolling_std_2"] == [None, None, None, math.sqrt(2), math.sqrt(2), None, None, math.sqrt(2)]
@@ -36,13 +52,14 @@ def test_a_null_keeps_its_place_and_blanks_every_span_that_holds_it(spark):
     ("kind", "values"),
     [
         ("int", [None if x == 9 else int(x) for x in np.random.default_rng(1).integers(-2, 10, 80)]),
+        ("int", [400_000_000] * 6 + [400_000_001, None, -400_000_000, 0, 1, 0, 0, 2, 3, 3, 3, 3, 3, 3, 3, 3]),
         ("int", [2**31 - 1] * 6 + [-(2**31)] * 2 + [0, 1, 0, 0, 2, 3, 3, 3, 3, 3, 3, 3, 3]),
         ("double", [1e15, 0.3, None] + [0.1] * 8 + [2.5, 1e-3, 7.25, 0.0, 0.0]),
     ],
-    ids=["counts", "extremes", "fractions"],
+    ids=["counts", "bulk", "extremes", "fractions"],
 )
-def test_statistics_equal_those_computed_by_hand(spark, kind, values):
-    found = windows_of(spark, values, kind)
+def test_statistics_equal_those_computed_by_hand(windows_of, kind, values):
+    found = windows_of(values, kind)
     for span in SHORT.rolling_spans:
         for name, statistic in (("mean", statistics.mean), ("std", statistics.stdev)):
             # No absolute tolerance: a span of equal values must give exactly 0.
