@@ -41,7 +41,7 @@ def price_features(
 ) -> DataFrame:
     """Give every grid row its week's price, with the price's level, variety and momentum."""
     work = Workspace(spark, data_dir, out_dir)
-    return _save_block(work, "price_features", plan.base_table(work.inputs.panel(settings)), columns.PRICE_FEATURES)
+    return _save_block(work, "price_features", plan.base_table(work.modelling_panel(settings)), columns.PRICE_FEATURES)
 
 
 def calendar_features(
@@ -58,7 +58,7 @@ def base_table(
 ) -> DataFrame:
     """Build the grid with its price and calendar features, and save it by store."""
     work = Workspace(spark, data_dir, out_dir)
-    base = work.store_table("base").write(plan.base_table(work.inputs.panel(settings))).read()
+    base = work.store_table("base").write(plan.base_table(work.modelling_panel(settings))).read()
     log.info("the base table has %d rows", base.count())
     return base
 
@@ -107,14 +107,14 @@ def feature_table(
     The ordered inputs are saved with it. The rows come back with each of the long numeric blocks as one array.
     """
     work = Workspace(spark, data_dir, out_dir)
-    return _save_modelling_rows(work, "features", plan.feature_table(work.inputs.panel(settings)), settings)
+    return _save_modelling_rows(work, "features", plan.feature_table(work.modelling_panel(settings)), settings)
 
 
 def recent_history_features(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, training_days: int = 560
 ) -> DataFrame:
     """Build the modelling table from the last training days only, for a cheaper or fresher model."""
-    panel = Workspace(spark, data_dir).inputs.panel(settings.last_days(training_days))
+    panel = Workspace(spark, data_dir).modelling_panel(settings.last_days(training_days))
     return plan.with_blocks_as_arrays(plan.feature_table(panel), settings)
 
 
@@ -126,7 +126,7 @@ def training_sets(
     The validation days are training days too, so an error measured on them is in-sample.
     """
     work = Workspace(spark, data_dir, out_dir)
-    panel = work.inputs.panel(settings)
+    panel = work.modelling_panel(settings)
     codes = work.table("category_codes").write(categories.category_codes(panel, columns.PRODUCT)).read()
     notes = {"inputs": columns.builtin_inputs(settings), "settings": asdict(settings)}
     training = work.store_table("training").write(coded_training_rows(panel, codes), **notes).read()
@@ -139,7 +139,7 @@ def inference_tail(
 ) -> DataFrame:
     """Save what a forecast needs: the last 100 training days and the horizon, without the means it recomputes."""
     work = Workspace(spark, data_dir, out_dir)
-    last_days = plan.feature_table(work.inputs.panel(settings), first=settings.last_day - settings.tail_days + 1)
+    last_days = plan.feature_table(work.modelling_panel(settings), first=settings.last_day - settings.tail_days + 1)
     return _save_modelling_rows(work, "tail", plan.inference_tail(last_days, settings), settings)
 
 
@@ -204,7 +204,7 @@ def narrow_numeric(
     Returns each such column's range and the type that it has in the saved table.
     """
     work = Workspace(spark, data_dir, out_dir)
-    base = plan.base_table(work.inputs.panel(settings))
+    base = plan.base_table(work.modelling_panel(settings))
     ranges = work.table("ranges").write(profile.profile_columns(base).drop("n_rows", "n_null")).read()
     narrowed = profile.narrow_numeric(base, {name: (low, high) for name, low, high in ranges.collect()})
     saved = work.store_table("narrow_base").write(narrowed).read()

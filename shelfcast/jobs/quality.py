@@ -65,18 +65,18 @@ def validate_block_keys(
 
 def profile_columns(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Profile the modelling table: the rows, missing values and range of every numeric column."""
-    return profile.profile_columns(feature_table(Workspace(spark, data_dir).inputs.panel(settings)))
+    return profile.profile_columns(feature_table(Workspace(spark, data_dir).modelling_panel(settings)))
 
 
 def feature_target_correlation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Screen the numeric model inputs by their correlation with sales over all training rows."""
-    features = feature_table(Workspace(spark, data_dir).inputs.panel(settings))
+    features = feature_table(Workspace(spark, data_dir).modelling_panel(settings))
     return target_correlation(training_rows(features, settings), numeric_inputs(settings))
 
 
 def feature_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare each store's inputs on the horizon with the last training days, to catch shifts and gaps."""
-    features = feature_table(Workspace(spark, data_dir).inputs.panel(settings), first=settings.cutoff_day + 1)
+    features = feature_table(Workspace(spark, data_dir).modelling_panel(settings), first=settings.cutoff_day + 1)
     known_ahead = [name for name in numeric_inputs(settings) if name not in recent_means(settings)]
     return horizon_drift(features, known_ahead, settings)
 
@@ -86,6 +86,6 @@ def approx_feature_bins(
 ) -> DataFrame:
     """Find the edges of equally filled bins for each store and numeric input, and save them by store."""
     work = Workspace(spark, data_dir, out_dir)
-    training = training_rows(feature_table(work.inputs.panel(settings)), settings)
+    training = training_rows(feature_table(work.modelling_panel(settings)), settings)
     edges = quantile_edges(training, numeric_inputs(settings), bins)
     return work.store_table("bin_edges").write(one_file_per_store(edges)).read()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.jobs.workspace import Workspace
-from shelfcast.operators.reports import in_arrival_order
+from shelfcast.operators.keys import in_batches
 from shelfcast.plans.forecast import forecast
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources.tables import Table
@@ -70,7 +70,7 @@ def stream_forecast_errors(
     work = Workspace(spark, data_dir, out_dir)
     predictions = work.table("predictions")
     if not predictions.exists():
-        predictions.write(forecast(work.inputs.panel(settings), work.stored_models))
+        predictions.write(forecast(work.modelling_panel(settings), work.stored_models))
     return _replay(work, ForecastErrors(spark, work.out_dir, predictions.read()), deliveries)
 
 
@@ -84,7 +84,7 @@ def stream_report_delays(
 
 def _replay(work: Workspace, view: StreamingView, deliveries: int) -> DataFrame:
     inbox = work.path("inbox")
-    for delivery in in_arrival_order(work.inputs.reports(), deliveries):
+    for delivery in in_batches(work.inputs.reports(), "report_id", deliveries):
         delivery.write.mode("append").parquet(inbox)
         catch_up(*view.writers(read_inbox(work.spark, inbox)))
     return view.table.read()

@@ -56,7 +56,7 @@ def train_store_models(
 ) -> DataFrame:
     """Train and save a Tweedie boosted-tree model per store, and show its in-sample validation predictions."""
     work = Workspace(spark, data_dir, out_dir)
-    panel = work.inputs.panel(settings)
+    panel = work.modelling_panel(settings)
     return predict(validation_table(panel), _train_per_store(work, panel, boosting, builtin_inputs(settings)))
 
 
@@ -72,7 +72,7 @@ def holdout_backtest(
     Saves the predictions beside the actual sales, and their errors by store and by days ahead.
     """
     work = Workspace(spark, data_dir, out_dir)
-    panel = work.inputs.panel(settings)
+    panel = work.modelling_panel(settings)
     earlier = panel.as_of(settings.cutoff_day)
     models = _train_per_store(work, earlier, boosting, builtin_inputs(settings))
     compared = with_actual_sales(forecast(earlier, models), panel, settings.cutoff_day + 1)
@@ -95,7 +95,7 @@ def train_global_model(
     Store and state become inputs. Saves the model, its predictions for the validation days and their errors by store.
     """
     work = Workspace(spark, data_dir, out_dir)
-    panel = work.inputs.panel(settings)
+    panel = work.modelling_panel(settings)
     rows = training_rows(feature_table(panel, carry=["state_id"]), settings)
     inputs = [*builtin_inputs(settings), "store_id", "state_id"]
     held_out = f"d > {settings.cutoff_day}"
@@ -116,7 +116,7 @@ def direct_forecast(
 ) -> DataFrame:
     """Forecast all days at once with models that use only inputs known a horizon ahead, so errors don't feed back."""
     work = Workspace(spark, data_dir, out_dir)
-    panel = work.inputs.panel(settings)
+    panel = work.modelling_panel(settings)
     known_ahead = [name for name in builtin_inputs(settings) if name not in recent_means(settings)]
     models = _train_per_store(work, panel, boosting, known_ahead)
     horizon = feature_table(panel, first=settings.last_day + 1)
@@ -135,7 +135,7 @@ def continue_training(
     The extended models are saved in the output folder; the models in use are not touched.
     """
     work = Workspace(spark, data_dir, out_dir)
-    panel = work.inputs.panel(settings)
+    panel = work.modelling_panel(settings)
     extended = _train_per_store(work, panel, boosting, builtin_inputs(settings), start=work.stored_models)
     before = predict(validation_table(panel), work.stored_models.covering_all(), [*SPINE, *extended.inputs])
     return predict(before.withColumnRenamed("prediction", "old_prediction"), extended, [*SPINE, "old_prediction"])
@@ -154,7 +154,7 @@ def tune_tweedie_power(
     Saves the errors of every candidate after every tree, and each store's chosen settings.
     """
     work = Workspace(spark, data_dir, out_dir)
-    panel = work.inputs.panel(settings)
+    panel = work.modelling_panel(settings)
     held_out = f"d > {settings.cutoff_day}"
     rows = training_rows(feature_table(panel), settings)
     training = TrainingSet(rows, builtin_inputs(settings), train=f"NOT {held_out}", valid=held_out)
@@ -171,7 +171,7 @@ def tweedie_linear_baseline(
 ) -> DataFrame:
     """Fit one small log-linear Tweedie model for all stores, and predict the held-out validation days with it."""
     work = Workspace(spark, data_dir, out_dir)
-    panel = work.inputs.panel(settings)
+    panel = work.modelling_panel(settings)
     coefficients = fit_linear(training_rows(feature_table(panel), settings).where(f"d <= {settings.cutoff_day}"), power)
     literals = named(**{name: f"{value!r}D" for name, value in coefficients.items()})
     work.table("coefficients").write(spark.range(1, numPartitions=1).select(*literals), power=power)

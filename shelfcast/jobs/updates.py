@@ -9,10 +9,10 @@ from shelfcast.columns import PRICE_KEY, ROW_KEY, window_names
 from shelfcast.functions.names import named
 from shelfcast.functions.numbers import units
 from shelfcast.jobs.workspace import Workspace
-from shelfcast.operators.keys import covering
+from shelfcast.operators.keys import covering, in_batches
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.prices import distinct_prices
-from shelfcast.operators.reports import REPORT_ORDER, in_arrival_order, standing_reports, with_reported_sales
+from shelfcast.operators.reports import REPORT_ORDER, standing_reports, with_reported_sales
 from shelfcast.operators.reshape import unpivot_days
 from shelfcast.plans.features import feature_table, select_labelled, window_table
 from shelfcast.plans.refresh import refreshed_rows
@@ -36,7 +36,7 @@ def upsert_sales_history(
         cells = unpivot_days(work.inputs.sales(), settings.first_day, settings.last_day)
         unranked = (f"cast(NULL AS {schemas.REPORTS[name]}) AS {name}" for name in REPORT_ORDER)
         history.write(cells.selectExpr(*ROW_KEY, "sales", *unranked))
-    for batch in in_arrival_order(work.inputs.reports(), n_batches):
+    for batch in in_batches(work.inputs.reports(), "report_id", n_batches):
         history.merge(standing_reports(batch), within=covering(batch, "d"))
     return history.read().select(*ROW_KEY, "sales", "report_id")
 
@@ -53,8 +53,8 @@ def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None
         prices.write(distinct_prices(work.inputs.prices()).selectExpr("*", "cast(NULL AS bigint) AS line_id"))
     parsed = stage(parse_price_lines(work.inputs.uploads()))
     work.table("rejected_lines").write(rejected_lines(parsed))
-    for batch in range(n_batches):
-        prices.merge(winning_lines(accepted_lines(parsed).where(f"pmod(xxhash64(file_name), {n_batches}) = {batch}")))
+    for batch in in_batches(accepted_lines(parsed), "line_id", n_batches):
+        prices.merge(winning_lines(batch))
     return prices.read().selectExpr("*", "min(wm_yr_wk) OVER (PARTITION BY store_id, item_id) AS release_week")
 
 

@@ -8,7 +8,9 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from shelfcast.model.models import Models
+from shelfcast.operators.panel import Panel
 from shelfcast.session import tune
+from shelfcast.settings import Settings
 from shelfcast.sources.inputs import ParquetInputs
 from shelfcast.sources.scratch import output_folder
 from shelfcast.sources.tables import KeyedTable, StoreTable, Table
@@ -32,6 +34,10 @@ class Workspace:
         """The models in use, which come with the inputs."""
         return Models(self.inputs.trees())
 
+    def modelling_panel(self, settings: Settings) -> Panel:
+        """The panel for a job that builds price features."""
+        return self.inputs.panel(settings, profiled=True)
+
     def path(self, name: str) -> str:
         """A place in the output folder."""
         return f"{self.out_dir}/{name}"

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.model import tweedie
@@ -93,14 +94,15 @@ def grow_trees(blocks: DataFrame, n_tasks: int, n_models: int, this_round: Round
     parts = np.array_split(np.arange(len(this_round.inputs)), n_parts)
     trees = dict.fromkeys(range(n_models), Tree.stump(boosting.max_bins + 1))
     growing = dict(trees)
+    leaf_part = [F.expr(name) for name in ("model", "node", "part")]
     for level in range(boosting.levels):
         shared = context.broadcast(growing)
         findings = (
             blocks.mapInArrow(
                 partial(_histograms, this_round=this_round, growing=shared, parts=parts), from_arrow_schema(HISTOGRAMS)
             )
-            .repartition("model", "node", "part")
-            .sortWithinPartitions("model", "node", "part")
+            .repartition(*leaf_part)
+            .sortWithinPartitions(*leaf_part)
             .mapInArrow(partial(_findings, this_round=this_round, parts=parts), from_arrow_schema(FINDINGS))
             .collect()
         )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.columns import EVENTS, SERIES
 from shelfcast.functions.names import named
@@ -23,7 +24,8 @@ def category_codes(panel: Panel, series_columns: Sequence[str] = SERIES) -> Data
     starts = panel.released().groupBy("release_day").agg(*named(n_series="count(*)"))
     spans = starts.selectExpr("*", f"explode(sequence({panel.grid_start}, {panel.settings.end_day})) AS d")
     days = panel.calendar.attach(spans, *EVENTS)
-    lengths = days.groupBy("release_day").agg(*named(n_rows="count(*)"))
+    # There are no more release days than the calendar has days.
+    lengths = F.broadcast(days.groupBy("release_day").agg(*named(n_rows="count(*)")))
     by_series = panel.series.join(lengths, "release_day", "left").unpivot("n_rows", list(series_columns), *VALUE_KEY)
     by_day = days.withColumnRenamed("n_series", "n_rows").unpivot("n_rows", EVENTS, *VALUE_KEY)
     values = by_series.union(by_day).where("category IS NOT NULL")

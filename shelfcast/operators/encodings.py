@@ -23,7 +23,7 @@ def series_encodings(panel: Panel, scope: Sequence[str] = ("store_id",)) -> Data
 
     They cover the grid's sales up to the cutoff day. ``scope`` is added to every grouping's keys, so by
     default nothing mixes stores. Each series is reduced to three sums before anything is shuffled, and all
-    groupings then share one aggregation.
+    groupings then share one aggregation and one salted join.
     """
     scoped = [tuple(sorted({*keys, *scope})) for keys in ENCODING_KEYS]
     groupings = list(dict.fromkeys(scoped))
@@ -40,7 +40,7 @@ def series_encodings(panel: Panel, scope: Sequence[str] = ("store_id",)) -> Data
         .selectExpr("*", f"posexplode({array_of(map(array_of, groupings))}) AS (grouping_no, group_key)")
     )
     sums = {"n": "sum(own_count)", "total": "sum(own_total)", "squares": "sum(own_squares)"}
-    groups = with_group_totals(memberships, ["grouping_no", "group_key"], **sums)
+    groups = with_group_totals(memberships, ["grouping_no", "group_key"], spread_by="id", **sums)
     statistics = f"struct(grouping_no, try_divide(total, n) AS mean, {sample_std('n', 'total', 'squares')} AS std)"
     picked = (f"by_grouping[{groupings.index(keys)}].{statistic}" for keys in scoped for statistic in ("mean", "std"))
     return (

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 
 from shelfcast.functions.names import listed, named, quoted
 
+# The rows of one key are split over at most this many tasks.
+SALTS = 256
 MAX_LISTED_VALUES = 1000
 
 
@@ -45,13 +47,28 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     )
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
-    """Give every row aggregates over its whole group, whose keys must not be null.
+def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Left-join a table that has each key once and may be large, to rows of which one key may hold any share.
 
-    A window would bring each group into one task. Here the totals are combined before the shuffle, and in
-    the join back adaptive execution broadcasts them if they prove small, or else splits the large groups.
+    The rows of a key are split by a hash of ``spread_by``. Only one request per share meets the table, and it
+    carries the answer back to its own rows.
     """
-    return rows.join(rows.groupBy(*keys).agg(*named(**aggregates)), list(keys))
+    salted = rows.selectExpr("*", f"pmod(xxhash64({quoted(spread_by)}), {SALTS}) AS _salt")
+    answers = salted.select(*keys, "_salt").distinct().join(table.hint("merge"), list(keys))
+    return salted.join(answers.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
+
+
+def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **aggregates: str) -> DataFrame:
+    """Give every row aggregates over its whole group. Unlike a window, this never brings a group into one task."""
+    return salted_lookup(rows, rows.groupBy(*keys).agg(*named(**aggregates)), keys, spread_by)
+
+
+def in_batches(rows: DataFrame, serial: str, n_batches: int) -> list[DataFrame]:
+    """All rows, cut into consecutive batches by the serial number that each got on arrival."""
+    lowest, highest = rows.selectExpr(f"coalesce(min({serial}), 0)", f"coalesce(max({serial}), 0)").first()
+    size = (highest - lowest) // n_batches + 1
+    starts = (lowest + number * size for number in range(n_batches))
+    return [rows.where(f"{serial} >= {start} AND {serial} < {start + size}") for start in starts]
 
 
 def covering(rows: DataFrame, column: str) -> str:

@@ -12,7 +12,7 @@ from shelfcast.columns import PAIR_KEY, SERIES
 from shelfcast.functions.arrays import array_count, int_array
 from shelfcast.functions.names import listed, named
 from shelfcast.operators.calendar import Calendar
-from shelfcast.operators.prices import price_lists, release_weeks
+from shelfcast.operators.prices import price_lists, price_profiles, release_weeks
 from shelfcast.operators.reshape import day_columns, pack_days, spread_series
 from shelfcast.settings import Settings
 from shelfcast.sources.scratch import checkpoint
@@ -45,23 +45,16 @@ class Panel:
     largest_count: int | None
 
     @classmethod
-    def from_wide(cls, sales: DataFrame, prices: DataFrame, calendar: Calendar, settings: Settings) -> Panel:
-        """Read wide sales, once. Day columns outside the training days are not even scanned."""
-        origin = min(day_columns(sales, settings.first_day, settings.last_day), default=settings.last_day + 1)
-        packed = pack_days(sales, range(origin, settings.last_day + 1))
-        return cls.from_packed(packed, origin, prices, calendar, settings)
-
-    @classmethod
-    def from_packed(
-        cls, packed: DataFrame, origin: int, prices: DataFrame, calendar: Calendar, settings: Settings
+    def from_wide(
+        cls, sales: DataFrame, prices: DataFrame, calendar: Calendar, settings: Settings, profiled: bool = False
     ) -> Panel:
-        """Find the release of distinct packed series whose history starts on day ``origin``."""
-        released = (
-            packed.select(*SERIES, "history")
-            .join(release_weeks(prices), PAIR_KEY, "left")
-            .selectExpr("*", f"{calendar.first_day_from('release_week')} AS release_day")
-        )
-        return cls(prices=prices, calendar=calendar, settings=settings, origin=origin, **_measured(released))
+        """Read wide sales, once. Day columns outside the training days are not even scanned.
+
+        ``profiled`` keeps each series' price profile with it, which saves a join whenever price features are built.
+        """
+        origin = min(day_columns(sales, settings.first_day, settings.last_day), default=settings.last_day + 1)
+        series = _with_releases(pack_days(sales, range(origin, settings.last_day + 1)), prices, calendar, profiled)
+        return cls(prices=prices, calendar=calendar, settings=settings, origin=origin, **_measured(series))
 
     @property
     def first_year(self) -> int:
@@ -76,7 +69,14 @@ class Panel:
 
     def with_prices(self, prices: DataFrame) -> Panel:
         """The same sales under another price table, with the releases that follow from it."""
-        return self.from_packed(self.series, self.origin, prices, self.calendar, self.settings)
+        series = _with_releases(self.series, prices, self.calendar, profiled=True)
+        return replace(self, prices=prices, **_measured(series))
+
+    def with_profiles(self) -> Panel:
+        """The panel with each series' price profile ``pair``."""
+        if "pair" in self.series.columns:
+            return self
+        return self.lookup(price_profiles(self.prices, self.calendar), PAIR_KEY)
 
     def with_history(self, series: DataFrame) -> Panel:
         """The panel with other sales for the same series."""
@@ -178,6 +178,15 @@ class Panel:
         return self.days(self.weeks(first, last))
 
 
+def _with_releases(packed: DataFrame, prices: DataFrame, calendar: Calendar, profiled: bool) -> DataFrame:
+    if profiled:
+        pairs = price_profiles(prices, calendar).selectExpr("*", "pair.weeks[0] AS release_week").hint("merge")
+    else:
+        pairs = release_weeks(prices)
+    series = packed.select(*SERIES, "history").join(pairs, PAIR_KEY, "left")
+    return series.selectExpr("*", f"{calendar.first_day_from('release_week')} AS release_day")
+
+
 def _measured(series: DataFrame) -> dict:
     """Checkpoint packed series, and take the measures that a panel keeps of them in the same pass."""
     seen = Observation()

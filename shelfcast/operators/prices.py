@@ -155,7 +155,7 @@ def _items_per_price(prices: DataFrame) -> DataFrame:
     """Per store and item, a map from each of its prices to the number of the store's items that ever had it."""
     point = ["store_id", "sell_price"]
     offers = clean_prices(prices).where("sell_price IS NOT NULL").select("item_id", *point).distinct()
-    counted = with_group_totals(offers, point, items="int(count(*))")
+    counted = with_group_totals(offers, point, spread_by="item_id", items="int(count(*))")
     by_price = "map_from_entries(collect_list(struct(sell_price, items)))"
     return counted.groupBy(*PAIR_KEY).agg(*named(items_by_price=by_price))
 

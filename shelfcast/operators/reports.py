@@ -20,14 +20,6 @@ def standing_reports(reports: DataFrame) -> DataFrame:
     return latest_per_key(keyed, ROW_KEY, REPORT_ORDER)
 
 
-def in_arrival_order(reports: DataFrame, n_batches: int) -> list[DataFrame]:
-    """A table of past reports, cut into consecutive batches by the ids that they got on arrival."""
-    lowest, highest = reports.selectExpr("coalesce(min(report_id), 0)", "coalesce(max(report_id), 0)").first()
-    size = (highest - lowest) // n_batches + 1
-    starts = (lowest + number * size for number in range(n_batches))
-    return [reports.where(f"report_id >= {start} AND report_id < {start + size}") for start in starts]
-
-
 def with_reported_sales(panel: Panel, reports: DataFrame) -> Panel:
     """The panel with standing reports in the place of its training days' cells. Other reports have no effect.
 

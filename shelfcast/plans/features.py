@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from shelfcast.columns import (
     ATTRIBUTES,
     CALENDAR_FEATURES,
-    PAIR_KEY,
     PRICE_FEATURES,
     ROW_KEY,
     SPINE,
@@ -27,7 +26,7 @@ from shelfcast.operators.blocks import FeatureBlock, attach_block
 from shelfcast.operators.calendar import day_features
 from shelfcast.operators.encodings import series_encodings, unpacked_encodings
 from shelfcast.operators.panel import Panel
-from shelfcast.operators.prices import price_profiles, with_price_features
+from shelfcast.operators.prices import with_price_features
 from shelfcast.operators.windows import (
     RUNNING_SUMS,
     running_sums_are_exact,
@@ -47,8 +46,7 @@ def grid_table(panel: Panel) -> DataFrame:
 
 def base_table(panel: Panel) -> DataFrame:
     """The grid with its price and calendar features."""
-    priced = _with_prices(panel)
-    rows = _base_days(priced, priced.weeks()).select("*", "price.*", "day.*")
+    rows = _base_days(panel, panel.with_profiles().weeks()).select("*", "price.*", "day.*")
     return select_labelled(rows, [*GRID_COLUMNS, *PRICE_FEATURES, *CALENDAR_FEATURES, "__date"])
 
 
@@ -79,8 +77,7 @@ def feature_table(
         carry: Further columns of the series to keep, such as ``state_id``.
     """
     settings = panel.settings
-    # Prices come first: the last join runs twice, because its output is sampled to find the tasks' ranges.
-    rows = _with_windows(_with_encodings(_with_prices(panel)), _base_days, first)
+    rows = _with_windows(_with_encodings(panel.with_profiles()), _base_days, first)
     rows = rows.selectExpr("*", "price.*", "day.*", *unpacked_encodings())
     table = select_labelled(rows, [*SPINE, "__date", *builtin_inputs(settings), *carry])
     for name, block in (blocks or {}).items():
@@ -124,10 +121,6 @@ def _with_encodings(panel: Panel) -> Panel:
     return panel.lookup(series_encodings(panel), ["id"])
 
 
-def _with_prices(panel: Panel) -> Panel:
-    return panel.lookup(price_profiles(panel.prices, panel.calendar), PAIR_KEY)
-
-
 def _base_days(panel: Panel, weeks: DataFrame) -> DataFrame:
     """The weeks' days, with their features in the structs ``price`` and ``day``, which are copied in one piece."""
     features = listed(PRICE_FEATURES)

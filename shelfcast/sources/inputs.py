@@ -54,9 +54,9 @@ class ParquetInputs:
         """The nodes of the models in use."""
         return self.table("store_trees", schemas.TREES)
 
-    def panel(self, settings: Settings) -> Panel:
+    def panel(self, settings: Settings, profiled: bool = False) -> Panel:
         """Sales, prices and calendar, checked and ready to build features from."""
-        return Panel.from_wide(self.sales(), self.prices(), self.calendar(), settings)
+        return Panel.from_wide(self.sales(), self.prices(), self.calendar(), settings, profiled)
 
     def as_csv(self, export_folder: str, *names: str) -> CsvInputs:
         """The named tables in the raw CSV format.
@@ -104,6 +104,6 @@ class CsvInputs:
         """The ids to report."""
         return csv.read_template(self.spark, self.paths["forecast_template"], self.multiline)
 
-    def panel(self, settings: Settings) -> Panel:
+    def panel(self, settings: Settings, profiled: bool = False) -> Panel:
         """Sales, prices and calendar, checked and ready to build features from. The prices are parsed only once."""
-        return Panel.from_wide(self.sales(), stage(self.prices()), self.calendar(), settings)
+        return Panel.from_wide(self.sales(), stage(self.prices()), self.calendar(), settings, profiled)

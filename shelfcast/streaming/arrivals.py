@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfcast.columns import PRICE_KEY, ROW_KEY
 from shelfcast.functions.names import listed, named
 from shelfcast.operators.calendar import Calendar
-from shelfcast.operators.keys import covering
+from shelfcast.operators.keys import covering, salted_lookup
 from shelfcast.operators.prices import distinct_prices
 from shelfcast.operators.reports import HAS_KEY, REPORT_ORDER
 from shelfcast.sources.tables import KeyedTable, Table
@@ -93,8 +93,7 @@ class EnrichedReports:
             if batch_id <= self.table.notes().get("batch_id", -1):
                 return
             prices = distinct_prices(self.prices.where(covering(dated, "wm_yr_wk")))
-            # With the prices on the left the join runs in their session, where adaptive execution splits hot keys.
-            enriched = prices.join(dated, PRICE_KEY, "right").selectExpr(
+            enriched = salted_lookup(dated, prices, PRICE_KEY, spread_by="report_id").selectExpr(
                 "report_id", *ROW_KEY, "sales", *self.OF_DAY, "sell_price", "sales * sell_price AS revenue"
             )
             self.table.append(enriched, batch_id=batch_id)

@@ -54,6 +54,14 @@ def shop_features(shop_panel):
     return stage(feature_table(shop_panel))
 
 
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keeps Spark from merging the few rows of a test into one task."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 @pytest.fixture
 def make_inputs(spark, tmp_path_factory):
     """Turns Arrow tables, by name, into a folder of inputs."""

@@ -35,14 +35,10 @@ def test_point_in_time_encodings_never_see_their_own_day(panel):
     assert column(own, "enc_store_id_mean", "d") == [None, 1, 2, 104 / 3]
 
 
-def test_codes_follow_byte_order_across_many_tasks(spark):
+def test_codes_follow_byte_order_across_many_tasks(spark, fixed_partitions):
     words = ["", " a", "A", "a", "a ", "é", "é", "￿", "😀", *map(str, range(200))]
     values = spark.createDataFrame([(name, word) for name in "xy" for word in words], VALUE_KEY)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        codes = with_codes(values).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    codes = with_codes(values).collect()
     expected = {word: code for code, word in enumerate(sorted(words, key=str.encode))}
     assert len(codes) == 2 * len(words)
     assert all(row.code == expected[row.category] for row in codes)

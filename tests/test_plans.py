@@ -35,6 +35,12 @@ def test_features_need_no_python_no_cross_join_and_no_single_task(shop_panel, pl
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan_of(feature_table(shop_panel)))
 
 
+def test_nothing_but_the_calendar_is_broadcast(shop_panel, plan_of):
+    plan = plan_of(feature_table(shop_panel))
+    sources = [re.search(r"Scan .*", rest).group() for rest in plan.split("BroadcastExchange")[1:]]
+    assert sources and all(re.match(r"Scan parquet \[d#", source) for source in sources)
+
+
 def test_a_forecast_runs_in_the_tasks_that_build_its_features(spark, shop_dir, shop_panel, plan_of):
     plan = plan_of(forecast(shop_panel, Models(ParquetInputs(spark, shop_dir).trees())))
     assert "Exchange" not in above_the_unfolding(plan)

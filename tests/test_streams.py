@@ -4,7 +4,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfcast.jobs import streams_sql
-from shelfcast.operators import keys
 from shelfcast.settings import DEFAULTS
 from shelfcast.sources import files
 from shelfcast.streaming.arrivals import EnrichedReports, LatestCounts, ReportDelays
@@ -75,10 +74,3 @@ def test_a_correction_to_null_takes_a_comparison_back(spark, tmp_path):
     assert sorted(view.table.read().collect()) == [("forecast store", 3, 1, 5, 3, 2, 2), ("north", 12, 1, 0, 1, 1, 1)]
     deliver(spark, view, tmp_path / "inbox", 1)
     assert view.table.read().collect() == [("north", 12, 1, -2, 1, 3, 3)]
-
-
-def test_many_touched_values_are_covered_by_their_range(spark, monkeypatch):
-    rows = spark.createDataFrame([(3,), (None,), (9,), (-4,)], "d int")
-    assert keys.covering(rows.where("d IS NULL"), "d") == "false"
-    monkeypatch.setattr(keys, "MAX_LISTED_VALUES", 2)
-    assert keys.covering(rows, "d") == "(d BETWEEN -4 AND 9)"
