@@ -1,18 +1,44 @@
-"""Arrow batches inside a task."""
+"""Getting rows to NumPy: as Arrow chunks of bounded size, each with the rows of one model."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from shelfcast.functions.arrays import array_of
+from shelfcast.functions.names import quoted
+from shelfcast.sources.scratch import ship_package
 
 # The column that names the model which a row belongs to: its store, or one value for a chain-wide model.
 OWNER = "_owner"
 CHUNK_BYTES = 16 << 20
 
 
+def map_chunks(
+    rows: DataFrame, inputs: Collection[str], handle: Callable[[str, pa.RecordBatch], dict | None], schema: str
+) -> DataFrame:
+    """Call a function with the owner and the rows of each chunk, where the rows lie, and gather the columns it returns.
+
+    The numeric ``inputs`` arrive as doubles with NaN for null. They cross over to Python as one array, which takes a
+    third of the time of as many columns.
+    """
+    numbers = [name for name, kind in rows.dtypes if name in inputs and kind != "string"]
+    others = [quoted(name) for name in rows.columns if name not in numbers]
+    packed = f"cast({array_of(f'double({quoted(name)})' for name in numbers)} AS array<double>) AS _numbers"
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for owner, chunk in chunks_by_owner(_with_numbers_unpacked(batch, numbers) for batch in batches):
+            if (columns := handle(owner, chunk)) is not None:
+                yield pa.record_batch(columns)
+
+    ship_package(rows.sparkSession)
+    return rows.selectExpr(*others, packed).mapInArrow(run, schema)
+
+
 def chunks_by_owner(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     """Regroup a task's batches into chunks of one owner each, holding about ``CHUNK_BYTES`` at a time."""
     held, size = [], 0
@@ -25,6 +51,11 @@ def chunks_by_owner(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa
     yield from _split(held)
 
 
+def _with_numbers_unpacked(batch: pa.RecordBatch, numbers: list[str]) -> pa.RecordBatch:
+    matrix = as_floats(batch.columns[-1].flatten()).reshape(len(batch), len(numbers))
+    return pa.record_batch([*batch.columns[:-1], *matrix.T.copy()], names=[*batch.schema.names[:-1], *numbers])
+
+
 def _split(batches: list[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     if not batches:
         return
@@ -38,23 +69,6 @@ def _split(batches: list[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]
         yield owner, rows.slice(start, size)
 
 
-def to_bytes(chunk: pa.RecordBatch) -> bytes:
-    """A chunk as one compressed value, which Spark can store and hand back without converting its rows."""
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
-    with pa.ipc.new_stream(sink, chunk.schema, options=options) as writer:
-        writer.write_batch(chunk)
-    return sink.getvalue().to_pybytes()
-
-
-def stored_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """The owners and chunks in batches whose column ``chunk`` was made by ``to_bytes``."""
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    for batch in batches:
-        for owner, cell in zip(batch[OWNER].to_pylist(), batch["chunk"]):
-            yield owner, pa.ipc.open_stream(cell.as_py(), options=options).read_next_batch()
-
-
 def is_text(column: pa.Array) -> bool:
     """Whether a column holds categories and not numbers."""
     return pa.types.is_string(column.type) or pa.types.is_large_string(column.type)

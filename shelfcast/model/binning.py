@@ -5,7 +5,8 @@ A task reduces each chunk of rows to weighted values. Spark adds the weights up
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.names import listed, named, quoted
-from shelfcast.model.batches import OWNER, as_floats, chunks_by_owner, is_text
-from shelfcast.model.training_set import LABEL, TrainingSet, learned_chunks
-from shelfcast.sources.scratch import ship_package
+from shelfcast.model.batches import OWNER, as_floats, is_text, map_chunks
+from shelfcast.model.training_set import LABEL, TRAIN, TrainingSet
 
 # Bin edges for training have this many significant bits, which tells apart values that differ by 0.8%.
 EDGE_BITS = 8
@@ -24,6 +24,8 @@ SUMMARY_POINTS = 1000
 # A store's summaries are first merged in this many groups, so that no task gets them all.
 MERGE_GROUPS = 256
 
+POINTS = "store_id string, feature string, value double, text string, weight bigint"
+
 # Takes sorted values; returns fewer values and how many of the originals each stands for.
 Summary = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -37,8 +39,14 @@ def training_bins(training: TrainingSet, max_bins: int) -> DataFrame:
     """
     keys = ["store_id", "feature"]
     by_input = f"PARTITION BY {listed(keys)}"
+    inputs = [*training.inputs, LABEL]
+
+    def count_values(store: str, chunk: pa.RecordBatch) -> dict:
+        learned = chunk.filter(chunk[TRAIN]) if chunk[TRAIN].false_count else chunk
+        return _weighted_values(store, learned, inputs, _rounded_up)
+
     counts = (
-        _weighted_values(training.chunks, learned_chunks, [*training.inputs, LABEL], _rounded_up)
+        training.map_chunks(count_values, POINTS)
         .groupBy(*keys, "value", "text")
         .agg(*named(weight="sum(weight)"))
         .selectExpr("*", f"rank() OVER ({by_input} ORDER BY if(text IS NULL, 0, weight) DESC, text) AS place")
@@ -65,7 +73,8 @@ def quantile_edges(rows: DataFrame, inputs: Sequence[str], bins: int) -> DataFra
     """
     keys = ["store_id", "feature"]
     owned = rows.selectExpr(f"store_id AS {OWNER}", *map(quoted, inputs))
-    points = _weighted_values(owned, chunks_by_owner, inputs, _evenly_ranked).selectExpr(
+    summarize = partial(_weighted_values, inputs=inputs, summary=_evenly_ranked)
+    points = map_chunks(owned, inputs, summarize, POINTS).selectExpr(
         "*", f"spark_partition_id() % {MERGE_GROUPS} AS merge_group"
     )
     merged = (
@@ -97,8 +106,8 @@ def _with_running_weight(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _weighted_values(source: DataFrame, chunks_in: Callable, inputs: Sequence[str], summary: Summary) -> DataFrame:
-    """Per chunk and input, the counts of its texts or the summary of its finite numbers."""
+def _weighted_values(store: str, chunk: pa.RecordBatch, inputs: Sequence[str], summary: Summary) -> dict:
+    """For each input, the counts of a chunk's texts or the summary of its finite numbers."""
 
     def summarize(column: pa.Array) -> dict:
         if is_text(column):
@@ -108,15 +117,11 @@ def _weighted_values(source: DataFrame, chunks_in: Callable, inputs: Sequence[st
         values, weights = summary(np.sort(numbers[np.isfinite(numbers)]))
         return {"value": values, "text": pa.nulls(len(values), pa.string()), "weight": weights}
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for store, chunk in chunks_in(batches):
-            parts = [pa.record_batch(summarize(chunk[name])) for name in inputs]
-            points = pa.concat_batches(parts)
-            features = pa.array(inputs).take(np.repeat(np.arange(len(inputs)), [len(part) for part in parts]))
-            yield points.append_column("feature", features).append_column("store_id", pa.repeat(store, len(points)))
-
-    ship_package(source.sparkSession)
-    return source.mapInArrow(run, "value double, text string, weight bigint, feature string, store_id string")
+    parts = [pa.record_batch(summarize(chunk[name])) for name in inputs]
+    points = pa.concat_batches(parts)
+    features = pa.array(inputs).take(np.repeat(np.arange(len(inputs)), [len(part) for part in parts]))
+    keys = {"store_id": pa.repeat(store, len(points)), "feature": features}
+    return keys | dict(zip(points.column_names, points.columns))
 
 
 def _run_ends(values: np.ndarray) -> np.ndarray:

@@ -37,7 +37,6 @@ def rmse_by_round(training: DataFrame, models: Models, validation: str) -> DataF
 
     One descent gives the prediction after every tree, and a task sends on only its sums per tree.
     """
-    models.require_inputs(training.columns)
 
     def kernel(forest: Forest, chunk: pa.RecordBatch) -> dict:
         matrix, sales = forest.matrix(chunk), as_floats(chunk["sales"])
@@ -58,12 +57,8 @@ def rmse_by_round(training: DataFrame, models: Models, validation: str) -> DataF
             "valid_squares": valid_squares,
         }
 
-    sums = models.apply(
-        training.selectExpr("*", f"{validation} AS valid"),
-        ["sales", "valid", *models.inputs],
-        kernel,
-        f"store_id string, tree_no int, {ERROR_SUMS}",
-    )
+    flagged = training.selectExpr("*", f"{validation} AS valid")
+    sums = models.apply(flagged, kernel, f"store_id string, tree_no int, {ERROR_SUMS}", ["sales", "valid"])
     return total_errors(sums, ["store_id", "tree_no"])
 
 
@@ -81,7 +76,6 @@ def total_errors(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def feature_usage(rows: DataFrame, models: Models) -> DataFrame:
     """Per store and input: its splits, how often rows reach them, how often with a null, and how many none reaches."""
-    models.require_inputs(rows.columns)
 
     def kernel(forest: Forest, chunk: pa.RecordBatch) -> dict:
         matrix = forest.matrix(chunk)
@@ -95,7 +89,7 @@ def feature_usage(rows: DataFrame, models: Models) -> DataFrame:
         return {"node_id": forest.node_ids[reached], "visits": visits[reached], "null_visits": null_visits[reached]}
 
     visited = (
-        models.apply(rows, models.inputs, kernel, "node_id bigint, visits bigint, null_visits bigint")
+        models.apply(rows, kernel, "node_id bigint, visits bigint, null_visits bigint")
         .groupBy("node_id")
         .agg(*named(visits="sum(visits)", null_visits="sum(null_visits)"))
     )
@@ -120,7 +114,6 @@ def damage_report(rows: DataFrame, models: Models) -> DataFrame:
     Scoring steps over damage without a word, so this is the place to notice it. A row is cut short if in any tree
     it meets a missing child or a leaf without a value.
     """
-    models.require_inputs(rows.columns)
 
     def kernel(forest: Forest, chunk: pa.RecordBatch) -> dict:
         matrix = forest.matrix(chunk)
@@ -130,7 +123,7 @@ def damage_report(rows: DataFrame, models: Models) -> DataFrame:
 
     of_rows = (
         models.covering_all()
-        .apply(rows, models.inputs, kernel, "store_id string, scored bigint, whole bigint")
+        .apply(rows, kernel, "store_id string, scored bigint, whole bigint")
         .groupBy("store_id")
         .agg(*named(n_rows="sum(scored)", rows_cut_short="sum(scored - whole)"))
     )

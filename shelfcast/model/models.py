@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from shelfcast.functions.arrays import array_sum
 from shelfcast.functions.names import named, quoted
-from shelfcast.model.batches import OWNER, chunks_by_owner
+from shelfcast.model.batches import OWNER, chunks_by_owner, map_chunks
 from shelfcast.model.forest import Forest
 from shelfcast.sources import schemas
 from shelfcast.sources.scratch import ship_package, stage
@@ -76,9 +76,10 @@ class Models:
     def apply(
         self,
         rows: DataFrame,
-        columns: Sequence[str],
         kernel: Kernel,
         schema: str,
+        columns: Sequence[str] = (),
+        inputs: Sequence[str] | None = None,
         owner: str = "store_id",
         days_per_row: int = 1,
     ) -> DataFrame:
@@ -88,15 +89,19 @@ class Models:
         store's rows are cut into shards of bounded size and the store's model is sent to each of them.
 
         Args:
-            columns: What the kernel gets to see of the rows.
             schema: The columns that the kernel returns.
+            columns: The columns that the kernel gets with their own types.
+            inputs: The model inputs that it gets besides; by default those that the models test.
             owner: SQL for the name of a row's model.
             days_per_row: How many days each row holds, if the rows are packed series.
         """
-        ship_package(rows.sparkSession)
-        owned = rows.selectExpr(f"{owner} AS {OWNER}", *map(quoted, dict.fromkeys(columns)))
+        if inputs is None:
+            self.require_inputs(rows.columns)
+            inputs = self.inputs
+        inputs = [name for name in inputs if name not in columns]
+        owned = rows.selectExpr(f"{owner} AS {OWNER}", *map(quoted, [*columns, *inputs]))
         if (self._summary.size or 0) <= self.broadcast_bytes:
-            return self._apply_in_place(owned, kernel, schema)
+            return self._apply_in_place(owned, inputs, kernel, schema)
         return self._apply_by_shard(stage(owned), kernel, schema, max(self.rows_per_shard // days_per_row, 1))
 
     @cached_property
@@ -114,16 +119,14 @@ class Models:
             start += store["counts"]
         return self.trees.sparkSession.sparkContext.broadcast(forests)
 
-    def _apply_in_place(self, rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    def _apply_in_place(self, rows: DataFrame, inputs: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
         forests = self._forests
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for owner, chunk in chunks_by_owner(batches):
-                forest = forests.value.get(owner, forests.value[None])
-                if forest is not None:
-                    yield pa.record_batch(kernel(forest, chunk))
+        def handle(owner: str, chunk: pa.RecordBatch) -> dict | None:
+            forest = forests.value.get(owner, forests.value[None])
+            return None if forest is None else kernel(forest, chunk)
 
-        return rows.mapInArrow(run, schema)
+        return map_chunks(rows, inputs, handle, schema)
 
     def _apply_by_shard(self, rows: DataFrame, kernel: Kernel, schema: str, rows_per_shard: int) -> DataFrame:
         shards = rows.groupBy(OWNER).agg(*named(_shards=f"ceil(count(*) / {rows_per_shard})"))
@@ -145,6 +148,7 @@ class Models:
             chunks = chunks_by_owner(shard.to_batches())
             return pa.Table.from_batches(pa.record_batch(kernel(forest, chunk)) for _, chunk in chunks)
 
+        ship_package(rows.sparkSession)
         return sharded.groupBy(OWNER, "_shard").cogroup(copies.groupBy("store_id", "_copy")).applyInArrow(run, schema)
 
 

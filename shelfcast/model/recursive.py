@@ -57,7 +57,7 @@ def recursive_forecast(tail: DataFrame, models: Models, settings: Settings, keep
 
     result = {"id": "string", "d": "int", "step": "int", "store_id": "string", "prediction": "double"}
     schema = ddl(result | typed_like(tail, keep))
-    return models.apply(series, ["id", "past", "future"], kernel, schema, days_per_row=settings.horizon)
+    return models.apply(series, kernel, schema, ["id", "past", "future"], inputs=[], days_per_row=settings.horizon)
 
 
 def _unnest(lists: pa.ListArray) -> tuple[pa.RecordBatch, np.ndarray]:

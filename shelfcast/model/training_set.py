@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import ROW_KEY
 from shelfcast.functions.names import listed, quoted
-from shelfcast.model.batches import OWNER, as_floats, chunks_by_owner, stored_chunks, to_bytes
+from shelfcast.model.batches import OWNER, as_floats, map_chunks
 from shelfcast.model.binned import Binning, Block
 from shelfcast.model.forest import Forest
 from shelfcast.model.models import Models
-from shelfcast.sources.scratch import checkpoint, ship_package
+from shelfcast.sources.scratch import checkpoint
 
 LABEL = "_label"
+TRAIN = "_train"
 CHUNKS = f"{OWNER} string, chunk binary"
 
 
@@ -42,23 +43,6 @@ class TrainingSet:
     valid: str = "false"
     start: Models | None = None
 
-    @cached_property
-    def chunks(self) -> DataFrame:
-        """The rows, computed once, as a checkpoint with a row per chunk."""
-        rows = self.rows.selectExpr(
-            f"{self.owner} AS {OWNER}",
-            f"sales AS {LABEL}",
-            f"xxhash64({listed(ROW_KEY)}) AS _ticket",
-            f"{self.train} AS _train",
-            f"{self.valid} AS _valid",
-            *map(quoted, self.inputs),
-        )
-        if self.start is None:
-            ship_package(rows.sparkSession)
-            return checkpoint(rows.mapInArrow(_store_from_zero, CHUNKS))
-        self.start.require_inputs(self.inputs)
-        return checkpoint(self.start.covering_all().apply(rows, rows.columns[1:], _store_from_scores, CHUNKS, OWNER))
-
     @property
     def text_inputs(self) -> frozenset[str]:
         """The inputs that are categories."""
@@ -77,35 +61,61 @@ class TrainingSet:
         groups = {owner: group for group, owner in enumerate(binnings)}
         shared = self.rows.sparkSession.sparkContext.broadcast(binnings)
 
-        def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for owner, chunk in stored_chunks(batches):
-                block = Block(
-                    group=groups[owner],
-                    bins=shared.value[owner].apply(chunk),
-                    scores=np.tile(as_floats(chunk["_offset"]), (n_candidates, 1)),
-                    label=as_floats(chunk[LABEL]),
-                    ticket=chunk["_ticket"].to_numpy(),
-                    train=chunk["_train"].to_numpy(zero_copy_only=False),
-                    valid=chunk["_valid"].to_numpy(zero_copy_only=False),
-                )
-                yield pa.record_batch(block.as_row())
-
-        return self.chunks.where(F.col(OWNER).isin(list(groups))).mapInArrow(bin_rows, Block.SCHEMA)
+        def bin_rows(owner: str, chunk: pa.RecordBatch) -> dict:
+            block = Block(
+                group=groups[owner],
+                bins=shared.value[owner].apply(chunk),
+                scores=np.tile(as_floats(chunk["_offset"]), (n_candidates, 1)),
+                label=as_floats(chunk[LABEL]),
+                ticket=chunk["_ticket"].to_numpy(),
+                train=chunk[TRAIN].to_numpy(zero_copy_only=False),
+                valid=chunk["_valid"].to_numpy(zero_copy_only=False),
+            )
+            return block.as_row()
+
+        return self.map_chunks(bin_rows, Block.SCHEMA, list(groups))
+
+    def map_chunks(
+        self, handle: Callable[[str, pa.RecordBatch], dict], schema: str, owners: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Call a function with the owner and the rows of each chunk, of the given owners or of all."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            options = pa.ipc.IpcReadOptions(use_threads=False)
+            for batch in batches:
+                for owner, cell in zip(batch[OWNER].to_pylist(), batch["chunk"]):
+                    chunk = pa.ipc.open_stream(cell.as_py(), options=options).read_next_batch()
+                    yield pa.record_batch(handle(owner, chunk))
+
+        chosen = self._chunks if owners is None else self._chunks.where(F.col(OWNER).isin(owners))
+        return chosen.mapInArrow(run, schema)
 
-
-def learned_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """In a task over ``TrainingSet.chunks``: each chunk's owner, and its rows that trees may learn from."""
-    for owner, chunk in stored_chunks(batches):
-        yield owner, chunk.filter(chunk["_train"]) if chunk["_train"].false_count else chunk
+    @cached_property
+    def _chunks(self) -> DataFrame:
+        """The rows, computed once, as a checkpoint with a row per chunk."""
+        roles = {LABEL: "sales", "_ticket": f"xxhash64({listed(ROW_KEY)})", TRAIN: self.train, "_valid": self.valid}
+        rows = self.rows.selectExpr(
+            f"{self.owner} AS {OWNER}", *(f"{sql} AS {role}" for role, sql in roles.items()), *map(quoted, self.inputs)
+        )
+        if self.start is None:
+            return checkpoint(map_chunks(rows, self.inputs, _stored_from_zero, CHUNKS))
+        self.start.require_inputs(self.inputs)
+        start = self.start.covering_all()
+        return checkpoint(start.apply(rows, _stored_from_scores, CHUNKS, list(roles), self.inputs, OWNER))
 
 
-def _store_from_zero(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (pa.record_batch(_stored(chunk, np.zeros(len(chunk)))) for _, chunk in chunks_by_owner(batches))
+def _stored_from_zero(owner: str, chunk: pa.RecordBatch) -> dict:
+    return _stored(chunk, np.zeros(len(chunk)))
 
 
-def _store_from_scores(forest: Forest, chunk: pa.RecordBatch) -> dict:
+def _stored_from_scores(forest: Forest, chunk: pa.RecordBatch) -> dict:
     return _stored(chunk, forest.score(forest.matrix(chunk)))
 
 
 def _stored(chunk: pa.RecordBatch, scores: np.ndarray) -> dict:
-    return {OWNER: chunk[OWNER][:1], "chunk": [to_bytes(chunk.append_column("_offset", pa.array(scores)))]}
+    """A chunk and its starting scores as one compressed value, which Spark hands back without converting its rows."""
+    chunk, sink = chunk.append_column("_offset", pa.array(scores)), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    with pa.ipc.new_stream(sink, chunk.schema, options=options) as writer:
+        writer.write_batch(chunk)
+    return {OWNER: chunk[OWNER][:1], "chunk": [sink.getvalue().to_pybytes()]}
