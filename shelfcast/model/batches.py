@@ -69,6 +69,17 @@ def _split(batches: list[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]
         yield owner, rows.slice(start, size)
 
 
+def to_cell(array: np.ndarray) -> bytes:
+    """An array's values as one compressed binary cell, which is cheap to cache and to hand back on every pass."""
+    return array.nbytes.to_bytes(8) + pa.compress(array.tobytes(), "lz4_raw", asbytes=True)
+
+
+def from_cell(cell: pa.BinaryScalar, kind: str) -> np.ndarray:
+    """The flat array of the given NumPy type that ``to_cell`` stored."""
+    stored = cell.as_buffer()
+    return np.frombuffer(pa.decompress(stored[8:], int.from_bytes(stored[:8]), "lz4_raw"), kind)
+
+
 def is_text(column: pa.Array) -> bool:
     """Whether a column holds categories and not numbers."""
     return pa.types.is_string(column.type) or pa.types.is_large_string(column.type)

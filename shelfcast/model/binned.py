@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 
-from shelfcast.model.batches import as_floats, is_text, positions_in
+from shelfcast.model.batches import as_floats, from_cell, is_text, positions_in, to_cell
 
 MISSING_BIN = 0
 
@@ -77,15 +77,15 @@ class Block:
 
     def as_row(self) -> dict:
         """The block as the columns of a one-row batch."""
-        arrays = {name: [getattr(self, name).astype(kind, copy=False).tobytes()] for name, kind in self.ARRAYS.items()}
-        return {"group": pa.array([self.group], pa.int32())} | arrays
+        cells = {name: [to_cell(getattr(self, name).astype(kind, copy=False))] for name, kind in self.ARRAYS.items()}
+        return {"group": pa.array([self.group], pa.int32())} | cells
 
     @classmethod
     def read(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-        """The blocks in a task's batches, without copying them."""
+        """The blocks in a task's batches."""
         for batch in batches:
             for row, group in enumerate(batch["group"].to_pylist()):
-                arrays = {name: np.frombuffer(batch[name][row].as_buffer(), kind) for name, kind in cls.ARRAYS.items()}
+                arrays = {name: from_cell(batch[name][row], kind) for name, kind in cls.ARRAYS.items()}
                 for name in ("bins", "scores"):
                     arrays[name] = arrays[name].reshape(-1, len(arrays["label"]))
                 yield cls(group, **arrays)

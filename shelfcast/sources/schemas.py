@@ -28,6 +28,7 @@ REPORTS = {
     "d": "int",
     "sales": "int",
     "reported_at": "timestamp_ntz",
+    "note": "string",
 }
 
 UPLOADS = {"line_id": "bigint", "file_name": "string", "line_text": "string"}

@@ -27,7 +27,7 @@ class LatestCounts:
         """The streams that keep the table and the rejected reports current."""
         standing = f"max_by(struct(report_id, store_id, sales), struct({listed(REPORT_ORDER)}))"
         counts = (
-            first_deliveries(reports.where(HAS_KEY).drop("item_id"))
+            first_deliveries(reports.where(HAS_KEY).drop("item_id", "note"))
             .groupBy(*ROW_KEY)
             .agg(*named(standing=standing, n_reports="count(*)"))
             .select(*ROW_KEY, "standing.*", "n_reports")
@@ -81,7 +81,8 @@ class EnrichedReports:
 
     def writers(self, reports: DataFrame) -> list[DataStreamWriter]:
         """The stream that appends to the table."""
-        dated = self.calendar.attach(first_deliveries(reports.drop("reported_at")), *self.OF_DAY, how="left")
+        distinct = first_deliveries(reports.drop("reported_at", "note"))
+        dated = self.calendar.attach(distinct, *self.OF_DAY, how="left")
         return [each_batch(dated, f"{self.folder}/checkpoint", self.apply)]
 
     def apply(self, dated: DataFrame, batch_id: int) -> None:
