@@ -52,7 +52,7 @@ def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None
     if not prices.exists():
         prices.write(distinct_prices(work.inputs.prices()).selectExpr("*", "cast(NULL AS bigint) AS line_id"))
     parsed = stage(parse_price_lines(work.inputs.uploads()))
-    work.table("rejected_lines").write(rejected_lines(parsed))
+    work.keyed_table("rejected_lines", ["line_id"]).merge(rejected_lines(parsed))
     for batch in in_batches(accepted_lines(parsed), "line_id", n_batches):
         prices.merge(winning_lines(batch))
     return prices.read().selectExpr("*", "min(wm_yr_wk) OVER (PARTITION BY store_id, item_id) AS release_week")

@@ -37,12 +37,14 @@ log = logging.getLogger(__name__)
 # That bounds all that is ever collected or broadcast: their bins and their newest trees.
 STORES_PER_WAVE = 512
 LEAVES_PER_WAVE = 1 << 17
+# Every task of a pass sends its own histograms, so while all cores stay busy a task takes this many partitions.
+PARTITIONS_PER_TASK = 16
 # Each pass re-applies the trees that the cached scores lack. They are settled once that costs this many steps a row.
 SETTLE_STEPS = 150
 # Settled scores are checkpointed after this many trees, which bounds the work that a lost executor undoes.
 TREES_PER_CHECKPOINT = 25
 # Finished nodes and errors are written out whenever there are more than this many.
-MAX_HELD_ROWS = 500_000
+MAX_HELD_ROWS = 200_000
 
 NODES = schemas.TREES | {"tweedie_power": "double"}
 ERRORS = {
@@ -108,8 +110,9 @@ class _CachedBlocks:
 
     def __init__(self, blocks: DataFrame, boosting: Boosting):
         self.boosting = boosting
-        self.blocks = self._cache = cache_large_rows(blocks)
-        self.n_tasks = blocks.rdd.getNumPartitions()
+        n_partitions, n_cores = blocks.rdd.getNumPartitions(), blocks.sparkSession.sparkContext.defaultParallelism
+        self.n_tasks = min(n_partitions, max(n_cores, n_partitions // PARTITIONS_PER_TASK))
+        self.blocks = self._cache = cache_large_rows(blocks.coalesce(self.n_tasks))
         self.pending: list[Broadcast] = []
         self._n_trees = self._n_checkpointed = 0
 

@@ -34,6 +34,8 @@ MIN_GAIN = 1e-9
 CATEGORY_SMOOTHING = 10.0
 # With more tasks than this, a leaf's histograms are summed in several parts, each for some of the inputs.
 TASKS_PER_PART = 64
+# Every part of every leaf sends back a finding, so where there are many leaves each has fewer parts.
+MAX_FINDINGS = 1 << 17
 
 HISTOGRAMS = pa.schema({"model": pa.int32(), "node": pa.int32(), "part": pa.int32(), "sums": pa.binary()})
 FINDINGS = pa.schema(
@@ -89,28 +91,11 @@ class Round:
 def grow_trees(blocks: DataFrame, n_tasks: int, n_models: int, this_round: Round) -> dict[int, Tree]:
     """The next tree of every model, from one pass over the blocks per level."""
     boosting = this_round.boosting
-    context = blocks.sparkSession.sparkContext
-    n_parts = min(len(this_round.inputs), math.ceil(n_tasks / TASKS_PER_PART))
-    parts = np.array_split(np.arange(len(this_round.inputs)), n_parts)
     trees = dict.fromkeys(range(n_models), Tree.stump(boosting.max_bins + 1))
     growing = dict(trees)
-    leaf_part = [F.expr(name) for name in ("model", "node", "part")]
     for level in range(boosting.levels):
-        shared = context.broadcast(growing)
-        findings = (
-            blocks.mapInArrow(
-                partial(_histograms, this_round=this_round, growing=shared, parts=parts), from_arrow_schema(HISTOGRAMS)
-            )
-            .repartition(*leaf_part)
-            .sortWithinPartitions(*leaf_part)
-            .mapInArrow(partial(_findings, this_round=this_round, parts=parts), from_arrow_schema(FINDINGS))
-            .collect()
-        )
-        shared.destroy()
-        best: dict[int, dict[int, dict]] = defaultdict(dict)
-        for found in sorted(findings, key=lambda found: (-found.gain, found.input)):
-            best[found.model].setdefault(found.node, found.asDict())
-        trees |= {model: tree.grown(list(best[model].values()), boosting.max_leaves) for model, tree in growing.items()}
+        findings = _search_level(blocks, n_tasks, growing, this_round)
+        trees |= {model: tree.grown(findings.get(model, []), boosting.max_leaves) for model, tree in growing.items()}
         deepened = {model: tree for model, tree in trees.items() if tree.depth[-1] > level}
         growing = {model: tree for model, tree in deepened.items() if tree.n_leaves < boosting.max_leaves}
         if not growing:
@@ -118,6 +103,29 @@ def grow_trees(blocks: DataFrame, n_tasks: int, n_models: int, this_round: Round
     return trees
 
 
+def _search_level(blocks: DataFrame, n_tasks: int, growing: dict[int, Tree], this_round: Round) -> dict[int, list]:
+    """Per model, the best finding for each of its tree's newest leaves that has rows."""
+    n_inputs, n_leaves = len(this_round.inputs), sum(tree.n_leaves for tree in growing.values())
+    n_parts = max(1, min(n_inputs, math.ceil(n_tasks / TASKS_PER_PART), MAX_FINDINGS // n_leaves))
+    parts = np.array_split(np.arange(n_inputs), n_parts)
+    shared = blocks.sparkSession.sparkContext.broadcast(growing)
+    add_up = partial(_histograms, this_round=this_round, growing=shared, parts=parts)
+    search = partial(_findings, this_round=this_round, parts=parts)
+    leaf_part = F.expr("struct(model, node, part)")
+    findings = (
+        blocks.mapInArrow(add_up, from_arrow_schema(HISTOGRAMS))
+        .repartition(leaf_part)
+        .sortWithinPartitions(leaf_part)
+        .mapInArrow(search, from_arrow_schema(FINDINGS))
+        .collect()
+    )
+    shared.destroy()
+    best: dict[int, dict[int, dict]] = defaultdict(dict)
+    for found in sorted(findings, key=lambda found: (-found.gain, found.input)):
+        best[found.model].setdefault(found.node, found.asDict())
+    return {model: list(by_leaf.values()) for model, by_leaf in best.items()}
+
+
 def _histograms(
     batches: Iterator[pa.RecordBatch], this_round: Round, growing: Broadcast, parts: list[np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
@@ -179,7 +187,8 @@ def _findings(
     findings = []
     for (model, node, number), histograms in groupby(rows, key=lambda row: (row["model"], row["node"], row["part"])):
         part = parts[number]
-        sums = sum(np.frombuffer(row["sums"]) for row in histograms).reshape(3, len(part), -1)
+        total = sum(np.frombuffer(row["sums"]).astype(np.longdouble) for row in histograms)
+        sums = total.astype(np.float64).reshape(3, len(part), -1)
         found = best_split(sums, this_round.is_text[part], this_round.boosting.min_leaf_rows)
         findings.append(found | {"model": model, "node": node, "input": this_round.inputs[part[found["input"]]]})
     yield pa.RecordBatch.from_pylist(findings, FINDINGS)

@@ -18,7 +18,7 @@ def derivatives(label: np.ndarray, score: np.ndarray, power: float) -> tuple[np.
 
 
 def on_grid(values: np.ndarray) -> np.ndarray:
-    """Round to multiples of 2^-20, whose sums up to 2^33 are exact in any order.
+    """Round to multiples of 2^-20, whose sums are exact in any order: to 2^33 in a double, 2^44 in a long double.
 
     How the rows are partitioned then can't tip the choice between two equally good splits.
     """

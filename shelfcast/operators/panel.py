@@ -130,32 +130,27 @@ class Panel:
             past: Arrays by name, each made once per series from the array of its grid sales. Of these, and of those
                 sales as ``past_sales``, a week gets the part from ``settings.reach`` days before it to its end.
         """
-        first = max(first, self.origin)
         last = self.settings.end_day if last is None else last
-        reach, past = (self.settings.reach, past) if past else (0, {})
-        starts = self.calendar.week_starts(first, last)
-        bounds = int_array([*starts.values(), last + 1])
-        known_from = f"greatest({self.grid_start}, start - {reach})"
-        cells = f"concat(array_repeat(NULL, {known_from} - start + {reach}), {self.cells(known_from, last)})"
-        week_numbers = f"sequence({array_count(bounds, 'x <= start')} - 1, {len(starts) - 1})"
-        week_start = f"greatest({bounds}[week_no], start)"
-        offset, n_days = f"{week_start} - start + 1", f"{bounds}[week_no + 1] - {week_start}"
-        has_weeks = f"start <= {last}" if starts else "false"
-        return (
-            spread_series(self.released(last), self.n_series * (last - first + 1))
-            .selectExpr("*", f"greatest(release_day, {min(starts.values(), default=first)}, {since}) AS start")
-            .where(has_weeks)
-            .selectExpr("* EXCEPT (history, release_day)", f"{cells} AS past_sales")
-            .selectExpr("*", *(f"{make('past_sales')} AS {name}" for name, make in past.items()))
-            .selectExpr("*", f"explode({week_numbers}) AS week_no")
-            .selectExpr(
-                f"* EXCEPT ({listed(['start', 'week_no', 'release_week', 'past_sales', *past])})",
-                f"release_week - {self.first_release} AS release",
-                f"{int_array(starts)}[week_no] AS wm_yr_wk",
-                f"{week_start} AS week_start",
-                f"slice(past_sales, {offset} + {reach}, {n_days}) AS week_sales",
-                *(f"slice({name}, {offset}, {reach} + {n_days}) AS {name}" for name in ["past_sales", *past] if past),
-            )
+        starts = self.calendar.week_starts(max(first, self.origin), last)
+        bounds = [*starts.values(), last + 1]
+        reach = self.settings.reach if past else 0
+        series = self._trimmed(bounds[0], last, since, reach)
+        if past:
+            series = series.selectExpr("*", *(f"{make('past_sales')} AS {name}" for name, make in past.items()))
+
+        # Week number n runs from bounds[n], or from the series' start if that is later, to just before bounds[n + 1].
+        first_week = f"{array_count(int_array(bounds), 'x <= start')} - 1"
+        week_start = f"greatest({int_array(bounds)}[week_no], start)"
+        n_days = f"{int_array(bounds)}[week_no + 1] - {week_start}"
+        offset = f"{week_start} - start + 1"
+        arrays = ["past_sales", *(past or ())]
+        return series.selectExpr("*", f"explode(sequence({first_week}, {len(starts) - 1})) AS week_no").selectExpr(
+            f"* EXCEPT (start, week_no, release_week, {listed(arrays)})",
+            f"release_week - {self.first_release} AS release",
+            f"{int_array(starts)}[week_no] AS wm_yr_wk",
+            f"{week_start} AS week_start",
+            f"slice(past_sales, {offset} + {reach}, {n_days}) AS week_sales",
+            *(f"slice({name}, {offset}, {reach} + {n_days}) AS {name}" for name in arrays if past),
         )
 
     def priced_weeks(self, first: int = 0, last: int | None = None) -> DataFrame:
@@ -166,19 +161,37 @@ class Panel:
     def days(self, weeks: DataFrame, per_day: Sequence[str] = ()) -> DataFrame:
         """Unfold rows of ``weeks`` into their calendar days ``d``, with ``sales`` null in the horizon.
 
+        ``day_no`` counts a week's rows from 0.
         ``per_day`` adds SQL expressions over the calendar, which are computed once per day and not per row.
         """
         # No week is empty. The outer form just keeps Spark from slicing each one a second time to find that out.
-        cells = weeks.selectExpr("* EXCEPT (week_sales)", "posexplode_outer(week_sales) AS (weekday_no, sales)")
-        days = cells.selectExpr("* EXCEPT (week_start)", "week_start + weekday_no AS d")
+        cells = weeks.selectExpr("* EXCEPT (week_sales)", "posexplode_outer(week_sales) AS (day_no, sales)")
+        days = cells.selectExpr("* EXCEPT (week_start)", "week_start + day_no AS d")
         return self.calendar.attach(days, *per_day)
 
     def grid(self, first: int = 0, last: int | None = None) -> DataFrame:
         """One row per series and calendar day from its release on, within the given days or to the horizon's end."""
         return self.days(self.weeks(first, last))
 
+    def _trimmed(self, first: int, last: int, since: str, reach: int) -> DataFrame:
+        """The series that have any of these days, dealt out to the tasks that will unfold them.
+
+        ``start`` is a series' first such day. ``past_sales`` runs from ``reach`` days before that to day ``last``,
+        and is null before the series' first grid day.
+        """
+        known_from = f"greatest({self.grid_start}, start - {reach})"
+        cells = f"concat(array_repeat(NULL, {known_from} - start + {reach}), {self.cells(known_from, last)})"
+        trimmed = (
+            self.released(last)
+            .selectExpr("*", f"greatest(release_day, {first}, {since}) AS start")
+            .where(f"start <= {last}")
+            .selectExpr("* EXCEPT (history, release_day)", f"{cells} AS past_sales")
+        )
+        return spread_series(trimmed, self.n_series * (last - first + 1))
+
 
 def _with_releases(packed: DataFrame, prices: DataFrame, calendar: Calendar, profiled: bool) -> DataFrame:
+    """Packed series with their release week and day, which a price profile yields on the side."""
     if profiled:
         pairs = price_profiles(prices, calendar).selectExpr("*", "pair.weeks[0] AS release_week").hint("merge")
     else:

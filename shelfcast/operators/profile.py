@@ -17,6 +17,7 @@ INTEGER_RANGES = {
     "bigint": np.iinfo(np.int64),
 }
 NUMERIC_TYPES = {*INTEGER_RANGES, "float", "double"}
+ANY_NUMBER_OF_PARTITIONS = 10_000_000
 
 
 def aggregate_columns(
@@ -28,7 +29,11 @@ def aggregate_columns(
     """
     values = array_of(f"double({quoted(name)})" for name in columns)
     return (
-        rows.selectExpr("*", f"posexplode({values}) AS (column_no, value)")
+        rows.selectExpr("*", f"{values} AS stacked")
+        # This merges no partitions. It ends the stage of the wide rows, which is too large for Spark to fuse,
+        # so that the small loop over their values is fused on its own and runs three times as fast.
+        .coalesce(ANY_NUMBER_OF_PARTITIONS)
+        .selectExpr("*", "posexplode_outer(stacked) AS (column_no, value)")
         .groupBy(*by, "column_no")
         .agg(*named(**aggregates))
         .selectExpr(*by, f"{array_of(map(repr, columns))}[column_no] AS {name_column}", *aggregates)

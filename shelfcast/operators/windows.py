@@ -63,7 +63,7 @@ def with_looked_up_features(days: DataFrame, settings: Settings) -> DataFrame:
     """The columns of ``with_window_features``, for days whose weeks were unfolded with ``RUNNING_SUMS``."""
 
     def at(array: str, back: int) -> str:
-        return f"get({array}, weekday_no + {settings.reach - back})"
+        return f"get({array}, day_no + {settings.reach - back})"
 
     def within(array: str, shift: int, span: int) -> str:
         return f"({at(array, shift - 1)} - {at(array, shift + span - 1)})"

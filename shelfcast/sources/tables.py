@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection, Sequence
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,17 +59,17 @@ class Table:
         manifest = self._manifest()
         return self._scan(manifest, manifest["parts"]).drop(VERSION)
 
-    def create(self, schema: str, **notes):
+    def create(self, schema: str, **notes) -> Self:
         """Make this an empty table with the given columns."""
         return self._commit(self._next_version(), StructType.fromDDL(schema), [], notes)
 
-    def write(self, rows: DataFrame, **notes):
+    def write(self, rows: DataFrame, **notes) -> Self:
         """Make these rows the whole table."""
         version = self._next_version()
         self._save(rows, f"{self.path}/{version}")
         return self._commit(version, rows.schema, [version], notes)
 
-    def append(self, rows: DataFrame, **notes):
+    def append(self, rows: DataFrame, **notes) -> Self:
         """Add rows, creating the table if need be."""
         before = self._newest_manifest() or {"parts": [], "notes": {}}
         version = self._next_version()
@@ -106,7 +107,7 @@ class Table:
             raise FileNotFoundError(f"no finished table in {self.path}")
         return manifest
 
-    def _commit(self, version: str, schema: StructType, parts: Sequence[str], notes: dict):
+    def _commit(self, version: str, schema: StructType, parts: Sequence[str], notes: dict) -> Self:
         manifest = {"schema": schema.jsonValue(), "parts": list(parts), "notes": notes}
         files.publish_bytes(self.spark, f"{self.path}/{version}/{MANIFEST}", json.dumps(manifest).encode())
         return self
@@ -127,21 +128,21 @@ class StoreTable(Table):
         # Spark reads an empty folder value back as null, and no saved store is null.
         return rows.fillna({"store_id": ""}) if "" in map(self._store_of, parts) else rows
 
-    def write(self, rows: DataFrame, **notes) -> StoreTable:
+    def write(self, rows: DataFrame, **notes) -> Self:
         """Make these rows the whole table."""
         return self._write_beside([], rows, notes)
 
-    def append(self, rows: DataFrame, **notes) -> StoreTable:
+    def append(self, rows: DataFrame, **notes) -> Self:
         """Add rows, creating the table if need be."""
         return self.replace_stores((), rows, **notes)
 
-    def replace_stores(self, stores: Collection[str], rows: DataFrame, **notes) -> StoreTable:
+    def replace_stores(self, stores: Collection[str], rows: DataFrame, **notes) -> Self:
         """Put these rows in the place of the given stores' rows. All other files stay as they are."""
         before = self._newest_manifest() or {"parts": [], "notes": {}}
         kept = [part for part in before["parts"] if self._store_of(part) not in stores]
         return self._write_beside(kept, rows, before["notes"] | notes)
 
-    def _write_beside(self, kept: Sequence[str], rows: DataFrame, notes: dict) -> StoreTable:
+    def _write_beside(self, kept: Sequence[str], rows: DataFrame, notes: dict) -> Self:
         version = self._next_version()
         rows.write.partitionBy("store_id").parquet(f"{self.path}/{version}")
         names = files.list_names(self.spark, f"{self.path}/{version}")
@@ -210,7 +211,7 @@ class KeyedTable(Table):
             self.compact()
         return self._scan(before, [version]).drop(VERSION)
 
-    def compact(self) -> KeyedTable:
+    def compact(self) -> Self:
         """Fold all change sets into a new base."""
         return self.write(self.read().sortWithinPartitions(*self.keys), **self.notes())
 

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from shelfcast.operators.calendar import day_features
 from shelfcast.operators.reshape import unpivot_days
 from shelfcast.plans.features import feature_table, grid_table, window_table
+from shelfcast.plans.refresh import refreshed_rows
 from shelfcast.settings import Settings
 from tests import shop
 from tests.compare import assert_same_rows, column
@@ -114,3 +115,12 @@ def test_building_only_the_last_days_gives_the_values_of_the_whole_table(shop_pa
 
 def test_one_stores_part_gives_the_values_of_the_whole_table(shop_panel, shop_features):
     assert_same_rows(feature_table(shop_panel.of_stores(["opening"])), shop_features.where("store_id = 'opening'"))
+
+
+def test_sales_stored_as_doubles_give_the_same_features(make_inputs, shop_panel, shop_features):
+    tables = shop.chain()
+    types = {name: "double" if name.startswith("d_") else "string" for name in tables["sales_wide"].column_names}
+    inputs = make_inputs(**tables | {"sales_wide": shop.table(types, tables["sales_wide"].to_pylist())})
+    panel = inputs.panel(shop.SETTINGS, profiled=True)
+    assert_same_rows(feature_table(panel, first=20), shop_features.where("d >= 20"))
+    assert_same_rows(*(refreshed_rows(either.as_of(147), inputs.reports()) for either in (panel, shop_panel)))

@@ -61,10 +61,14 @@ def test_merging_the_same_reports_again_in_other_batches_changes_nothing(spark,
 
 def test_an_older_upload_never_replaces_a_newer_one(spark, make_inputs, tmp_path):
     prices = shop.prices([("s", "x", 2, 1.0)])
-    for lines in ([(5, "new.csv", "s,x,11202,")], [(3, "old.csv", "s,x,11202,7"), (4, "old.csv", "s,x,11201,2")]):
+    new = [(5, "new.csv", "s,x,11202,"), (6, "new.csv", "")]
+    old = [(2, "old.csv", ""), (3, "old.csv", "s,x,11202,7"), (4, "old.csv", "s,x,11201,2")]
+    for lines in (new, old, old):
         inputs = make_inputs(weekly_prices=prices, price_uploads=shop.table(schemas.UPLOADS, lines))
         merged = updates.upsert_prices(spark, inputs.folder, str(tmp_path), n_batches=1)
     assert sorted(merged.collect()) == [("s", "x", 11201, 2.0, 4, 11201), ("s", "x", 11202, None, 5, 11201)]
+    rejected = KeyedTable(spark, str(tmp_path / "rejected_lines"), ["line_id"]).read()
+    assert sorted(row.line_id for row in rejected.collect()) == [2, 6]
 
 
 def test_a_restart_builds_only_what_is_missing(spark, shop_dir, shop_features, tmp_path, monkeypatch):
