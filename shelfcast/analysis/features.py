@@ -13,7 +13,7 @@ from shelfcast.settings import Settings
 def target_correlation(training: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """Per numeric input, over the rows that have it: their number, its mean, and its correlation with sales.
 
-    The correlation is null if either side is constant. That is judged by the extremes, which rounding can't blur.
+    The correlation is null if either side is constant. That is told from the extremes, which rounding can't blur.
     """
     paired_sales = "if(value IS NULL, NULL, sales)"
     both_vary = f"min(value) < max(value) AND min({paired_sales}) < max({paired_sales})"

@@ -47,7 +47,7 @@ def zero_sales_runs(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def series_intermittency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Describe how sparse and how variable each series' demand is, to judge the choice of loss and baseline."""
+    """Describe how sparse and how variable each series' demand is, to guide the choice of loss and baseline."""
     return demand.series_intermittency(Workspace(spark, data_dir).inputs.panel(settings))
 
 

@@ -59,14 +59,14 @@ changes AS (
            min(if(actual != 0, d, NULL)) OVER own AS first_sale
     FROM group_days WINDOW own AS (PARTITION BY level_name, key_1, key_2)
 ),
-judged AS (
+measured AS (
     SELECT level_name, sum(revenue) AS weight, avg((prediction - actual) ** 2) AS squared_error,
            avg(change ** 2) FILTER (d > first_sale AND d <= 1913) AS scale
     FROM changes GROUP BY level_name, key_1, key_2
 )
 SELECT level_name, count(*) AS n_groups,
        sum(weight * sqrt(squared_error / scale)) / nullif(sum(weight), 0) AS scaled_error
-FROM judged WHERE scale > 0 GROUP BY level_name
+FROM measured WHERE scale > 0 GROUP BY level_name
 """
 
 _TOTALS = "id, store_id, count(*)::INT AS n_days, sum(prediction) AS units, sum(prediction * sell_price) AS revenue"

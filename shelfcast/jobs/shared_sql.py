@@ -56,7 +56,7 @@ UPLOADED_LINES = r"""
 fields AS (
     SELECT line_id, list_transform(string_split(line_text, ','), lambda f: trim(f, ' ')) AS f FROM price_uploads
 ),
-judged AS (
+classified AS (
     SELECT *, CASE
         WHEN len(f) != 4 THEN 'bad_shape'
         WHEN f = ['store_id', 'item_id', 'wm_yr_wk', 'sell_price'] THEN 'header'
@@ -68,7 +68,7 @@ judged AS (
 uploaded AS (
     SELECT line_id, status, ok[1] AS store_id, ok[2] AS item_id, ok[3]::INT AS wm_yr_wk,
            nullif(nullif(ok[4], ''), 'NaN')::DOUBLE AS sell_price
-    FROM (SELECT *, CASE WHEN status = 'ok' THEN f END AS ok FROM judged)
+    FROM (SELECT *, CASE WHEN status = 'ok' THEN f END AS ok FROM classified)
 )"""
 
 MERGED_PRICES = f"""

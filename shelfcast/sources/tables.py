@@ -22,6 +22,8 @@ from shelfcast.sources import files
 
 VERSION = "version"
 MANIFEST = "_manifest.json"
+# Up to this many changed keys are broadcast, so that the base of a table is read without a shuffle.
+BROADCAST_KEYS = 500_000
 
 
 class Table:
@@ -188,7 +190,8 @@ class KeyedTable(Table):
         if not change_sets:
             return base
         changes = self._scan(manifest, change_sets)
-        unchanged = base.join(changes.select(*self.keys), self.keys, "left_anti")
+        few = manifest["notes"]["changed_rows"] <= BROADCAST_KEYS
+        unchanged = base.join(changes.select(*self.keys).hint("broadcast" if few else "merge"), self.keys, "left_anti")
         if len(change_sets) > 1:
             changes = latest_per_key(changes, self.keys, [VERSION])
         return changes.drop(VERSION).unionByName(unchanged)
@@ -206,14 +209,17 @@ class KeyedTable(Table):
         changes = self._outranking(rows, within) if self.order else rows
         version = self._next_version()
         self._save(changes.to(schema).sortWithinPartitions(*self.keys), f"{self.path}/{version}")
-        self._commit(version, schema, [*before["parts"], version], before["notes"])
-        if len(before["parts"]) > self.max_change_sets:
-            self.compact()
-        return self._scan(before, [version]).drop(VERSION)
+        written = self._scan(before, [version]).drop(VERSION)
+        if n_rows := written.count():
+            notes = before["notes"] | {"changed_rows": before["notes"].get("changed_rows", 0) + n_rows}
+            self._commit(version, schema, [*before["parts"], version], notes)
+            if len(before["parts"]) > self.max_change_sets:
+                self.compact()
+        return written
 
     def compact(self) -> Self:
         """Fold all change sets into a new base."""
-        return self.write(self.read().sortWithinPartitions(*self.keys), **self.notes())
+        return self.write(self.read().sortWithinPartitions(*self.keys), **self.notes() | {"changed_rows": 0})
 
     def _outranking(self, rows: DataFrame, within: str) -> DataFrame:
         """The rows that no saved row equals or outranks. Replaced rows rank lower, so they need no removal."""
@@ -222,4 +228,4 @@ class KeyedTable(Table):
         saved = self._scan(manifest, manifest["parts"]).where(within).where(F.col(self.order[-1]).isNotNull())
         saved = saved.selectExpr(*(f"{key} AS saved_{key}" for key in self.keys), f"{rank} AS saved_rank")
         same_key = " AND ".join(f"{key} = saved_{key}" for key in self.keys)
-        return rows.join(saved, F.expr(f"{same_key} AND saved_rank >= {rank}"), "left_anti")
+        return rows.join(saved.hint("merge"), F.expr(f"{same_key} AND saved_rank >= {rank}"), "left_anti")

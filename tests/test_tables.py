@@ -75,12 +75,15 @@ def test_ranked_merges_may_come_in_any_order_and_twice(spark, tmp_path, order):
     table.write(ranked(spark, (1, "base", None), (2, "base", None)))
     for number in order:
         table.merge(ranked(spark, *batches[number]))
-    assert table.merge(ranked(spark, *batches[order[0]])).isEmpty()
+    merged = table.folders()
+    assert table.merge(ranked(spark, *batches[order[0]])).isEmpty() and table.folders() == merged
     assert sorted(table.read().collect()) == [(1, None, 3), (2, "base", None), (3, "changed", 2)]
     assert len(table.folders()) <= 3
 
 
-def test_without_ranks_the_later_merge_wins(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_keys", [0, 10])
+def test_without_ranks_the_later_merge_wins(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("shelfcast.sources.tables.BROADCAST_KEYS", broadcast_keys)
     table = KeyedTable(spark, str(tmp_path), ["k"])
     for value in "cba":
         table.merge(ranked(spark, (1, value, 0)))
