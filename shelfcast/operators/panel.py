@@ -103,8 +103,8 @@ class Panel:
 
     def cells(self, first: int | str, last: int) -> str:
         """SQL for the array of a series' sales from day ``first``, no earlier than the origin, to day ``last``."""
-        known = f"slice(history, 1, {max(self.settings.last_day - self.origin + 1, 0)})"
-        padded = f"concat({known}, array_repeat(NULL, {last - self.origin + 1} - array_size({known})))"
+        n_known = f"least(array_size(history), {max(self.settings.last_day - self.origin + 1, 0)})"
+        padded = f"concat(slice(history, 1, {n_known}), array_repeat(NULL, {last - self.origin + 1} - {n_known}))"
         return f"slice({padded}, {first} - {self.origin} + 1, greatest({last} - ({first}) + 1, 0))"
 
     @property
@@ -181,13 +181,12 @@ class Panel:
         """
         known_from = f"greatest({self.grid_start}, start - {reach})"
         cells = f"concat(array_repeat(NULL, {known_from} - start + {reach}), {self.cells(known_from, last)})"
-        trimmed = (
-            self.released(last)
+        return (
+            spread_series(self.released(last), self.n_series * (last - first + 1))
             .selectExpr("*", f"greatest(release_day, {first}, {since}) AS start")
             .where(f"start <= {last}")
             .selectExpr("* EXCEPT (history, release_day)", f"{cells} AS past_sales")
         )
-        return spread_series(trimmed, self.n_series * (last - first + 1))
 
 
 def _with_releases(packed: DataFrame, prices: DataFrame, calendar: Calendar, profiled: bool) -> DataFrame:

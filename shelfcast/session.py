@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 # Settings that a running session can still take. They change speed and memory use, never results.
@@ -30,9 +32,16 @@ STARTUP_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this machine's one JVM."""
+    return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
+
+
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply ``RUNTIME_SETTINGS`` wherever the session has no value of its own."""
-    for key, value in RUNTIME_SETTINGS.items():
+    """Apply ``RUNTIME_SETTINGS`` and size shuffles by the cores, wherever the session has no value of its own."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(2 * cores, 200)
+    for key, value in (RUNTIME_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import io
-import re
 import tempfile
 import threading
 import uuid
@@ -14,6 +13,7 @@ from weakref import WeakKeyDictionary, WeakSet
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.session import is_local
 from shelfcast.sources import files
 
 _scratch_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
@@ -27,7 +27,7 @@ def shared_root(spark: SparkSession) -> str:
     current = context.getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None) or current
     if root is None:
-        if not re.fullmatch(r"local(\[.*])?", context.master):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="shelfcast-")
     if current is None:
