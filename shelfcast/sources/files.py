@@ -39,7 +39,7 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
 def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file, so that readers see either all of it or none."""
     system, location = _resolve(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = system.create(draft, False)
     try:
         stream.write(content)
@@ -49,6 +49,14 @@ def publish_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(f"could not create {path}")
 
 
+def rename(spark: SparkSession, path: str, name: str) -> None:
+    """Give a file another name in its folder. That name must be free."""
+    system, location = _resolve(spark, path)
+    _, target = _resolve(spark, f"{path.rpartition('/')[0]}/{name}")
+    if system.exists(target) or not system.rename(location, target):
+        raise FileExistsError(f"could not rename {path} to {name}")
+
+
 def create_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a subfolder with a new random name, to be removed when the application ends, and return its full URI."""
     system, location = _resolve(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
