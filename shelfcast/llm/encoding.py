@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.names import named
 from shelfcast.llm.batches import Columns, map_slices
 from shelfcast.llm.frames import carry, extend, restore
-from shelfcast.llm.vocabulary import LOOKAHEAD, SPLIT_PATTERN, TOKEN, Vocabulary
+from shelfcast.llm.vocabulary import LOOKAHEAD, TOKEN, Vocabulary, split_pieces
 from shelfcast.sources.scratch import ship_package, stage
 
 _CHUNK = "text_key string, number int"
@@ -109,7 +109,7 @@ def _seams(chunks: DataFrame, chunking: Chunking) -> DataFrame:
     def boundaries(batch: pa.RecordBatch) -> Columns:
         heads, tails = [], []
         for chunk in batch["chunk"].to_pylist():
-            found = np.cumsum([0, *map(len, SPLIT_PATTERN.findall(chunk))])
+            found = np.cumsum([0, *map(len, split_pieces(chunk))])
             heads.append(found[found <= chunking.overlap].tolist())
             # Boundaries near the cut could change if the text beyond it were seen.
             trusted = found[(found >= chunking.stride) & (found < len(chunk) - LOOKAHEAD)]
@@ -128,7 +128,7 @@ def _stitched_pieces(chunks: list[dict], chunking: Chunking) -> list[str]:
     """The pieces between two seams. Splitting again from the first is cheaper than shuffling the pieces."""
     text = "".join(part["chunk"][: chunking.stride] for part in chunks[:-1]) + chunks[-1]["chunk"]
     start, stop = chunks[0]["start"], chunks[-1]["stop"]
-    pieces = SPLIT_PATTERN.findall(text, start)
+    pieces = split_pieces(text, start)
     beyond = 0 if stop is None else chunking.overlap - stop
     while beyond > 0:
         beyond -= len(pieces.pop())

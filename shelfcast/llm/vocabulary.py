@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 import struct
 from collections.abc import Callable, Iterable, Mapping
 from functools import cached_property
@@ -20,6 +21,19 @@ import regex
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 LOOKAHEAD = 2
 
+# Letters and digits that were added after Unicode 16. The tiktoken library doesn't know them and splits them as symbols.
+NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in NEWER_CODE_POINTS.split())
+# Leaving them out slows the pattern down, so that is done only for texts that have one.
+_ANY_NEWER = re.compile(f"[{_NEWER[0]}-{_NEWER[-1]}](?<=[{_NEWER}])")
+_UNICODE_16_PATTERN = regex.compile(re.sub(r"\\p\{.}", rf"[\g<0>--[{_NEWER}]]", SPLIT_PATTERN.pattern), regex.V1)
+
 TOKEN = np.dtype("<u4")
 MAX_FILE_BYTES = 64 << 20
 CACHED_PIECES = 340_000
@@ -27,6 +41,12 @@ SHORT_PIECE = 64
 _UNRANKED = 1 << 32
 
 
+def split_pieces(text: str, start: int = 0) -> list[str]:
+    """The pieces of a text from a position on. No token crosses from one into the next."""
+    has_newer = not text.isascii() and _ANY_NEWER.search(text)
+    return (_UNICODE_16_PATTERN if has_newer else SPLIT_PATTERN).findall(text, start)
+
+
 class Vocabulary:
     """Byte strings with their ranks, which are both their ids and their priority in merging."""
 
@@ -50,7 +70,7 @@ class Vocabulary:
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text."""
-        return self.encode_pieces(SPLIT_PATTERN.findall(text))
+        return self.encode_pieces(split_pieces(text))
 
     def encode_pieces(self, pieces: Iterable[str]) -> bytes:
         """The packed ids of pieces, each merged on its own."""
