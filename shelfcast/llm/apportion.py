@@ -7,6 +7,8 @@ from fractions import Fraction
 
 import numpy as np
 
+ROUNDING = 1e-14
+
 
 def capped_targets(weights: Sequence[float], ceilings: Sequence[int], budget: int) -> list[float]:
     """Shares of the budget by weight. What a ceiling cuts off is shared among the others, as far as they can take it."""
@@ -23,8 +25,8 @@ def capped_targets(weights: Sequence[float], ceilings: Sequence[int], budget: in
 def sainte_lague(votes: Sequence[float], seats: int, ceilings: Sequence[int]) -> np.ndarray:
     """Give each seat to the highest quotient votes / (2 * seats held + 1) among those below their ceilings.
 
-    Ties go to the earlier entry. Instead of dealing billions of seats one by one, the search is for the divisor that
-    the last winning quotient equals.
+    Ties go to the earlier entry. Nearly all seats are settled by a search for the divisor, and only the last few,
+    where rounding could matter, are dealt one by one by exact quotients.
     """
     votes = np.asarray(votes, float)
     ceilings = np.where(votes > 0, np.asarray(ceilings, np.int64), 0)
@@ -37,9 +39,12 @@ def sainte_lague(votes: Sequence[float], seats: int, ceilings: Sequence[int]) ->
     low, high = 0.0, (seats + 1) / votes[votes > 0].min()
     while low < (middle := (low + high) / 2) < high:
         low, high = (middle, high) if won(middle).sum() <= seats else (low, middle)
-    certain = won(low)
-    tied = won(high) - certain
-    return certain + np.clip(seats - certain.sum() - (np.cumsum(tied) - tied), 0, tied)
+    held, possible = won(low * (1 - ROUNDING)), won(high * (1 + ROUNDING))
+    contested = [(at, seat) for at in np.flatnonzero(possible > held) for seat in range(held[at], possible[at])]
+    contested.sort(key=lambda claim: -Fraction(votes[claim[0]]) / (2 * claim[1] + 1))
+    for at, _ in contested[: seats - held.sum()]:
+        held[at] += 1
+    return held
 
 
 def shard_quotas(votes: Sequence[float], seats: int, ceilings: Sequence[int], shards: int) -> np.ndarray:
