@@ -95,13 +95,19 @@ IBAN = Format(
     valid=f"length(digits) > 3 AND left(digits, 2) BETWEEN '02' AND '98' AND {_iban_remainder('value')} = 1",
     fixed=without("value", r"0-9\x20"),
 )
-# Area and exchange run from 200 to 999. Ten bare digits count only after the country code.
+# Area and exchange are assigned from 200 to 999. Where a country code or brackets leave no doubt that a number is
+# meant as a phone's, lower ones count too and stay below 200.
+_PREFIXES = "array(int(substr(digits, -10, 3)), int(substr(digits, -7, 3)))"
 NORTH_AMERICAN_PHONE = Format(
     "phone",
-    r"(?:\+1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}|\+1 ?[2-9]\d\d[2-9]\d{6}",
-    numbers="array(int(substr(digits, -10, 3)) - 200, int(substr(digits, -7, 3)) - 200, int(right(digits, 4)))",
-    radices="array(800, 800, 10000)",
-    written=_with_digits("printf('%s%d%d%04d', left(digits, length(digits) - 10), fresh[0] + 200, fresh[1] + 200, fresh[2])"),
+    r"(?:\+1[ .-]?)?\(\d{3}\) ?\d{3}[ .-]\d{4}|\+1(?:[ .-]?\d{3}){2}[ .-]?\d{4}|(?:[2-9]\d\d[ .-]){2}\d{4}",
+    numbers=f"array_append(transform({_PREFIXES}, n -> if(n < 200, n, n - 200)), int(right(digits, 4)))",
+    radices=f"array_append(transform({_PREFIXES}, n -> if(n < 200, 200, 800)), 10000)",
+    written=let(
+        "prefixes",
+        f"transform({_PREFIXES}, (n, at) -> fresh[at] + if(n < 200, 0, 200))",
+        _with_digits("printf('%s%03d%03d%04d', left(digits, length(digits) - 10), prefixes[0], prefixes[1], fresh[2])"),
+    ),
 )
 # The first three digits, which cover the country code, stay.
 INTERNATIONAL_PHONE = Format(
