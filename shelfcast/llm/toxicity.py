@@ -2,8 +2,9 @@
 
 Unlabelled text is a mixture with a known share of toxic text, the *prior*. So the risk on clean text is the risk on
 unlabelled text less the prior times that on toxic text. That estimate turns negative when a model overfits, and is
-held at zero (Kiryo et al., NeurIPS 2017). The model is linear in which words and word beginnings a text has, without
-regard to its length, so a few insults count as much in a book as in a line.
+held at zero (Kiryo et al., NeurIPS 2017). The model is linear in a text's *terms*: its different words and their
+beginnings. They aren't divided by the text's length, so a few insults count in a book too; a long text only gets a
+small allowance for the terms that it has by chance.
 """
 
 from __future__ import annotations
@@ -23,11 +24,15 @@ from shelfcast.llm.frames import carry, extend, restore, settle
 from shelfcast.llm.text import let, literal, matches
 from shelfcast.sources.scratch import stage
 
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(4, 9)
+# The allowance grows with the logarithm of 1 + different words / this many.
+USUAL_WORDS = 300
 # A whole word ends in a space, which tells it from the beginning of a longer one.
 _WORDS = f"""transform(array_distinct({matches("lower(coalesce(text, ''))", r"[a-z\p{L}\p{M}\p{N}]{1,64}")}),
     word -> concat(word, ' '))"""
-_FORMS = ("words", *(f"transform(words, word -> left(word, {length}))" for length in STEM_LENGTHS))
+_STEMS = (f"transform(filter(words, word -> length(word) > {n}), word -> left(word, {n}))" for n in STEM_LENGTHS)
+_TERMS = f"concat(words, {', '.join(_STEMS)})"
+_LENGTH = f"log1p(size(words) / {USUAL_WORDS})"
 
 
 @dataclass(frozen=True)
@@ -49,9 +54,10 @@ class Learning:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weight of each term, and the log odds of a text that has none of them."""
+    """The weight of each term, the allowance for length, and the log odds of an empty text."""
 
     weights: dict[str, float]
+    allowance: float
     bias: float
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -62,7 +68,8 @@ class ToxicityModel:
         """
         weights = f"from_json({literal(json.dumps(self.weights))}, 'map<string, double>')"
         total = array_sum(f"sort_array({_terms_among(list(self.weights))})", f"{weights}[x]")
-        scored = settle(carry(docs, score=f"1 / (1 + exp(-({self.bias}D + {total})))"), "score")
+        log_odds = let("words", _WORDS, f"{self.bias}D + {total} - {self.allowance}D * {_LENGTH}")
+        scored = settle(carry(docs, score=f"1 / (1 + exp(-{log_odds}))"), "score")
         return restore(extend(scored, predicted="cast(score >= 0.5 AS int)"), docs, "score", "predicted")
 
 
@@ -81,43 +88,41 @@ def fit_toxicity(
     sample = stage(toxic.unionByName(mixed))
     sizes = dict(sample.groupBy("positive").count().collect())
     if len(sizes) < 2:
-        return ToxicityModel({}, math.log(prior))
+        return ToxicityModel({}, 0.0, math.log(prior))
 
     terms = _typical_terms(sample, sizes[True], sizes[False], prior, learning)
     numbers = f"from_json({literal(json.dumps({term: at for at, term in enumerate(terms)}))}, 'map<string, int>')"
     found = f"transform({_terms_among(terms)}, term -> {numbers}[term])"
-    table = sample.select("positive", "draw", *named(terms=found)).toArrow()
-    table = table.sort_by([("positive", "ascending"), ("draw", "ascending")])
-    is_positive = table["positive"].to_numpy()
-    weights, bias = minimise_risk(table["terms"].combine_chunks(), is_positive, len(terms), prior, learning)
-    return ToxicityModel({term: weight for term, weight in zip(terms, weights.tolist(), strict=True) if weight}, bias)
+    described = extend(sample, words=_WORDS).select("positive", "draw", *named(terms=found, length=_LENGTH))
+    table = described.toArrow().sort_by([("positive", "ascending"), ("draw", "ascending")])
+    *weights, allowance, bias = minimise_risk(table, len(terms), prior, learning).tolist()
+    return ToxicityModel({term: weight for term, weight in zip(terms, weights, strict=True) if weight}, allowance, bias)
 
 
-def minimise_risk(
-    terms: pa.ListArray, is_positive: np.ndarray, n_terms: int, prior: float, learning: Learning
-) -> tuple[np.ndarray, float]:
-    """Weights of at least 0 and a bias that lower the non-negative risk under the sigmoid loss, by Adam steps.
+def minimise_risk(texts: pa.Table, n_terms: int, prior: float, learning: Learning) -> np.ndarray:
+    """The terms' weights, the allowance and the bias that lower the non-negative risk under the sigmoid loss.
 
-    ``terms`` lists the numbers of each text's terms.
+    ``texts`` has whether each is ``positive``, the numbers of its ``terms``, and its ``length``. The steps are Adam's,
+    and only the bias may fall below 0.
     """
+    terms, is_positive, lengths = texts["terms"].combine_chunks(), texts["positive"].to_numpy(), texts["length"].to_numpy()
     rows, columns = pc.list_parent_indices(terms).to_numpy(), terms.flatten().to_numpy()
     toxic_share = prior * is_positive / is_positive.sum()
     clean_share = ~is_positive / (~is_positive).sum() - toxic_share
     penalty = learning.penalty * toxic_share.max()
-    values = np.append(np.zeros(n_terms), 0.0)
-    drift, spread = np.zeros_like(values), np.zeros_like(values)
+    values, drift, spread = np.zeros((3, n_terms + 2))
     for step in range(1, learning.steps + 1):
-        margins = np.bincount(rows, values[columns], len(is_positive)) + values[-1]
-        scores = (1 + np.tanh(margins / 2)) / 2
+        log_odds = np.bincount(rows, values[columns], len(lengths)) - values[-2] * lengths + values[-1]
+        scores = (1 + np.tanh(log_odds / 2)) / 2
         # The risk is toxic_share @ (1 - scores) + max(0, clean_share @ scores). Below 0, the step undoes that instead.
         pull = clean_share - toxic_share if clean_share @ scores >= 0 else -clean_share
         slopes = pull * scores * (1 - scores)
-        gradient = np.append(np.bincount(columns, slopes[rows], n_terms) + penalty, slopes.sum())
+        gradient = np.append(np.bincount(columns, slopes[rows], n_terms) + penalty, [-slopes @ lengths, slopes.sum()])
         drift += 0.1 * (gradient - drift)
         spread += 0.001 * (gradient**2 - spread)
         values -= learning.rate * drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-12)
         values[:-1] = np.maximum(values[:-1], 0)
-    return values[:-1], float(values[-1])
+    return values
 
 
 def _sample(docs: DataFrame, most: int, seed: int) -> DataFrame:
@@ -129,7 +134,7 @@ def _sample(docs: DataFrame, most: int, seed: int) -> DataFrame:
 
 def _typical_terms(sample: DataFrame, n_toxic: int, n_mixed: int, prior: float, learning: Learning) -> list[str]:
     """Terms by how significantly more toxic than unlabelled texts have them, if they raise the odds threefold."""
-    terms = let("words", _WORDS, f"array_distinct(concat({', '.join(_FORMS)}))")
+    terms = let("words", _WORDS, f"array_distinct({_TERMS})")
     counts = sample.select("positive", *named(term=f"explode({terms})")).groupBy("term")
     counts = counts.agg(*named(toxic="count_if(positive)", mixed="count_if(NOT positive)"))
     rates = extend(counts, p=f"toxic / {n_toxic}", u=f"mixed / {n_mixed}")
@@ -139,6 +144,8 @@ def _typical_terms(sample: DataFrame, n_toxic: int, n_mixed: int, prior: float,
 
 
 def _terms_among(terms: list[str]) -> str:
-    """SQL for those of the terms that ``text`` has."""
-    known = ", ".join(map(literal, terms or [""]))
-    return let("words", _WORDS, f"array_distinct(filter(concat({', '.join(_FORMS)}), term -> term IN ({known})))")
+    """SQL for the terms of ``words`` that are among the given ones. Most words are ruled out by their first letters."""
+    shortest = STEM_LENGTHS[0]
+    known, starts = (", ".join(sorted({literal(term[:n]) for term in ["", *terms]})) for n in (None, shortest))
+    promising = f"filter(words, word -> left(word, {shortest}) IN ({starts}))"
+    return let("words", promising, f"filter({_TERMS}, term -> term IN ({known}))")

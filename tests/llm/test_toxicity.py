@@ -51,7 +51,8 @@ def test_order_and_copies_do_not_change_the_model(spark, model):
 def test_the_estimated_risk_on_clean_text_is_held_at_zero():
     # Each positive has a term of its own, by which an unchecked fit would drive the estimate down to minus the prior.
     terms = pa.array([[number] for number in range(50)] + [[]] * 200, pa.list_(pa.int32()))
-    weights, bias = minimise_risk(terms, np.arange(250) < 50, 50, 0.2, Learning())
+    texts = pa.table({"terms": terms, "positive": np.arange(250) < 50, "length": np.zeros(250)})
+    weights, (_, bias) = np.split(minimise_risk(texts, 50, 0.2, Learning()), [50])
     unlabelled, positive = 1 / (1 + np.exp(-bias)), np.mean(1 / (1 + np.exp(-bias - weights)))
     assert unlabelled - 0.2 * positive > -0.05
 
