@@ -54,9 +54,11 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Run a job. One that saves nothing itself has its result saved under its own name."""
     job = JOBS[arguments.command]
     accepted = inspect.signature(job).parameters
-    options = _values(arguments.option)
+    options = _values(arguments.option) | {name: text for name, text in arguments.option if name in ("store", "stores")}
+    if "stores" in options:
+        options["stores"] = options["stores"].split(",")
     if "settings" in accepted:
-        options["settings"] = replace(DEFAULTS, **_values(arguments.set))
+        options["settings"] = replace(accepted["settings"].default, **_values(arguments.set))
     if "boosting" in accepted:
         options["boosting"] = _boosting(arguments, accepted["boosting"].default)
     if "out_dir" in accepted:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from shelfcast.settings import Settings
+from shelfcast.settings import TARGETS, Settings
 
 ROW_KEY = ["id", "d"]
 PAIR_KEY = ["store_id", "item_id"]
@@ -54,7 +54,12 @@ ENCODING_KEYS = [
 
 # A column whose name starts with this travels with the rows but is not a model input.
 CARRIED_PREFIX = "__"
-NOT_INPUTS = {*SPINE, "state_id", "wm_yr_wk", "date"}
+NOT_INPUTS = {*SPINE, *TARGETS, "state_id", "wm_yr_wk", "date"}
+
+
+def spine(settings: Settings) -> list[str]:
+    """The key, the store and the label of a modelling row."""
+    return [*ROW_KEY, "store_id", settings.target]
 
 
 def encoding_names(key_sets: Iterable[Sequence[str]] = ENCODING_KEYS) -> list[str]:
@@ -62,9 +67,9 @@ def encoding_names(key_sets: Iterable[Sequence[str]] = ENCODING_KEYS) -> list[st
     return [f"enc_{'_'.join(keys)}_{statistic}" for keys in key_sets for statistic in ("mean", "std")]
 
 
-def lag_names(settings: Settings, target: str = "sales") -> list[str]:
-    """The lag columns, nearest first."""
-    return [f"{target}_lag_{lag}" for lag in settings.lags]
+def lag_names(settings: Settings, target: str | None = None) -> list[str]:
+    """The lag columns, nearest first, of the settings' target or of another column."""
+    return [f"{target or settings.target}_lag_{lag}" for lag in settings.lags]
 
 
 def rolling_names(settings: Settings) -> list[str]:
@@ -77,7 +82,7 @@ def recent_means(settings: Settings) -> dict[str, tuple[int, int]]:
     return {f"rolling_mean_tmp_{shift}_{span}": (shift, span) for shift, span in settings.recent_windows}
 
 
-def window_names(settings: Settings, target: str = "sales") -> list[str]:
+def window_names(settings: Settings, target: str | None = None) -> list[str]:
     """Every column that is computed from a series' own past."""
     return [*lag_names(settings, target), *rolling_names(settings), *recent_means(settings)]
 

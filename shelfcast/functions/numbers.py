@@ -11,13 +11,18 @@ def finite(value: str) -> str:
     return f"if(abs({value}) < double('inf'), {value} + 0D, NULL)"
 
 
-def sample_std(count: str, total: str, squares: str) -> str:
-    """The sample deviation from mergeable sums: null below two values, exactly 0 if all are equal."""
-    scaled = f"double({count}) * ({squares})"
-    spread = f"{scaled} - double({total}) * ({total})"
+def summable(value: str, whole: bool) -> str:
+    """A value in the type that ``sample_std`` wants its sums in: an exact one for whole numbers, else a double."""
+    return f"cast({value} AS {'decimal(28, 0)' if whole else 'double'})"
+
+
+def sample_std(count: str, total: str, squares: str, whole: bool) -> str:
+    """The sample deviation from sums of ``summable`` values: null below two values, exactly 0 if all are equal."""
+    scaled = f"{count} * ({squares})"
+    spread = f"double({scaled} - ({total}) * ({total}))"
     return (
-        f"CASE WHEN {count} < 2 THEN NULL WHEN {spread} <= {scaled} * {ROUNDING_NOISE} THEN 0D "
-        f"ELSE sqrt(({spread}) / (double({count}) * ({count} - 1))) END"
+        f"CASE WHEN {count} < 2 THEN NULL WHEN {spread} <= {0 if whole else f'{scaled} * {ROUNDING_NOISE}'} THEN 0D "
+        f"ELSE sqrt({spread} / (double({count}) * ({count} - 1))) END"
     )
 
 

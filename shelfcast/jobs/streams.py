@@ -1,7 +1,8 @@
 """Jobs that backfill a streaming table by replaying the saved sales reports through its inbox.
 
 The reports are delivered in order of arrival. After each delivery the stream resumes from its checkpoint, works
-off what is new and stops, just as a scheduled stream does. It can go on with later deliveries to the same inbox.
+off what is new and stops, just as a scheduled stream does. A job that is started again on its folder delivers only
+the reports that the inbox lacks.
 """
 
 from __future__ import annotations
@@ -13,11 +14,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.jobs.workspace import Workspace
 from shelfcast.operators.keys import in_batches
+from shelfcast.plans.features import feature_table, inference_tail
 from shelfcast.plans.forecast import forecast
 from shelfcast.settings import DEFAULTS, Settings
+from shelfcast.sources import files, schemas
+from shelfcast.sources.scratch import stage
 from shelfcast.sources.tables import Table
 from shelfcast.streaming.arrivals import EnrichedReports, LatestCounts, ReportDelays
-from shelfcast.streaming.corrections import ForecastErrors, RecentMeans, StoreDayTotals
+from shelfcast.streaming.corrections import ForecastErrors, RecentMeans, Reforecast, StoreDayTotals
 from shelfcast.streaming.inbox import catch_up, read_inbox
 
 
@@ -82,9 +86,32 @@ def stream_report_delays(
     return _replay(work, ReportDelays(spark, work.out_dir, work.inputs.calendar(), settings.last_day), deliveries)
 
 
+def stream_reforecast(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    model_dir: str | None = None,
+    deliveries: int = 3,
+) -> DataFrame:
+    """Keep the forecast current: reported sales replace fed-back predictions, and later days are predicted anew."""
+    work = Workspace(spark, data_dir, out_dir, model_dir)
+    tail = work.table("tail")
+    if not tail.exists():
+        last_days = feature_table(work.modelling_panel(settings), first=settings.last_day - settings.recent_reach + 1)
+        tail.write(inference_tail(last_days, settings))
+    return _replay(work, Reforecast(spark, work.out_dir, tail.read(), work.stored_models, settings), deliveries)
+
+
 def _replay(work: Workspace, view: StreamingView, deliveries: int) -> DataFrame:
-    inbox = work.path("inbox")
-    for delivery in in_batches(work.inputs.reports(), "report_id", deliveries):
+    inbox, reports = work.path("inbox"), work.inputs.reports()
+    if files.exists(work.spark, inbox):
+        catch_up(*view.writers(read_inbox(work.spark, inbox)))
+        delivered = work.spark.read.schema(schemas.ddl(schemas.REPORTS)).parquet(inbox).select("report_id").distinct()
+        reports = stage(reports.join(delivered, "report_id", "left_anti"))
+        if reports.isEmpty():
+            return view.table.read()
+    for delivery in in_batches(reports, "report_id", deliveries):
         delivery.write.mode("append").parquet(inbox)
         catch_up(*view.writers(read_inbox(work.spark, inbox)))
     return view.table.read()

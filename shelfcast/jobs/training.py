@@ -1,37 +1,46 @@
 """Jobs that train models.
 
-They default to ``QUICK_BOOSTING``. Pass ``FULL_BOOSTING`` for the slow, accurate models of a production run.
-Either way the settings are saved with the models.
+They default to ``FULL_BOOSTING``, the slow and accurate models of a production run, and save their settings with the
+models. The module ``trials`` has the same jobs with a few small trees.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.analysis.accuracy import forecast_errors, with_actual_sales
-from shelfcast.columns import ROW_KEY, SPINE, builtin_inputs, recent_means
+from shelfcast.columns import ROW_KEY, SPINE, builtin_inputs, lag_names, recent_means, spine
 from shelfcast.functions.names import named
+from shelfcast.jobs import forecasts
+from shelfcast.jobs import models as model_jobs
 from shelfcast.jobs.workspace import Workspace
+from shelfcast.model.diagnostics import with_row_counts
 from shelfcast.model.linear import fit_linear, predict_linear
-from shelfcast.model.models import Models
 from shelfcast.model.scoring import predict
 from shelfcast.model.training import ModelFolder, compare_powers, train_models
 from shelfcast.model.training_set import TrainingSet
 from shelfcast.model.tuning import choose_settings, constant_errors
-from shelfcast.operators.panel import Panel
+from shelfcast.operators.blocks import Blocks, days_since_sale
+from shelfcast.operators.categories import input_categories
 from shelfcast.plans.features import feature_table, grid_table, training_rows, validation_table
 from shelfcast.plans.forecast import forecast
-from shelfcast.plans.run import run_forecast
-from shelfcast.settings import DEFAULTS, QUICK_BOOSTING, Boosting, Settings
+from shelfcast.plans.run import FeatureRun, run_forecast
+from shelfcast.plans.training_sets import training_set
+from shelfcast.settings import DEFAULTS, FULL_BOOSTING, Boosting, Settings
+from shelfcast.sources import schemas
+from shelfcast.sources.scratch import stage
 
 log = logging.getLogger(__name__)
 
 # The name under which the one model of all stores is saved, as SQL.
 WHOLE_CHAIN = "'all'"
+REVENUE_BY_DEPARTMENT = Settings(target="revenue", group="dept_id")
 
 
 def forecast_end_to_end(
@@ -39,7 +48,7 @@ def forecast_end_to_end(
     data_dir: str,
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    boosting: Boosting = QUICK_BOOSTING,
+    boosting: Boosting = FULL_BOOSTING,
 ) -> DataFrame:
     """Do the whole run: four raw CSV inputs to the forecast file, through features and a new model per store."""
     work = Workspace(spark, data_dir, out_dir)
@@ -47,17 +56,135 @@ def forecast_end_to_end(
     return run_forecast(raw, work.out_dir, settings, boosting)
 
 
+def forecast_with_custom_block(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    boosting: Boosting = FULL_BOOSTING,
+    blocks: Blocks | None = None,
+) -> DataFrame:
+    """Do the whole run with the caller's own blocks among the inputs, by default the days since the last known sale.
+
+    Returns every prediction beside the blocks' inputs and ``n_inputs``, the number that its model was saved with.
+    """
+    blocks = {"days_since_sale": partial(days_since_sale, shift=settings.base_shift)} if blocks is None else blocks
+    work = Workspace(spark, data_dir, out_dir)
+    run = FeatureRun(work.inputs, work.out_dir, settings, blocks)
+    models = run.train(boosting)
+    run.predict(models)
+    run.forecast_file()
+    added = [name for name in models.saved_inputs if name not in builtin_inputs(settings)]
+    n_inputs = F.lit(len(models.saved_inputs)).alias("n_inputs")
+    return _beside_inputs(run, added).select(*ROW_KEY, settings.group, *added, n_inputs, "prediction")
+
+
+def forecast_other_target(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = REVENUE_BY_DEPARTMENT,
+    boosting: Boosting = FULL_BOOSTING,
+) -> DataFrame:
+    """Do the whole run for another target and model group, by default daily revenue with a model per department.
+
+    Returns every prediction beside a few of its inputs.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    run = FeatureRun(work.inputs, work.out_dir, settings)
+    run.predict(run.train(boosting))
+    wanted = [*lag_names(settings)[:1], "rolling_mean_30", "enc_store_id_mean", "enc_item_id_mean"]
+    shown = [name for name in wanted if name in builtin_inputs(settings)]
+    return _beside_inputs(run, shown).select(*ROW_KEY, settings.group, *shown, "prediction")
+
+
+def forecast_from_model_folder(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    boosting: Boosting = FULL_BOOSTING,
+) -> DataFrame:
+    """Train new models and refit those in use, then forecast from each saved folder in a job of its own, and compare.
+
+    A prediction is null where the store has no such model.
+    """
+    work, predictions = Workspace(spark, data_dir, out_dir), []
+    makers = {"trained": partial(train_store_models, boosting=boosting), "refitted": model_jobs.refit_leaf_values}
+    for name, make in makers.items():
+        make(spark, data_dir, work.path(name), settings)
+        model_dir = work.path(f"{name}/models")
+        forecasts.forecast_from_stored_models(spark, data_dir, work.path(f"{name}_forecast"), settings, model_dir)
+        saved = work.table(f"{name}_forecast/predictions").read()
+        predictions.append(saved.selectExpr(*ROW_KEY, settings.group, f"prediction AS {name}_prediction"))
+    return predictions[0].join(predictions[1], [*ROW_KEY, settings.group], "full")
+
+
 def train_store_models(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    boosting: Boosting = QUICK_BOOSTING,
+    boosting: Boosting = FULL_BOOSTING,
+    blocks: Blocks | None = None,
+    stores: Collection[str] | None = None,
 ) -> DataFrame:
     """Train and save a Tweedie boosted-tree model per store, and show its in-sample validation predictions."""
     work = Workspace(spark, data_dir, out_dir)
     panel = work.modelling_panel(settings)
-    return predict(validation_table(panel), _train_per_store(work, panel, boosting, builtin_inputs(settings)))
+    models = train_models(training_set(panel, blocks, stores), boosting, work.model_folder())
+    return predict(validation_table(panel, blocks=blocks), models, spine(settings), settings.group)
+
+
+def retrain_chosen_stores(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    boosting: Boosting = FULL_BOOSTING,
+    model_dir: str | None = None,
+    stores: Collection[str] | None = None,
+    state: str = "CA",
+) -> DataFrame:
+    """Train new models for some stores only, and save them as one set with the other stores' unchanged models.
+
+    Without a list of ``stores``, these are the stores of the ``state`` and those that have no model. Returns the
+    predictions of the old and the new set for the validation days.
+    """
+    work = Workspace(spark, data_dir, out_dir, model_dir)
+    panel, old = work.modelling_panel(settings), work.stored_models
+    if stores is None:
+        in_state = panel.series.where(F.col("state_id") == state).select("store_id")
+        unmodelled = panel.series.select("store_id").subtract(old.trees.select("store_id"))
+        stores = [row.store_id for row in in_state.union(unmodelled).distinct().collect()]
+    new = train_models(training_set(panel, stores=stores), boosting, work.model_folder(), others=old)
+    rows = stage(validation_table(panel))
+    compared = rows.select(*SPINE, F.col("store_id").isin(list(stores)).alias("retrained"))
+    before = predict(rows, old, ROW_KEY).withColumnRenamed("prediction", "old_prediction")
+    return compared.join(before, ROW_KEY, "left").join(predict(rows, new, ROW_KEY), ROW_KEY, "left")
+
+
+def grow_leafwise_trees(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    boosting: Boosting = FULL_BOOSTING,
+) -> DataFrame:
+    """Train and save a model per store, and list every node with its rows, sums and gain, for audit and reuse.
+
+    ``split_no`` is the order in which a tree's splits were made, each being the one that then gained most.
+    """
+    work = Workspace(spark, data_dir, out_dir)
+    training = training_set(work.modelling_panel(settings))
+    nodes = with_row_counts(training.rows, train_models(training, boosting, work.model_folder()))
+    return nodes.selectExpr(
+        *dict.fromkeys(["store_id", "tree_no", *schemas.TREES]),
+        *("n_rows", "n_sampled", "sum_g", "sum_h", "gain", "split_no"),
+        f"{boosting.learning_rate}D AS rate",
+        f"{boosting.max_leaves} AS max_leaves",
+        f"{boosting.min_leaf_rows} AS min_leaf_rows",
+    )
 
 
 def holdout_backtest(
@@ -65,7 +192,8 @@ def holdout_backtest(
     data_dir: str,
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    boosting: Boosting = QUICK_BOOSTING,
+    boosting: Boosting = FULL_BOOSTING,
+    blocks: Blocks | None = None,
 ) -> DataFrame:
     """Test the whole method out of sample: train without the validation days, then forecast them recursively.
 
@@ -74,8 +202,8 @@ def holdout_backtest(
     work = Workspace(spark, data_dir, out_dir)
     panel = work.modelling_panel(settings)
     earlier = panel.as_of(settings.cutoff_day)
-    models = _train_per_store(work, earlier, boosting, builtin_inputs(settings))
-    compared = with_actual_sales(forecast(earlier, models), panel, settings.cutoff_day + 1)
+    models = train_models(training_set(earlier, blocks), boosting, work.model_folder())
+    compared = with_actual_sales(forecast(earlier, models, blocks=blocks), panel, settings.cutoff_day + 1)
     used = {"settings": asdict(earlier.settings), "boosting": asdict(boosting)}
     saved = work.table("predictions").write(compared, **used).read()
     work.table("errors_by_store").write(forecast_errors(saved, ["store_id"]))
@@ -88,7 +216,7 @@ def train_global_model(
     data_dir: str,
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    boosting: Boosting = QUICK_BOOSTING,
+    boosting: Boosting = FULL_BOOSTING,
 ) -> DataFrame:
     """Train one model on all stores, so that small and new ones borrow from the others, and test it on held-out days.
 
@@ -100,6 +228,7 @@ def train_global_model(
     inputs = [*builtin_inputs(settings), "store_id", "state_id"]
     held_out = f"d > {settings.cutoff_day}"
     training = TrainingSet(rows, inputs, owner=WHOLE_CHAIN, train=f"NOT {held_out}", valid=held_out)
+    training = replace(training, owners=[WHOLE_CHAIN.strip("'")], categories=input_categories(panel))
     model = train_models(training, boosting, ModelFolder(spark, work.path("model")))
     predictions = predict(validation_table(panel, carry=["state_id"]), model, owner=WHOLE_CHAIN)
     saved = work.table("predictions").write(predictions).read()
@@ -112,13 +241,13 @@ def direct_forecast(
     data_dir: str,
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    boosting: Boosting = QUICK_BOOSTING,
+    boosting: Boosting = FULL_BOOSTING,
 ) -> DataFrame:
     """Forecast all days at once with models that use only inputs known a horizon ahead, so errors don't feed back."""
     work = Workspace(spark, data_dir, out_dir)
     panel = work.modelling_panel(settings)
     known_ahead = [name for name in builtin_inputs(settings) if name not in recent_means(settings)]
-    models = _train_per_store(work, panel, boosting, known_ahead)
+    models = train_models(replace(training_set(panel), inputs=known_ahead), boosting, work.model_folder())
     horizon = feature_table(panel, first=settings.last_day + 1)
     return work.table("predictions").write(predict(horizon, models, [*ROW_KEY, "store_id"])).read()
 
@@ -128,15 +257,18 @@ def continue_training(
     data_dir: str,
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    boosting: Boosting = QUICK_BOOSTING,
+    boosting: Boosting = FULL_BOOSTING,
+    model_dir: str | None = None,
+    stores: Collection[str] | None = None,
 ) -> DataFrame:
     """Add trees to the models in use instead of training from nothing, and compare both on the validation days.
 
     The extended models are saved in the output folder; the models in use are not touched.
     """
-    work = Workspace(spark, data_dir, out_dir)
+    work = Workspace(spark, data_dir, out_dir, model_dir)
     panel = work.modelling_panel(settings)
-    extended = _train_per_store(work, panel, boosting, builtin_inputs(settings), start=work.stored_models)
+    training = replace(training_set(panel, stores=stores), start=work.stored_models)
+    extended = train_models(training, boosting, work.model_folder())
     before = predict(validation_table(panel), work.stored_models.covering_all(), [*SPINE, *extended.inputs])
     return predict(before.withColumnRenamed("prediction", "old_prediction"), extended, [*SPINE, "old_prediction"])
 
@@ -146,7 +278,7 @@ def tune_tweedie_power(
     data_dir: str,
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    boosting: Boosting = QUICK_BOOSTING,
+    boosting: Boosting = FULL_BOOSTING,
     powers: Sequence[float] = (1.1, 1.3, 1.5),
 ) -> DataFrame:
     """Choose each store's Tweedie power and number of trees by the error on held-out days.
@@ -156,8 +288,7 @@ def tune_tweedie_power(
     work = Workspace(spark, data_dir, out_dir)
     panel = work.modelling_panel(settings)
     held_out = f"d > {settings.cutoff_day}"
-    rows = training_rows(feature_table(panel), settings)
-    training = TrainingSet(rows, builtin_inputs(settings), train=f"NOT {held_out}", valid=held_out)
+    training = replace(training_set(panel), train=f"NOT {held_out}", valid=held_out)
     errors = compare_powers(training, boosting, powers, ModelFolder(spark, work.path("candidates")))
     yardstick = constant_errors(training_rows(grid_table(panel), settings), held_out)
     comparison = work.table("comparison").write(choose_settings(errors, yardstick)).read()
@@ -181,9 +312,6 @@ def tweedie_linear_baseline(
     return saved
 
 
-def _train_per_store(
-    work: Workspace, panel: Panel, boosting: Boosting, inputs: Sequence[str], start: Models | None = None
-) -> Models:
-    rows = training_rows(feature_table(panel), panel.settings)
-    training = TrainingSet(rows, inputs, valid=f"d > {panel.settings.cutoff_day}", start=start)
-    return train_models(training, boosting, ModelFolder(work.spark, work.path("models")))
+def _beside_inputs(run: FeatureRun, inputs: Sequence[str]) -> DataFrame:
+    horizon = run.table("tail").read().where(f"d > {run.settings.last_day}").select(*ROW_KEY, *inputs)
+    return run.table("predictions").read().join(horizon, ROW_KEY)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,16 +12,16 @@ from shelfcast.functions.names import named
 from shelfcast.functions.numbers import units
 from shelfcast.jobs.workspace import Workspace
 from shelfcast.operators.keys import covering, in_batches
-from shelfcast.operators.panel import Panel
 from shelfcast.operators.prices import distinct_prices
 from shelfcast.operators.reports import REPORT_ORDER, standing_reports, with_reported_sales
-from shelfcast.operators.reshape import unpivot_days
+from shelfcast.operators.reshape import largest_store, unpivot_days
 from shelfcast.plans.features import feature_table, select_labelled, window_table
-from shelfcast.plans.refresh import refreshed_rows
-from shelfcast.plans.run import FeatureRun
+from shelfcast.plans.refresh import differing_rows, refreshed_rows
+from shelfcast.plans.run import FeatureRun, bring_up_to_date
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import schemas
 from shelfcast.sources.scratch import stage
+from shelfcast.sources.tables import KeyedTable
 from shelfcast.sources.uploads import accepted_lines, parse_price_lines, rejected_lines, winning_lines
 
 
@@ -30,17 +32,21 @@ def upsert_sales_history(
 
     The history is created from the wide sales unless the output folder already has one.
     """
-    work = Workspace(spark, data_dir, out_dir)
-    history = work.keyed_table("sales_history", ["d", "id"], REPORT_ORDER)
-    if not history.exists():
-        cells = unpivot_days(work.inputs.sales(), settings.first_day, settings.last_day)
-        unranked = (f"cast(NULL AS {schemas.REPORTS[name]}) AS {name}" for name in REPORT_ORDER)
-        history.write(cells.selectExpr(*ROW_KEY, "sales", *unranked))
-    for batch in in_batches(work.inputs.reports(), "report_id", n_batches):
-        history.merge(standing_reports(batch), within=covering(batch, "d"))
+    history = _merged_history(Workspace(spark, data_dir, out_dir), settings, n_batches)
     return history.read().select(*ROW_KEY, "sales", "report_id")
 
 
+def compact_sales_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS, n_batches: int = 3
+) -> DataFrame:
+    """Merge all reports into the saved sales history, then fold its change sets into one base with the same rows.
+
+    Each row keeps the rank of its report, so an older report that is merged later still can't replace it.
+    """
+    history = _merged_history(Workspace(spark, data_dir, out_dir), settings, n_batches)
+    return history.compact().read().select(*ROW_KEY, "sales", "report_id")
+
+
 def upsert_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 3) -> DataFrame:
     """Merge uploaded price files into the saved weekly prices, the last accepted line winning.
 
@@ -64,14 +70,18 @@ def refresh_window_features(
     """Move the saved lag and rolling features forward by one horizon, and repair them after recounts.
 
     The features as of ``settings`` are built first unless the output folder has them. Only the touched rows are
-    computed, written and returned.
+    computed and returned, and of these only those that differ from the saved ones are written.
     """
     work = Workspace(spark, data_dir, out_dir)
     panel = work.inputs.panel(settings)
     table = work.keyed_table("window_features", ROW_KEY)
     if not table.exists():
         table.write(select_labelled(window_table(panel), [*ROW_KEY, "sales", *window_names(settings)]))
-    return table.merge(refreshed_rows(panel.as_of(settings.end_day), work.inputs.reports()))
+    touched = stage(refreshed_rows(panel.as_of(settings.end_day), work.inputs.reports()))
+    changed = stage(differing_rows(touched, table.read()))
+    if not changed.isEmpty():
+        table.merge(changed)
+    return touched
 
 
 def rebuild_one_store(
@@ -84,14 +94,18 @@ def rebuild_one_store(
     """Rebuild one store's saved features from its recounted sales, leaving all other stores' files alone.
 
     The store is by default the one with the most series. The modelling table is built first unless the output
-    folder has it. Returns a summary of every series in the table afterwards, with features of the last horizon day.
+    folder has it; if it has, only that store's sales and prices are read. Returns a summary of every series in the
+    table afterwards, with features of the last horizon day. The next run on the folder redoes what depends on them.
     """
     work = Workspace(spark, data_dir, out_dir)
     run = FeatureRun(work.inputs, work.out_dir, settings)
-    run.finish("features")
-    stores = _largest_store(run.panel) if store is None else [store]
-    recounted = with_reported_sales(run.panel.of_stores(stores), work.inputs.reports())
-    table = run.table("features").replace_stores(stores, feature_table(recounted)).read()
+    features = run.table("features")
+    features.require_notes(**run.made_with)
+    if not features.has_notes(complete=True):
+        run.finish("features")
+    stores = largest_store(work.inputs.sales()) if store is None else [store]
+    own = replace(work.inputs.panel(settings, True, stores), first_release=features.notes()["first_release"])
+    table = features.replace_stores(stores, feature_table(with_reported_sales(own, work.inputs.reports()))).read()
     shown = ["enc_dept_id_mean", "enc_item_id_std", "sales_lag_28", "rolling_mean_60"]
     last_values = {name: f"max(if(d = {settings.end_day}, {name}, NULL))" for name in shown if name in table.columns}
     return table.groupBy("id", "store_id", F.col("store_id").isin(stores).alias("rebuilt")).agg(
@@ -99,7 +113,28 @@ def rebuild_one_store(
     )
 
 
-def _largest_store(panel: Panel) -> list[str]:
-    """The store with the most series, the first in byte order on a tie; none if there are no series."""
-    sizes = panel.series.groupBy("store_id").count()
-    return [row.store_id for row in sizes.orderBy(F.desc("count"), "store_id").take(1)]
+def update_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Bring a folder's features, predictions and forecast file up to date, redoing only the stores that are stale.
+
+    It finds out for itself which inputs, models or settings have changed since the last run on that folder. Returns
+    all predictions, with whether this run has ``redone`` them.
+    """
+    work = Workspace(spark, data_dir, out_dir, model_dir)
+    return bring_up_to_date(FeatureRun(work.inputs, work.out_dir, settings), work.stored_models)
+
+
+def _merged_history(work: Workspace, settings: Settings, n_batches: int) -> KeyedTable:
+    history = work.keyed_table("sales_history", ["d", "id"], REPORT_ORDER)
+    if not history.exists():
+        cells = unpivot_days(work.inputs.sales(), settings.first_day, settings.last_day)
+        unranked = (f"cast(NULL AS {schemas.REPORTS[name]}) AS {name}" for name in REPORT_ORDER)
+        history.write(cells.selectExpr(*ROW_KEY, "sales", *unranked))
+    for batch in in_batches(work.inputs.reports(), "report_id", n_batches):
+        history.merge(standing_reports(batch), within=covering(batch, "d"))
+    return history

@@ -27,11 +27,12 @@ FROM grid LEFT JOIN (SELECT id, d, true AS reported FROM applied) USING (id, d)
 QUALIFY d > 1941 OR count(reported) OVER (PARTITION BY id ORDER BY d ROWS 207 PRECEDING) > 0
 """
 
-_IN_LARGEST = "id IN (SELECT id FROM series JOIN largest USING (store_id))"
+LARGEST_STORE = """
+largest AS (SELECT store_id FROM sales_wide GROUP BY store_id ORDER BY count(DISTINCT id) DESC, store_id LIMIT 1)"""
+RECOUNTED_IN_LARGEST = _recounted_cells("id IN (SELECT id FROM series JOIN largest USING (store_id))")
 
 FEATURES_AFTER_REBUILD = f"""
-WITH largest AS (SELECT store_id FROM sales_wide GROUP BY store_id ORDER BY count(DISTINCT id) DESC, store_id LIMIT 1),
-{shared_sql.features(cells=_recounted_cells(_IN_LARGEST))}
+WITH {LARGEST_STORE}, {shared_sql.features(cells=RECOUNTED_IN_LARGEST)}
 SELECT id, store_id, store_id IN (FROM largest) AS rebuilt, count(*) OVER own AS n_rows,
        coalesce(sum(sales) OVER own, 0)::BIGINT AS total_sales,
        enc_dept_id_mean, enc_item_id_std, sales_lag_28, rolling_mean_60

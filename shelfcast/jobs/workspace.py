@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from shelfcast.model.models import Models
+from shelfcast.model.training import ModelFolder
 from shelfcast.operators.panel import Panel
 from shelfcast.session import tune
 from shelfcast.settings import Settings
@@ -19,9 +20,10 @@ from shelfcast.sources.tables import KeyedTable, StoreTable, Table
 class Workspace:
     """The input tables of a job, and the tables that it saves."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
-        self.spark = tune(spark)
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None):
         self.inputs = ParquetInputs(spark, data_dir)
+        self.spark = tune(spark, self.inputs.size())
+        self._model_dir = model_dir
         self._chosen_out_dir = out_dir
 
     @cached_property
@@ -31,8 +33,8 @@ class Workspace:
 
     @cached_property
     def stored_models(self) -> Models:
-        """The models in use, which come with the inputs."""
-        return Models(self.inputs.trees())
+        """The models in use: those that another job saved in the model folder, or else those among the inputs."""
+        return ModelFolder(self.spark, self._model_dir).models() if self._model_dir else Models(self.inputs.trees())
 
     def modelling_panel(self, settings: Settings) -> Panel:
         """The panel for a job that builds price features."""
@@ -42,6 +44,10 @@ class Workspace:
         """A place in the output folder."""
         return f"{self.out_dir}/{name}"
 
+    def model_folder(self) -> ModelFolder:
+        """Where the job saves the models that it makes."""
+        return ModelFolder(self.spark, self.path("models"))
+
     def table(self, name: str) -> Table:
         """An output table."""
         return Table(self.spark, self.path(name))

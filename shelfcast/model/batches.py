@@ -80,6 +80,20 @@ def from_cell(cell: pa.BinaryScalar, kind: str) -> np.ndarray:
     return np.frombuffer(pa.decompress(stored[8:], int.from_bytes(stored[:8]), "lz4_raw"), kind)
 
 
+def pack_rows(rows: pa.RecordBatch | pa.Table) -> bytes:
+    """Rows as one compressed value, which Spark stores, shuffles and hands back without converting them."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
+        writer.write(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_rows(cell: pa.BinaryScalar) -> pa.RecordBatch:
+    """The rows that ``pack_rows`` stored."""
+    batches = list(pa.ipc.open_stream(cell.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)))
+    return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
+
+
 def is_text(column: pa.Array) -> bool:
     """Whether a column holds categories and not numbers."""
     return pa.types.is_string(column.type) or pa.types.is_large_string(column.type)

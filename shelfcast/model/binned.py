@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -16,13 +16,20 @@ MISSING_BIN = 0
 
 @dataclass(frozen=True)
 class Binning:
-    """One model's bins. Bin 0 is for missing values; a text's last bin is for every category without its own."""
+    """One model's bins. Bin 0 is for missing values; a text's last bin is for categories that training never saw.
+
+    Attributes:
+        edges: Per number, the upper edges of its bins.
+        categories: Per text, all its values.
+        category_bins: Per text, the bin of each of these values.
+    """
 
     inputs: tuple[str, ...]
     text_inputs: frozenset[str]
     max_bins: int
     edges: dict[str, np.ndarray] = field(default_factory=dict)
-    categories: dict[str, list[str]] = field(default_factory=dict)
+    categories: dict[str, pa.StringArray] = field(default_factory=dict)
+    category_bins: dict[str, np.ndarray] = field(default_factory=dict)
 
     def apply(self, rows: pa.RecordBatch) -> np.ndarray:
         """The bin of every input and row."""
@@ -30,9 +37,8 @@ class Binning:
         for position, name in enumerate(self.inputs):
             column = rows[name]
             if is_text(column):
-                categories = self.categories.get(name, [])
-                codes = positions_in(column, pa.array(categories, pa.string()))
-                known = np.where(codes < len(categories), codes + 1, self.max_bins)
+                places = positions_in(column, self.categories.get(name, column[:0]))
+                known = np.append(self.category_bins.get(name, []), self.max_bins).take(places)
                 missing = column.is_null().to_numpy(zero_copy_only=False)
             else:
                 values = as_floats(column)
@@ -40,15 +46,19 @@ class Binning:
             bins[position] = np.where(missing, MISSING_BIN, known)
         return bins
 
-    def threshold(self, name: str, goes_left: np.ndarray) -> float:
-        """The number up to which values go left, given which of the input's bins do."""
+    def threshold(self, name: str | None, goes_left: np.ndarray) -> float | None:
+        """The number up to which values go left, given which of the input's bins do; None unless it is a number."""
+        if name is None or name in self.text_inputs:
+            return None
         edges = self.edges.get(name, [])
         last = int(goes_left[1:].sum()) - 1
         return float(edges[last]) if last < len(edges) else sys.float_info.max
 
-    def left_values(self, name: str, goes_left: np.ndarray) -> list[str]:
-        """The texts that go left, given which of the input's bins do."""
-        return [category for category, left in zip(self.categories.get(name, []), goes_left[1:]) if left]
+    def left_values(self, name: str | None, goes_left: np.ndarray) -> list[str] | None:
+        """The texts that go left, given which of the input's bins do; None unless it is a text."""
+        if name not in self.text_inputs:
+            return None
+        return self.categories[name].filter(goes_left[self.category_bins[name]]).to_pylist()
 
 
 @dataclass(frozen=True)
@@ -81,10 +91,12 @@ class Block:
         return {"group": pa.array([self.group], pa.int32())} | cells
 
     @classmethod
-    def read(cls, batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-        """The blocks in a task's batches."""
+    def read(cls, batches: Iterable[pa.RecordBatch], groups: Container[int] | None = None) -> Iterator[Block]:
+        """The blocks in a task's batches: those of the given groups, or all."""
         for batch in batches:
             for row, group in enumerate(batch["group"].to_pylist()):
+                if groups is not None and group not in groups:
+                    continue
                 arrays = {name: from_cell(batch[name][row], kind) for name, kind in cls.ARRAYS.items()}
                 for name in ("bins", "scores"):
                     arrays[name] = arrays[name].reshape(-1, len(arrays["label"]))

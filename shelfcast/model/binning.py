@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.names import listed, named, quoted
-from shelfcast.model.batches import OWNER, as_floats, is_text, map_chunks
+from shelfcast.model.batches import OWNER, as_floats, is_text, map_chunks, positions_in
 from shelfcast.model.training_set import LABEL, TRAIN, TrainingSet
 
 # Bin edges for training have this many significant bits, which tells apart values that differ by 0.8%.
@@ -23,18 +23,22 @@ EDGE_BITS = 8
 SUMMARY_POINTS = 1000
 # A store's summaries are first merged in this many groups, so that no task gets them all.
 MERGE_GROUPS = 256
+# Labels are summed in this many whole steps a unit. A category's mean is pulled to the overall one by this many rows.
+LABEL_STEPS = 256
+SMOOTHING_ROWS = 10
 
-POINTS = "store_id string, feature string, value double, text string, weight bigint"
+POINTS = "store_id string, feature string, value double, text string, weight bigint, labels bigint"
 
 # Takes sorted values; returns fewer values and how many of the originals each stands for.
 Summary = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def training_bins(training: TrainingSet, max_bins: int) -> DataFrame:
-    """Per model (``store_id``) and ``feature``, its bins' upper ``edges``, or its ``categories`` in order of code.
+    """Per model (``store_id``) and ``feature``, its bins' upper ``edges``, or all its ``categories`` with their bins.
 
     Every row counts and all sums are whole numbers, so the bins don't depend on how the rows are partitioned.
-    The last bin of a number is open-ended. The last bin of a text is for values too rare to get their own.
+    The last bin of a number is open-ended. Categories that outnumber the bins are ordered by their smoothed mean
+    label and cut into equally filled bins, so that those which share a bin sell alike.
     The label is binned too, so that every model with a training row appears, even if all its inputs are null.
     """
     keys = ["store_id", "feature"]
@@ -43,26 +47,28 @@ def training_bins(training: TrainingSet, max_bins: int) -> DataFrame:
 
     def count_values(store: str, chunk: pa.RecordBatch) -> dict:
         learned = chunk.filter(chunk[TRAIN]) if chunk[TRAIN].false_count else chunk
-        return _weighted_values(store, learned, inputs, _rounded_up)
-
-    counts = (
-        training.map_chunks(count_values, POINTS)
-        .groupBy(*keys, "value", "text")
-        .agg(*named(weight="sum(weight)"))
-        .selectExpr("*", f"rank() OVER ({by_input} ORDER BY if(text IS NULL, 0, weight) DESC, text) AS place")
-        # Numbers all share the first place. Rare texts are dropped before the shuffle.
-        .where(f"place < {max_bins}")
-    )
-    edges = counts.selectExpr(
+        labels = np.rint(as_floats(learned[LABEL]) * LABEL_STEPS).astype(np.int64)
+        return _weighted_values(store, learned, inputs, _rounded_up, labels)
+
+    counts = training.map_chunks(count_values, POINTS).groupBy(*keys, "value", "text")
+    totals = counts.agg(*named(weight="sum(weight)", labels="sum(labels)")).selectExpr(
         "*",
         f"count(*) OVER ({by_input}) AS n_distinct",
         f"sum(weight) OVER ({by_input}) AS total",
-        f"sum(weight) OVER ({by_input} ORDER BY value ROWS UNBOUNDED PRECEDING) AS so_far",
+        f"sum(labels) OVER ({by_input}) AS all_labels",
     )
+    mean_label = f"(labels + {SMOOTHING_ROWS} * (all_labels / total)) / (weight + {SMOOTHING_ROWS})"
+    in_order = f"OVER ({by_input} ORDER BY value, {mean_label}, text ROWS UNBOUNDED PRECEDING)"
+    ranked = totals.selectExpr("*", f"sum(weight) {in_order} AS so_far", f"count(*) {in_order} AS place")
     ends_share = f"(so_far * {max_bins}) DIV total > ((so_far - weight) * {max_bins}) DIV total"
     is_edge = f"so_far < total AND (n_distinct <= {max_bins} OR {ends_share})"
-    sorted_edges = f"sort_array(collect_list(if({is_edge}, value, NULL)))"
-    return edges.groupBy(*keys).agg(*named(edges=sorted_edges, categories="sort_array(collect_list(text))"))
+    text_bin = f"if(n_distinct < {max_bins}, place, ((2 * so_far - weight) * {max_bins - 1}) DIV (2 * total) + 1)"
+    return ranked.groupBy(*keys).agg(
+        *named(
+            edges=f"sort_array(collect_list(if({is_edge}, value, NULL)))",
+            categories=f"sort_array(collect_list(if(text IS NULL, NULL, struct(text, int({text_bin}) AS bin))))",
+        )
+    )
 
 
 def quantile_edges(rows: DataFrame, inputs: Sequence[str], bins: int) -> DataFrame:
@@ -106,16 +112,20 @@ def _with_running_weight(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _weighted_values(store: str, chunk: pa.RecordBatch, inputs: Sequence[str], summary: Summary) -> dict:
-    """For each input, the counts of a chunk's texts or the summary of its finite numbers."""
+def _weighted_values(
+    store: str, chunk: pa.RecordBatch, inputs: Sequence[str], summary: Summary, labels: np.ndarray | None = None
+) -> dict:
+    """For each input, the summary of a chunk's finite numbers, or the count and the sum of ``labels`` of each text."""
 
     def summarize(column: pa.Array) -> dict:
         if is_text(column):
-            texts, weights = pc.value_counts(column.drop_null().cast(pa.string())).flatten()
-            return {"value": pa.nulls(len(texts), pa.float64()), "text": texts, "weight": weights}
+            texts = pc.unique(column).drop_null().cast(pa.string())
+            places = positions_in(column, texts)
+            weights, sums = np.int64([np.bincount(places, terms, len(texts) + 1)[:-1] for terms in (None, labels)])
+            return {"value": pa.nulls(len(texts), pa.float64()), "text": texts, "weight": weights, "labels": sums}
         numbers = as_floats(column)
         values, weights = summary(np.sort(numbers[np.isfinite(numbers)]))
-        return {"value": values, "text": pa.nulls(len(values), pa.string()), "weight": weights}
+        return {"value": values, "text": pa.nulls(len(values), pa.string()), "weight": weights, "labels": 0 * weights}
 
     parts = [pa.record_batch(summarize(chunk[name])) for name in inputs]
     points = pa.concat_batches(parts)

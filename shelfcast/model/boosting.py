@@ -8,27 +8,28 @@ over as many tasks as its rows fill, and its model is the same however it is spr
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import replace
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast.model import tweedie
-from shelfcast.model.binned import Block
+from shelfcast.model.binned import Binning, Block
 from shelfcast.model.diagnostics import total_errors
 from shelfcast.model.splits import Round, grow_trees
 from shelfcast.model.training_set import TrainingSet
-from shelfcast.model.tree import Tree
+from shelfcast.model.tree import COUNT, NODE, Tree
 from shelfcast.settings import Boosting
 from shelfcast.sources import schemas
-from shelfcast.sources.scratch import cache_large_rows, checkpoint, scratch_path
+from shelfcast.sources.scratch import cache_large_rows, checkpoint, ship_package
 from shelfcast.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -43,10 +44,11 @@ PARTITIONS_PER_TASK = 16
 SETTLE_STEPS = 150
 # Settled scores are checkpointed after this many trees, which bounds the work that a lost executor undoes.
 TREES_PER_CHECKPOINT = 25
-# Finished nodes and errors are written out whenever there are more than this many.
-MAX_HELD_ROWS = 200_000
+# Finished trees are saved before their time if they take more than this.
+MAX_HELD_BYTES = 64 << 20
 
-NODES = schemas.TREES | {"tweedie_power": "double"}
+GROWTH = {"n_sampled": "bigint", "sum_g": "double", "sum_h": "double", "gain": "double", "split_no": "int"}
+NODES = schemas.TREES | GROWTH
 ERRORS = {
     "store_id": "string",
     "tweedie_power": "double",
@@ -56,6 +58,7 @@ ERRORS = {
     "train_rmse": "double",
     "valid_rmse": "double",
 }
+PROGRESS = schemas.ddl(ERRORS | {"model": "bigint", "tree": "binary"})
 BLOCK_ERRORS = pa.list_(
     pa.struct(
         dict.fromkeys(["model", "position", "train_rows", "valid_rows"], pa.int64())
@@ -72,32 +75,69 @@ def waves(stores: Sequence[str], boosting: Boosting, n_candidates: int = 1) -> I
 
 
 def boost(
-    training: TrainingSet, bins: DataFrame, stores: Sequence[str], boosting: Boosting, powers: Sequence[float] = ()
+    training: TrainingSet, bins: DataFrame, boosting: Boosting, progress: Table, powers: Sequence[float] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """Fit a model for each store of a wave and each Tweedie power, by default that of the settings.
 
+    Trees are added to ``progress`` as they are grown, and any that it holds already are taken up from there.
     Returns the models' nodes, and their training and validation RMSE after every tree. Node ids count from 0 and
-    stay below ``len(stores) * len(powers) * node_ids_per_model(boosting)``.
+    stay below ``node_ids_per_model(boosting)`` times the number of models.
     """
     spark = training.rows.sparkSession
+    ship_package(spark)
     powers = tuple(powers) or (boosting.power,)
-    models = [{"store_id": store, "tweedie_power": power} for store in stores for power in powers]
-    binnings = training.binnings(bins, stores, boosting.max_bins)
-    is_text = np.isin(training.inputs, list(training.text_inputs))
-    nodes, errors = _Spool(spark, NODES), _Spool(spark, ERRORS)
-
-    with closing(_CachedBlocks(training.blocks(binnings, len(powers)), boosting)) as cached:
-        for number in range(1, boosting.rounds + 1):
-            this_round = Round.draw(number, boosting, powers, is_text, cached.pending)
-            trees = grow_trees(cached.blocks, cached.n_tasks, len(models), this_round)
-            for model, tree in trees.items():
-                first_id = model * node_ids_per_model(boosting) + (number - 1) * 2 * boosting.max_leaves
-                rows = tree.node_rows(binnings[models[model]["store_id"]], first_id, boosting.learning_rate)
-                nodes.add(row | models[model] | {"tree_no": number} for row in rows)
-            measured = [row | models[row["model"]] for row in cached.add_trees(trees)]
-            _report(measured, boosting)
-            errors.add(measured)
-    return nodes.frame(), errors.frame()
+    binnings = spark.sparkContext.broadcast(training.binnings(bins, boosting.max_bins))
+    if not binnings.value:
+        progress.create(PROGRESS)
+    elif progress.notes().get("rounds", [0])[-1] < boosting.rounds:
+        models = [{"store_id": store, "tweedie_power": power} for store in binnings.value for power in powers]
+        is_text = np.isin(training.inputs, list(training.text_inputs))
+        with closing(_CachedBlocks(training.blocks(binnings, len(powers)), boosting)) as cached:
+            _grow(cached, models, partial(Round.draw, boosting=boosting, powers=powers, is_text=is_text), progress)
+    unpack = partial(_nodes, binnings=binnings, boosting=boosting)
+    return progress.read().mapInArrow(unpack, schemas.ddl(NODES)), progress.read().select(*ERRORS)
+
+
+def _grow(cached: _CachedBlocks, models: Sequence[dict], draw: Callable[..., Round], progress: Table) -> None:
+    """Bring the cached scores up to the saved trees, then grow and save the rest."""
+    boosting, commits = cached.boosting, progress.notes().get("rounds", [0])
+    for trees in _saved_rounds(progress):
+        cached.add_trees(trees)
+    held, errors, n_rows = {}, [], 0
+    for number in range(commits[-1] + 1, boosting.rounds + 1):
+        trees = grow_trees(cached.blocks, cached.n_tasks, len(models), draw(number, pending=cached.pending), n_rows)
+        n_rows = sum(tree.nodes["sums"][0, COUNT] for tree in trees.values())
+        held |= {(number, model): tree.nodes.tobytes() for model, tree in trees.items()}
+        due = number in (commits[-1] + boosting.commit_every, boosting.rounds)
+        due = due or sum(map(len, held.values())) > MAX_HELD_BYTES
+        measured = [row | models[row["model"]] for row in cached.add_trees(trees, due) if row["tree_no"] > commits[-1]]
+        _report(measured, boosting)
+        errors += measured
+        if due:
+            rows = [row | {"tree": held[row["tree_no"], row["model"]]} for row in errors]
+            table = pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(PROGRESS)))
+            commits, held, errors = [*commits, number], {}, []
+            progress.append(progress.spark.createDataFrame(table), rounds=commits)
+
+
+def _saved_rounds(progress: Table) -> Iterator[dict[int, Tree]]:
+    """Every model's tree of each saved round, fetched one commit at a time."""
+    for before, last in pairwise(progress.notes().get("rounds", [])):
+        saved = progress.read().where(f"tree_no BETWEEN {before + 1} AND {last}").toArrow().sort_by("tree_no")
+        for _, rows in groupby(saved.to_pylist(), key=lambda row: row["tree_no"]):
+            yield {row["model"]: Tree(np.frombuffer(row["tree"], NODE)) for row in rows}
+
+
+def _nodes(
+    batches: Iterator[pa.RecordBatch], binnings: Broadcast[dict[str, Binning]], boosting: Boosting
+) -> Iterator[pa.RecordBatch]:
+    """Saved trees as rows of ``NODES``."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        tree, store = Tree(np.frombuffer(row["tree"], NODE)), row["store_id"]
+        first_id = row["model"] * node_ids_per_model(boosting) + (row["tree_no"] - 1) * 2 * boosting.max_leaves
+        columns = tree.node_columns(binnings.value[store], first_id, boosting.learning_rate)
+        columns |= {"store_id": [store] * len(tree.nodes), "tree_no": np.int32([row["tree_no"]] * len(tree.nodes))}
+        yield pa.record_batch(columns).select(list(NODES))
 
 
 def node_ids_per_model(boosting: Boosting) -> int:
@@ -114,30 +154,39 @@ class _CachedBlocks:
         self.n_tasks = min(n_partitions, max(n_cores, n_partitions // PARTITIONS_PER_TASK))
         self.blocks = self._cache = cache_large_rows(blocks.coalesce(self.n_tasks))
         self.pending: list[Broadcast] = []
-        self._n_trees = self._n_checkpointed = 0
+        self._n_trees = 0
+        # The trees since the last checkpoint, which a lost block needs again.
+        self._in_lineage: list[Broadcast] = []
 
-    def add_trees(self, trees: dict[int, Tree]) -> list[dict]:
+    def add_trees(self, trees: dict[int, Tree], settle_now: bool = False) -> list[dict]:
         """Take every model's next tree. If that settles the scores, return the errors after each settled tree."""
         self.pending.append(self.blocks.sparkSession.sparkContext.broadcast(trees))
+        self._in_lineage.append(self.pending[-1])
         self._n_trees += 1
         is_last = self._n_trees == self.boosting.rounds
-        if not is_last and (len(self.pending) + 1) * self.boosting.levels**2 <= SETTLE_STEPS:
+        depth = np.mean([tree.depth for tree in trees.values()])
+        if not (is_last or settle_now) and (len(self.pending) + 1) * depth**2 <= SETTLE_STEPS:
             return []
 
         settle = partial(_settle, pending=tuple(self.pending), rate=self.boosting.learning_rate)
         settled = self.blocks.mapInArrow(settle, SETTLED_BLOCKS)
+        cut_off = []
         if not is_last:
-            if self._n_trees - self._n_checkpointed >= TREES_PER_CHECKPOINT:
-                settled, self._n_checkpointed = checkpoint(settled), self._n_trees
+            if len(self._in_lineage) >= TREES_PER_CHECKPOINT:
+                settled, cut_off, self._in_lineage = checkpoint(settled), self._in_lineage, []
             cache_large_rows(settled)
         errors = _measure(settled, first_tree=self._n_trees - len(self.pending) + 1)
         self._cache.unpersist()
         self._cache, self.blocks, self.pending = settled, settled.drop("errors"), []
+        for finished in cut_off:
+            finished.destroy()
         return errors
 
     def close(self) -> None:
-        """Free the cache."""
+        """Free the cache and the trees."""
         self._cache.unpersist()
+        for finished in self._in_lineage + self.pending:
+            finished.destroy()
 
 
 def _settle(batches: Iterator[pa.RecordBatch], pending: Sequence[Broadcast], rate: float) -> Iterator[pa.RecordBatch]:
@@ -147,7 +196,7 @@ def _settle(batches: Iterator[pa.RecordBatch], pending: Sequence[Broadcast], rat
         for model, score in enumerate(scores, block.group * len(scores)):
             for position, finished in enumerate(pending):
                 tree = finished.value[model]
-                score += (rate * tree.value).take(tree.route(block.bins, rows))
+                score += (rate * tree.steps).take(tree.route(block.bins, rows))
                 squares = tweedie.on_grid(np.square(np.exp(score) - block.label))
                 counts = {"train_rows": int(block.train.sum()), "valid_rows": int(block.valid.sum())}
                 sums = {"train_squares": squares[block.train].sum(), "valid_squares": squares[block.valid].sum()}
@@ -165,25 +214,3 @@ def _report(errors: Sequence[dict], boosting: Boosting) -> None:
     for row in errors:
         if row["tree_no"] % boosting.report_every == 0 or row["tree_no"] == boosting.rounds:
             log.info("%(store_id)s after %(tree_no)d trees: RMSE %(train_rmse)s, in validation %(valid_rmse)s", row)
-
-
-class _Spool:
-    """Rows that are made between passes. They move to the shared folder as they pile up, to keep memory bounded."""
-
-    def __init__(self, spark: SparkSession, types: dict[str, str]):
-        self.spark = spark
-        self.schema = to_arrow_schema(StructType.fromDDL(schemas.ddl(types)))
-        self.spilled = Table(spark, scratch_path(spark))
-        self.held: list[dict] = []
-
-    def add(self, rows: Iterable[dict]) -> None:
-        self.held.extend(rows)
-        if len(self.held) > MAX_HELD_ROWS:
-            self.spilled.append(self._held_frame())
-            self.held = []
-
-    def frame(self) -> DataFrame:
-        return self.spilled.read().union(self._held_frame()) if self.spilled.exists() else self._held_frame()
-
-    def _held_frame(self) -> DataFrame:
-        return self.spark.createDataFrame(pa.Table.from_pylist(self.held, self.schema))

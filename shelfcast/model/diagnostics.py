@@ -15,6 +15,7 @@ from shelfcast.model.batches import OWNER, as_floats
 from shelfcast.model.forest import Forest
 from shelfcast.model.models import Models
 from shelfcast.model.scoring import predict
+from shelfcast.sources.scratch import stage
 
 ERROR_SUMS = "train_rows bigint, valid_rows bigint, train_squares double, valid_squares double"
 
@@ -108,11 +109,31 @@ def feature_usage(rows: DataFrame, models: Models) -> DataFrame:
     )
 
 
+def with_row_counts(rows: DataFrame, models: Models) -> DataFrame:
+    """The nodes with ``n_rows``, the rows that reach them, and their ``left_share``; a half if there are none."""
+
+    def kernel(forest: Forest, chunk: pa.RecordBatch) -> dict:
+        matrix = forest.matrix(chunk)
+        reached, went_left = np.zeros((2, len(forest.is_split)), np.int64)
+        for part in forest.slices(len(matrix)):
+            for nodes, values in forest.descend(matrix[part]):
+                splitting = forest.is_split.take(nodes)
+                np.add.at(reached, nodes[~splitting if values is None else splitting], 1)
+                if values is not None:
+                    np.add.at(went_left, nodes[splitting & forest.goes_left(nodes, values)], 1)
+        seen = np.flatnonzero(reached[:-1])
+        return {"node_id": forest.node_ids[seen], "reached": reached[seen], "went_left": went_left[seen]}
+
+    counts = models.apply(rows, kernel, "node_id bigint, reached bigint, went_left bigint").groupBy("node_id")
+    totals = counts.agg(*named(n_rows="sum(reached)", left_share="sum(went_left) / sum(reached)"))
+    return stage(models.trees.join(totals, "node_id", "left").fillna({"n_rows": 0, "left_share": 0.5}))
+
+
 def damage_report(rows: DataFrame, models: Models) -> DataFrame:
     """Per store with a model or rows: its nodes, the damaged ones by kind, its rows, and those that damage cuts short.
 
-    Scoring steps over damage without a word, so this is the place to notice it. A row is cut short if in any tree
-    it meets a missing child or a leaf without a value.
+    Scoring only warns of damage and steps over it, so this is the place to see its effect. A row is cut short if
+    in any tree it meets a missing child or a leaf without a value.
     """
 
     def kernel(forest: Forest, chunk: pa.RecordBatch) -> dict:

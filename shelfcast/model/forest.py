@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shelfcast.model.batches import as_floats, is_text, positions_in
+from shelfcast.model.tree import LEVELS_PER_SWEEP
 
 # Rows descend in slices of about this many pairs of row and tree, which stay in the processor's cache.
 PAIRS_PER_SLICE = 1 << 15
@@ -38,6 +39,8 @@ class Forest:
         self.roots = np.flatnonzero(depth == 0)
         self.tree_numbers = nodes["tree_no"].to_numpy()[self.roots]
         self.levels = int(depth.max(initial=0))
+        # The share of past rows that went left, if the nodes come with it.
+        self.left_share = as_floats(nodes["left_share"]) if "left_share" in nodes.column_names else None
 
         # The right child and then the left one. A leaf is its own child, so rows that reach it stay.
         sides = [np.append(positions_in(nodes[side], nodes["node_id"]), 0) for side in ("right_id", "left_id")]
@@ -76,18 +79,32 @@ class Forest:
         for _ in range(self.levels):
             values = flat.take(row_starts + self.tested.take(nodes))
             yield nodes, values
-            left = values <= self.threshold.take(nodes)
-            by_members = np.flatnonzero(self.has_members.take(nodes))
-            keys = self._member_key(nodes.take(by_members), values.take(by_members))
-            left.put(by_members, self.members.take(self.members.searchsorted(keys), mode="clip") == keys)
-            missing = np.flatnonzero(np.isnan(values))
-            left.put(missing, self.missing_left.take(nodes.take(missing)))
-            nodes = self.children.take(2 * nodes + left)
+            nodes = self.children.take(2 * nodes + self.goes_left(nodes, values))
         yield nodes, None
 
+    def goes_left(self, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Whether each node sends its value left."""
+        left = values <= self.threshold.take(nodes)
+        by_members = np.flatnonzero(self.has_members.take(nodes))
+        keys = self._member_key(nodes.take(by_members), values.take(by_members))
+        left.put(by_members, self.members.take(self.members.searchsorted(keys), mode="clip") == keys)
+        missing = np.flatnonzero(np.isnan(values))
+        left.put(missing, self.missing_left.take(nodes.take(missing)))
+        return left
+
     def leaves(self, matrix: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches in each tree."""
-        return next(nodes for nodes, values in self.descend(matrix) if values is None)
+        """The leaf that each row reaches in each tree. Only those not yet there go on, so deep branches are cheap."""
+        flat, n_trees = matrix.ravel(), len(self.roots)
+        reached = np.tile(self.roots, len(matrix))
+        row_starts = np.repeat(np.arange(0, flat.size, matrix.shape[1]), n_trees)
+        for level in range(0, self.levels, LEVELS_PER_SWEEP):
+            moving = np.flatnonzero(self.is_split.take(reached)) if level else slice(None)
+            nodes, starts = reached[moving], row_starts[moving]
+            for _ in range(min(LEVELS_PER_SWEEP, self.levels - level)):
+                values = flat.take(starts + self.tested.take(nodes))
+                nodes = self.children.take(2 * nodes + self.goes_left(nodes, values))
+            reached[moving] = nodes
+        return reached.reshape(len(matrix), n_trees)
 
     def score(self, matrix: np.ndarray) -> np.ndarray:
         """The sum of the leaf values that each row reaches."""

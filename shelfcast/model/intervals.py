@@ -4,32 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfcast.functions.arrays import array_of
 from shelfcast.functions.dates import WEEK
 from shelfcast.functions.names import named
+from shelfcast.sources.scratch import stage
+
+# A series' errors go together from day to day, so a group needs many before its own quantiles can be trusted.
+MIN_ERRORS = 1000
+RANKS = 1000
 
 
 def with_intervals(predictions: DataFrame, earlier: DataFrame, coverage: float, power: float) -> DataFrame:
     """Give predictions ``lower`` and ``upper`` bounds that should hold the sales of a ``coverage`` share of them.
 
     The errors of ``earlier``, a past forecast beside its ``sales``, are divided by the Tweedie deviation of their
-    predictions, so that slow and fast sellers can be pooled. Their quantiles are sketched per store and week ahead.
-    No bound is below 0, and a store without earlier errors gets none.
+    predictions, so that slow and fast sellers can be pooled. Their quantiles are sketched per store and week ahead,
+    at the ranks that a new error has among n + 1. A store with too few errors takes those of the whole chain.
+    No bound is below 0, and there are none if the chain has no earlier errors.
     """
     if not 0 < coverage < 1:
         raise ValueError("the coverage must lie strictly between 0 and 1")
-    group = ["store_id", "week_ahead"]
     week_ahead = f"(step - 1) DIV {WEEK} AS week_ahead"
     deviation = f"pow(prediction, {power / 2})"
-    tails = array_of(f"{share}D" for share in ((1 - coverage) / 2, (1 + coverage) / 2))
-    margins = (
-        earlier.selectExpr("store_id", week_ahead, f"try_divide(sales - prediction, {deviation}) AS error")
-        .groupBy(*group)
-        .agg(*named(margins=f"percentile_approx(error, {tails})"))
-    )
+    errors = earlier.selectExpr("store_id", week_ahead, f"try_divide(sales - prediction, {deviation}) AS error")
+    quantiles = f"percentile_approx(error, from_json('{[rank / RANKS for rank in range(RANKS + 1)]}', 'array<double>'))"
+    groups = errors.groupingSets([["store_id", "week_ahead"], ["week_ahead"]], "store_id", "week_ahead")
+    outside = f"int({RANKS} * greatest(floor((n + 1) * {(1 - coverage) / 2}D) - 1, 0) / greatest(n, 1))"
+    tails = f"array(quantiles[{outside}], quantiles[{RANKS} - {outside}]) AS margins"
+    margins = groups.agg(*named(n="count(error)", quantiles=quantiles)).selectExpr("* EXCEPT (quantiles)", tails)
+    margins = stage(margins.where(f"n >= if(store_id IS NULL, 1, {MIN_ERRORS})"))
+    pooled = margins.where("store_id IS NULL").selectExpr("week_ahead", "margins AS pooled")
     bounds = (
-        f"if(margins IS NULL, NULL, greatest(prediction + margins[{side}] * {deviation}, 0)) AS {name}"
+        f"if(pooled IS NULL, NULL, greatest(prediction + coalesce(margins, pooled)[{side}] * {deviation}, 0)) AS {name}"
         for side, name in enumerate(["lower", "upper"])
     )
-    with_margins = predictions.selectExpr("*", week_ahead).join(margins, group, "left")
-    return with_margins.selectExpr(*predictions.columns, *bounds)
+    # There is one pooled row for each week of the horizon.
+    rows = predictions.selectExpr("*", week_ahead).join(pooled.hint("broadcast"), "week_ahead", "left")
+    return rows.join(margins, ["store_id", "week_ahead"], "left").selectExpr(*predictions.columns, *bounds)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+import logging
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import groupby
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,16 +14,21 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from shelfcast.functions.arrays import array_sum
-from shelfcast.functions.names import named, quoted
-from shelfcast.model.batches import OWNER, chunks_by_owner, map_chunks
+from shelfcast.functions.names import listed, named, quoted
+from shelfcast.model.batches import OWNER, map_chunks, pack_rows, unpack_rows
 from shelfcast.model.forest import Forest
 from shelfcast.sources import schemas
-from shelfcast.sources.scratch import ship_package, stage
+from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.tables import StoreTable, one_file_per_store
 
+log = logging.getLogger(__name__)
+
 BROADCAST_BYTES = 64 << 20
 NODE_BYTES = 100
 ROWS_PER_SHARD = 500_000
+NODES_PER_PACKET = 100_000
+BROADCAST_OWNERS = 100_000
+PACKETS = f"{OWNER} string, n_rows bigint, packet binary"
 
 # Takes a model and a chunk of its rows; returns the result's columns by name.
 Kernel = Callable[[Forest, pa.RecordBatch], dict]
@@ -38,17 +45,22 @@ class Models:
         covers_all: Whether a store without nodes has a model of no trees, which predicts 1, instead of no model.
         broadcast_bytes: Up to this size all models together are broadcast.
         rows_per_shard: Beyond that size, a task gets one model and about this many rows at a time.
+        saved_inputs: The ordered inputs that the models were saved with, whether they test them or not.
     """
 
     trees: DataFrame
     covers_all: bool = False
     broadcast_bytes: int = BROADCAST_BYTES
     rows_per_shard: int = ROWS_PER_SHARD
+    saved_inputs: Sequence[str] = ()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, stores: Collection[str] | None = None) -> Models:
-        """Saved models: those of the given stores alone, or all."""
-        return cls(StoreTable(spark, path).read(stores))
+        """Saved models: those of the given stores alone, or all. A set that is still being trained is refused."""
+        table = StoreTable(spark, path)
+        if not table.notes().get("complete", True):
+            raise ValueError(f"the training of the models in {path} has not finished")
+        return cls(table.read(stores), saved_inputs=table.notes()["inputs"])
 
     def save(self, path: str, inputs: Sequence[str], **notes) -> Models:
         """Save the trees by store with the ordered inputs that they draw on, and load them back."""
@@ -58,6 +70,15 @@ class Models:
         StoreTable(spark, path).write(nodes, inputs=list(inputs), **notes)
         return Models.load(spark, path)
 
+    def of(self, stores: Collection[str]) -> Models:
+        """The models of some stores alone."""
+        return replace(self, trees=self.trees.where(self.trees.store_id.isin(list(stores))))
+
+    def versions(self) -> dict[str, int]:
+        """Per store, a hash of its nodes, whatever their order."""
+        node = f"xxhash64(to_json(struct({listed(schemas.TREES)})))"
+        return dict(self.trees.groupBy("store_id").agg(*named(version=f"bit_xor({node})")).collect())
+
     def covering_all(self) -> Models:
         """The same models, beside which every other store predicts 1."""
         return replace(self, covers_all=True)
@@ -67,9 +88,9 @@ class Models:
         """The inputs that any node tests. No others are computed for scoring."""
         return sorted(self._summary.inputs)
 
-    def require_inputs(self, available: Collection[str]) -> None:
-        """Refuse to go on if a model tests an input that is not available."""
-        missing = [name for name in self.inputs if name not in available]
+    def require_inputs(self, available: Collection[str], untested: bool = False) -> None:
+        """Refuse to go on if an input that a model tests is not available, or with ``untested`` any that it has."""
+        missing = sorted({*self.inputs, *(self.saved_inputs if untested else ())} - set(available))
         if missing:
             raise ValueError(f"the models need inputs that the table lacks: {missing}")
 
@@ -86,7 +107,8 @@ class Models:
         """Run a kernel on chunks of rows together with their model. Rows without a model are left out.
 
         Models that are measured to be small are broadcast, and the rows stay where they are. Otherwise each
-        store's rows are cut into shards of bounded size and the store's model is sent to each of them.
+        store's rows are dealt to shards of bounded size, which each get the store's model. Both travel as
+        compressed columns, in one shuffle.
 
         Args:
             schema: The columns that the kernel returns.
@@ -102,17 +124,27 @@ class Models:
         owned = rows.selectExpr(f"{owner} AS {OWNER}", *map(quoted, [*columns, *inputs]))
         if (self._summary.size or 0) <= self.broadcast_bytes:
             return self._apply_in_place(owned, inputs, kernel, schema)
-        return self._apply_by_shard(stage(owned), kernel, schema, max(self.rows_per_shard // days_per_row, 1))
+        return self._apply_by_shard(owned, inputs, kernel, schema, max(self.rows_per_shard // days_per_row, 1))
 
     @cached_property
     def _summary(self) -> Row:
         size = f"sum({NODE_BYTES} + coalesce({array_sum('left_values', 'octet_length(x) + 8')}, 0))"
-        return self.trees.agg(*named(size=size, inputs="collect_set(feature)")).collect()[0]
+        broken_split = "left_id IS NULL OR right_id IS NULL OR (threshold IS NULL AND left_values IS NULL)"
+        damaged = f"count_if(if(feature IS NULL, leaf_value IS NULL, {broken_split}))"
+        (summary,) = self.trees.agg(*named(size=size, inputs="collect_set(feature)", damaged=damaged)).collect()
+        if summary.damaged:
+            log.warning("%d nodes lack a child, a test or a value; audit_models shows the effect", summary.damaged)
+        return summary
+
+    @property
+    def _needed(self) -> DataFrame:
+        """The nodes without the record of their training."""
+        return self.trees.select(*(name for name in self.trees.columns if name in (*schemas.TREES, "left_share")))
 
     @cached_property
     def _forests(self) -> Broadcast[dict[str | None, Forest | None]]:
         """The model of each store, and under None that of all other stores."""
-        nodes = self.trees.toArrow().sort_by("store_id")
+        nodes = self._needed.toArrow().sort_by("store_id")
         forests, start = {None: Forest(nodes.slice(0, 0)) if self.covers_all else None}, 0
         for store in pc.value_counts(nodes["store_id"]).to_pylist():
             forests[store["values"]] = Forest(nodes.slice(start, store["counts"]))
@@ -128,28 +160,37 @@ class Models:
 
         return map_chunks(rows, inputs, handle, schema)
 
-    def _apply_by_shard(self, rows: DataFrame, kernel: Kernel, schema: str, rows_per_shard: int) -> DataFrame:
-        shards = rows.groupBy(OWNER).agg(*named(_shards=f"ceil(count(*) / {rows_per_shard})"))
-        # A row's place in the staged files tells even equal rows apart, and is the same when a task is retried.
-        sharded = (
-            rows.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS _place")
-            .join(shards, OWNER)
-            .selectExpr("* EXCEPT (_place, _shards)", "pmod(_place, _shards) AS _shard")
-        )
-        copies = self.trees.join(shards.withColumnRenamed(OWNER, "store_id"), "store_id").selectExpr(
-            "* EXCEPT (_shards)", "explode(sequence(0L, _shards - 1)) AS _copy"
-        )
-        covers_all = self.covers_all
-
-        def run(shard: pa.Table, nodes: pa.Table) -> pa.Table:
-            if not shard.num_rows or not (nodes.num_rows or covers_all):
-                return pa.table({})
-            forest = Forest(nodes)
-            chunks = chunks_by_owner(shard.to_batches())
-            return pa.Table.from_batches(pa.record_batch(kernel(forest, chunk)) for _, chunk in chunks)
-
-        ship_package(rows.sparkSession)
-        return sharded.groupBy(OWNER, "_shard").cogroup(copies.groupBy("store_id", "_copy")).applyInArrow(run, schema)
+    def _apply_by_shard(
+        self, rows: DataFrame, inputs: Sequence[str], kernel: Kernel, schema: str, rows_per_shard: int
+    ) -> DataFrame:
+        chunks = checkpoint(map_chunks(rows, inputs, partial(_packets, size=max(rows_per_shard // 8, 1)), PACKETS))
+        shards = checkpoint(chunks.groupBy(OWNER).agg(*named(n_shards=f"ceil(sum(n_rows) / {rows_per_shard})")))
+        shards = shards.hint("broadcast" if shards.count() <= BROADCAST_OWNERS else "merge")
+        nodes = self._needed.withColumnRenamed("store_id", OWNER)
+        needed = map_chunks(nodes, (), partial(_packets, size=NODES_PER_PACKET), PACKETS).join(shards, OWNER)
+        copies = needed.selectExpr(OWNER, "explode(sequence(0, n_shards - 1)) AS shard", "0 AS turn", "packet")
+        dealt = chunks.join(shards, OWNER).selectExpr(OWNER, "pmod(xxhash64(packet), n_shards)", "1", "packet")
+        arranged = copies.union(dealt).repartition(OWNER, "shard").sortWithinPartitions(OWNER, "shard", "turn")
+        no_model = Forest(self._needed.limit(0).toArrow()) if self.covers_all else None
+        return arranged.mapInArrow(partial(_run_shards, kernel=kernel, no_model=no_model), schema)
+
+
+def _packets(owner: str, chunk: pa.RecordBatch, size: int) -> dict:
+    parts = [chunk.slice(start, size) for start in range(0, len(chunk), size)]
+    return {OWNER: [owner] * len(parts), "n_rows": list(map(len, parts)), "packet": list(map(pack_rows, parts))}
+
+
+def _run_shards(batches: Iterator[pa.RecordBatch], kernel: Kernel, no_model: Forest | None) -> Iterator[pa.RecordBatch]:
+    """A shard's packets of nodes come first and make its model. Those of rows then stream past it."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns[:3]), batch[3]))
+    for _, shard in groupby(rows, key=lambda row: row[:2]):
+        forest = no_model
+        for are_rows, packets in groupby(shard, key=lambda row: row[2]):
+            contents = (unpack_rows(row[3]) for row in packets)
+            if not are_rows:
+                forest = Forest(pa.Table.from_batches(contents))
+            elif forest is not None:
+                yield from (pa.record_batch(kernel(forest, chunk)) for chunk in contents)
 
 
 def typed_like(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:

@@ -6,7 +6,8 @@ into one row, and a task takes a batch of series through the whole horizon: one
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,46 +19,70 @@ from shelfcast.functions.names import listed, named
 from shelfcast.model.batches import OWNER, as_floats
 from shelfcast.model.forest import Forest
 from shelfcast.model.models import Models, typed_like
+from shelfcast.operators.reshape import series_order
 from shelfcast.settings import Settings
 from shelfcast.sources.schemas import ddl
 
 
+class Horizon(NamedTuple):
+    """The horizon ``rows`` of a batch of series: each one's series, the inputs it was scored on, and its prediction."""
+
+    rows: pa.RecordBatch
+    series_of: np.ndarray
+    inputs: np.ndarray
+    predictions: np.ndarray
+
+
 def recursive_forecast(tail: DataFrame, models: Models, settings: Settings, keep: Sequence[str] = ()) -> DataFrame:
-    """``id``, ``d``, ``step``, ``store_id``, ``prediction`` and the ``keep`` columns of every horizon row.
+    """``id``, ``d``, ``step``, the model group, ``prediction`` and the ``keep`` columns of every horizon row.
 
-    ``tail`` holds the modelling rows of the horizon and of the days that the recent means reach back to.
-    Predictions are neither rounded nor clipped, unknown sales are never filled, and stores without a model
-    are left out.
+    ``tail`` holds the modelling rows of the horizon and of the days that the recent means reach back to. Where a
+    horizon row's sales are known already, they are fed to the later days instead of its prediction. Predictions are
+    neither rounded nor clipped, unknown past sales are never filled, and stores without a model are left out.
     """
+
+    def kernel(forest: Forest, series: pa.RecordBatch, horizon: Horizon) -> dict:
+        days = horizon.rows["d"].to_numpy()
+        return {
+            "id": series["id"].take(horizon.series_of),
+            "d": days,
+            "step": days - settings.last_day,
+            settings.group: series[OWNER].take(horizon.series_of),
+            "prediction": horizon.predictions,
+        } | {name: horizon.rows[name] for name in keep}
+
+    result = {"id": "string", "d": "int", "step": "int", settings.group: "string", "prediction": "double"}
+    return apply_to_horizon(tail, models, settings, kernel, ddl(result | typed_like(tail, keep)), keep)
+
+
+def apply_to_horizon(
+    tail: DataFrame,
+    models: Models,
+    settings: Settings,
+    kernel: Callable[[Forest, pa.RecordBatch, Horizon], dict],
+    schema: str,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Forecast batches of packed series, and gather the columns that a kernel makes of each with its model."""
     recent = recent_means(settings)
-    models.require_inputs([*tail.columns, *recent])
-    fixed = dict.fromkeys(["d", *keep, *(name for name in models.inputs if name not in recent)])
+    models.require_inputs([*tail.columns, *recent], untested=True)
+    fixed = dict.fromkeys(["d", settings.target, *keep, *(name for name in models.inputs if name not in recent)])
     last_day = settings.last_day
     series = (
         tail.where(f"d BETWEEN {last_day - settings.recent_reach + 1} AND {settings.end_day}")
-        .groupBy("store_id", "id")
+        .groupBy(*series_order(settings.group))
         .agg(
             *named(
-                past=f"collect_list(if(d <= {last_day}, struct(d, sales), NULL))",
+                past=f"collect_list(if(d <= {last_day}, struct(d, {settings.target}), NULL))",
                 future=f"collect_list(if(d > {last_day}, struct({listed(fixed)}), NULL))",
             )
         )
     )
 
-    def kernel(forest: Forest, chunk: pa.RecordBatch) -> dict:
-        future, series_of = _unnest(chunk["future"])
-        days = future["d"].to_numpy()
-        return {
-            "id": chunk["id"].take(series_of),
-            "d": days,
-            "step": days - last_day,
-            "store_id": chunk[OWNER].take(series_of),
-            "prediction": _roll_forward(forest, chunk, settings),
-        } | {name: future[name] for name in keep}
+    def run(forest: Forest, chunk: pa.RecordBatch) -> dict:
+        return kernel(forest, chunk, _roll_forward(forest, chunk, settings))
 
-    result = {"id": "string", "d": "int", "step": "int", "store_id": "string", "prediction": "double"}
-    schema = ddl(result | typed_like(tail, keep))
-    return models.apply(series, kernel, schema, ["id", "past", "future"], inputs=[], days_per_row=settings.horizon)
+    return models.apply(series, run, schema, ["id", "past", "future"], [], settings.group, settings.horizon)
 
 
 def _unnest(lists: pa.ListArray) -> tuple[pa.RecordBatch, np.ndarray]:
@@ -66,17 +91,17 @@ def _unnest(lists: pa.ListArray) -> tuple[pa.RecordBatch, np.ndarray]:
     return pa.RecordBatch.from_struct_array(lists.flatten()), np.repeat(np.arange(len(lists)), sizes)
 
 
-def _roll_forward(forest: Forest, series: pa.RecordBatch, settings: Settings) -> np.ndarray:
-    """The predictions for the ``future`` rows of packed series, in the order in which they are packed."""
+def _roll_forward(forest: Forest, series: pa.RecordBatch, settings: Settings) -> Horizon:
+    """The forecast of the ``future`` rows of packed series, in the order in which they are packed."""
     reach = settings.recent_reach
     first_day = settings.last_day - reach + 1
     past, past_series = _unnest(series["past"])
     sales = np.full((series.num_rows, reach + settings.horizon), np.nan)
-    sales[past_series, past["d"].to_numpy() - first_day] = as_floats(past["sales"])
+    sales[past_series, past["d"].to_numpy() - first_day] = as_floats(past[settings.target])
 
     future, future_series = _unnest(series["future"])
     future_days = future["d"].to_numpy() - first_day
-    matrix = forest.matrix(future)
+    matrix, reported, predictions = forest.matrix(future), as_floats(future[settings.target]), np.empty(len(future))
     recent = recent_means(settings)
     tested = {position: recent[name] for position, name in enumerate(forest.inputs) if name in recent}
     for today in range(reach, reach + settings.horizon):
@@ -84,5 +109,6 @@ def _roll_forward(forest: Forest, series: pa.RecordBatch, settings: Settings) ->
         inputs, known = matrix[rows], sales[future_series[rows]]
         for position, (shift, span) in tested.items():
             inputs[:, position] = known[:, today - shift - span + 1 : today - shift + 1].sum(axis=1) / span
-        sales[future_series[rows], today] = np.exp(forest.score(inputs))
-    return sales[future_series, future_days]
+        matrix[rows], predictions[rows] = inputs, np.exp(forest.score(inputs))
+        sales[future_series[rows], today] = np.where(np.isnan(reported[rows]), predictions[rows], reported[rows])
+    return Horizon(future, future_series, matrix, predictions)

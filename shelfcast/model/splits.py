@@ -1,8 +1,11 @@
-"""One level of growth, for the trees of all models at once.
+"""Growing the next tree of all models at once, best leaf first, in one pass over the rows per level.
 
-Each task adds up gradients per leaf, input and bin over its own blocks. These histograms are shuffled by
-model, leaf and input, summed, and searched for the best split there. Only the findings come back. This is the
-data-parallel histogram method of Ke et al. (2017) with the Newton gain of Chen and Guestrin (2016).
+Each task adds up gradients per leaf, input and bin over its own blocks. The filled bins of these histograms are
+shuffled by model, leaf and input, summed, and searched for the best split there. Only the findings come back. This is
+the data-parallel histogram method of Ke et al. (2017) with the Newton gain of Chen and Guestrin (2016).
+
+Where the rows are many, a level's totals are kept. The next pass then reads only the smaller child of each split, and
+the sibling's histogram is what remains of the parent's. All sums are whole numbers, so both ways give the same trees.
 """
 
 from __future__ import annotations
@@ -10,9 +13,10 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +27,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.model import tweedie
 from shelfcast.model.binned import MISSING_BIN, Block
-from shelfcast.model.tree import Tree
+from shelfcast.model.tree import COUNT, GRADIENT, HESSIAN, NO_INPUT, Tree
 from shelfcast.settings import Boosting
+from shelfcast.sources.scratch import checkpoint
 
-GRADIENT, HESSIAN, COUNT = range(3)
 # A leaf needs this much curvature for its Newton step to be trusted, and a split this much gain to be more than noise.
 MIN_HESSIAN = 1e-3
 MIN_GAIN = 1e-9
@@ -36,19 +40,17 @@ CATEGORY_SMOOTHING = 10.0
 TASKS_PER_PART = 64
 # Every part of every leaf sends back a finding, so where there are many leaves each has fewer parts.
 MAX_FINDINGS = 1 << 17
+# Keeping a level's totals costs two more small jobs, which pays once its leaves have this many sampled rows per task.
+SUBTRACTION_ROWS = 500_000
+# Gradients and hessians are summed in these units, and rows one by one.
+UNITS = np.array([1 / tweedie.GRID, 1 / tweedie.GRID, 1])[:, None, None]
 
-HISTOGRAMS = pa.schema({"model": pa.int32(), "node": pa.int32(), "part": pa.int32(), "sums": pa.binary()})
+# A row with a ``sibling`` holds the total of the parent of these two leaves; any other holds one task's sums of a leaf.
+HISTOGRAMS = pa.schema(dict.fromkeys(["model", "node", "part", "sibling"], pa.int32()) | {"histogram": pa.binary()})
 FINDINGS = pa.schema(
-    {
-        "model": pa.int32(),
-        "node": pa.int32(),
-        "value": pa.float64(),
-        "gain": pa.float64(),
-        "input": pa.int32(),
-        "goes_right": pa.binary(),
-        "left_value": pa.float64(),
-        "right_value": pa.float64(),
-    }
+    dict.fromkeys(["model", "node", "part", "input"], pa.int32())
+    | dict.fromkeys(["sums", "left_sums"], pa.list_(pa.float64()))
+    | {"gain": pa.float64(), "goes_right": pa.binary(), "histogram": pa.binary()}
 )
 
 
@@ -88,110 +90,183 @@ class Round:
         return np.flatnonzero(block.train & (block.ticket * self.scramble < self.boosting.row_fraction * 2**32))
 
 
-def grow_trees(blocks: DataFrame, n_tasks: int, n_models: int, this_round: Round) -> dict[int, Tree]:
-    """The next tree of every model, from one pass over the blocks per level."""
-    boosting = this_round.boosting
-    trees = dict.fromkeys(range(n_models), Tree.stump(boosting.max_bins + 1))
-    growing = dict(trees)
-    for level in range(boosting.levels):
-        findings = _search_level(blocks, n_tasks, growing, this_round)
-        trees |= {model: tree.grown(findings.get(model, []), boosting.max_leaves) for model, tree in growing.items()}
-        deepened = {model: tree for model, tree in trees.items() if tree.depth[-1] > level}
-        growing = {model: tree for model, tree in deepened.items() if tree.n_leaves < boosting.max_leaves}
-        if not growing:
-            break
+@dataclass(frozen=True)
+class _Level:
+    """The leaves of one tree that a pass searches.
+
+    Attributes:
+        summed: The leaves whose histograms are summed from the rows.
+        families: By the number that it had in the last pass, the parent of a summed leaf and of its sibling.
+    """
+
+    tree: Tree
+    summed: np.ndarray
+    families: dict[int, tuple[int, int]] = field(default_factory=dict)
+
+
+def grow_trees(blocks: DataFrame, n_tasks: int, n_models: int, this_round: Round, n_rows: float) -> dict[int, Tree]:
+    """The next tree of every model. ``n_rows`` is a guess at the sampled rows, which affects only the speed."""
+    boosting, n_inputs = this_round.boosting, len(this_round.inputs)
+    n_parts = min(n_inputs, math.ceil(n_tasks / TASKS_PER_PART), MAX_FINDINGS // (n_models * boosting.max_leaves))
+    parts = np.array_split(np.arange(n_inputs), max(1, n_parts))
+    trees = dict.fromkeys(range(n_models), Tree.stump())
+    levels, totals, depth = {model: _Level(tree, np.array([0])) for model, tree in trees.items()}, None, 0
+    while levels:
+        keep_totals = n_rows >= SUBTRACTION_ROWS * n_tasks
+        findings, totals = _search(blocks, parts, levels, this_round, totals, keep_totals)
+        searched, levels, n_rows, depth = list(levels), {}, 0, depth + 1
+        for model in searched:
+            tree, former = trees[model].with_splits(findings.get(model, []), boosting.max_leaves)
+            trees[model], leaves = tree, tree.open_leaves(depth, boosting.max_leaves)
+            if len(leaves) and depth != boosting.max_depth:
+                levels[model] = _smaller_children(tree, leaves, former) if keep_totals else _Level(tree, leaves)
+                n_rows += tree.nodes["sums"][leaves, COUNT].sum()
     return trees
 
 
-def _search_level(blocks: DataFrame, n_tasks: int, growing: dict[int, Tree], this_round: Round) -> dict[int, list]:
-    """Per model, the best finding for each of its tree's newest leaves that has rows."""
-    n_inputs, n_leaves = len(this_round.inputs), sum(tree.n_leaves for tree in growing.values())
-    n_parts = max(1, min(n_inputs, math.ceil(n_tasks / TASKS_PER_PART), MAX_FINDINGS // n_leaves))
-    parts = np.array_split(np.arange(n_inputs), n_parts)
-    shared = blocks.sparkSession.sparkContext.broadcast(growing)
-    add_up = partial(_histograms, this_round=this_round, growing=shared, parts=parts)
-    search = partial(_findings, this_round=this_round, parts=parts)
+def _smaller_children(tree: Tree, leaves: np.ndarray, former: Sequence[int]) -> _Level:
+    """A level that sums one of each pair of leaves. ``former`` gives each node the number it had in the last pass."""
+    counts, families = tree.nodes["sums"][:, COUNT], {}
+    for parent in np.flatnonzero((tree.nodes["tested"] != NO_INPUT) & np.isin(tree.nodes["left"], leaves)):
+        left = int(tree.nodes["left"][parent])
+        families[former[parent]] = (left, left + 1) if counts[left] <= counts[left + 1] else (left + 1, left)
+    return _Level(tree, np.array([smaller for smaller, _ in families.values()]), families)
+
+
+def _search(
+    blocks: DataFrame,
+    parts: list[np.ndarray],
+    levels: dict[int, _Level],
+    this_round: Round,
+    parents: DataFrame | None,
+    keep_totals: bool,
+) -> tuple[dict[int, list], DataFrame | None]:
+    """Per model, the best finding for each searched leaf that has rows; and the leaves' totals if they are kept."""
+    shared = blocks.sparkSession.sparkContext.broadcast(levels)
+    layout = from_arrow_schema(HISTOGRAMS)
+    histograms = blocks.mapInArrow(partial(_histograms, this_round=this_round, levels=shared, parts=parts), layout)
+    if parents is not None:
+        histograms = histograms.union(parents.mapInArrow(partial(_handed_down, levels=shared), layout))
+    search = partial(_findings, this_round=this_round, parts=parts, keep_totals=keep_totals)
     leaf_part = F.expr("struct(model, node, part)")
-    findings = (
-        blocks.mapInArrow(add_up, from_arrow_schema(HISTOGRAMS))
-        .repartition(leaf_part)
-        .sortWithinPartitions(leaf_part)
-        .mapInArrow(search, from_arrow_schema(FINDINGS))
-        .collect()
-    )
+    found = histograms.repartition(leaf_part).sortWithinPartitions(leaf_part)
+    found = found.mapInArrow(search, from_arrow_schema(FINDINGS))
+    if keep_totals:
+        found = checkpoint(found)
+    findings = found.drop("histogram").collect()
     shared.destroy()
     best: dict[int, dict[int, dict]] = defaultdict(dict)
-    for found in sorted(findings, key=lambda found: (-found.gain, found.input)):
-        best[found.model].setdefault(found.node, found.asDict())
-    return {model: list(by_leaf.values()) for model, by_leaf in best.items()}
+    for finding in sorted(findings, key=lambda finding: (-finding.gain, finding.input)):
+        best[finding.model].setdefault(finding.node, finding.asDict())
+    totals = found.select("model", "node", "part", "histogram") if keep_totals else None
+    return {model: list(by_leaf.values()) for model, by_leaf in best.items()}, totals
 
 
 def _histograms(
-    batches: Iterator[pa.RecordBatch], this_round: Round, growing: Broadcast, parts: list[np.ndarray]
+    batches: Iterator[pa.RecordBatch], this_round: Round, levels: Broadcast, parts: list[np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    """A task's sums for the newest leaves. A store's blocks lie together, so one store's are held at a time."""
+    """A task's sums for the summed leaves. A store's blocks lie together, so one store's are held at a time."""
     n_candidates = len(this_round.powers)
-    for group, blocks in groupby(Block.read(batches), key=lambda block: block.group):
-        models = [model for model in range(group * n_candidates, (group + 1) * n_candidates) if model in growing.value]
-        histograms = {model: _Histogram(this_round, model, growing.value[model]) for model in models}
+    needed = Block.read(batches, {model // n_candidates for model in levels.value})
+    for group, blocks in groupby(needed, key=lambda block: block.group):
+        models = [model for model in range(group * n_candidates, (group + 1) * n_candidates) if model in levels.value]
+        histograms = {model: _Histogram(this_round, model, levels.value[model]) for model in models}
         for block in blocks:
             rows = this_round.sample(block)
-            bins = [block.bins[position].take(rows) for position in this_round.inputs] if models else []
             for histogram in histograms.values():
-                histogram.add(block, rows, bins)
+                histogram.add(block, rows)
         for model, histogram in histograms.items():
             sums = [
-                {"model": model, "node": node, "part": number, "sums": leaf[:, part].tobytes()}
+                {"model": model, "node": node, "part": number, "histogram": _packed(leaf[:, part])}
                 for node, leaf in histogram.by_leaf()
                 for number, part in enumerate(parts)
             ]
             yield pa.RecordBatch.from_pylist(sums, HISTOGRAMS)
 
 
+def _handed_down(batches: Iterator[pa.RecordBatch], levels: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The last pass's totals of the leaves that were split since, each addressed to its smaller child."""
+    for batch in batches:
+        addressed = []
+        for row in batch.to_pylist():
+            if (level := levels.value.get(row["model"])) and row["node"] in level.families:
+                addressed.append(row | dict(zip(("node", "sibling"), level.families[row["node"]])))
+        yield pa.RecordBatch.from_pylist(addressed, HISTOGRAMS)
+
+
 class _Histogram:
-    """One model's sums per input, newest leaf and bin. Gradient and hessian are added as one complex number."""
+    """One model's sums per input, summed leaf and bin. Gradient and hessian are added as one complex number."""
 
-    def __init__(self, this_round: Round, model: int, tree: Tree):
-        self.round, self.model, self.tree = this_round, model, tree
-        self.first_leaf = int(tree.depth.searchsorted(tree.depth[-1]))
+    def __init__(self, this_round: Round, model: int, level: _Level):
+        self.round, self.model, self.level = this_round, model, level
         self.n_bins = this_round.boosting.max_bins + 1
-        # Rows that rest in older leaves are added to a spare slot before the others.
-        shape = len(this_round.inputs), (len(tree.depth) - self.first_leaf + 1) * self.n_bins
+        self.first_cells = np.full(len(level.tree.nodes), -1)
+        self.first_cells[level.summed] = np.arange(len(level.summed)) * self.n_bins
+        shape = len(this_round.inputs), len(level.summed) * self.n_bins
         self.derivatives, self.counts = np.zeros(shape, np.complex128), np.zeros(shape, np.int64)
 
-    def add(self, block: Block, rows: np.ndarray, bins: list[np.ndarray]) -> None:
+    def add(self, block: Block, rows: np.ndarray) -> None:
+        first_cells = self.first_cells.take(self.level.tree.route(block.bins, rows))
+        rows, first_cells = rows[first_cells >= 0], first_cells[first_cells >= 0]
         candidate = self.model % len(self.round.powers)
         score = block.scores[candidate].take(rows)
         for finished in self.round.pending:
             tree = finished.value[self.model]
-            score += (self.round.boosting.learning_rate * tree.value).take(tree.route(block.bins, rows))
+            score += (self.round.boosting.learning_rate * tree.steps).take(tree.route(block.bins, rows))
         gradient, hessian = tweedie.derivatives(block.label.take(rows), score, self.round.powers[candidate])
-        derivatives = tweedie.on_grid(gradient) + 1j * tweedie.on_grid(hessian)
-        slots = np.maximum(self.tree.route(block.bins, rows) - self.first_leaf + 1, 0) * self.n_bins
-        for position, input_bins in enumerate(bins):
-            cells = slots + input_bins
+        derivatives = np.rint(gradient * tweedie.GRID) + 1j * np.rint(hessian * tweedie.GRID)
+        for position, tested in enumerate(self.round.inputs):
+            cells = first_cells + block.bins[tested].take(rows)
             np.add.at(self.derivatives[position], cells, derivatives)
             np.add.at(self.counts[position], cells, 1)
 
     def by_leaf(self) -> Iterator[tuple[int, np.ndarray]]:
-        sums = np.stack([self.derivatives.real, self.derivatives.imag, self.counts])
-        by_slot = sums.reshape(3, len(self.counts), -1, self.n_bins).transpose(2, 0, 1, 3)
-        return ((node, leaf) for node, leaf in enumerate(by_slot[1:], self.first_leaf) if leaf[COUNT, 0].any())
+        for node in self.level.summed.tolist():
+            cells = slice(self.first_cells[node], self.first_cells[node] + self.n_bins)
+            derivatives, counts = self.derivatives[:, cells], self.counts[:, cells]
+            if counts[0].any():
+                yield node, np.stack([derivatives.real, derivatives.imag, counts]).astype(np.int64)
+
+
+def _packed(sums: np.ndarray) -> bytes:
+    """A histogram as a bit per cell, followed by the sums of the cells that have rows."""
+    filled = sums[COUNT] > 0
+    return np.packbits(filled).tobytes() + sums.reshape(3, -1).compress(filled.ravel(), axis=1).tobytes()
+
+
+def _add_packed(total: np.ndarray, packed: bytes) -> None:
+    n_bytes = math.ceil(total.shape[1] / 8)
+    filled = np.flatnonzero(np.unpackbits(np.frombuffer(packed, np.uint8, n_bytes)))
+    for cells, sums in zip(total, np.frombuffer(packed[n_bytes:], np.int64).reshape(3, -1)):
+        cells[filled] += sums
 
 
 def _findings(
-    batches: Iterator[pa.RecordBatch], this_round: Round, parts: list[np.ndarray]
+    batches: Iterator[pa.RecordBatch], this_round: Round, parts: list[np.ndarray], keep_totals: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Add up the sorted histograms of each leaf and part as they stream by, and search the total."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    findings = []
-    for (model, node, number), histograms in groupby(rows, key=lambda row: (row["model"], row["node"], row["part"])):
+    """Add up the sorted histograms of each leaf and part as they stream by, and search the totals."""
+    boosting = this_round.boosting
+
+    def search(model: int, node: int, number: int, total: np.ndarray) -> dict:
         part = parts[number]
-        total = sum(np.frombuffer(row["sums"]).astype(np.longdouble) for row in histograms)
-        sums = total.astype(np.float64).reshape(3, len(part), -1)
-        found = best_split(sums, this_round.is_text[part], this_round.boosting.min_leaf_rows)
-        findings.append(found | {"model": model, "node": node, "input": this_round.inputs[part[found["input"]]]})
-    yield pa.RecordBatch.from_pylist(findings, FINDINGS)
+        found = best_split(total.reshape(3, len(part), -1) * UNITS, this_round.is_text[part], boosting.min_leaf_rows)
+        place = {"model": model, "node": node, "part": number, "input": this_round.inputs[part[found["input"]]]}
+        return found | place | {"histogram": _packed(total) if keep_totals else None}
+
+    def search_all() -> Iterator[dict]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (model, node, number), histograms in groupby(rows, key=itemgetter("model", "node", "part")):
+            own, parent = np.zeros((2, 3, len(parts[number]) * (boosting.max_bins + 1)), np.int64)
+            sibling = None
+            for row in histograms:
+                sibling = row["sibling"] or sibling
+                _add_packed(parent if row["sibling"] else own, row["histogram"])
+            yield search(model, node, number, own)
+            if sibling:
+                yield search(model, sibling, number, parent - own)
+
+    for findings in batched(search_all(), 64):
+        yield pa.RecordBatch.from_pylist(findings, FINDINGS)
 
 
 def best_split(sums: np.ndarray, is_text: np.ndarray, min_rows: int) -> dict:
@@ -213,7 +288,7 @@ def best_split(sums: np.ndarray, is_text: np.ndarray, min_rows: int) -> dict:
     right = total[:, None, None, None] - left
     allowed = (np.minimum(left[COUNT], right[COUNT]) >= min_rows) & (known[COUNT, :, :, None] > 0)
     allowed &= np.minimum(left[HESSIAN], right[HESSIAN]) >= MIN_HESSIAN
-    found = {"value": _newton_step(total), "gain": 0.0, "input": 0}
+    found = {"sums": total, "gain": 0.0, "input": 0}
     if not allowed.any():
         return found
     left, right = left[:, allowed], right[:, allowed]
@@ -227,23 +302,15 @@ def best_split(sums: np.ndarray, is_text: np.ndarray, min_rows: int) -> dict:
     goes_left = np.zeros(sums.shape[2], bool)
     goes_left[1 + order[position, : cut + 1]] = True
     goes_left[MISSING_BIN] = missing_left
-    if is_text[position] and goes_left[-1]:
-        # Only named categories can be listed as going left, so the side with the unnamed ones becomes the right.
-        goes_left, left, right = ~goes_left & (sums[COUNT, position] > 0), right, left
     if not sums[COUNT, position, MISSING_BIN]:
         goes_left[MISSING_BIN] = left[COUNT] > right[COUNT]
     return found | {
         "gain": gains[best],
         "input": position,
         "goes_right": np.packbits(~goes_left).tobytes(),
-        "left_value": _newton_step(left),
-        "right_value": _newton_step(right),
+        "left_sums": left,
     }
 
 
-def _newton_step(sums: np.ndarray) -> float:
-    return -sums[GRADIENT] / sums[HESSIAN] if sums[HESSIAN] >= MIN_HESSIAN else 0.0
-
-
 def _merit(sums: np.ndarray) -> np.ndarray:
     return np.square(sums[GRADIENT]) / sums[HESSIAN]

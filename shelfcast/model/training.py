@@ -2,76 +2,107 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.names import named
 from shelfcast.model.binning import training_bins
-from shelfcast.model.boosting import ERRORS, boost, node_ids_per_model, waves
+from shelfcast.model.boosting import ERRORS, NODES, boost, node_ids_per_model, waves
 from shelfcast.model.models import Models
-from shelfcast.model.training_set import LABEL, TrainingSet
+from shelfcast.model.training_set import TrainingSet
+from shelfcast.operators.categories import VALUE_KEY, with_codes
 from shelfcast.settings import Boosting
 from shelfcast.sources import schemas
-from shelfcast.sources.tables import StoreTable, Table, one_file_per_store
+from shelfcast.sources.tables import StoreTable, Table, digest, one_file_per_store
 
 
 class ModelFolder:
     """What a training run leaves behind.
 
     Attributes:
-        trees: The nodes by store. Its notes hold the ordered ``inputs`` and the ``boosting`` settings.
-        bins: Per store and input, the bin edges or the categories in the order of their codes.
+        trees: The nodes by store. Its notes hold the ordered ``inputs``, the settings, and whether it is ``complete``.
+        codes: Every category of every text input, with the code that it has in all models.
         errors: Per store and tree, the training and validation RMSE.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
         self.trees = StoreTable(spark, f"{path}/trees")
-        self.bins = Table(spark, f"{path}/bins")
+        self.codes = Table(spark, f"{path}/codes")
         self.errors = Table(spark, f"{path}/errors")
 
     def models(self) -> Models:
-        """The saved models, loaded back."""
-        return Models(self.trees.read())
+        """The saved models, loaded back. This fails while any are still to come."""
+        return Models.load(self.spark, self.trees.path)
 
     def error_history(self) -> DataFrame:
-        """The errors after every tree. A wave that was stopped just before its trees were saved counts once."""
-        return self.errors.read().dropDuplicates(["store_id", "tweedie_power", "tree_no"])
-
-    def prepare(self, training: TrainingSet, boosting: Boosting) -> list[str]:
-        """Find the bins unless an earlier run with the same settings has, and name the models to fit."""
-        notes = {"inputs": list(training.inputs), "boosting": asdict(boosting)}
-        if not self.bins.exists():
-            self.trees.create(schemas.ddl(schemas.TREES), **notes)
-            self.errors.create(schemas.ddl(ERRORS))
-            self.bins.write(training_bins(training, boosting.max_bins), **notes)
-        self.bins.require_notes(**notes)
-        labelled = self.bins.read().where(f"feature = '{LABEL}'").select("store_id")
-        return sorted(row.store_id for row in labelled.collect())
-
-
-def train_models(training: TrainingSet, boosting: Boosting, folder: ModelFolder) -> Models:
+        """The errors after every tree, from the last wave that each store was trained in."""
+        errors = self.errors.read().selectExpr("*", "rank() OVER (PARTITION BY store_id ORDER BY wave_no DESC) AS age")
+        return errors.where("age = 1").select(*ERRORS)
+
+    def fit_wave(
+        self, training: TrainingSet, sources: Mapping[str, str], boosting: Boosting, powers: Sequence[float] = ()
+    ) -> tuple[DataFrame, DataFrame]:
+        """The nodes and bins of the stores in ``sources``. Bins and trees are saved as they are found, and reused."""
+        wave = f"{self.path}/waves/{digest(sources, training.inputs, training.notes, asdict(boosting), powers)}"
+        own, bins = training.of(list(sources)), Table(self.spark, f"{wave}/bins")
+        if not bins.exists():
+            bins.write(training_bins(own, boosting.max_bins))
+        nodes, errors = boost(own, bins.read(), boosting, Table(self.spark, f"{wave}/progress"), powers)
+        wave_no = self.errors.notes().get("waves", 0) + 1
+        self.errors.append(errors.selectExpr("*", f"{wave_no} AS wave_no"), waves=wave_no)
+        return nodes, bins.read()
+
+
+def train_models(
+    training: TrainingSet,
+    boosting: Boosting,
+    folder: ModelFolder,
+    others: Models | None = None,
+    sources: Mapping[str, str] | None = None,
+) -> Models:
     """Fit and save a model for every store that has training rows, and load the models back.
 
     Stores are saved wave by wave, and those that the folder already holds are kept as they are. If the training
     set starts from other models, their trees are saved unchanged and the new ones are numbered after them.
+
+    Args:
+        others: Models that are saved unchanged for the stores that get no new one; by default those started from.
+        sources: Per store, the version of its rows. With these, a model of another version or other settings is
+            fitted anew. Without them, a folder that was made with other settings is refused.
     """
-    start = training.start
-    first_id = start.trees.selectExpr("coalesce(max(node_id) + 1, 0)").first()[0] if start else 0
-    finished = folder.trees.stores()
-    for stores in waves(folder.prepare(training, boosting), boosting):
-        if not finished.issuperset(stores):
-            nodes, errors = boost(training, folder.bins.read(), stores, boosting)
-            ids = [f"{name} + {first_id} AS {name}" for name in ("node_id", "left_id", "right_id")]
-            nodes = nodes.selectExpr("* EXCEPT (node_id, left_id, right_id)", *ids).select(*schemas.TREES)
-            folder.errors.append(errors)
-            folder.trees.replace_stores(stores, one_file_per_store(_after(start, nodes, stores) if start else nodes))
-        first_id += len(stores) * node_ids_per_model(boosting)
-    if start:
-        untrained = start.trees.where(~start.trees.store_id.isin(list(folder.trees.stores())))
-        if not untrained.isEmpty():
-            folder.trees.append(one_file_per_store(untrained))
+    made_with = {"inputs": list(training.inputs), "boosting": asdict(boosting), **training.notes}
+    if sources is None:
+        folder.trees.require_notes(**made_with)
+        sources = dict.fromkeys(training.all_owners, "")
+    start, others = training.start, others or training.start
+    if not folder.trees.has_notes(**made_with):
+        first_id = others.trees.selectExpr("coalesce(max(node_id) + 1, 0)").first()[0] if others else 0
+        folder.trees.create(schemas.ddl(NODES), next_node_id=first_id, complete=False, **made_with)
+    stale = folder.trees.stale(sources)
+    if folder.trees.notes()["complete"] and not stale:
+        return folder.models()
+
+    categories = [] if training.categories is None else [training.categories.select(*VALUE_KEY)]
+    for stores in waves(stale, boosting):
+        first_id = folder.trees.notes()["next_node_id"]
+        nodes, bins = folder.fit_wave(training, {name: sources[name] for name in stores if name in sources}, boosting)
+        ids = [f"{name} + {first_id} AS {name}" for name in ("node_id", "left_id", "right_id")]
+        nodes = nodes.selectExpr("* EXCEPT (node_id, left_id, right_id)", *ids)
+        nodes = (_after(start, nodes, stores) if start else nodes).select(*NODES)
+        progress = {"next_node_id": first_id + len(stores) * node_ids_per_model(boosting), "complete": False}
+        folder.trees.refresh(stores, one_file_per_store(nodes), sources, **progress)
+        categories.append(bins.selectExpr("feature AS column_name", "explode(categories.text) AS category"))
+    if others:
+        kept = others.trees.where(~others.trees.store_id.isin(list(folder.trees.stores())))
+        widened = folder.trees.read(()).unionByName(kept, allowMissingColumns=True)
+        folder.trees.append(one_file_per_store(widened.select(*NODES)))
+    if categories:
+        folder.codes.write(with_codes(reduce(DataFrame.union, categories).distinct()))
+    folder.trees.annotate(complete=True)
     return folder.models()
 
 
@@ -79,8 +110,8 @@ def compare_powers(
     training: TrainingSet, boosting: Boosting, powers: Sequence[float], folder: ModelFolder
 ) -> DataFrame:
     """The errors after every tree of one candidate model per store and power. All candidates share each pass."""
-    for stores in waves(folder.prepare(training, boosting), boosting, len(powers)):
-        folder.errors.append(boost(training, folder.bins.read(), stores, boosting, powers)[1])
+    for stores in list(waves(training.all_owners, boosting, len(powers))) or [[]]:
+        folder.fit_wave(training, dict.fromkeys(stores, ""), boosting, powers)
     return folder.error_history()
 
 
@@ -91,4 +122,4 @@ def _after(start: Models, added: DataFrame, stores: Sequence[str]) -> DataFrame:
     renumbered = added.join(ends, "store_id", "left").selectExpr(
         "* EXCEPT (tree_no, last_tree)", "tree_no + coalesce(last_tree, 0) AS tree_no"
     )
-    return kept.unionByName(renumbered)
+    return renumbered.unionByName(kept, allowMissingColumns=True)

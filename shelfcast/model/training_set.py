@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import ROW_KEY
 from shelfcast.functions.names import listed, quoted
-from shelfcast.model.batches import OWNER, as_floats, map_chunks
+from shelfcast.model.batches import OWNER, as_floats, map_chunks, pack_rows, unpack_rows
 from shelfcast.model.binned import Binning, Block
 from shelfcast.model.forest import Forest
 from shelfcast.model.models import Models
@@ -29,11 +30,15 @@ class TrainingSet:
     """Labelled rows and the parts that their columns play. ``owner``, ``train`` and ``valid`` are SQL.
 
     Attributes:
-        rows: Modelling rows with ``id``, ``d`` and a label ``sales`` that is at least 0.
+        rows: Modelling rows with ``id``, ``d`` and a ``label`` that is at least 0.
         owner: The name of the model that a row belongs to.
         train: Whether trees may learn from a row.
         valid: Whether a row counts towards the validation error. It may be a training row too.
         start: Models whose scores the rows start from. A row without one starts from 0.
+        owners: The models to fit. Naming them saves a pass over the rows.
+        rows_of: Makes the rows of some owners without reading the others', spread over all cores.
+        categories: Further ``column_name`` and ``category`` values that the saved dictionary is to have.
+        notes: What else is to be saved with the models.
     """
 
     rows: DataFrame
@@ -42,29 +47,54 @@ class TrainingSet:
     train: str = "true"
     valid: str = "false"
     start: Models | None = None
+    label: str = "sales"
+    owners: Sequence[str] | None = None
+    rows_of: Callable[[Sequence[str]], DataFrame] | None = None
+    categories: DataFrame | None = None
+    notes: Mapping[str, object] = field(default_factory=dict)
 
-    @property
+    @cached_property
+    def all_owners(self) -> list[str]:
+        """The models to fit, in order. Some may turn out to have no training rows."""
+        if self.owners is not None:
+            return sorted(self.owners)
+        return sorted(row[0] for row in self.rows.selectExpr(self.owner).distinct().collect())
+
+    def of(self, owners: Sequence[str]) -> TrainingSet:
+        """The part of some owners, dealt out anew so that it keeps all cores busy."""
+        if sorted(owners) == self.all_owners:
+            return self
+        if self.rows_of is not None:
+            return replace(self, rows=self.rows_of(owners), owners=owners)
+        owner, n_cores = F.expr(self.owner), self.rows.sparkSession.sparkContext.defaultParallelism
+        rows = self.rows.where(owner.isin(list(owners))).repartitionByRange(n_cores, owner, *ROW_KEY)
+        return replace(self, rows=rows.sortWithinPartitions(owner), owners=owners)
+
+    @cached_property
     def text_inputs(self) -> frozenset[str]:
         """The inputs that are categories."""
         return frozenset(name for name, kind in self.rows.dtypes if kind == "string" and name in self.inputs)
 
-    def binnings(self, bins: DataFrame, owners: Sequence[str], max_bins: int) -> dict[str, Binning]:
-        """The given owners' bins, out of a table made by ``training_bins``."""
-        binnings = {owner: Binning(tuple(self.inputs), self.text_inputs, max_bins) for owner in owners}
-        for row in bins.where(F.col("store_id").isin(list(owners))).toArrow().to_pylist():
-            binnings[row["store_id"]].edges[row["feature"]] = np.array(row["edges"])
-            binnings[row["store_id"]].categories[row["feature"]] = row["categories"]
+    def binnings(self, bins: DataFrame, max_bins: int) -> dict[str, Binning]:
+        """The bins of each owner that has training rows, in order, out of a table made by ``training_bins``."""
+        table = bins.selectExpr("store_id", "feature", "edges", "categories.text", "categories.bin").toArrow()
+        binnings: dict[str, Binning] = {}
+        for row in zip(*table.sort_by("store_id").columns):
+            owner, name, edges, texts, text_bins = (cell.as_py() for cell in row)
+            own = binnings.get(owner) or Binning(tuple(self.inputs), self.text_inputs, max_bins)
+            binnings[owner], own.edges[name] = own, np.array(edges)
+            if texts:
+                own.categories[name], own.category_bins[name] = pa.array(texts), np.array(text_bins, np.uint8)
         return binnings
 
-    def blocks(self, binnings: dict[str, Binning], n_candidates: int) -> DataFrame:
+    def blocks(self, binnings: Broadcast[dict[str, Binning]], n_candidates: int) -> DataFrame:
         """The rows of the owners whose bins are given, as ``Block`` rows with a score for each candidate model."""
-        groups = {owner: group for group, owner in enumerate(binnings)}
-        shared = self.rows.sparkSession.sparkContext.broadcast(binnings)
+        groups = {owner: group for group, owner in enumerate(binnings.value)}
 
         def bin_rows(owner: str, chunk: pa.RecordBatch) -> dict:
             block = Block(
                 group=groups[owner],
-                bins=shared.value[owner].apply(chunk),
+                bins=binnings.value[owner].apply(chunk),
                 scores=np.tile(as_floats(chunk["_offset"]), (n_candidates, 1)),
                 label=as_floats(chunk[LABEL]),
                 ticket=chunk["_ticket"].to_numpy(),
@@ -81,11 +111,9 @@ class TrainingSet:
         """Call a function with the owner and the rows of each chunk, of the given owners or of all."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            options = pa.ipc.IpcReadOptions(use_threads=False)
             for batch in batches:
                 for owner, cell in zip(batch[OWNER].to_pylist(), batch["chunk"]):
-                    chunk = pa.ipc.open_stream(cell.as_py(), options=options).read_next_batch()
-                    yield pa.record_batch(handle(owner, chunk))
+                    yield pa.record_batch(handle(owner, unpack_rows(cell)))
 
         chosen = self._chunks if owners is None else self._chunks.where(F.col(OWNER).isin(owners))
         return chosen.mapInArrow(run, schema)
@@ -93,7 +121,7 @@ class TrainingSet:
     @cached_property
     def _chunks(self) -> DataFrame:
         """The rows, computed once, as a checkpoint with a row per chunk."""
-        roles = {LABEL: "sales", "_ticket": f"xxhash64({listed(ROW_KEY)})", TRAIN: self.train, "_valid": self.valid}
+        roles = {LABEL: self.label, "_ticket": f"xxhash64({listed(ROW_KEY)})", TRAIN: self.train, "_valid": self.valid}
         rows = self.rows.selectExpr(
             f"{self.owner} AS {OWNER}", *(f"{sql} AS {role}" for role, sql in roles.items()), *map(quoted, self.inputs)
         )
@@ -113,9 +141,4 @@ def _stored_from_scores(forest: Forest, chunk: pa.RecordBatch) -> dict:
 
 
 def _stored(chunk: pa.RecordBatch, scores: np.ndarray) -> dict:
-    """A chunk and its starting scores as one compressed value, which Spark hands back without converting its rows."""
-    chunk, sink = chunk.append_column("_offset", pa.array(scores)), pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
-    with pa.ipc.new_stream(sink, chunk.schema, options=options) as writer:
-        writer.write_batch(chunk)
-    return {OWNER: chunk[OWNER][:1], "chunk": [sink.getvalue().to_pybytes()]}
+    return {OWNER: chunk[OWNER][:1], "chunk": [pack_rows(chunk.append_column("_offset", pa.array(scores)))]}

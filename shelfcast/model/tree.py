@@ -2,89 +2,126 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import heapq
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 from shelfcast.model.binned import MISSING_BIN, Binning
 
 NO_INPUT = -1
+GRADIENT, HESSIAN, COUNT = range(3)
+# Rows that have reached their leaf are set aside after this many levels.
+LEVELS_PER_SWEEP = 6
+
+NODE = np.dtype(
+    [("tested", "i4"), ("left", "i4"), ("depth", "i4"), ("goes_right", "u1", 32), ("gain", "f8"), ("sums", "f8", 3)]
+)
 
 
 @dataclass(frozen=True)
 class Tree:
-    """Nodes in the order in which they were made.
+    """An array of ``NODE`` in the order in which the nodes were made.
 
-    Attributes:
-        tested: The position of the input that a node tests, or ``NO_INPUT`` in a leaf.
-        left: The left child, which the right one follows. A leaf is its own left child.
-        goes_right: Per node, a bit for each bin.
-        value: The node's full Newton step.
+    A node has the position of its ``tested`` input, or ``NO_INPUT`` in a leaf; its ``left`` child, which the right one
+    follows, a leaf being its own; a bit of ``goes_right`` for each bin; its split's ``gain``; and the ``sums`` of
+    gradient, hessian and count over its sampled rows.
     """
 
-    tested: np.ndarray
-    left: np.ndarray
-    goes_right: np.ndarray
-    value: np.ndarray
-    depth: np.ndarray
+    nodes: np.ndarray
 
     @classmethod
-    def stump(cls, n_bins: int) -> Tree:
+    def stump(cls) -> Tree:
         """A tree that is one leaf without effect."""
-        no_bins = np.packbits(np.zeros((1, n_bins), bool), axis=1)
-        return cls(np.array([NO_INPUT]), np.array([0]), no_bins, np.zeros(1), np.array([0]))
+        return cls(_leaves(0, 1, depth=0))
+
+    @property
+    def depth(self) -> int:
+        """The levels of splits."""
+        return int(self.nodes["depth"].max())
 
     @property
-    def n_leaves(self) -> int:
-        """The number of leaves."""
-        return (len(self.left) + 1) // 2
+    def steps(self) -> np.ndarray:
+        """Each node's full Newton step."""
+        gradient, hessian, _ = self.nodes["sums"].T
+        return np.divide(-gradient, hessian, out=np.zeros(len(hessian)), where=hessian > 0)
 
-    def grown(self, findings: Sequence[dict], max_leaves: int) -> Tree:
-        """The tree one level further, given what ``best_split`` found for its newest leaves.
+    def with_splits(self, findings: Sequence[dict], max_leaves: int) -> tuple[Tree, list[int]]:
+        """The tree that grows best leaf first from its own splits and those that ``best_split`` found for its leaves.
 
-        If not all of them may split within ``max_leaves``, those with the highest gain do.
+        A leaf's best split doesn't depend on when it is made. So a whole level can be searched at once, and a new
+        split may push an old one out of the tree. Of equal gains, the older leaf's goes first. The tree comes
+        with the number that each of its nodes had before.
         """
-        useful = sorted((found for found in findings if found["gain"] > 0), key=lambda f: (-f["gain"], f["node"]))
-        splits = useful[: max_leaves - self.n_leaves]
-        size, added = len(self.left), 2 * len(splits)
-        tree = Tree(
-            np.pad(self.tested, (0, added), constant_values=NO_INPUT),
-            np.append(self.left, np.arange(size, size + added)),
-            np.pad(self.goes_right, ((0, added), (0, 0))),
-            np.pad(self.value, (0, added)),
-            np.pad(self.depth, (0, added), constant_values=self.depth[-1] + 1),
-        )
-        for found in findings:
-            tree.value[found["node"]] = found["value"]
-        for child, split in zip(range(size, size + added, 2), splits):
-            node = split["node"]
-            tree.tested[node], tree.left[node] = split["input"], child
-            tree.goes_right[node] = np.frombuffer(split["goes_right"], np.uint8)
-            tree.value[child : child + 2] = split["left_value"], split["right_value"]
-        return tree
+        known = np.append(self.nodes, _leaves(len(self.nodes), 2 * len(findings), self.depth + 1))
+        for child, found in zip(range(len(self.nodes), len(known), 2), findings):
+            node = known[found["node"]]
+            node["sums"] = found["sums"]
+            if found["gain"] > 0:
+                node["tested"], node["left"], node["gain"] = found["input"], child, found["gain"]
+                node["goes_right"][: len(found["goes_right"])] = np.frombuffer(found["goes_right"], np.uint8)
+                known["sums"][child : child + 2] = found["left_sums"], node["sums"] - found["left_sums"]
+
+        gains, lefts = known["gain"].tolist(), known["left"].tolist()
+        order, splits, waiting = [0], [], [(-gains[0], 0)]
+        while len(splits) + 1 < max_leaves and waiting[0][0] < 0:
+            splits.append(heapq.heappop(waiting)[1])
+            left = lefts[order[splits[-1]]]
+            for child in (left, left + 1):
+                heapq.heappush(waiting, (-gains[child], len(order)))
+                order.append(child)
+        chosen, nodes = known[order], _leaves(0, len(order), known["depth"][order])
+        nodes["sums"], nodes[splits] = chosen["sums"], chosen[splits]
+        nodes["left"][splits] = range(1, len(order), 2)
+        return Tree(nodes), order
+
+    def open_leaves(self, level: int, max_leaves: int) -> np.ndarray:
+        """The leaves of a level that could still be split: all but those of a full tree's last split."""
+        return np.flatnonzero(self.nodes["depth"][: 2 * max_leaves - 3] == level)
 
     def route(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The leaf that each of the given rows of a block reaches."""
-        following = self.left[:, None] + np.unpackbits(self.goes_right, axis=1)
-        input_starts = np.maximum(self.tested, 0) * bins.shape[1]
-        nodes = np.zeros(len(rows), np.intp)
-        for _ in range(self.depth[-1]):
-            nodes = following.take(nodes * following.shape[1] + bins.take(input_starts.take(nodes) + rows))
-        return nodes
-
-    def node_rows(self, binning: Binning, first_id: int, rate: float) -> Iterator[dict]:
+        left, tested = (self.nodes[field].astype(np.intp) for field in ("left", "tested"))
+        sides = np.unpackbits(self.nodes["goes_right"], axis=1)
+        input_starts = np.maximum(tested, 0) * bins.shape[1]
+        reached, moving = np.zeros(len(rows), np.intp), np.arange(len(rows))
+        for level in range(0, self.depth, LEVELS_PER_SWEEP):
+            if level:
+                moving = moving[tested.take(reached.take(moving)) != NO_INPUT]
+            nodes, columns = reached.take(moving), rows.take(moving)
+            for _ in range(min(LEVELS_PER_SWEEP, self.depth - level)):
+                found = bins.take(input_starts.take(nodes) + columns)
+                nodes = left.take(nodes) + sides.take(nodes * sides.shape[1] + found)
+            reached[moving] = nodes
+        return reached
+
+    def node_columns(self, binning: Binning, first_id: int, rate: float) -> dict:
         """The nodes as they are stored, with thresholds and texts in the place of bins."""
-        goes_left = np.unpackbits(self.goes_right, axis=1, count=binning.max_bins + 1) == 0
-        for node, (tested, left) in enumerate(zip(self.tested.tolist(), self.left.tolist())):
-            row = {"node_id": first_id + node, "node_depth": int(self.depth[node]), "missing_left": False}
-            if tested == NO_INPUT:
-                yield row | {"leaf_value": rate * float(self.value[node])}
-                continue
-            name, sides = binning.inputs[tested], goes_left[node]
-            if name in binning.text_inputs:
-                row["left_values"] = binning.left_values(name, sides)
-            else:
-                row["threshold"] = binning.threshold(name, sides)
-            children = {"left_id": first_id + left, "right_id": first_id + left + 1}
-            yield row | children | {"feature": name, "missing_left": bool(sides[MISSING_BIN])}
+        nodes = self.nodes
+        is_leaf, left = nodes["tested"] == NO_INPUT, nodes["left"].astype(np.int64)
+        goes_left = np.unpackbits(nodes["goes_right"], axis=1, count=binning.max_bins + 1) == 0
+        names = [None if tested == NO_INPUT else binning.inputs[tested] for tested in nodes["tested"].tolist()]
+        return {
+            "node_id": first_id + np.arange(len(nodes)),
+            "node_depth": nodes["depth"].copy(),
+            "feature": pa.array(names, pa.string()),
+            "threshold": pa.array(map(binning.threshold, names, goes_left), pa.float64()),
+            "left_values": pa.array(map(binning.left_values, names, goes_left), pa.list_(pa.string())),
+            "missing_left": goes_left[:, MISSING_BIN] & ~is_leaf,
+            "left_id": pa.array(first_id + left, mask=is_leaf),
+            "right_id": pa.array(first_id + left + 1, mask=is_leaf),
+            "leaf_value": pa.array(rate * self.steps, mask=~is_leaf),
+            "n_sampled": nodes["sums"][:, COUNT].astype(np.int64),
+            "sum_g": nodes["sums"][:, GRADIENT].copy(),
+            "sum_h": nodes["sums"][:, HESSIAN].copy(),
+            "gain": pa.array(nodes["gain"].copy(), mask=is_leaf),
+            "split_no": pa.array((nodes["left"] + 1) // 2, mask=is_leaf),
+        }
+
+
+def _leaves(first: int, count: int, depth: int | np.ndarray) -> np.ndarray:
+    leaves = np.zeros(count, NODE)
+    leaves["tested"], leaves["left"], leaves["depth"] = NO_INPUT, np.arange(first, first + count), depth
+    return leaves

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +15,7 @@ log = logging.getLogger(__name__)
 
 # Takes the base table; returns ``id``, ``d`` and the new columns.
 FeatureBlock = Callable[[DataFrame], DataFrame]
+Blocks = Mapping[str, FeatureBlock]
 
 
 def attach_block(table: DataFrame, block: DataFrame, name: str) -> DataFrame:

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import EVENTS, SERIES
+from shelfcast.columns import EVENTS, PRODUCT, SERIES
 from shelfcast.functions.names import named
+from shelfcast.operators.keys import salted_lookup
 from shelfcast.operators.panel import Panel
 from shelfcast.sources.scratch import checkpoint
 
@@ -33,6 +34,14 @@ def category_codes(panel: Panel, series_columns: Sequence[str] = SERIES) -> Data
     return with_codes(counts).select(*VALUE_KEY, "code", "n_rows")
 
 
+def input_categories(panel: Panel) -> DataFrame:
+    """The whole chain's values of the built-in text inputs, which ``with_codes`` numbers as ``category_codes`` does."""
+    release_day = next((day.d for day in panel.calendar.timeline if day.week >= panel.first_release), "NULL")
+    days = panel.calendar.days.where(f"d >= {release_day} AND d BETWEEN {panel.origin} AND {panel.settings.end_day}")
+    values = panel.series.unpivot([], PRODUCT, *VALUE_KEY).union(days.unpivot([], EVENTS, *VALUE_KEY))
+    return values.where("category IS NOT NULL").distinct()
+
+
 def with_codes(values: DataFrame) -> DataFrame:
     """Number each ``column_name``'s distinct ``category`` values from 0 in byte order, as ``code``.
 
@@ -49,9 +58,11 @@ def with_codes(values: DataFrame) -> DataFrame:
     )
 
 
-def attach_codes(rows: DataFrame, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_code`` for each text column. Null and values without a code give null."""
-    for column in columns:
-        own = codes.where(f"column_name = '{column}'").selectExpr(f"category AS {column}", f"code AS {column}_code")
-        rows = rows.join(own, column, "left")
-    return rows
+def attach_codes(rows: DataFrame, key: str, codes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_code`` for each text column, to rows with a unique key. Null and uncoded values give null.
+
+    Only the keys meet the codes, split by a salt, since one category may hold most of the rows.
+    """
+    values = salted_lookup(rows.unpivot(key, list(columns), *VALUE_KEY), codes, VALUE_KEY, spread_by=key)
+    picked = {f"{column}_code": f"max(if(column_name = '{column}', code, NULL))" for column in columns}
+    return rows.join(values.groupBy(key).agg(*named(**picked)), key, "left")

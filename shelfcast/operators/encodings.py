@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfcast.columns import ENCODING_KEYS, ROW_KEY, SERIES, encoding_names
-from shelfcast.functions.arrays import array_of, array_sum
+from shelfcast.functions.arrays import array_of
 from shelfcast.functions.names import listed, named
-from shelfcast.functions.numbers import sample_std
+from shelfcast.functions.numbers import sample_std, summable
 from shelfcast.operators.keys import with_group_totals
 from shelfcast.operators.panel import Panel
 
@@ -18,13 +18,16 @@ STORE_GROUPINGS = [("store_id",), ("store_id", "cat_id"), ("store_id", "dept_id"
 SERIES_GROUPING = ("item_id", "store_id")
 
 
-def series_encodings(panel: Panel, scope: Sequence[str] = ("store_id",)) -> DataFrame:
+def series_encodings(panel: Panel, scope: Sequence[str] | None = None) -> DataFrame:
     """Per released id, the array ``encodings`` in the order of ``encoding_names``.
 
-    They cover the grid's sales up to the cutoff day. ``scope`` is added to every grouping's keys, so by
-    default nothing mixes stores. Each series is reduced to three sums before anything is shuffled, and all
+    They cover the grid's sales up to the cutoff day. ``scope`` is added to every grouping's keys; by default it is
+    the model group, so that nothing mixes stores.
+    Each series is reduced to three sums before anything is shuffled, and all
     groupings then share one aggregation and one salted join.
     """
+    scope = [panel.settings.group] if scope is None else scope
+    whole = panel.needs_exact_sums
     scoped = [tuple(sorted({*keys, *scope})) for keys in ENCODING_KEYS]
     groupings = list(dict.fromkeys(scoped))
     known = f"array_compact({panel.cells(panel.grid_start, panel.settings.cutoff_day)})"
@@ -34,14 +37,14 @@ def series_encodings(panel: Panel, scope: Sequence[str] = ("store_id",)) -> Data
         .selectExpr(
             *SERIES,
             "array_size(known) AS own_count",
-            f"{array_sum('known')} AS own_total",
-            f"{array_sum('known', 'double(x) * x')} AS own_squares",
+            *(f"{_sum_of_known(term, whole)} AS own_{name}" for name, term in _terms("x", whole).items()),
         )
         .selectExpr("*", f"posexplode({array_of(map(array_of, groupings))}) AS (grouping_no, group_key)")
     )
     sums = {"n": "sum(own_count)", "total": "sum(own_total)", "squares": "sum(own_squares)"}
     groups = with_group_totals(memberships, ["grouping_no", "group_key"], spread_by="id", **sums)
-    statistics = f"struct(grouping_no, try_divide(total, n) AS mean, {sample_std('n', 'total', 'squares')} AS std)"
+    deviation = sample_std("n", "total", "squares", whole)
+    statistics = f"struct(grouping_no, try_divide(double(total), n) AS mean, {deviation} AS std)"
     picked = (f"by_grouping[{groupings.index(keys)}].{statistic}" for keys in scoped for statistic in ("mean", "std"))
     return (
         groups.groupBy("id")
@@ -60,25 +63,36 @@ def point_in_time_encodings(panel: Panel) -> DataFrame:
 
     A store's running sums are taken over its departments' daily sums, whose number doesn't grow with the series.
     """
-    shift = panel.settings.base_shift
+    shift, whole = panel.settings.base_shift, panel.needs_exact_sums
     department_day = ["store_id", "cat_id", "dept_id", "d"]
-    terms = ["int(sales IS NOT NULL) AS n", "double(sales) AS total", "double(sales) * sales AS squares"]
+    terms = ["int(sales IS NOT NULL) AS n", *(f"{term} AS {name}" for name, term in _terms("sales", whole).items())]
     grid = panel.grid().selectExpr("id", *department_day, *terms)
     shared = grid.groupBy(*department_day).agg(*named(n="sum(n)", total="sum(total)", squares="sum(squares)"))
     for keys in STORE_GROUPINGS:
-        shared = _with_past_statistics(shared, keys, encoding_names([keys]), shift)
-    own = _with_past_statistics(grid, ["store_id", "id"], encoding_names([SERIES_GROUPING]), shift)
+        shared = _with_past_statistics(shared, keys, encoding_names([keys]), shift, whole)
+    own = _with_past_statistics(grid, ["store_id", "id"], encoding_names([SERIES_GROUPING]), shift, whole)
     return own.join(shared.hint("shuffle_hash"), department_day).select(
         *ROW_KEY, *encoding_names([*STORE_GROUPINGS, SERIES_GROUPING])
     )
 
 
-def _with_past_statistics(sums: DataFrame, keys: Sequence[str], names: Sequence[str], shift: int) -> DataFrame:
+def _terms(value: str, whole: bool) -> dict[str, str]:
+    widened = f"{'bigint' if whole else 'double'}({value})"
+    return {"total": summable(value, whole), "squares": summable(f"{widened} * {value}", whole)}
+
+
+def _sum_of_known(term: str, whole: bool) -> str:
+    return f"aggregate(known, {summable('0', whole)}, (so_far, x) -> {summable(f'so_far + {term}', whole)})"
+
+
+def _with_past_statistics(
+    sums: DataFrame, keys: Sequence[str], names: Sequence[str], shift: int, whole: bool
+) -> DataFrame:
     """Add the mean and deviation, under the two names, of the group's days at least ``shift`` back."""
     past = f"OVER (PARTITION BY {listed(keys)} ORDER BY d RANGE BETWEEN UNBOUNDED PRECEDING AND {shift} PRECEDING)"
     running = (f"sum({name}) {past} AS past_{name}" for name in ("n", "total", "squares"))
     return sums.selectExpr("*", *running).selectExpr(
         "* EXCEPT (past_n, past_total, past_squares)",
-        f"try_divide(past_total, past_n) AS {names[0]}",
-        f"{sample_std('past_n', 'past_total', 'past_squares')} AS {names[1]}",
+        f"try_divide(double(past_total), past_n) AS {names[0]}",
+        f"{sample_std('past_n', 'past_total', 'past_squares', whole)} AS {names[1]}",
     )

@@ -33,9 +33,11 @@ def drop_copies(rows: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
     """One row per key, with the number of its ``copies``. Rows that share a key but differ fail the job."""
     values = [name for name in rows.columns if name not in keys]
     row = f"struct({listed(values)})"
-    grouped = rows.groupBy(*keys).agg(*named(_lowest=f"min({row})", _highest=f"max({row})", copies="count(*)"))
-    checked = require(grouped, "copies = 1 OR _lowest <=> _highest", f"{table} has differing rows with one key", keys)
-    return checked.select(*keys, "_lowest.*", "copies")
+    # One copy and two hashes are shuffled. The hash is of JSON, because that of an array overlooks where nulls are.
+    hashed = rows.selectExpr("*", f"xxhash64(to_json({row})) AS _hash")
+    merged = named(_row=f"first({row})", _agree="min(_hash) = max(_hash)", copies="count(*)")
+    checked = require(hashed.groupBy(*keys).agg(*merged), "_agree", f"{table} has differing rows with one key", keys)
+    return checked.select(*keys, "_row.*", "copies")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

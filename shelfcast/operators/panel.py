@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ from shelfcast.operators.prices import price_lists, price_profiles, release_week
 from shelfcast.operators.reshape import day_columns, pack_days, spread_series
 from shelfcast.settings import Settings
 from shelfcast.sources.scratch import checkpoint
+from shelfcast.sources.tables import digest
+
+LARGEST_COUNT = "greatest(array_max(history), -1L * array_min(history), 0)"
+# Up to this count, a deviation loses at most half of a double's digits when it is taken from sums of squares.
+MODEST_COUNT = 10_000
 
 
 @dataclass(frozen=True)
@@ -63,6 +69,11 @@ class Panel:
         years = [day.date.year for day in days if day.week >= self.first_release]
         return min(years or [day.date.year for day in self.calendar.timeline], default=0)
 
+    @property
+    def needs_exact_sums(self) -> bool:
+        """Whether sales are whole numbers so large that doubles would lose their deviation."""
+        return (self.largest_count or 0) > MODEST_COUNT
+
     def as_of(self, last_day: int) -> Panel:
         """The panel with another last training day. Later sales are hidden; days beyond the history are null."""
         return replace(self, settings=self.settings.as_of(last_day))
@@ -82,15 +93,43 @@ class Panel:
         """The panel with other sales for the same series."""
         return replace(self, **_measured(series) | {"first_release": self.first_release})
 
+    def with_target(self) -> Panel:
+        """The panel whose ``history`` holds the settings' target. A day without sales or price has no revenue."""
+        if self.settings.target == "sales":
+            return self
+        week_of = {day.d: day.week for day in self.calendar.timeline}
+        weeks = (week_of.get(day) for day in range(self.origin, self.settings.last_day + 1))
+        runs = [(week, len(list(days))) for week, days in groupby(weeks)]
+        price = "get(pair.prices, int(array_position(pair.weeks, week)) - 1)"
+        by_week = f"{int_array(run[0] for run in runs)}, {int_array(run[1] for run in runs)}"
+        daily_prices = f"flatten(zip_with({by_week}, (week, n_days) -> array_repeat({price}, n_days)))"
+        revenue = f"zip_with(history, {daily_prices}, (sold, price) -> sold * price) AS history"
+        series = self.with_profiles().series.selectExpr("* EXCEPT (history)", revenue)
+        return replace(self, series=series, largest_count=None)
+
     def of_stores(self, stores: Collection[str]) -> Panel:
-        """Some stores' part of the panel. Releases and years still count from those of the whole chain."""
-        chosen = F.col("store_id").isin(list(stores))
+        """The part of some stores, or other model groups. Releases and years still count from the whole chain's."""
+        chosen = F.col(self.settings.group).isin(list(stores))
         series = self.series.where(chosen)
-        return replace(self, series=series, prices=self.prices.where(chosen), n_series=series.count())
+        prices = self.prices.where(chosen) if self.settings.group == "store_id" else self.prices
+        return replace(self, series=series, prices=prices, n_series=series.count())
 
     def stores(self) -> list[str]:
-        """The stores that have grid rows, in byte order."""
-        return sorted(row.store_id for row in self.released().select("store_id").distinct().collect())
+        """The stores, or other model groups, that have grid rows, in byte order."""
+        return sorted(row[0] for row in self.released().select(self.settings.group).distinct().collect())
+
+    def versions(self) -> dict[str, str]:
+        """For each of ``stores``, a digest of all inputs that its features depend on, whatever their order."""
+        prices = "pair.weeks, pair.prices, sort_array(map_entries(pair.items_by_price)) AS price_points"
+        own = self.with_profiles().series.groupBy(self.settings.group).agg(
+            *named(
+                version=f"bit_xor(xxhash64(to_json(struct({listed(SERIES)}, history, {prices}))))",
+                has_rows=f"min(release_day) <= {self.settings.end_day}",
+            )
+        )
+        (days,) = self.calendar.days.selectExpr("bit_xor(xxhash64(to_json(struct(*))))").first()
+        shared = days, self.origin, self.first_release
+        return {store: digest(version, shared) for store, version, has_rows in own.collect() if has_rows}
 
     def released(self, by_day: int | None = None) -> DataFrame:
         """The series that have a grid row by the given day, or else by the end of the horizon."""
@@ -182,7 +221,7 @@ class Panel:
         known_from = f"greatest({self.grid_start}, start - {reach})"
         cells = f"concat(array_repeat(NULL, {known_from} - start + {reach}), {self.cells(known_from, last)})"
         return (
-            spread_series(self.released(last), self.n_series * (last - first + 1))
+            spread_series(self.released(last), self.n_series * (last - first + 1), self.settings.group)
             .selectExpr("*", f"greatest(release_day, {first}, {since}) AS start")
             .where(f"start <= {last}")
             .selectExpr("* EXCEPT (history, release_day)", f"{cells} AS past_sales")
@@ -205,7 +244,7 @@ def _measured(series: DataFrame) -> dict:
     measures = named(
         n_series="count(*)",
         first_release="coalesce(min(release_week), 0)",
-        largest_count="max(greatest(array_max(history), -1L * array_min(history), 0))",
+        largest_count=f"max({LARGEST_COUNT})",
     )
     fields = {"series": checkpoint(series.observe(seen, *measures))} | seen.get
     return fields if dict(series.dtypes)["history"] == "array<int>" else fields | {"largest_count": None}

@@ -29,6 +29,12 @@ def day_columns(wide: DataFrame, first: int = 0, last: float = math.inf) -> dict
     return dict(sorted((day, name) for day, name in days if day is not None and first <= day <= last))
 
 
+def largest_store(wide: DataFrame) -> list[str]:
+    """The store with the most series, the first in byte order on a tie; none if there are no series."""
+    sizes = wide.select("store_id", "id").distinct().groupBy("store_id").count()
+    return [row.store_id for row in sizes.orderBy(-sizes["count"], "store_id").take(1)]
+
+
 def pack_days(wide: DataFrame, days: Sequence[int]) -> DataFrame:
     """Wide to packed: one row per id, with the cells of the given days and the number of its ``copies``.
 
@@ -59,14 +65,19 @@ def tasks_for(packed: DataFrame, long_rows: int) -> int:
     return max(packed.sparkSession.sparkContext.defaultParallelism, math.ceil(long_rows / ROWS_PER_TASK))
 
 
-def spread_series(packed: DataFrame, long_rows: int) -> DataFrame:
+def spread_series(packed: DataFrame, long_rows: int, group: str = "store_id") -> DataFrame:
     """Deal packed series out to tasks, by the number of long rows that they are about to become.
 
     Ranges of store and id keep a store's series together, so a task writes to few stores' folders, yet they
     split a large store over many tasks. Later windows and aggregates by store and id need no shuffle.
     """
-    ranges = packed.repartitionByRange(tasks_for(packed, long_rows), "store_id", "id")
-    return ranges.sortWithinPartitions("store_id", "id")
+    order = series_order(group)
+    return packed.repartitionByRange(tasks_for(packed, long_rows), *order).sortWithinPartitions(*order)
+
+
+def series_order(group: str) -> list[str]:
+    """The columns by which series are dealt out: the model group first, so that its series lie together."""
+    return list(dict.fromkeys([group, "store_id", "id"]))
 
 
 def unpivot_days(wide: DataFrame, first: int, last: int) -> DataFrame:
@@ -74,5 +85,6 @@ def unpivot_days(wide: DataFrame, first: int, last: int) -> DataFrame:
     columns = day_columns(wide, first, last)
     labels = f"split('{','.join(columns.values())}', ',')"
     days = int_array(columns)
-    cells = pack_days(wide, list(columns)).selectExpr(*SERIES, "posexplode(history) AS (position, sales)")
+    packed = pack_days(wide, list(columns)).repartition(tasks_for(wide, wide.count() * len(columns)), "id")
+    cells = packed.selectExpr(*SERIES, "posexplode(history) AS (position, sales)")
     return cells.selectExpr(*SERIES, f"{days}[position] AS d", f"{labels}[position] AS d_label", "sales")

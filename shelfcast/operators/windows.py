@@ -7,6 +7,7 @@ the same for a span of any length.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
@@ -51,12 +52,12 @@ def with_window_features(
     return rows.selectExpr("*", *features)
 
 
-def running_sums_are_exact(panel: Panel) -> bool:
-    """Whether sales are whole numbers, and small enough for every sum of their squares to fit a bigint."""
-    if panel.largest_count is None:
-        return False
+def exact_count_limit(panel: Panel) -> int | None:
+    """The largest count for which a series' running sums of squares fit a bigint; None if they can't be used."""
     n_days = panel.settings.end_day - panel.origin + 1 + panel.settings.reach
-    return panel.largest_count**2 * max(n_days, panel.settings.reach**2) < 2**63 and n_days * GAP < 2**62
+    if panel.largest_count is None or n_days * GAP >= 2**62:
+        return None
+    return math.isqrt((2**63 - 1) // max(n_days, panel.settings.reach**2))
 
 
 def with_looked_up_features(days: DataFrame, settings: Settings) -> DataFrame:

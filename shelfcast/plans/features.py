@@ -6,7 +6,8 @@ broadcast. So the long rows are neither shuffled nor sorted: the task that makes
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -15,24 +16,21 @@ from shelfcast.columns import (
     CALENDAR_FEATURES,
     PRICE_FEATURES,
     ROW_KEY,
-    SPINE,
     builtin_inputs,
     input_blocks,
+    lag_names,
     recent_means,
+    spine,
 )
 from shelfcast.functions.arrays import array_of
 from shelfcast.functions.names import listed
-from shelfcast.operators.blocks import FeatureBlock, attach_block
+from shelfcast.operators.blocks import Blocks, attach_block
 from shelfcast.operators.calendar import day_features
 from shelfcast.operators.encodings import series_encodings, unpacked_encodings
-from shelfcast.operators.panel import Panel
+from shelfcast.operators.panel import LARGEST_COUNT, Panel
 from shelfcast.operators.prices import with_price_features
-from shelfcast.operators.windows import (
-    RUNNING_SUMS,
-    running_sums_are_exact,
-    with_looked_up_features,
-    with_window_features,
-)
+from shelfcast.operators.reshape import series_order
+from shelfcast.operators.windows import RUNNING_SUMS, exact_count_limit, with_looked_up_features, with_window_features
 from shelfcast.settings import Settings
 
 GRID_COLUMNS = [*ROW_KEY, *ATTRIBUTES, "sales", "release"]
@@ -57,17 +55,15 @@ def calendar_table(panel: Panel) -> DataFrame:
 
 def encoding_table(panel: Panel) -> DataFrame:
     """The grid with its target encodings."""
-    return _with_encodings(panel).grid().selectExpr("*", *unpacked_encodings())
+    return _with_encodings(panel.with_target()).grid().selectExpr("*", *unpacked_encodings())
 
 
 def window_table(panel: Panel, first: int = 0, since: str = "NULL") -> DataFrame:
     """The grid with its lag and rolling features, from day ``first`` on or from each series' later day ``since``."""
-    return _with_windows(panel, Panel.days, first, since)
+    return _with_windows(panel.with_target(), Panel.days, first, since)
 
 
-def feature_table(
-    panel: Panel, first: int = 0, blocks: Mapping[str, FeatureBlock] | None = None, carry: Sequence[str] = ()
-) -> DataFrame:
+def feature_table(panel: Panel, first: int = 0, blocks: Blocks | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """The modelling table: key, store, label, date and the model inputs in their fixed order.
 
     Args:
@@ -77,9 +73,10 @@ def feature_table(
         carry: Further columns of the series to keep, such as ``state_id``.
     """
     settings = panel.settings
-    rows = _with_windows(_with_encodings(panel.with_profiles()), _base_days, first)
+    rows = _with_windows(_with_encodings(panel.with_profiles().with_target()), _base_days, first)
     rows = rows.selectExpr("*", "price.*", "day.*", *unpacked_encodings())
-    table = select_labelled(rows, [*SPINE, "__date", *builtin_inputs(settings), *carry])
+    columns = dict.fromkeys([*spine(settings), "__date", *builtin_inputs(settings), *carry, settings.group])
+    table = select_labelled(rows, list(columns), settings.target)
     for name, block in (blocks or {}).items():
         table = attach_block(table, block(base_table(panel)), name)
     return table
@@ -90,14 +87,22 @@ def inference_tail(features: DataFrame, settings: Settings) -> DataFrame:
     return features.where(f"d > {settings.last_day - settings.tail_days}").drop(*recent_means(settings))
 
 
+def with_whole_past(tail: DataFrame, panel: Panel) -> DataFrame:
+    """A tail's horizon after all the grid's last days. The recent means need even those that a block has dropped."""
+    settings = panel.settings
+    days = panel.with_target().grid(settings.last_day - settings.tail_days + 1, settings.last_day)
+    past = select_labelled(days, list(dict.fromkeys([*spine(settings), settings.group])), settings.target)
+    return tail.where(f"d > {settings.last_day}").unionByName(past, allowMissingColumns=True)
+
+
 def training_rows(features: DataFrame, settings: Settings) -> DataFrame:
     """The rows that a model can learn from. The Tweedie loss admits no missing or negative label."""
-    return features.where(f"d <= {settings.last_day} AND sales >= 0")
+    return features.where(f"d <= {settings.last_day} AND {settings.target} >= 0")
 
 
-def validation_table(panel: Panel, carry: Sequence[str] = ()) -> DataFrame:
+def validation_table(panel: Panel, carry: Sequence[str] = (), blocks: Blocks | None = None) -> DataFrame:
     """The training rows of the last days, as many as the horizon has."""
-    return training_rows(feature_table(panel, panel.settings.cutoff_day + 1, carry=carry), panel.settings)
+    return training_rows(feature_table(panel, panel.settings.cutoff_day + 1, blocks, carry), panel.settings)
 
 
 def with_blocks_as_arrays(features: DataFrame, settings: Settings) -> DataFrame:
@@ -111,9 +116,9 @@ def with_blocks_as_arrays(features: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def select_labelled(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Select columns, with the label as a double whatever type the cells had."""
-    return rows.selectExpr(*("double(sales) AS sales" if name == "sales" else name for name in columns))
+def select_labelled(rows: DataFrame, columns: Sequence[str], label: str = "sales") -> DataFrame:
+    """Select columns, with the unfolded cells as the ``label``: a double, whatever type they had."""
+    return rows.selectExpr(*(f"double(sales) AS {label}" if name == label else name for name in columns))
 
 
 def _with_encodings(panel: Panel) -> Panel:
@@ -131,10 +136,27 @@ def _base_days(panel: Panel, weeks: DataFrame) -> DataFrame:
 def _with_windows(
     panel: Panel, to_days: Callable[[Panel, DataFrame], DataFrame], first: int, since: str = "NULL"
 ) -> DataFrame:
-    """Unfold the panel into days with their window features. Fractional or enormous sales take the slower frames."""
+    """Unfold the panel into days with their window features.
+
+    Fractional sales take the slower frames, as do the single series that have an enormous count.
+    """
     settings = panel.settings
     panel.calendar.require_unbroken(panel.origin, settings.end_day)
-    if running_sums_are_exact(panel):
-        return with_looked_up_features(to_days(panel, panel.weeks(first, since=since, past=RUNNING_SUMS)), settings)
-    days = to_days(panel, panel.weeks(first - settings.reach, since=f"int({since}) - {settings.reach}"))
-    return with_window_features(days, settings).where(f"d >= greatest({first}, {since})")
+
+    def by_lookup(part: Panel) -> DataFrame:
+        return with_looked_up_features(to_days(part, part.weeks(first, since=since, past=RUNNING_SUMS)), settings)
+
+    def by_frames(part: Panel) -> DataFrame:
+        days = to_days(part, part.weeks(first - settings.reach, since=f"int({since}) - {settings.reach}"))
+        rows = with_window_features(days, settings, series_order(settings.group))
+        lags = dict(zip(lag_names(settings, "sales"), lag_names(settings)))
+        return rows.withColumnsRenamed(lags).where(f"d >= greatest({first}, {since})")
+
+    limit = exact_count_limit(panel)
+    if limit is None:
+        return by_frames(panel)
+    if panel.largest_count <= limit:
+        return by_lookup(panel)
+    usual, enormous = (panel.series.where(f"{LARGEST_COUNT} {sign} {limit}") for sign in ("<=", ">"))
+    rare = by_frames(replace(panel, series=enormous, n_series=enormous.count()))
+    return by_lookup(replace(panel, series=usual)).unionByName(rare)

@@ -12,23 +12,25 @@ from shelfcast.functions.dates import format_label
 from shelfcast.functions.names import named
 from shelfcast.model.models import Models
 from shelfcast.model.recursive import recursive_forecast
+from shelfcast.operators.blocks import Blocks
 from shelfcast.operators.keys import require_filled
 from shelfcast.operators.panel import Panel
-from shelfcast.plans.features import feature_table
+from shelfcast.plans.features import feature_table, with_whole_past
 from shelfcast.sources.csv import CsvTable
 
 log = logging.getLogger(__name__)
 
 
-def forecast(panel: Panel, models: Models, keep: Sequence[str] = ()) -> DataFrame:
+def forecast(panel: Panel, models: Models, keep: Sequence[str] = (), blocks: Blocks | None = None) -> DataFrame:
     """The recursive forecast of the panel's horizon, with any features or series columns to ``keep`` beside it.
 
     Of the modelling table only the last days are built, and of those only the inputs that the models test.
+    ``blocks`` must be those that the models were trained with.
     """
     settings = panel.settings
     carry = [name for name in keep if name not in builtin_inputs(settings)]
-    tail = feature_table(panel, first=settings.last_day - settings.recent_reach + 1, carry=carry)
-    return recursive_forecast(tail, models, settings, keep)
+    tail = feature_table(panel, settings.last_day - settings.recent_reach + 1, blocks, carry)
+    return recursive_forecast(with_whole_past(tail, panel) if blocks else tail, models, settings, keep)
 
 
 def day_totals(predictions: DataFrame, **further: str) -> DataFrame:

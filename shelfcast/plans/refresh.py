@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from shelfcast.columns import ROW_KEY, window_names
+from shelfcast.operators.keys import covering
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.reports import with_reported_sales
 from shelfcast.plans.features import select_labelled, window_table
@@ -25,3 +26,11 @@ def refreshed_rows(panel: Panel, reports: DataFrame) -> DataFrame:
     rows = window_table(replace(updated, series=series), since=f"least(array_min(applied), {last_day + 1})")
     touched = rows.where(f"d > {last_day} OR exists(applied, day -> day BETWEEN d - {settings.reach} AND d)")
     return select_labelled(touched, [*ROW_KEY, "sales", *window_names(settings)])
+
+
+def differing_rows(fresh: DataFrame, saved: DataFrame) -> DataFrame:
+    """The rows of doubles that the saved table lacks or has with other values. Of the saved ones, only hashes move."""
+    values = ", ".join(f"coalesce({name}, double('NaN'))" for name in fresh.columns if name not in ROW_KEY)
+    hashed = f"xxhash64({values}) AS _values"
+    known = saved.where(covering(fresh, "d")).selectExpr(*ROW_KEY, hashed)
+    return fresh.selectExpr("*", hashed).join(known, [*ROW_KEY, "_values"], "left_anti").drop("_values")

@@ -1,32 +1,67 @@
-"""The modelling table in purely numeric form, for export to any learner."""
+"""The modelling table as a training set: for the library's own boosting, or in purely numeric form for any learner."""
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame
 
-from shelfcast.columns import EVENTS, PRODUCT, SPINE, builtin_inputs
-from shelfcast.operators.categories import attach_codes
+from shelfcast.columns import EVENTS, PRODUCT, builtin_inputs, model_inputs, spine
+from shelfcast.model.training_set import TrainingSet
+from shelfcast.operators.blocks import Blocks
+from shelfcast.operators.categories import attach_codes, input_categories
 from shelfcast.operators.panel import Panel
 from shelfcast.plans.features import feature_table, training_rows
 
 
+def training_set(
+    panel: Panel,
+    blocks: Blocks | None = None,
+    stores: Collection[str] | None = None,
+    features_of: Callable[[Sequence[str] | None], DataFrame] | None = None,
+) -> TrainingSet:
+    """What a model for each of the stores, by default all, learns from. The validation days are training days too.
+
+    Each wave of stores builds only its own rows, or reads them through ``features_of``.
+    """
+    settings = panel.settings
+
+    def rows_of(chosen: Collection[str] | None) -> DataFrame:
+        if features_of is not None:
+            return training_rows(features_of(chosen), settings)
+        own = panel if chosen is None else panel.of_stores(chosen)
+        return training_rows(feature_table(own, blocks=blocks), settings)
+
+    rows = rows_of(stores)
+    return TrainingSet(
+        rows,
+        model_inputs(rows.columns),
+        owner=settings.group,
+        valid=f"d > {settings.cutoff_day}",
+        label=settings.target,
+        owners=panel.stores() if stores is None else sorted(set(stores)),
+        rows_of=rows_of,
+        categories=input_categories(panel),
+        notes={"settings": asdict(settings)},
+    )
+
+
 def coded_training_rows(panel: Panel, codes: DataFrame) -> DataFrame:
     """The training rows with codes in the place of text inputs, and ``in_validation`` on the last training days.
 
     Products are coded once per series and events once per day, so the long rows are never joined to the codes.
     """
     settings = panel.settings
-    days = attach_codes(panel.calendar.days, codes, EVENTS).drop(*EVENTS)
+    days = attach_codes(panel.calendar.days, "d", codes, EVENTS).drop(*EVENTS)
     coded = replace(
         panel,
-        series=attach_codes(panel.series, codes, PRODUCT),
+        series=attach_codes(panel.series, "id", codes, PRODUCT),
         calendar=replace(panel.calendar, days=days.withColumnsRenamed({f"{name}_code": name for name in EVENTS})),
     )
     features = feature_table(coded, carry=[f"{name}_code" for name in PRODUCT])
     return training_rows(features, settings).selectExpr(
-        *SPINE,
+        *spine(settings),
         f"d > {settings.cutoff_day} AS in_validation",
         *(f"{name}_code AS {name}" if name in PRODUCT else name for name in builtin_inputs(settings)),
     )

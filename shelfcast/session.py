@@ -31,19 +31,29 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+# The number that ``tune`` last chose, by which it tells its own choice from the user's.
+CHOSEN_PARTITIONS = "spark.shelfcast.shuffle.partitions"
+# Sales are stored so compactly that they swell several times over in a shuffle.
+INPUT_BYTES_PER_PARTITION = 32 << 20
+MAX_PARTITIONS = 200_000
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this machine's one JVM."""
     return re.fullmatch(r"local(\[.*])?", spark.sparkContext.master) is not None
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply ``RUNTIME_SETTINGS`` and size shuffles by the cores, wherever the session has no value of its own."""
-    cores = spark.sparkContext.defaultParallelism
-    partitions = cores if is_local(spark) else max(2 * cores, 200)
-    for key, value in (RUNTIME_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}).items():
+def tune(spark: SparkSession, input_bytes: int = 0) -> SparkSession:
+    """Apply ``RUNTIME_SETTINGS`` and size shuffles by the input, wherever the session has no value of its own."""
+    for key, value in RUNTIME_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    if spark.conf.get(PARTITIONS, None) in (None, spark.conf.get(CHOSEN_PARTITIONS, None)):
+        cores = spark.sparkContext.defaultParallelism
+        partitions = max(cores if is_local(spark) else max(2 * cores, 200), input_bytes // INPUT_BYTES_PER_PARTITION)
+        for key in (PARTITIONS, CHOSEN_PARTITIONS):
+            spark.conf.set(key, str(min(partitions, MAX_PARTITIONS)))
     return spark
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, replace
 
+TARGETS = ("sales", "revenue")
+GROUPS = ("store_id", "state_id", "cat_id", "dept_id")
+
 
 @dataclass(frozen=True)
 class Settings:
-    """Day ranges and feature windows.
+    """What is forecast, over which days, and with which feature windows.
 
     Attributes:
         first_day: Sales before this day are dropped before anything is computed.
@@ -20,6 +22,8 @@ class Settings:
         recent_shifts: How many days back the recent means end. These are recomputed while forecasting.
         recent_spans: Lengths of the recent means.
         tail_days: Training days that are kept beside the horizon for forecasting.
+        target: What the features describe and the models predict: ``sales``, or ``revenue`` (sales times price).
+        group: The column whose values each get a model and their own encodings, and by which a run saves its outputs.
     """
 
     first_day: int = 0
@@ -31,8 +35,12 @@ class Settings:
     recent_shifts: tuple[int, ...] = (1, 7, 14)
     recent_spans: tuple[int, ...] = (7, 14, 30, 60)
     tail_days: int = 100
+    target: str = "sales"
+    group: str = "store_id"
 
     def __post_init__(self) -> None:
+        if self.target not in TARGETS or self.group not in GROUPS:
+            raise ValueError(f"the target must be one of {TARGETS} and the group one of {GROUPS}")
         if not 0 <= self.first_day <= self.last_day:
             raise ValueError("first_day must lie between 0 and last_day")
         if min(self.horizon, self.base_shift, *self.rolling_spans, *self.recent_shifts, *self.recent_spans) < 1:
@@ -93,8 +101,8 @@ class Boosting:
     Attributes:
         rounds: Number of trees.
         learning_rate: Share of each leaf's Newton step that is taken.
-        max_leaves: Most leaves of a tree.
-        max_depth: Most levels of splits. 0 allows just enough for ``max_leaves``.
+        max_leaves: Most leaves of a tree. The leaf whose split gains most is split first, at any depth.
+        max_depth: Most levels of splits. 0 sets no limit.
         min_leaf_rows: Fewest sampled rows of a leaf.
         max_bins: Most bins of an input, not counting the one for missing values.
         row_fraction: Share of the rows that each tree sees.
@@ -102,6 +110,7 @@ class Boosting:
         power: Tweedie variance power, between Poisson (1) and gamma (2).
         seed: Fixes both samples, and with them the whole model.
         report_every: Training and validation errors are logged after this many trees, and at the end.
+        commit_every: Trees are saved after about this many rounds, which is all that a stopped run loses.
     """
 
     rounds: int = 1400
@@ -115,22 +124,19 @@ class Boosting:
     power: float = 1.1
     seed: int = 42
     report_every: int = 100
+    commit_every: int = 25
 
     def __post_init__(self) -> None:
         if not 1 < self.power < 2:
             raise ValueError("the Tweedie power must lie strictly between 1 and 2")
         if not 2 <= self.max_bins <= 255:
             raise ValueError("max_bins must lie between 2 and 255")
-        if min(self.rounds, self.max_leaves, self.min_leaf_rows, self.report_every) < 1 or self.max_depth < 0:
-            raise ValueError("rounds, leaf limits and report_every must be at least 1, and max_depth at least 0")
+        counts = self.rounds, self.max_leaves, self.min_leaf_rows, self.report_every, self.commit_every
+        if min(counts) < 1 or self.max_depth < 0:
+            raise ValueError("rounds, leaf limits and intervals must be at least 1, and max_depth at least 0")
         if not all(0 < share <= 1 for share in (self.learning_rate, self.row_fraction, self.input_fraction)):
             raise ValueError("learning_rate, row_fraction and input_fraction must be above 0 and at most 1")
 
-    @property
-    def levels(self) -> int:
-        """Most levels of splits, which is also the number of passes over the data per tree."""
-        return self.max_depth or max(1, math.ceil(math.log2(self.max_leaves)))
-
 
 DEFAULTS = Settings()
 FULL_BOOSTING = Boosting()

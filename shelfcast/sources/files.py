@@ -26,6 +26,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file or of all files under a folder; 0 if there is no such path."""
+    system, location = _resolve(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a small file."""
     system, location = _resolve(spark, path)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.functions.names import listed
 from shelfcast.operators.calendar import Calendar
 from shelfcast.operators.panel import Panel
 from shelfcast.settings import Settings
 from shelfcast.sources import csv, files, schemas
 from shelfcast.sources.scratch import stage
 
+GROWING_TABLES = ("sales_wide", "weekly_prices", "sales_reports", "price_uploads")
+
 
 @dataclass(frozen=True)
 class ParquetInputs:
@@ -54,9 +58,15 @@ class ParquetInputs:
         """The nodes of the models in use."""
         return self.table("store_trees", schemas.TREES)
 
-    def panel(self, settings: Settings, profiled: bool = False) -> Panel:
-        """Sales, prices and calendar, checked and ready to build features from."""
-        return Panel.from_wide(self.sales(), self.prices(), self.calendar(), settings, profiled)
+    def size(self) -> int:
+        """The bytes of the tables that grow with the chain."""
+        return sum(files.size_of(self.spark, f"{self.folder}/{name}.parquet") for name in GROWING_TABLES)
+
+    def panel(self, settings: Settings, profiled: bool = False, stores: Collection[str] | None = None) -> Panel:
+        """Sales, prices and calendar, checked and ready to build features from. The scans skip unwanted ``stores``."""
+        wanted = F.lit(True) if stores is None else F.col("store_id").isin(list(stores))
+        sales, prices = self.sales().where(wanted), self.prices().where(wanted)
+        return Panel.from_wide(sales, prices, self.calendar(), settings, profiled)
 
     def as_csv(self, export_folder: str, *names: str) -> CsvInputs:
         """The named tables in the raw CSV format.
@@ -69,8 +79,11 @@ class ParquetInputs:
         exports = {name: csv.CsvTable(self.spark, f"{export_folder}/{name}") for name in names}
         for name, export in exports.items():
             if not export.exists():
-                export.write(self.table(name))
-        return CsvInputs(self.spark, {name: export.folders()[0] for name, export in exports.items()}, multiline=True)
+                rows = self.table(name)
+                texts = listed(column for column, kind in rows.dtypes if kind == "string")
+                export.write(rows, multiline=not rows.where(f"concat_ws('', {texts}) RLIKE '[\\r\\n]'").isEmpty())
+        multiline = any(export.notes().get("multiline", True) for export in exports.values())
+        return CsvInputs(self.spark, {name: export.folders()[0] for name, export in exports.items()}, multiline)
 
 
 @dataclass(frozen=True)
@@ -104,6 +117,10 @@ class CsvInputs:
         """The ids to report."""
         return csv.read_template(self.spark, self.paths["forecast_template"], self.multiline)
 
+    def size(self) -> int:
+        """The bytes of the files."""
+        return sum(files.size_of(self.spark, path) for path in self.paths.values())
+
     def panel(self, settings: Settings, profiled: bool = False) -> Panel:
         """Sales, prices and calendar, checked and ready to build features from. The prices are parsed only once."""
         return Panel.from_wide(self.sales(), stage(self.prices()), self.calendar(), settings, profiled)

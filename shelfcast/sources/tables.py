@@ -7,8 +7,9 @@ the table it started with and a restart simply ignores what was not finished. A
 
 from __future__ import annotations
 
+import hashlib
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Self
 from urllib.parse import unquote
 
@@ -22,8 +23,14 @@ from shelfcast.sources import files
 
 VERSION = "version"
 MANIFEST = "_manifest.json"
-# Up to this many changed keys are broadcast, so that the base of a table is read without a shuffle.
+# Up to this many changed keys, of this many bytes, are broadcast, so that a table's base is read without a shuffle.
 BROADCAST_KEYS = 500_000
+BROADCAST_KEY_BYTES = 32 << 20
+
+
+def digest(*values: object) -> str:
+    """A short name for JSON values, by which a note can say what a table was made from."""
+    return hashlib.sha256(json.dumps(values, sort_keys=True).encode()).hexdigest()[:20]
 
 
 class Table:
@@ -41,6 +48,17 @@ class Table:
         """What the writers recorded beside the rows; nothing if there is no table yet."""
         return (self._newest_manifest() or {}).get("notes", {})
 
+    def has_notes(self, **expected) -> bool:
+        """Whether the table exists and was made with these settings."""
+        saved = self.notes()
+        return all(saved.get(name) == value for name, value in json.loads(json.dumps(expected)).items())
+
+    def annotate(self, **notes) -> Self:
+        """Add notes, leaving the rows as they are."""
+        before = self._manifest()
+        schema = StructType.fromJson(before["schema"])
+        return self._commit(self._next_version(), schema, before["parts"], before["notes"] | notes)
+
     def require_notes(self, **expected) -> None:
         """Refuse to build on a table that was made with other settings."""
         saved = self.notes()
@@ -116,19 +134,45 @@ class Table:
 
 
 class StoreTable(Table):
-    """A table with a folder per store, so that one store can be read or replaced without the others."""
+    """A table with a folder per store, so that one store can be read or replaced without the others.
+
+    The values of another ``column`` can take the place of the stores.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, column: str = "store_id"):
+        super().__init__(spark, path)
+        self.column = column
 
     def stores(self) -> set[str]:
         """The stores that have finished rows."""
         return {self._store_of(part) for part in (self._newest_manifest() or {}).get("parts", [])}
 
+    def versions(self) -> dict[str, str]:
+        """Per store, a name for its current files."""
+        found: dict[str, str] = {}
+        for part in self._manifest()["parts"]:
+            store = self._store_of(part)
+            found[store] = found.get(store, "") + part.partition("/")[0]
+        return found
+
+    def stale(self, sources: Mapping[str, str]) -> list[str]:
+        """The stores that ``refresh`` didn't last make from the given versions, or that have no source any more."""
+        noted = self.notes().get("sources", {})
+        return sorted(store for store in noted.keys() | sources.keys() if noted.get(store) != sources.get(store))
+
+    def refresh(self, stores: Collection[str], rows: DataFrame, sources: Mapping[str, str], **notes) -> Self:
+        """Replace the given stores' rows, and note which of the versions in ``sources`` they were made from."""
+        kept = {store: version for store, version in self.notes().get("sources", {}).items() if store not in stores}
+        fresh = {store: sources[store] for store in stores if store in sources}
+        return self.replace_stores(stores, rows, sources=kept | fresh, **notes)
+
     def read(self, stores: Collection[str] | None = None) -> DataFrame:
         """The rows of the given stores, or of all. No other store's files are listed or opened."""
         manifest = self._manifest()
         parts = [part for part in manifest["parts"] if stores is None or self._store_of(part) in stores]
         rows = self._scan(manifest, parts).drop(VERSION)
         # Spark reads an empty folder value back as null, and no saved store is null.
-        return rows.fillna({"store_id": ""}) if "" in map(self._store_of, parts) else rows
+        return rows.fillna({self.column: ""}) if "" in map(self._store_of, parts) else rows
 
     def write(self, rows: DataFrame, **notes) -> Self:
         """Make these rows the whole table."""
@@ -146,14 +190,13 @@ class StoreTable(Table):
 
     def _write_beside(self, kept: Sequence[str], rows: DataFrame, notes: dict) -> Self:
         version = self._next_version()
-        rows.write.partitionBy("store_id").parquet(f"{self.path}/{version}")
+        rows.write.partitionBy(self.column).parquet(f"{self.path}/{version}")
         names = files.list_names(self.spark, f"{self.path}/{version}")
-        written = [f"{version}/{name}" for name in names if name.startswith("store_id=")]
+        written = [f"{version}/{name}" for name in names if name.startswith(f"{self.column}=")]
         return self._commit(version, rows.schema, [*kept, *written], notes)
 
-    @staticmethod
-    def _store_of(part: str) -> str:
-        value = part.partition("/store_id=")[2]
+    def _store_of(self, part: str) -> str:
+        value = part.partition(f"/{self.column}=")[2]
         return "" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value)
 
 
@@ -190,7 +233,8 @@ class KeyedTable(Table):
         if not change_sets:
             return base
         changes = self._scan(manifest, change_sets)
-        few = manifest["notes"]["changed_rows"] <= BROADCAST_KEYS
+        notes = manifest["notes"]
+        few = notes["changed_rows"] <= BROADCAST_KEYS and notes.get("changed_bytes", 0) <= BROADCAST_KEY_BYTES
         unchanged = base.join(changes.select(*self.keys).hint("broadcast" if few else "merge"), self.keys, "left_anti")
         if len(change_sets) > 1:
             changes = latest_per_key(changes, self.keys, [VERSION])
@@ -210,16 +254,21 @@ class KeyedTable(Table):
         version = self._next_version()
         self._save(changes.to(schema).sortWithinPartitions(*self.keys), f"{self.path}/{version}")
         written = self._scan(before, [version]).drop(VERSION)
-        if n_rows := written.count():
-            notes = before["notes"] | {"changed_rows": before["notes"].get("changed_rows", 0) + n_rows}
+        key_bytes = f"sum(octet_length(concat_ws('', {listed(self.keys)})))"
+        added = written.selectExpr("count(*) AS changed_rows", f"{key_bytes} AS changed_bytes").first().asDict()
+        if added["changed_rows"]:
+            notes = before["notes"] | {name: before["notes"].get(name, 0) + more for name, more in added.items()}
             self._commit(version, schema, [*before["parts"], version], notes)
             if len(before["parts"]) > self.max_change_sets:
                 self.compact()
         return written
 
     def compact(self) -> Self:
-        """Fold all change sets into a new base."""
-        return self.write(self.read().sortWithinPartitions(*self.keys), **self.notes() | {"changed_rows": 0})
+        """Fold all change sets into a new base. Without any, nothing is written."""
+        if len(self.folders()) < 2:
+            return self
+        notes = self.notes() | {"changed_rows": 0, "changed_bytes": 0}
+        return self.write(self.read().sortWithinPartitions(*self.keys), **notes)
 
     def _outranking(self, rows: DataFrame, within: str) -> DataFrame:
         """The rows that no saved row equals or outranks. Replaced rows rank lower, so they need no removal."""

@@ -32,7 +32,7 @@ class LatestCounts:
             .agg(*named(standing=standing, n_reports="count(*)"))
             .select(*ROW_KEY, "standing.*", "n_reports")
         )
-        rejects = reports.where(f"NOT ({HAS_KEY})").writeStream.format("parquet")
+        rejects = first_deliveries(reports.where(f"NOT ({HAS_KEY})")).writeStream.format("parquet")
         return [
             each_batch(counts, f"{self.folder}/checkpoint", lambda changed, _: self.table.merge(changed)),
             rejects.options(path=self.rejected, checkpointLocation=f"{self.folder}/rejected_checkpoint"),

@@ -9,12 +9,15 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfcast.analysis.accuracy import forecast_errors
 from shelfcast.columns import ROW_KEY, recent_means
 from shelfcast.functions.names import named
 from shelfcast.functions.numbers import units
+from shelfcast.model.models import Models
+from shelfcast.model.recursive import recursive_forecast
 from shelfcast.operators.keys import covering
 from shelfcast.operators.reports import REPORT_ORDER, standing_reports
 from shelfcast.settings import Settings
@@ -98,12 +101,18 @@ class RecentMeans(StandingView):
         self.table = KeyedTable(spark, f"{folder}/means", ["id"])
 
     def update(self, latest: DataFrame, days: str) -> None:
-        """Recompute the batch's series. Their last days are no earlier than in the batch, which bounds the scan."""
-        starts = latest.groupBy("id").agg(*named(first_needed=f"max(d) - {self.settings.recent_reach - 1}L"))
-        earliest = starts.selectExpr("coalesce(min(first_needed), 0)").first()[0]
+        """Recompute the series whose last days the batch touches. Only those days of the standing reports are read."""
+        reach = self.settings.recent_reach
+        ends = latest.groupBy("id").agg(*named(last_day="max(d)"))
+        if self.table.exists():
+            known = ends.join(self.table.read().select("id", "next_day"), "id", "left")
+            touched = known.where(f"next_day IS NULL OR last_day >= next_day - {reach}L")
+            ends = touched.selectExpr("id", "greatest(last_day, next_day - 1) AS last_day")
+        starts = ends.selectExpr("id", "last_day", f"last_day - {reach - 1}L AS first_needed")
+        needed = starts.drop("id").distinct().selectExpr("explode(sequence(first_needed, last_day)) AS d")
         recent = (
             self.standing.read()
-            .where(f"d >= {earliest}")
+            .where(covering(needed, "d"))
             .join(starts, "id")
             .where("d >= first_needed")
             .selectExpr("id", "sales", "max(d) OVER (PARTITION BY id) + 1 AS next_day", "bigint(d) AS day")
@@ -113,3 +122,30 @@ class RecentMeans(StandingView):
             sales = f"if(next_day - day BETWEEN {shift} AND {shift + span - 1}, sales, NULL)"
             means[name] = f"if(count({sales}) = {span}, sum({sales}) / {span}, NULL)"
         self.table.merge(recent.groupBy("id", "next_day").agg(*named(**means)))
+
+
+class Reforecast(StandingView):
+    """The recursive forecast, in which reported sales take the place of the predictions that are fed back.
+
+    ``tail`` is a saved table of the modelling rows that the forecast starts from. The first view on a folder saves
+    the forecast without any report.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, tail: DataFrame, models: Models, settings: Settings):
+        super().__init__(spark, folder)
+        self.tail, self.models, self.settings = tail, models, settings
+        self.table = KeyedTable(spark, f"{folder}/forecast", ROW_KEY)
+        if not self.table.exists():
+            self.table.merge(self._forecast(tail))
+
+    def update(self, latest: DataFrame, days: str) -> None:
+        """Forecast the series anew that have a report in the horizon or within reach of it."""
+        in_reach = f"d BETWEEN {self.settings.last_day - self.settings.recent_reach + 1} AND {self.settings.end_day}"
+        touched = latest.where(in_reach).select("id")
+        reports = self.standing.read().where(in_reach).selectExpr(*ROW_KEY, "sales AS reported", "report_id")
+        rows = self.tail.join(touched, "id", "left_semi").join(reports, ROW_KEY, "left")
+        self.table.merge(self._forecast(rows.withColumn("sales", F.expr("if(report_id IS NULL, sales, reported)"))))
+
+    def _forecast(self, rows: DataFrame) -> DataFrame:
+        predictions = recursive_forecast(rows, self.models, self.settings, keep=["sales"])
+        return predictions.selectExpr(*ROW_KEY, self.settings.group, "int(sales) AS reported_sales", "prediction")

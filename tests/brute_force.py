@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import permutations
 
 import numpy as np
 
@@ -12,6 +13,15 @@ from shelfcast.columns import recent_means
 from shelfcast.settings import Settings
 
 
+def goes_left(node: dict, row: dict) -> bool:
+    value = row[node["feature"]]
+    if value is None:
+        return node["missing_left"]
+    if isinstance(value, str):
+        return value in (node["left_values"] or [])
+    return node["threshold"] is not None and value <= node["threshold"]
+
+
 def leaves(nodes: Sequence[dict], row: dict) -> list[dict]:
     """The leaf that a row reaches in each tree of its store, as far as it reaches one."""
     by_id = {node["node_id"]: node for node in nodes}
@@ -20,14 +30,7 @@ def leaves(nodes: Sequence[dict], row: dict) -> list[dict]:
         if node["store_id"] != row["store_id"] or node["node_depth"] > 0:
             continue
         while node is not None and node["feature"] is not None:
-            value = row[node["feature"]]
-            if value is None:
-                left = node["missing_left"]
-            elif isinstance(value, str):
-                left = value in (node["left_values"] or [])
-            else:
-                left = node["threshold"] is not None and value <= node["threshold"]
-            node = by_id.get(node["left_id" if left else "right_id"])
+            node = by_id.get(node["left_id" if goes_left(node, row) else "right_id"])
         reached += [node] if node else []
     return reached
 
@@ -49,7 +52,8 @@ def forecast(nodes: Sequence[dict], rows: Sequence[dict], settings: Settings) ->
             window = [sales.get((row["id"], row["d"] - shift - back)) for back in range(span)]
             means[name] = None if None in window else sum(window) / span
         key = row["id"], row["d"]
-        predictions[key] = sales[key] = math.exp(score(nodes, row | means))
+        predictions[key] = math.exp(score(nodes, row | means))
+        sales[key] = predictions[key] if row["sales"] is None else row["sales"]
     return predictions
 
 
@@ -71,6 +75,26 @@ def refit(nodes: Sequence[dict], rows: Sequence[dict], rate: float) -> dict[int,
     return {node["node_id"]: (node["n_rows"], node["leaf_value"]) for node in nodes if node["feature"] is None}
 
 
+def shapley_values(nodes: Sequence[dict], row: dict, base: str) -> dict[str, float]:
+    """Each input's mean effect over all orders in which the inputs could become known, and the score before any is."""
+    by_id = {node["node_id"]: node for node in nodes}
+
+    def value(node: dict | None, known: Sequence[str]) -> float:
+        if node is None or node["feature"] is None:
+            return (node and node["leaf_value"]) or 0
+        left = goes_left(node, row) if node["feature"] in known else node["left_share"]
+        return left * value(by_id.get(node["left_id"]), known) + (1 - left) * value(by_id.get(node["right_id"]), known)
+
+    def expected(known: Sequence[str]) -> float:
+        return sum(value(node, known) for node in nodes if node["node_depth"] == 0)
+
+    effects = defaultdict(list)
+    for order in permutations({node["feature"] for node in nodes} - {None}):
+        for at, name in enumerate(order):
+            effects[name].append(expected(order[: at + 1]) - expected(order[:at]))
+    return {name: np.mean(own) for name, own in effects.items()} | {base: expected([])}
+
+
 def deviance(actual: np.ndarray, predicted: np.ndarray, power: float = 1.1) -> float:
     """The mean Tweedie deviance."""
     low, high = 1 - power, 2 - power

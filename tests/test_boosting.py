@@ -13,6 +13,7 @@ from shelfcast.model.diagnostics import rmse_by_round
 from shelfcast.model.scoring import predict
 from shelfcast.model.training import ModelFolder, train_models
 from shelfcast.model.training_set import TrainingSet
+from shelfcast.model.tree import Tree
 from shelfcast.settings import Boosting
 from tests import brute_force
 from tests.compare import files_in
@@ -87,7 +88,7 @@ def test_one_leaf_takes_one_newton_step(spark, tmp_path):
 
 def test_leaves_are_newton_steps_over_the_rows_that_reach_them(spark, tmp_path):
     rows = planted_rows(spark)
-    folder = fit(rows, tmp_path, replace(SMALL, rounds=1, row_fraction=1.0, input_fraction=1.0, max_depth=5))
+    folder = fit(rows, tmp_path, replace(SMALL, rounds=1, row_fraction=1.0, input_fraction=1.0))
     nodes, sales = folder.trees.read().toArrow().to_pylist(), {}
     for row in rows.toArrow().to_pylist():
         sales.setdefault(brute_force.leaves(nodes, row)[0]["node_id"], []).append(row["sales"])
@@ -116,7 +117,8 @@ def test_the_model_does_not_depend_on_how_the_work_is_divided(spark, fitted, tmp
     monkeypatch.setattr(splits, "TASKS_PER_PART", 3)
     monkeypatch.setattr(boosting, "SETTLE_STEPS", 1)
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(boosting, "MAX_HELD_ROWS", 30)
+    monkeypatch.setattr(boosting, "MAX_HELD_BYTES", 30)
+    monkeypatch.setattr(splits, "SUBTRACTION_ROWS", 0)
     assert nodes_of(fit(planted_rows(spark).repartition(7), tmp_path)) == nodes_of(fitted)
 
 
@@ -126,10 +128,10 @@ def test_no_model_depends_on_another_stores_rows(spark, fitted, tmp_path):
 
 
 def test_a_restart_keeps_the_finished_stores(spark, fitted, tmp_path, monkeypatch, caplog):
-    def stop_at_the_second_store(rows, bins, stores, parameters):
-        if "small" in stores:
+    def stop_at_the_second_store(wave, *others):
+        if "small" in wave.owners:
             raise InterruptedError
-        return boosting.boost(rows, bins, stores, parameters)
+        return boosting.boost(wave, *others)
 
     monkeypatch.setattr(boosting, "STORES_PER_WAVE", 1)
     with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
@@ -147,3 +149,71 @@ def test_a_restart_keeps_the_finished_stores(spark, fitted, tmp_path, monkeypatc
 
 def test_without_training_rows_there_are_no_models(spark, tmp_path):
     assert nodes_of(fit(planted_rows(spark).where("sales < 0"), tmp_path)) == []
+
+
+def test_a_stop_in_the_middle_of_a_wave_loses_only_the_uncommitted_trees(spark, fitted, tmp_path, monkeypatch):
+    grown = []
+
+    def stop_at_the_third_tree(*arguments):
+        grown.append(len(grown) + 1)
+        if len(grown) == 3:
+            raise InterruptedError
+        return splits.grow_trees(*arguments)
+
+    monkeypatch.setattr(boosting, "grow_trees", stop_at_the_third_tree)
+    with pytest.raises(InterruptedError):
+        fit(planted_rows(spark), tmp_path, replace(SMALL, commit_every=2))
+    with pytest.raises(ValueError, match="has not finished"):
+        ModelFolder(spark, str(tmp_path)).models()
+    assert nodes_of(fit(planted_rows(spark), tmp_path, replace(SMALL, commit_every=2))) == nodes_of(fitted)
+    assert len(grown) == 4
+
+
+def test_a_partial_wave_keeps_all_cores_busy(spark):
+    rows = planted_rows(spark).repartitionByRange(4, "store_id", "d")
+    wave = TrainingSet(rows, INPUTS).of(["small"])
+    tasks = wave.map_chunks(lambda owner, chunk: {"n": [len(chunk)]}, "n bigint").selectExpr("spark_partition_id()")
+    assert tasks.distinct().count() == spark.sparkContext.defaultParallelism
+
+
+def test_every_one_of_many_items_has_a_code_and_can_be_told_apart(spark, tmp_path):
+    sales = "if(id % 300 >= 200 AND id % 3 = 0, 9D, 1D) AS sales"
+    rows = spark.range(6000).selectExpr("printf('item %03d', id % 300) id", "int(id) d", "'s' store_id", sales)
+    rows, folder = rows.selectExpr("*", "id AS item_id"), ModelFolder(spark, str(tmp_path))
+    settings = Boosting(rounds=4, learning_rate=0.6, max_leaves=3, min_leaf_rows=5)
+    scored = predict(rows, train_models(TrainingSet(rows, ["item_id"]), settings, folder))
+    assert scored.where("(sales = 9) != (prediction > 4)").select("id").distinct().count() <= 2
+    assert sorted(folder.codes.read().collect()) == [("item_id", f"item {code:03d}", code) for code in range(300)]
+
+
+def test_a_staircase_takes_all_the_depth_that_the_leaves_allow(spark, tmp_path):
+    rows = spark.range(600).selectExpr("'a' id", "int(id) d", "'s' store_id", "double(id % 6) x")
+    rows = rows.selectExpr("*", "pow(3, x - 5) AS sales")
+    settings = Boosting(rounds=1, max_leaves=6, min_leaf_rows=5, row_fraction=1.0)
+    trees = train_models(TrainingSet(rows, ["x"]), settings, ModelFolder(spark, str(tmp_path))).trees
+    inner = trees.where("feature IS NOT NULL").select("split_no", "node_depth", "threshold", "n_sampled")
+    assert sorted(inner.collect()) == [(step + 1, step, 4 - step, 600 - 100 * step) for step in range(5)]
+
+
+@settings(deadline=None, database=None)
+@given(seed=st.integers(0, 10_000), max_leaves=st.integers(1, 20))
+def test_searching_level_by_level_gives_the_tree_of_splitting_the_best_leaf_each_time(seed, max_leaves):
+    def gain(place):
+        return max(0.0, np.random.default_rng([seed, place]).uniform(-0.2, 1))
+
+    # A node is known by its place in the full binary tree.
+    leaves, expected = [1], []
+    while len(leaves) < max_leaves and gain(best := max(leaves, key=gain)) > 0:
+        leaves = [*(leaf for leaf in leaves if leaf != best), 2 * best, 2 * best + 1]
+        expected.append(gain(best))
+
+    tree, places, searched, depth = Tree.stump(), [1], [0], 0
+    while len(searched):
+        blank = {"input": 0, "goes_right": b"", "sums": np.zeros(3), "left_sums": np.zeros(3)}
+        tree, _ = tree.with_splits([blank | {"node": n, "gain": gain(places[n])} for n in searched], max_leaves)
+        parents = sorted(np.flatnonzero(tree.nodes["gain"]), key=lambda node: tree.nodes["left"][node])
+        places, depth = [1], depth + 1
+        for parent in parents:
+            places += [2 * places[parent], 2 * places[parent] + 1]
+        searched = tree.open_leaves(depth, max_leaves)
+    assert tree.nodes["gain"][parents].tolist() == expected

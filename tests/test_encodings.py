@@ -42,3 +42,13 @@ def test_codes_follow_byte_order_across_many_tasks(spark, fixed_partitions):
     expected = {word: code for code, word in enumerate(sorted(words, key=str.encode))}
     assert len(codes) == 2 * len(words)
     assert all(row.code == expected[row.category] for row in codes)
+
+
+def test_a_small_deviation_of_large_counts_is_not_lost(make_inputs):
+    large = make_inputs(
+        sales_wide=shop.sales([("a", "x", [10_000_000, 10_000_001] * 2 + [0])]),
+        weekly_prices=shop.prices([("a", "x", 0, 1.0)]),
+        day_calendar=shop.calendar(7),
+    ).panel(Settings(last_day=5, horizon=1, base_shift=1))
+    assert series_encodings(large).selectExpr(*unpacked_encodings()).first().enc_item_id_std == math.sqrt(1 / 3)
+    assert point_in_time_encodings(large).where("d = 5").first().enc_store_id_std == math.sqrt(1 / 3)

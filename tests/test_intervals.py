@@ -30,6 +30,15 @@ def test_a_store_without_earlier_errors_keeps_its_rows_and_gets_no_bounds(spark)
     assert found.select("lower", "upper").collect() == [(None, None)] * 9
 
 
+def test_a_store_with_few_errors_borrows_those_of_the_chain(spark):
+    def renamed(rows):
+        return rows.selectExpr("* EXCEPT (store_id)", "'small' AS store_id")
+
+    earlier = noisy_forecast(spark, 2).unionByName(renamed(noisy_forecast(spark, 3, n=6)))
+    found = with_intervals(renamed(noisy_forecast(spark, 1)), earlier, 0.9, 1.1)
+    assert found.selectExpr("avg(int(sales BETWEEN lower AND upper))").first()[0] == pytest.approx(0.9, abs=0.02)
+
+
 def test_the_job_puts_bounds_around_the_recursive_forecast(spark, shop_dir):
     found = forecasts.forecast_intervals(spark, shop_dir, shop.SETTINGS).toArrow()
     plain = forecasts.recursive_forecast(spark, shop_dir, settings=shop.SETTINGS)

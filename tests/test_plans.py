@@ -5,10 +5,12 @@ import re
 import pytest
 
 from shelfcast.model.models import Models
+from shelfcast.operators import reshape
 from shelfcast.operators.reshape import pack_days, spread_series
 from shelfcast.plans.features import feature_table
 from shelfcast.plans.forecast import forecast
 from shelfcast.sources.inputs import ParquetInputs
+from tests import shop
 
 
 @pytest.fixture
@@ -60,3 +62,19 @@ def test_a_store_with_most_of_the_series_is_spread_evenly(spark):
     series = spark.range(9000).selectExpr("string(id) AS id", "if(id % 3 > 0, 'hot', string(id % 30)) AS store_id")
     sizes = spread_series(series, 12_000_000).selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert max(row["count"] for row in sizes.collect()) < 1.5 * 9000 / 12
+
+
+def test_one_enormous_count_sends_only_its_own_series_through_a_sort(make_inputs, plan_of):
+    inputs = make_inputs(
+        sales_wide=shop.sales([("s", "usual", [1, 2] * 70), ("s", "barcode", [2_000_000_000] * 140)]),
+        weekly_prices=shop.prices([("s", item, 0, 1.0) for item in ("usual", "barcode")]),
+        day_calendar=shop.calendar(147),
+    )
+    table = feature_table(inputs.panel(shop.SETTINGS))
+    assert "past_totals" in plan_of(table) and "Window" in plan_of(table)
+    assert sorted(table.where("d = 147").select("rolling_mean_30").collect()) == [(1.5,), (2e9,)]
+
+
+def test_unpivoting_is_spread_by_the_long_rows_that_it_makes(spark, shop_dir, monkeypatch):
+    monkeypatch.setattr(reshape, "ROWS_PER_TASK", 140)
+    assert reshape.unpivot_days(ParquetInputs(spark, shop_dir).sales(), 1, 140).rdd.getNumPartitions() == 17

@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -6,9 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfcast.jobs import forecasts
 from shelfcast.jobs import models as jobs
 from shelfcast.model import refit
 from shelfcast.model.diagnostics import damage_report
+from shelfcast.model.explain import BASE, shapley_values
 from shelfcast.model.forest import Forest
 from shelfcast.model.models import BROADCAST_BYTES, Models
 from shelfcast.model.recursive import recursive_forecast
@@ -78,7 +81,7 @@ def test_a_model_that_needs_a_missing_input_is_refused(spark, shop_features):
         predict(shop_features.drop("sell_price"), models_of(spark))
 
 
-def test_the_damage_report_names_each_kind_of_damage_and_the_rows_it_affects(spark):
+def test_the_damage_report_names_each_kind_of_damage_and_the_rows_it_affects(spark, caplog):
     # A made-up model that is damaged on purpose.
     nodes = [
         (1, "s", 1, 0, "x", 1.0, None, False, 2, 99, None),
@@ -89,6 +92,7 @@ def test_the_damage_report_names_each_kind_of_damage_and_the_rows_it_affects(spa
     rows = spark.createDataFrame([("s", 0.0), ("s", 2.0), ("s", None), ("bare", 1.0)], "store_id string, x double")
     found = damage_report(rows, models_of(spark, nodes))
     assert sorted(found.collect()) == [("bare", 0, 0, 0, 0, 1, 0), ("s", 4, 1, 1, 1, 3, 2)]
+    assert "2 nodes lack" in caplog.text
 
 
 def test_saved_models_come_back_unchanged_and_one_by_one(spark, tmp_path):
@@ -120,7 +124,7 @@ def assert_refitted(leaves, expected):
 def test_refitting_corrects_the_leaves_tree_by_tree(spark, shop_dir, tmp_path, refitted):
     found = jobs.refit_leaf_values(spark, shop_dir, str(tmp_path), shop.SETTINGS)
     assert_refitted(found.select("node_id", "n_rows", "new_value").collect(), refitted)
-    saved = Models.load(spark, str(tmp_path / "trees")).trees
+    saved = Models.load(spark, str(tmp_path / "models" / "trees")).trees
     assert sorted(saved.drop("leaf_value").collect()) == sorted(models_of(spark).trees.drop("leaf_value").collect())
 
 
@@ -129,3 +133,53 @@ def test_refitting_in_several_scans_gives_the_same_leaves(spark, shop_features,
     monkeypatch.setattr(refit, "LEAVES_PER_SCAN", 25)
     nodes = refit.refit_leaves(shop_features.where("sales >= 0"), models_of(spark), FULL_BOOSTING)
     assert_refitted(nodes.where("feature IS NULL").select("node_id", "n_rows", "leaf_value").collect(), refitted)
+
+
+def test_a_model_too_large_to_broadcast_predicts_the_same_without_a_shuffle_by_store(spark, capsys):
+    # 170 full trees of 4,095 nodes, in which the children of place p are 2p and 2p + 1.
+    nodes = spark.range(170 * 4096).selectExpr("id AS node_id", "id % 4096 AS place", "id % 4096 < 2048 AS splits")
+    trees = nodes.where("place > 0").selectExpr(
+        "node_id",
+        "'all' AS store_id",
+        "int(node_id DIV 4096) AS tree_no",
+        "length(bin(place)) - 1 AS node_depth",
+        "if(splits, if(node_id % 3 = 0, 'x', 'y'), NULL) AS feature",
+        "if(splits, double(pmod(hash(node_id), 100)), NULL) AS threshold",
+        "cast(NULL AS array<string>) AS left_values",
+        "false AS missing_left",
+        "if(splits, node_id + place, NULL) AS left_id",
+        "if(splits, node_id + place + 1, NULL) AS right_id",
+        "if(splits, NULL, sin(node_id) / 20) AS leaf_value",
+    )
+    rows = spark.range(4000).selectExpr("id", "'all' AS store_id", "id % 100 AS x", "id % 97 AS y")
+    sharded = predict(rows, Models(trees, rows_per_shard=2000), ["id"])
+    sharded.explain()
+    assert [re.sub(r"#\w+", "", keys) for keys in re.findall(r"partitioning\((.*?), \d", capsys.readouterr().out)] == [
+        "_owner, shard"
+    ]
+    assert sorted(sharded.collect()) == sorted(predict(rows, Models(trees, broadcast_bytes=1 << 30), ["id"]).collect())
+
+
+@settings(deadline=None, database=None, max_examples=50)
+@given(seed=st.integers(0, 10_000), damage=st.sampled_from([0, 0.1]))
+def test_shapley_values_are_those_of_trying_every_order_of_the_inputs(seed, damage):
+    random = np.random.default_rng(seed)
+    nodes = shop.random_trees(["s"], {"x": 3, "y": 3, "z": 3}, {"word": ["a", "b"]}, seed, n_trees=2)
+    for node in nodes:
+        node["left_share"] = random.choice([0, 1, random.random(), random.random()])
+        node |= {name: None for name in ("feature", "left_id", "leaf_value") if random.random() < damage}
+    row = {"word": random.choice([None, "a", "c"])} | {name: random.choice([None, 0.5, 2.0]) for name in "xyz"}
+    forest = Forest(shop.table(schemas.TREES | {"left_share": "double"}, nodes))
+    batch = shop.table({"word": "string"} | dict.fromkeys("xyz", "double"), [row]).to_batches()[0]
+    found = dict(zip([*forest.inputs, BASE], shapley_values(forest, forest.matrix(batch))[0]))
+    assert found == pytest.approx(brute_force.shapley_values(nodes, row, BASE), abs=1e-12)
+
+
+def test_factors_multiply_to_the_forecast_and_start_from_the_mean_past_score(spark, shop_dir, shop_features):
+    factors = forecasts.explain_forecast(spark, shop_dir, shop.SETTINGS).toArrow().to_pandas()
+    rows = shop_features.toArrow().to_pylist()
+    products = factors.groupby(["id", "d"]).factor.prod().to_dict()
+    assert products == pytest.approx(brute_force.forecast(NODES, rows, shop.SETTINGS))
+    past = shop_features.where("store_id = 'north' AND sales >= 0").toArrow().to_pylist()
+    base = factors[(factors.store_id == "north") & (factors.feature == BASE)].factor
+    np.testing.assert_allclose(base, np.exp(np.mean([brute_force.score(NODES, row) for row in past])))

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from shelfcast.session import RUNTIME_SETTINGS, tune
+from shelfcast.session import PARTITIONS, RUNTIME_SETTINGS, tune
 from shelfcast.sources.scratch import shared_root
 
 
@@ -20,3 +20,10 @@ def test_a_cluster_must_name_its_shared_folder():
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(session)
+
+
+def test_shuffles_follow_each_jobs_input_unless_the_user_has_sized_them(spark):
+    session = spark.newSession()
+    assert tune(session, 1 << 40).conf.get(PARTITIONS) == "3"
+    session.conf.unset(PARTITIONS)
+    assert [tune(session, size).conf.get(PARTITIONS) for size in (1 << 40, 0)] == ["32768", "4"]

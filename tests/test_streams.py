@@ -1,16 +1,19 @@
 """The streams give their batch result through late reports, corrections, redeliveries and a failed batch."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfcast.jobs import streams_sql
+from shelfcast.jobs import streams, streams_sql
 from shelfcast.settings import DEFAULTS
 from shelfcast.sources import files
+from shelfcast.streaming import corrections
 from shelfcast.streaming.arrivals import EnrichedReports, LatestCounts, ReportDelays
 from shelfcast.streaming.corrections import ForecastErrors, RecentMeans, StoreDayTotals
 from shelfcast.streaming.inbox import catch_up, read_inbox
-from tests import shop
-from tests.compare import assert_same_rows, run_sql
+from tests import brute_force, shop
+from tests.compare import assert_same_rows, files_in, run_sql
 
 WEEK_OF_TEA = [(d, "north", "tea", d, d % 4, d + 1) for d in range(10, 17)]
 DELIVERIES = [
@@ -74,3 +77,32 @@ def test_a_correction_to_null_takes_a_comparison_back(spark, tmp_path):
     assert sorted(view.table.read().collect()) == [("forecast store", 3, 1, 5, 3, 2, 2), ("north", 12, 1, 0, 1, 1, 1)]
     deliver(spark, view, tmp_path / "inbox", 1)
     assert view.table.read().collect() == [("north", 12, 1, -2, 1, 3, 3)]
+
+
+def test_a_job_that_is_started_again_reads_no_new_batch_and_adds_no_reject(spark, make_inputs, tmp_path):
+    inputs = make_inputs(sales_reports=shop.reports(DELIVERIES[0] * 2 + DELIVERIES[1]))
+    first = streams.stream_sales_ingest(spark, inputs.folder, str(tmp_path), deliveries=2).toArrow()
+    before = [files_in(tmp_path / name) for name in ("inbox", "counts", "rejected", "checkpoint/offsets")]
+    assert_same_rows(streams.stream_sales_ingest(spark, inputs.folder, str(tmp_path), deliveries=3), first)
+    assert [files_in(tmp_path / name) for name in ("inbox", "counts", "rejected", "checkpoint/offsets")] == before
+    assert sorted(row.report_id for row in spark.read.parquet(str(tmp_path / "rejected")).collect()) == [21, 22]
+
+
+def test_an_old_recount_makes_the_recent_means_read_no_old_days(spark, tmp_path, monkeypatch):
+    view, conditions = RecentMeans(spark, str(tmp_path), shop.SETTINGS), []
+    view.apply(spark.createDataFrame(shop.reports([(1, "north", "tea", 500, 1, 501), (2, "north", "jam", 500, 1, 501)])))
+    covering = corrections.covering
+    monkeypatch.setattr(corrections, "covering", lambda *days: conditions.append(covering(*days)) or conditions[-1])
+    view.apply(spark.createDataFrame(shop.reports([(3, "north", "tea", 20, 1, 502), (4, "north", "jam", 501, 1, 502)])))
+    assert sorted(map(int, re.findall(r"\d+", conditions[-1]))) == list(range(493, 502))
+
+
+def test_reported_sales_replace_the_predictions_that_are_fed_back(spark, shop_dir, shop_features, tmp_path):
+    tables, rows = shop.chain(), shop_features.toArrow().to_pylist()
+    in_order = sorted(tables["sales_reports"].to_pylist(), key=lambda report: (report["reported_at"], report["report_id"]))
+    standing = {(report["id"], report["d"]): report["sales"] for report in in_order}
+    reported = [row | {"sales": standing.get((row["id"], row["d"]), row["sales"])} for row in rows]
+    plain, expected = (brute_force.forecast(tables["store_trees"].to_pylist(), own, shop.SETTINGS) for own in (rows, reported))
+    found = streams.stream_reforecast(spark, shop_dir, str(tmp_path), shop.SETTINGS, deliveries=2).collect()
+    assert {(row.id, row.d): row.prediction for row in found} == pytest.approx(expected) != plain
+    assert all(row.reported_sales == standing.get((row.id, row.d)) for row in found)

@@ -1,18 +1,27 @@
 """The jobs that train models, on a small chain with a pattern to learn."""
 
+import inspect
+from collections import Counter
 from dataclasses import asdict, replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfcast.jobs import training
+from shelfcast.cli import JOBS
+from shelfcast.columns import PRODUCT
+from shelfcast.jobs import forecasts, training
 from shelfcast.model.training import ModelFolder
+from shelfcast.operators.categories import category_codes
 from shelfcast.plans.run import run_forecast
+from shelfcast.settings import FULL_BOOSTING
+from shelfcast.sources import schemas
 from shelfcast.sources.inputs import ParquetInputs
 from shelfcast.sources.tables import Table
 from tests import brute_force, shop
-from tests.compare import files_in
+from tests.compare import assert_same_rows, files_in
+
+TWO_TREES = replace(shop.BOOSTING, rounds=2)
 
 
 @pytest.fixture(scope="module")
@@ -22,8 +31,8 @@ def labelled(shop_features):
 
 @pytest.fixture
 def run(spark, shop_dir, tmp_path):
-    def run_job(job, data_dir=shop_dir, out_dir=tmp_path, boosting=shop.BOOSTING):
-        rows = job(spark, data_dir, str(out_dir), shop.SETTINGS, boosting).toArrow().to_pandas()
+    def run_job(job, data_dir=shop_dir, out_dir=tmp_path, boosting=shop.BOOSTING, settings=shop.SETTINGS, **options):
+        rows = job(spark, data_dir, str(out_dir), settings, boosting, **options).toArrow().to_pandas()
         return rows.sort_values(list(rows.columns[:2]), ignore_index=True)
 
     return run_job
@@ -46,15 +55,15 @@ def assert_totals_follow_recent_sales(totals, labelled):
     assert totals[recent.index].rank().corr(recent.rank()) > 0.75
 
 
-def test_store_models_fit_the_validation_days(spark, run, labelled, tmp_path):
+def test_store_models_fit_the_validation_days(spark, run, labelled, shop_panel, tmp_path):
     scored = run(training.train_store_models)
     assert keys(scored) == keys(labelled[labelled.d > 133])
     assert_beats_the_store_means(scored, labelled)
     folder = ModelFolder(spark, str(tmp_path / "models"))
     assert folder.trees.stores() == set(shop.STORES)
-    assert folder.trees.notes() == {"inputs": list(labelled.columns[5:]), "boosting": asdict(shop.BOOSTING)}
-    items = folder.bins.read().where("store_id = '007' AND feature = 'item_id'").first().categories
-    assert items == sorted(shop.ITEM_LEVELS)
+    made_with = {"boosting": asdict(shop.BOOSTING), "settings": asdict(shop.SETTINGS)}
+    assert folder.trees.has_notes(inputs=list(labelled.columns[5:]), **made_with)
+    assert_same_rows(folder.codes.read(), category_codes(shop_panel, PRODUCT).drop("n_rows"))
 
 
 def test_a_holdout_backtest_is_accurate_and_blind_to_the_held_out_days(spark, run, labelled, make_inputs, tmp_path):
@@ -95,7 +104,7 @@ def test_continued_models_keep_their_trees_and_improve(spark, run, labelled, sho
     for _, own in scored.groupby("store_id"):
         assert brute_force.deviance(own.sales, own.prediction) < brute_force.deviance(own.sales, own.old_prediction)
 
-    extended = ModelFolder(spark, str(tmp_path / "models")).trees.read().toArrow().to_pylist()
+    extended = ModelFolder(spark, str(tmp_path / "models")).trees.read().select(*schemas.TREES).toArrow().to_pylist()
     assert all(node in extended for node in stored)
     assert len({node["node_id"] for node in extended}) == len(extended)
     assert {node["tree_no"] for node in extended if node["store_id"] == "north"} == set(range(1, 8))
@@ -155,3 +164,84 @@ def test_a_custom_block_reaches_the_models_and_the_forecast(spark, shop_dir, tmp
     wide = run_forecast(ParquetInputs(spark, shop_dir), str(tmp_path), shop.SETTINGS, boosting, {"hint": planted_level})
     assert "planted_level" in ModelFolder(spark, str(tmp_path / "models")).models().inputs
     assert wide.where("f1 > 0").count() == 11
+
+
+def saved_nodes(spark, folder):
+    return ModelFolder(spark, str(folder / "models")).trees.read().toArrow().to_pylist()
+
+
+def by_key(rows, column="prediction"):
+    known = rows.dropna(subset=column)
+    return dict(zip(zip(known.id, known.d), known[column]))
+
+
+def test_every_job_defaults_to_the_full_settings():
+    parameters = [inspect.signature(job).parameters for job in JOBS.values()]
+    assert {own["boosting"].default for own in parameters if "boosting" in own} == {FULL_BOOSTING}
+
+
+def test_models_of_two_stores_with_a_block_are_handed_to_a_second_job(spark, run, shop_dir, shop_features, tmp_path):
+    # The block has no rows on one of the last days, whose sales the recent means need all the same.
+    blocks = {"parity": lambda base: base.where("d != 138").selectExpr("id", "d", "d % 2 AS parity")}
+    run(training.train_store_models, boosting=TWO_TREES, blocks=blocks, stores=["north", "007"])
+    before, options = files_in(tmp_path), {"settings": shop.SETTINGS, "model_dir": str(tmp_path / "models")}
+    found = forecasts.recursive_forecast(spark, shop_dir, blocks=blocks, **options).toArrow().to_pandas()
+    rows = shop_features.selectExpr("*", "d % 2 AS parity").toArrow().to_pylist()
+    assert by_key(found) == pytest.approx(brute_force.forecast(saved_nodes(spark, tmp_path), rows, shop.SETTINGS))
+    assert set(found.store_id) == {"north", "007"} and files_in(tmp_path) == before
+    with pytest.raises(ValueError, match="parity"):
+        forecasts.recursive_forecast(spark, shop_dir, **options)
+
+
+def test_trained_and_refitted_folders_each_give_their_own_forecast(spark, run, shop_features, tmp_path):
+    found, rows = run(training.forecast_from_model_folder, boosting=TWO_TREES), shop_features.toArrow().to_pylist()
+    for name in ("trained", "refitted"):
+        expected = brute_force.forecast(saved_nodes(spark, tmp_path / name), rows, shop.SETTINGS)
+        assert by_key(found, f"{name}_prediction") == pytest.approx(expected)
+
+
+def test_only_the_chosen_stores_get_new_models(spark, run, labelled, tmp_path):
+    scored = run(training.retrain_chosen_stores)
+    assert keys(scored) == keys(labelled[labelled.d > 133])
+    assert set(scored[scored.retrained].store_id) == {"north", "Zürich a/b=50%"}
+    assert set(scored[scored.old_prediction.isna()].store_id) == {"Zürich a/b=50%"}
+    assert ((scored.prediction == scored.old_prediction) == ~scored.retrained).all()
+    assert_beats_the_store_means(scored[scored.retrained], labelled)
+    nodes = saved_nodes(spark, tmp_path)
+    assert len({node["node_id"] for node in nodes}) == len(nodes) and "closed" in {node["store_id"] for node in nodes}
+
+
+def test_listed_nodes_account_for_their_rows_sums_and_gains(run, shop_features):
+    listed = pa.Table.from_pandas(run(training.grow_leafwise_trees, boosting=TWO_TREES)).to_pylist()
+    rows = shop_features.where("sales >= 0").toArrow().to_pylist()
+    reached = Counter(leaf["node_id"] for row in rows for leaf in brute_force.leaves(listed, row))
+    by_id = {node["node_id"]: node for node in listed}
+    for node in listed:
+        if node["feature"] is None:
+            assert node["n_rows"] == reached[node["node_id"]] >= node["n_sampled"] >= 10
+            assert node["leaf_value"] == pytest.approx(-0.6 * node["sum_g"] / node["sum_h"])
+            continue
+        children = [by_id[node["left_id"]], by_id[node["right_id"]]]
+        for name in ("n_rows", "n_sampled", "sum_g", "sum_h"):
+            assert node[name] == sum(child[name] for child in children)
+        merits = [own["sum_g"] ** 2 / own["sum_h"] for own in (*children, node)]
+        assert 0 < node["gain"] == pytest.approx(merits[0] + merits[1] - merits[2])
+
+
+def test_revenue_is_forecast_with_a_model_per_department(spark, run, shop_features, tmp_path):
+    found = run(training.forecast_other_target, settings=replace(shop.SETTINGS, target="revenue", group="dept_id"))
+    rows = shop_features.selectExpr("*", "sales * sell_price AS revenue").toArrow().to_pandas().sort_values(["id", "d"])
+    lagged, known = rows.groupby("id").revenue.shift(7), rows.revenue.where(rows.d <= 133)
+    expected = {
+        "revenue_lag_7": lagged,
+        "rolling_mean_30": lagged.groupby(rows.id).transform(lambda own: own.rolling(30).mean()),
+        "enc_store_id_mean": known.groupby([rows.dept_id, rows.store_id]).transform("mean"),
+        "enc_item_id_mean": known.groupby([rows.dept_id, rows.item_id]).transform("mean"),
+    }
+    assert keys(found) == keys(rows[rows.d > 140])
+    for name, values in expected.items():
+        np.testing.assert_allclose(found[name], values[rows.d > 140], err_msg=name)
+    recent = rows.assign(sales=rows.revenue).dropna(subset="sales")
+    assert_totals_follow_recent_sales(found.groupby("id").prediction.sum(), recent)
+    trees = ModelFolder(spark, str(tmp_path / "models")).trees
+    assert trees.stores() == {"dept0", "dept1"} and not {"sales", "revenue"} & set(trees.notes()["inputs"])

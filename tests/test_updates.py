@@ -1,12 +1,17 @@
+from dataclasses import replace
+from datetime import date
+
 import pyarrow as pa
-import pytest
+import pyarrow.compute as pc
 
 from shelfcast.columns import ROW_KEY, window_names
 from shelfcast.jobs import forecasts, updates
 from shelfcast.plans import run as run_plan
 from shelfcast.plans.features import feature_table, inference_tail, select_labelled, window_table
-from shelfcast.plans.run import FeatureRun
+from shelfcast.plans.forecast import read_forecast_file
+from shelfcast.plans.run import FeatureRun, run_forecast
 from shelfcast.sources import schemas
+from shelfcast.sources.csv import CsvTable
 from shelfcast.sources.inputs import ParquetInputs
 from shelfcast.sources.tables import KeyedTable, StoreTable, Table
 from tests import shop
@@ -30,9 +35,12 @@ def recounted_sales(last_day: int, stores=None) -> pa.Table:
 def test_a_refreshed_table_equals_a_full_rebuild_however_often_it_is_refreshed(spark, shop_dir, make_inputs, tmp_path):
     rebuilt = make_inputs(**shop.chain() | {"sales_wide": recounted_sales(147)}).panel(NEXT_CYCLE)
     expected = select_labelled(window_table(rebuilt), [*ROW_KEY, "sales", *window_names(NEXT_CYCLE)]).toArrow()
+    written = []
     for _ in range(2):
         touched = updates.refresh_window_features(spark, shop_dir, str(tmp_path), shop.SETTINGS)
         assert_same_rows(KeyedTable(spark, str(tmp_path / "window_features"), ROW_KEY).read(), expected)
+        written.append(files_in(tmp_path))
+    assert written[0] == written[1]
     days = sorted(row.d for row in touched.where("id = 'tea_north'").collect())
     assert days == [*range(30, 31 + shop.SETTINGS.reach), *range(141, 155)]
 
@@ -72,8 +80,8 @@ def test_an_older_upload_never_replaces_a_newer_one(spark, make_inputs, tmp_path
 
 
 def test_a_restart_builds_only_what_is_missing(spark, shop_dir, shop_features, tmp_path, monkeypatch):
-    def restarted(data_dir=shop_dir, settings=shop.SETTINGS):
-        return FeatureRun(ParquetInputs(spark, data_dir), str(tmp_path), settings)
+    def restarted(settings=shop.SETTINGS):
+        return FeatureRun(ParquetInputs(spark, shop_dir), str(tmp_path), settings)
 
     monkeypatch.setattr(run_plan, "STORES_PER_COMMIT", 2)
     first = restarted()
@@ -89,7 +97,59 @@ def test_a_restart_builds_only_what_is_missing(spark, shop_dir, shop_features, t
     finished = files_in(tmp_path)
     assert stopped.items() <= finished.items()
 
-    assert restarted(data_dir="no inputs are needed any more").finish("features") == []
+    assert restarted().finish("tail") == []
     assert files_in(tmp_path) == finished
-    with pytest.raises(ValueError, match="other settings"):
-        restarted(settings=NEXT_CYCLE).finish("features")
+    later = restarted(settings=NEXT_CYCLE)
+    assert later.finish("features") == later.stores
+    assert_same_rows(later.table("features").read(), feature_table(later.panel))
+
+
+def test_a_run_after_a_rebuild_equals_a_fresh_run_on_the_recounted_sales(spark, shop_dir, make_inputs, tmp_path):
+    def run(inputs, folder):
+        return run_forecast(inputs, str(tmp_path / folder), shop.SETTINGS, replace(shop.BOOSTING, rounds=1)).toArrow()
+
+    run(ParquetInputs(spark, shop_dir), "out")
+    updates.rebuild_one_store(spark, shop_dir, str(tmp_path / "out"), shop.SETTINGS, store="007")
+    after = run(ParquetInputs(spark, shop_dir), "out")
+    assert_same_rows(after, run(make_inputs(**shop.chain() | {"sales_wide": recounted_sales(140, ["007"])}), "fresh"))
+    for stage in ("tail", "models/trees", "predictions"):
+        versions = StoreTable(spark, str(tmp_path / "out" / stage)).versions()
+        assert versions["007"] != versions["north"] == versions["Zürich a/b=50%"]
+
+
+def test_rebuilding_a_store_reads_no_other_stores_rows(spark, shop_dir, make_inputs, tmp_path):
+    FeatureRun(ParquetInputs(spark, shop_dir), str(tmp_path), shop.SETTINGS).finish("features")
+    # Another store's prices are made to contradict each other, which would fail any job that read them.
+    prices = pa.concat_tables([shop.chain()["weekly_prices"], shop.prices([("007", "tea", 1, 99.0)])])
+    damaged = make_inputs(**shop.chain() | {"weekly_prices": prices})
+    assert updates.rebuild_one_store(spark, damaged.folder, str(tmp_path), shop.SETTINGS, store="north").count() == 14
+
+
+def test_an_update_redoes_just_the_stores_whose_inputs_or_models_changed(spark, make_inputs, tmp_path):
+    tables = shop.chain()
+
+    def redone(**changes):
+        tables.update(changes)
+        found = updates.update_forecast(spark, make_inputs(**tables).folder, str(tmp_path), shop.SETTINGS)
+        return {row.store_id for row in found.where("redone").collect()}
+
+    assert redone() == {"north", "007"}
+    finished, wide = files_in(tmp_path), tables["sales_wide"]
+    assert redone(sales_wide=pa.concat_tables([wide[3:], wide])) == set() and files_in(tmp_path) == finished
+    new_price = pa.concat_tables([tables["weekly_prices"], shop.prices([("007", "other", 1, 2.0)])])
+    assert redone(weekly_prices=new_price) == {"007"}
+    fewer_trees = tables["store_trees"].filter((pc.field("store_id") != "north") | (pc.field("tree_no") > 1))
+    assert redone(store_trees=fewer_trees) == {"north"}
+    assert redone(day_calendar=shop.calendar(168, date(2011, 12, 25))) == {"north", "007"}
+    fresh = forecasts.forecast_from_stored_models(spark, make_inputs(**tables).folder, settings=shop.SETTINGS)
+    assert_same_rows(read_forecast_file(CsvTable(spark, str(tmp_path / "forecast"))), fresh)
+
+
+def test_a_compacted_history_is_one_base_that_old_reports_cannot_change(spark, shop_dir, tmp_path):
+    merged = updates.upsert_sales_history(spark, shop_dir, str(tmp_path), shop.SETTINGS).toArrow()
+    history = Table(spark, str(tmp_path / "sales_history"))
+    assert len(history.folders()) > 2
+    assert_same_rows(updates.compact_sales_history(spark, shop_dir, str(tmp_path), shop.SETTINGS, 1), merged)
+    (base,) = history.folders()
+    updates.compact_sales_history(spark, shop_dir, str(tmp_path), shop.SETTINGS, 1)
+    assert history.folders() == [base]
