@@ -11,7 +11,7 @@ ROUNDING = 1e-14
 
 
 def capped_targets(weights: Sequence[float], ceilings: Sequence[int], budget: int) -> list[float]:
-    """Shares of the budget by weight. What a ceiling cuts off is shared among the others, as far as they can take it."""
+    """Shares of the budget by weight. What a ceiling cuts off goes to the others, as far as they can take it."""
     targets = [0.0] * len(weights)
     positive = {at: Fraction(weight) for at, weight in enumerate(weights) if weight > 0}
     left, weight_left = Fraction(budget), sum(positive.values())

@@ -52,9 +52,8 @@ def crowd_links(members: DataFrame, threshold: Fraction) -> DataFrame:
 
     partners = "explode(sequence(0, outer_blocks + if(slack < 0, inner_blocks, 0) - 1))"
     paired = extend(described.where("outer_blocks > 0"), partner=partners)
-    tiles = paired.selectExpr(
-        "crowd", "least(block, partner) low", "greatest(block, partner) high", "block", "node", "weight", "slack", "difference"
-    )
+    corners = named(low="least(block, partner)", high="greatest(block, partner)")
+    tiles = paired.select("crowd", *corners, "block", "node", "weight", "slack", "difference")
     layout = "node bigint, n_links bigint, peer bigint"
     return inner.unionByName(map_groups(tiles, ["crowd", "low", "high"], partial(_compare_tile, cost=cost), layout))
 

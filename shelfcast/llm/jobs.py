@@ -69,7 +69,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Archive all pages, and account for each by what is read back. Without an output folder the archives aren't kept."""
+    """Archive all pages, and account for each by what is read back. Only an output folder keeps the archives."""
     folder = f"{out_dir}/archives" if out_dir else scratch_path(spark)
     write_archives(_read(spark, data_dir, "pages"), folder)
     return archived_pages(read_archives(spark, folder))

@@ -56,7 +56,8 @@ class Mix:
 
     def __init__(self, docs: DataFrame, weights: Weights, settings: Mixing = Mixing()):
         self._docs, self._settings = docs, settings
-        self._sizes = stage(docs.select(*named(document=DOCUMENT_KEY, origin="struct(source)", size=word_count("text"))))
+        measures = named(document=DOCUMENT_KEY, origin="struct(source)", size=word_count("text"))
+        self._sizes = stage(docs.select(*measures))
         most = MAX_QUOTAS // settings.shards
         totals = self._sizes.groupBy("origin.source").agg(*named(size="sum(size)", n="count(*)")).take(most + 1)
         if len(totals) > most:
@@ -69,7 +70,7 @@ class Mix:
 
         self.block_tokens = settings.block_tokens or _block_tokens(targets, sum(row.n for row in totals))
         n_blocks = round(sum(targets) / self.block_tokens)
-        quotas = shard_quotas(targets, n_blocks, [most // self.block_tokens for most in ceilings], settings.shards)
+        quotas = shard_quotas(targets, n_blocks, [cap // self.block_tokens for cap in ceilings], settings.shards)
         self._plan = pa.table(
             {
                 "source": pa.array(sources, pa.string()),
@@ -86,7 +87,7 @@ class Mix:
         return plan.selectExpr("source", "posexplode(quotas) AS (shard, blocks)")
 
     def spans(self) -> DataFrame:
-        """What fills each ``block`` of a ``source`` and ``shard``: the words of documents from ``start`` to ``stop``."""
+        """What fills each ``block`` of a ``source`` and ``shard``: documents' words from ``start`` to ``stop``."""
         spans = self._placed.selectExpr("document.doc_id", "source", "shard_ends", "inline(spans)")
         shard = array_count("shard_ends", "x <= block")
         return spans.selectExpr(f"{shard} AS shard", "source", "block", "doc_id", "repeat", "start", "stop")

@@ -121,7 +121,7 @@ INTERNATIONAL_PHONE = Format(
 SOCIAL_SECURITY = Format(
     "ssn",
     r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}",
-    numbers="array(int(left(digits, 3)) - if(digits > '666', 2, 1), int(substr(digits, 4, 2)) - 1, int(right(digits, 4)) - 1)",
+    numbers="zip_with(split(value, '-'), array(if(digits > '666', 2, 1), 1, 1), (part, gap) -> int(part) - gap)",
     radices="array(898, 99, 9999)",
     written="printf('%03d-%02d-%04d', fresh[0] + if(fresh[0] >= 665, 2, 1), fresh[1] + 1, fresh[2] + 1)",
 )
@@ -197,7 +197,8 @@ def feistel(numbers: str, radices: str, secret: str, backwards: bool = False) ->
     other_half = "array_join(filter(state, (number, at) -> at % 2 != step % 2), ',')"
     shift = "bigint(conv(left(sha2(concat(mixed, ':', at), 256), 15), 16, 10))"
     shifted = f"if(at % 2 = step % 2, pmod(number {'-' if backwards else '+'} {shift}, {radices}[at]), number)"
-    after = let("mixed", f"concat_ws(':', {secret}, step, {other_half})", f"transform(state, (number, at) -> {shifted})")
+    mixed = f"concat_ws(':', {secret}, step, {other_half})"
+    after = let("mixed", mixed, f"transform(state, (number, at) -> {shifted})")
     steps = f"sequence({FEISTEL_STEPS - 1}, 0)" if backwards else f"sequence(0, {FEISTEL_STEPS - 1})"
     return f"aggregate({steps}, {numbers}, (state, step) -> {after})"
 
@@ -230,8 +231,9 @@ def _replacement(key: str, formats: Sequence[Format], backwards: bool) -> str:
     cases = []
     for form in formats:
         tweaked = f"concat_ws(':', '{secret}', '{form.kind}', {form.fixed}, array_join(radices, ','))"
-        fresh = let("radices", form.radices, feistel(f"cast({form.numbers} AS array<bigint>)", "radices", tweaked, backwards))
+        permuted = feistel(f"cast({form.numbers} AS array<bigint>)", "radices", tweaked, backwards)
+        written = let("fresh", let("radices", form.radices, permuted), form.written)
         fits = f"if(value RLIKE {literal(f'^(?:{form.pattern})$')}, {form.valid}, false)"
-        cases.append(f"WHEN {fits} THEN named_struct('kind', '{form.kind}', 'text', {let('fresh', fresh, form.written)})")
+        cases.append(f"WHEN {fits} THEN named_struct('kind', '{form.kind}', 'text', {written})")
     chosen = f"CASE {' '.join(cases)} ELSE named_struct('kind', string(NULL), 'text', value) END"
     return let("digits", without("value", "^0-9"), chosen)

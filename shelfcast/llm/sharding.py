@@ -134,7 +134,7 @@ def moved_documents(docs: DataFrame, old: SlotMap, new: SlotMap) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Save the result of ``shard_documents`` as a Parquet folder per shard, whose files run in the order of position."""
+    """Save the result of ``shard_documents`` as a Parquet folder per shard, with the rows in order of position."""
     order = ("shard", "position")
     sharded.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("shard").parquet(path)
 

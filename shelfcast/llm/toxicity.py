@@ -105,7 +105,8 @@ def minimise_risk(texts: pa.Table, n_terms: int, prior: float, learning: Learnin
     ``texts`` has whether each is ``positive``, the numbers of its ``terms``, and its ``length``. The steps are Adam's,
     and only the bias may fall below 0.
     """
-    terms, is_positive, lengths = texts["terms"].combine_chunks(), texts["positive"].to_numpy(), texts["length"].to_numpy()
+    terms = texts["terms"].combine_chunks()
+    is_positive, lengths = texts["positive"].to_numpy(), texts["length"].to_numpy()
     rows, columns = pc.list_parent_indices(terms).to_numpy(), terms.flatten().to_numpy()
     toxic_share = prior * is_positive / is_positive.sum()
     clean_share = ~is_positive / (~is_positive).sum() - toxic_share

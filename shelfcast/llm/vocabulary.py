@@ -21,7 +21,7 @@ import regex
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 LOOKAHEAD = 2
 
-# Letters and digits that were added after Unicode 16. The tiktoken library doesn't know them and splits them as symbols.
+# Letters and digits added after Unicode 16. The tiktoken library doesn't know them and splits them as symbols.
 NEWER_CODE_POINTS = """
     0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
     10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3

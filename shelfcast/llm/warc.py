@@ -36,7 +36,7 @@ def write_archives(
     archive_bytes: int = 64 << 20,
     level: int = 3,
 ) -> None:
-    """Write a record per row of ``page_id``, ``url`` and ``html`` to archives of about ``archive_bytes`` in a new folder.
+    """Write a record per row of ``page_id``, ``url`` and ``html`` to a new folder of ``archive_bytes`` files.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is a response and the
     others revisit it. Null ids come last, and ties go by the record id. A null html is an empty payload, and a long one

@@ -1,4 +1,4 @@
-"""The bytes of Zstandard-compressed WARC archives: a dictionary in a leading skippable frame, then a frame per record."""
+"""The bytes of Zstandard WARC archives: a dictionary in a leading skippable frame, then a frame per record."""
 
 from __future__ import annotations
 
@@ -36,7 +36,8 @@ class Record(NamedTuple):
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with the fields that aren't None, and its block's digest and length."""
-    fields = {**fields, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    digest = f"sha256:{hashlib.sha256(block).hexdigest()}"
+    fields = {**fields, "WARC-Block-Digest": digest, "Content-Length": len(block)}
     lines = [VERSIONS[-1], *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
     return "\r\n".join(lines).encode() + BLANK_LINE + block + BLANK_LINE
 
@@ -53,8 +54,8 @@ def start_archive(samples: Sequence[bytes], level: int) -> tuple[bytes, zstandar
         dictionary = zstandard.train_dictionary(size, list(samples), k=256, d=8, f=18, steps=1, level=level)
     except zstandard.ZstdError:
         return b"", zstandard.ZstdCompressor(level, write_checksum=True)
-    head = skippable_frame(zstandard.ZstdCompressor(write_checksum=True).compress(dictionary.as_bytes()), DICTIONARY_MAGIC)
-    return head, zstandard.ZstdCompressor(level, dictionary, write_checksum=True)
+    packed = zstandard.ZstdCompressor(write_checksum=True).compress(dictionary.as_bytes())
+    return skippable_frame(packed, DICTIONARY_MAGIC), zstandard.ZstdCompressor(level, dictionary, write_checksum=True)
 
 
 def read_records(archive: bytes | memoryview) -> Iterator[tuple[int, int, Record | DamagedArchive]]:

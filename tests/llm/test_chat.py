@@ -5,13 +5,15 @@ import numpy as np
 from shelfcast.llm import jobs
 from shelfcast.llm.chat import MESSAGE_END, MESSAGE_START, rotate_perspectives
 
-MEETING = [(1, 0, "system", "Be brief."), (1, 1, "Ann", "Hi 😀"), (1, 2, "Bo B", "Tea?"), (1, 3, "Cy", "No."), (1, 4, "Ann", "Yes")]
+MEETING = [(1, 0, "system", "Be brief."), (1, 1, "Ann", "Hi 😀"), (1, 2, "Bo B", "Tea?")]
+MEETING += [(1, 3, "Cy", "No."), (1, 4, "Ann", "Yes")]
 
 
 def examples(spark, vocabulary, turns, **options):
     rows = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
     clashing = rows.selectExpr("*", "1 AS part", "'x' AS speaker", "'y' AS perspective").repartition(3)
-    return sorted(rotate_perspectives(clashing, vocabulary, **options).collect(), key=lambda row: (str(row[0]), *row[1:3]))
+    found = rotate_perspectives(clashing, vocabulary, **options).collect()
+    return sorted(found, key=lambda row: (str(row[0]), *row[1:3]))
 
 
 def learned(example):

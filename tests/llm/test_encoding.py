@@ -11,7 +11,8 @@ from shelfcast.llm.encoding import Chunking, decode_tokens, encode_documents
 from tests.llm.corpus import ODD_TEXTS, documents, prose, unordered
 
 # Fragments whose boundaries depend on what comes before and after them.
-FRAGMENTS = ["'", "'ll", "'re", "s", "l", " ", "  ", "\n", "\n\n", "a", "word", "12", "!?", "é", "😀", " " * 30, "z" * 30]
+FRAGMENTS = ["'", "'ll", "'re", "s", "l", " ", "  ", "\n", "\n\n", "a", "word", "12", "!?", "é", "😀"]
+FRAGMENTS += [" " * 30, "z" * 30]
 
 
 def packed(library_encoding, text):
@@ -34,12 +35,14 @@ def test_every_character_is_split_as_the_library_splits_it(vocabulary, library_e
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(16, 8), Chunking(7, 0)], ids=str)
 def test_chunks_stitch_to_the_ids_of_the_whole_text(spark, vocabulary, library_encoding, chunking):
     draw = random.Random(0)
-    texts = [*ODD_TEXTS, "<|endoftext|>", *("".join(draw.choices(FRAGMENTS, k=draw.randint(1, 80))) for _ in range(200))]
+    texts = [*ODD_TEXTS, "<|endoftext|>"]
+    texts += ["".join(draw.choices(FRAGMENTS, k=draw.randint(1, 80))) for _ in range(200)]
     texts += [prose(chunking.stride, 1), "a" * 3 * chunking.stride + " " * 2 * chunking.stride + "end"]
     texts += [prose(chunking.stride, 2)[: chunking.stride + chunking.overlap + extra] for extra in (0, 1)]
     rows = [*enumerate(texts), (0, texts[-4]), (0, texts[-4]), (0, texts[-1]), (None, texts[-1])]
     found = decode_tokens(encode_documents(documents(spark, rows), vocabulary, chunking), vocabulary)
-    expected = [(key, len(ids := packed(library_encoding, text)) // 4, ids, (text or "").encode()) for key, text in rows]
+    encoded = [(key, packed(library_encoding, text), (text or "").encode()) for key, text in rows]
+    expected = [(key, len(ids) // 4, ids, raw) for key, ids, raw in encoded]
     assert unordered(found) == unordered(expected)
 
 

@@ -14,7 +14,8 @@ from tests.llm.corpus import documents, unordered, words_of
 _draw = random.Random(0)
 SOURCES = ["hot"] * 6 + ["Z", "a", "é", None]
 ROWS = [(number, "w " * _draw.randint(1, 60), "en", _draw.choice(SOURCES)) for number in range(600)]
-ROWS += [(600, None, "en", "a"), (601, "", "en", "void"), (None, "x y", None, "a"), ROWS[0], (602, "w " * 900, "en", "a")]
+ROWS += [(600, None, "en", "a"), (601, "", "en", "void"), (None, "x y", None, "a"), ROWS[0]]
+ROWS += [(602, "w " * 900, "en", "a")]
 
 
 def seat_by_seat(votes, seats, ceilings):
@@ -44,7 +45,7 @@ def test_an_excess_is_shared_again_until_no_target_is_above_its_ceiling():
 def test_every_source_comes_near_its_target_on_any_partitioning(spark, fixed_partitions):
     mix = Mix(documents(spark, ROWS), jobs.tiered_weights)
     usage = mix.usage().collect()
-    assert unordered([(row.doc_id, row.size) for row in usage]) == unordered([(r[0], len(words_of(r[1]))) for r in ROWS])
+    assert unordered([row[:2] for row in usage]) == unordered([(row[0], len(words_of(row[1]))) for row in ROWS])
     order = ["Z", "a", "hot", "void", "é", None]
     sizes = [sum(row.size for row in usage if row.source == source) for source in order]
     targets = capped_targets([5, 2, 1, 5, 2, 1], [3 * size for size in sizes], sum(sizes))
@@ -59,7 +60,8 @@ def test_every_source_comes_near_its_target_on_any_partitioning(spark, fixed_par
 
 def test_blocks_are_equal_and_meet_the_quotas_of_every_shard(spark):
     def mixed(seed):
-        return Mix(documents(spark, ROWS), {"hot": 1, "a": 3, None: 1}, Mixing(12_000, shards=5, block_tokens=50, seed=seed))
+        weights = {"hot": 1, "a": 3, None: 1}
+        return Mix(documents(spark, ROWS), weights, Mixing(12_000, shards=5, block_tokens=50, seed=seed))
 
     mix, filled = mixed(0), Counter()
     spans = mix.spans().collect()

@@ -42,8 +42,8 @@ def brute_force_join(texts):
 
 
 def test_classes_and_links_are_those_of_comparing_all_pairs(spark):
-    crowd, small_crowd, passage, long = prose(150, "crowd"), prose(200, "small"), prose(60, "passage"), prose(30_000, "l")
-    numbered, book = [f"w{number}" for number in range(104)], prose(400, "book").split()
+    crowd, small_crowd, passage = prose(150, "crowd"), prose(200, "small"), prose(60, "passage")
+    numbered, book, long = [f"w{number}" for number in range(104)], prose(400, "book").split(), prose(30_000, "l")
     texts = [*ODD_TEXTS, "ONE", "two words", long, edited(long, 300, 1), long[:90_000] + prose(15_000, "other end")]
     texts += [" ".join(numbered[:length]) for length in (104, 84, 67)]
     texts += [" ".join(book[start : start + 200]) for start in range(0, 200, 15)]

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from shelfcast.llm import jobs
+from shelfcast.llm.frames import extend
 from shelfcast.llm.pseudonyms import feistel, pseudonymise, reidentify
 from tests.llm.corpus import ODD_TEXTS, documents, prose, unordered
 
@@ -60,8 +61,8 @@ def shape(value):
 
 def test_the_network_permutes_its_whole_domain_and_can_be_undone(spark):
     rows = spark.range(210).selectExpr("array(id % 5, id div 5 % 6, id div 30) AS plain", "array(5, 6, 7) AS radices")
-    rows = rows.selectExpr("*", feistel("plain", "radices", "'k'") + " AS fresh", feistel("plain", "radices", "'l'") + " other")
-    found = rows.selectExpr("*", feistel("fresh", "radices", "'k'", backwards=True) + " AS back").collect()
+    rows = extend(rows, fresh=feistel("plain", "radices", "'k'"), other=feistel("plain", "radices", "'l'"))
+    found = extend(rows, back=feistel("fresh", "radices", "'k'", backwards=True)).collect()
     assert sorted(row.fresh for row in found) == sorted(row.plain for row in found)
     assert all(row.back == row.plain for row in found)
     assert sum(row.fresh in (row.plain, row.other) for row in found) < 10

@@ -38,8 +38,8 @@ def distance(first, second):
 
 
 def test_counts_equal_a_plain_count(spark):
-    draw = random.Random(1)
-    scrambled = ["".join(draw.choices(["a", "b", "é|", " ", " ", "\n", "\r\n"], k=draw.randint(1, 300))) for _ in range(80)]
+    draw, fragments = random.Random(1), ["a", "b", "é|", " ", " ", "\n", "\r\n"]
+    scrambled = ["".join(draw.choices(fragments, k=draw.randint(1, 300))) for _ in range(80)]
     at_the_limit = [f"{'x ' * repeats}{prose(30, 'limit')}" for repeats in (30, 31)]
     texts = [*ODD_TEXTS, *JUNK, *scrambled, *at_the_limit, "a\n\n \n \na\na ", prose(100_000, "long") + " x y" * 50_000]
     found = assess_quality(documents(spark, list(enumerate(texts)))).select("doc_id", *COUNTS, "base_failed")

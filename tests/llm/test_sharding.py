@@ -70,4 +70,5 @@ def test_the_job_needs_no_python(spark, sample_dir, plan_has):
     found = jobs.slot_shards(spark, sample_dir)
     assert not plan_has(found, "Python|Arrow|RDD|SinglePartition")
     texts = spark.read.parquet(f"{sample_dir}/documents.parquet").collect()
-    assert dict(found.select("doc_id", "text_crc32").collect()) == {r.doc_id: zlib.crc32(r.text.encode()) for r in texts}
+    expected = {row.doc_id: zlib.crc32(row.text.encode()) for row in texts}
+    assert dict(found.select("doc_id", "text_crc32").collect()) == expected

@@ -77,9 +77,11 @@ def test_records_of_other_writers_are_read():
 
 def test_pages_come_back_whole_from_several_archives(spark, tmp_path, no_broadcasts):
     shared, small, tricky = "é" * 50, "x" * 99, "\r\n\r\nWARC/1.1\r\n\x00" * 200_000
-    pages = [(5, "a:5", shared), (3, None, shared), (None, "a:n", shared), (6, "", small), (7, "a:7\r\nForged: 1", small)]
-    pages += [(8, "a:8", None), (9, "a:9", tricky), pages[0], pages[1], *((n, "a:b", prose(200, n)) for n in range(10, 200))]
-    write_archives(spark.createDataFrame([(*page, "", 0) for page in pages], PAGES), str(tmp_path / "a"), archive_bytes=20_000)
+    pages = [(5, "a:5", shared), (3, None, shared)] * 2 + [(None, "a:n", shared), (6, "", small)]
+    pages += [(7, "a:7\r\nForged: 1", small), (8, "a:8", None), (9, "a:9", tricky)]
+    pages += [(number, "a:b", prose(200, number)) for number in range(10, 200)]
+    rows = spark.createDataFrame([(*page, "", 0) for page in pages], PAGES)
+    write_archives(rows, str(tmp_path / "a"), archive_bytes=20_000)
     archives = [path.read_bytes() for path in (tmp_path / "a").glob("*.warc.zst")]
     assert sum(int.from_bytes(archive[:4], "little") == DICTIONARY_MAGIC for archive in archives) > 4
 
