@@ -45,16 +45,28 @@ class ModelFolder:
 
     def fit_wave(
         self, training: TrainingSet, sources: Mapping[str, str], boosting: Boosting, powers: Sequence[float] = ()
-    ) -> tuple[DataFrame, DataFrame]:
-        """The nodes and bins of the stores in ``sources``. Bins and trees are saved as they are found, and reused."""
-        wave = f"{self.path}/waves/{digest(sources, training.inputs, training.notes, asdict(boosting), powers)}"
-        own, bins = training.of(list(sources)), Table(self.spark, f"{wave}/bins")
+    ) -> DataFrame:
+        """The nodes of the stores in ``sources``. Bins and trees are saved on the way, for reuse after a stop."""
+        wave = digest(sources, training.inputs, training.notes, asdict(boosting), powers)
+        own, bins = training.of(list(sources)), self._of_wave(wave, "bins")
         if not bins.exists():
             bins.write(training_bins(own, boosting.max_bins))
-        nodes, errors = boost(own, bins.read(), boosting, Table(self.spark, f"{wave}/progress"), powers)
-        wave_no = self.errors.notes().get("waves", 0) + 1
-        self.errors.append(errors.selectExpr("*", f"{wave_no} AS wave_no"), waves=wave_no)
-        return nodes, bins.read()
+        nodes, errors = boost(own, bins.read(), boosting, self._of_wave(wave, "progress"), powers)
+        fitted = [*self.errors.notes().get("waves", []), wave]
+        self.errors.append(errors.selectExpr("*", f"{len(fitted)} AS wave_no"), waves=fitted)
+        return nodes
+
+    def save_codes(self, further: DataFrame | None) -> None:
+        """Number the categories that any wave has seen, together with further ones."""
+        seen = [
+            self._of_wave(wave, "bins").read().selectExpr("feature", "explode(categories.text)").toDF(*VALUE_KEY)
+            for wave in self.errors.notes().get("waves", [])
+        ]
+        if values := seen + ([] if further is None else [further.select(*VALUE_KEY)]):
+            self.codes.write(with_codes(reduce(DataFrame.union, values).distinct()))
+
+    def _of_wave(self, wave: str, name: str) -> Table:
+        return Table(self.spark, f"{self.path}/waves/{wave}/{name}")
 
 
 def train_models(
@@ -86,22 +98,19 @@ def train_models(
     if folder.trees.notes()["complete"] and not stale:
         return folder.models()
 
-    categories = [] if training.categories is None else [training.categories.select(*VALUE_KEY)]
     for stores in waves(stale, boosting):
         first_id = folder.trees.notes()["next_node_id"]
-        nodes, bins = folder.fit_wave(training, {name: sources[name] for name in stores if name in sources}, boosting)
+        nodes = folder.fit_wave(training, {name: sources[name] for name in stores if name in sources}, boosting)
         ids = [f"{name} + {first_id} AS {name}" for name in ("node_id", "left_id", "right_id")]
         nodes = nodes.selectExpr("* EXCEPT (node_id, left_id, right_id)", *ids)
         nodes = (_after(start, nodes, stores) if start else nodes).select(*NODES)
         progress = {"next_node_id": first_id + len(stores) * node_ids_per_model(boosting), "complete": False}
         folder.trees.refresh(stores, one_file_per_store(nodes), sources, **progress)
-        categories.append(bins.selectExpr("feature AS column_name", "explode(categories.text) AS category"))
     if others:
         kept = others.trees.where(~others.trees.store_id.isin(list(folder.trees.stores())))
         widened = folder.trees.read(()).unionByName(kept, allowMissingColumns=True)
         folder.trees.append(one_file_per_store(widened.select(*NODES)))
-    if categories:
-        folder.codes.write(with_codes(reduce(DataFrame.union, categories).distinct()))
+    folder.save_codes(training.categories)
     folder.trees.annotate(complete=True)
     return folder.models()
 

@@ -35,6 +35,15 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    """The shared tables with nulls, repeated rows and damaged models, where they are at hand."""
+    folder = Path(os.environ["TEST_DATA_DIR"]) / "odd"
+    if not folder.exists():
+        pytest.skip("there are no odd sample tables")
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def shop_dir(tmp_path_factory) -> str:
     """The tables of a small made-up chain, with odd rows and a pattern that a model can learn."""

@@ -95,7 +95,8 @@ def test_drift_pools_a_stores_items_on_either_side_of_the_last_day(spark):
 
 def test_every_level_of_the_forecast_adds_up_the_same_series(spark, shop_dir, shop_features):
     nodes, rows = shop.chain()["store_trees"].to_pylist(), shop_features.toArrow().to_pylist()
-    last_day = {key[0]: value for key, value in brute_force.forecast(nodes, rows, shop.SETTINGS).items() if key[1] == 147}
+    expected = brute_force.forecast(nodes, rows, shop.SETTINGS)
+    last_day = {name: value for (name, d), value in expected.items() if d == 147}
     found = forecasts.hierarchy_forecast(spark, shop_dir, shop.SETTINGS).where("d = 147").toArrow().to_pandas()
     assert list(found.groupby("level_name").prediction.sum()) == pytest.approx([sum(last_day.values())] * 12)
     (tea,) = found[(found.level_name == "item") & (found.key_1 == "tea")].itertuples()

@@ -89,20 +89,24 @@ def test_a_job_that_is_started_again_reads_no_new_batch_and_adds_no_reject(spark
 
 
 def test_an_old_recount_makes_the_recent_means_read_no_old_days(spark, tmp_path, monkeypatch):
+    def report(*rows):
+        view.apply(spark.createDataFrame(shop.reports(rows)))
+
     view, conditions = RecentMeans(spark, str(tmp_path), shop.SETTINGS), []
-    view.apply(spark.createDataFrame(shop.reports([(1, "north", "tea", 500, 1, 501), (2, "north", "jam", 500, 1, 501)])))
+    report((1, "north", "tea", 500, 1, 501), (2, "north", "jam", 500, 1, 501))
     covering = corrections.covering
     monkeypatch.setattr(corrections, "covering", lambda *days: conditions.append(covering(*days)) or conditions[-1])
-    view.apply(spark.createDataFrame(shop.reports([(3, "north", "tea", 20, 1, 502), (4, "north", "jam", 501, 1, 502)])))
+    report((3, "north", "tea", 20, 1, 502), (4, "north", "jam", 501, 1, 502))
     assert sorted(map(int, re.findall(r"\d+", conditions[-1]))) == list(range(493, 502))
 
 
 def test_reported_sales_replace_the_predictions_that_are_fed_back(spark, shop_dir, shop_features, tmp_path):
     tables, rows = shop.chain(), shop_features.toArrow().to_pylist()
-    in_order = sorted(tables["sales_reports"].to_pylist(), key=lambda report: (report["reported_at"], report["report_id"]))
+    in_order = sorted(tables["sales_reports"].to_pylist(), key=lambda row: (row["reported_at"], row["report_id"]))
     standing = {(report["id"], report["d"]): report["sales"] for report in in_order}
     reported = [row | {"sales": standing.get((row["id"], row["d"]), row["sales"])} for row in rows]
-    plain, expected = (brute_force.forecast(tables["store_trees"].to_pylist(), own, shop.SETTINGS) for own in (rows, reported))
+    nodes = tables["store_trees"].to_pylist()
+    plain, expected = (brute_force.forecast(nodes, own, shop.SETTINGS) for own in (rows, reported))
     found = streams.stream_reforecast(spark, shop_dir, str(tmp_path), shop.SETTINGS, deliveries=2).collect()
     assert {(row.id, row.d): row.prediction for row in found} == pytest.approx(expected) != plain
     assert all(row.reported_sales == standing.get((row.id, row.d)) for row in found)
