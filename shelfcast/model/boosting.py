@@ -103,10 +103,10 @@ def _grow(cached: _CachedBlocks, models: Sequence[dict], draw: Callable[..., Rou
     boosting, commits = cached.boosting, progress.notes().get("rounds", [0])
     for trees in _saved_rounds(progress):
         cached.add_trees(trees)
-    held, errors, n_rows = {}, [], 0
+    held, errors, sizes = {}, [], [np.nan] * len(models)
     for number in range(commits[-1] + 1, boosting.rounds + 1):
-        trees = grow_trees(cached.blocks, cached.n_tasks, len(models), draw(number, pending=cached.pending), n_rows)
-        n_rows = sum(tree.nodes["sums"][0, COUNT] for tree in trees.values())
+        trees = grow_trees(cached.blocks, cached.n_tasks, sizes, draw(number, pending=cached.pending))
+        sizes = [trees[model].nodes["sums"][0, COUNT] for model in range(len(models))]
         held |= {(number, model): tree.nodes.tobytes() for model, tree in trees.items()}
         due = number in (commits[-1] + boosting.commit_every, boosting.rounds)
         due = due or sum(map(len, held.values())) > MAX_HELD_BYTES

@@ -5,7 +5,9 @@ shuffled by model, leaf and input, summed, and searched for the best split there
 the data-parallel histogram method of Ke et al. (2017) with the Newton gain of Chen and Guestrin (2016).
 
 Where the rows are many, a level's totals are kept. The next pass then reads only the smaller child of each split, and
-the sibling's histogram is what remains of the parent's. All sums are whole numbers, so both ways give the same trees.
+the sibling's histogram is what remains of the parent's. Once a tree's open leaves hold few rows, these are shuffled
+instead, and one task grows all its further levels (Panda et al., 2009). Sums are whole numbers, so every way gives the
+same trees.
 """
 
 from __future__ import annotations
@@ -26,31 +28,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfcast.model import tweedie
-from shelfcast.model.binned import MISSING_BIN, Block
-from shelfcast.model.tree import COUNT, GRADIENT, HESSIAN, NO_INPUT, Tree
+from shelfcast.model.binned import Block
+from shelfcast.model.histograms import add_packed, best_split, pack_histogram
+from shelfcast.model.tree import COUNT, NO_INPUT, NODE, Tree
 from shelfcast.settings import Boosting
 from shelfcast.sources.scratch import checkpoint
 
-# A leaf needs this much curvature for its Newton step to be trusted, and a split this much gain to be more than noise.
-MIN_HESSIAN = 1e-3
-MIN_GAIN = 1e-9
-# Categories are ordered by their Newton step, shrunk by this much so that rare ones stay in the middle.
-CATEGORY_SMOOTHING = 10.0
 # With more tasks than this, a leaf's histograms are summed in several parts, each for some of the inputs.
 TASKS_PER_PART = 64
 # Every part of every leaf sends back a finding, so where there are many leaves each has fewer parts.
 MAX_FINDINGS = 1 << 17
 # Keeping a level's totals costs two more small jobs, which pays once its leaves have this many sampled rows per task.
 SUBTRACTION_ROWS = 500_000
+# A tree is finished in one task once its open leaves have no more sampled rows than this, some 25 MB.
+GATHERED_ROWS = 200_000
 # Gradients and hessians are summed in these units, and rows one by one.
 UNITS = np.array([1 / tweedie.GRID, 1 / tweedie.GRID, 1])[:, None, None]
 
-# A row with a ``sibling`` holds the total of the parent of these two leaves; any other holds one task's sums of a leaf.
+# A row with a ``sibling`` holds the total of the parent of these two leaves; one of the node ``ROWS`` holds gathered
+# rows; any other holds one task's sums of a leaf. The finding of gathered rows is the finished ``tree``.
+ROWS = -1
 HISTOGRAMS = pa.schema(dict.fromkeys(["model", "node", "part", "sibling"], pa.int32()) | {"histogram": pa.binary()})
 FINDINGS = pa.schema(
     dict.fromkeys(["model", "node", "part", "input"], pa.int32())
     | dict.fromkeys(["sums", "left_sums"], pa.list_(pa.float64()))
-    | {"gain": pa.float64(), "goes_right": pa.binary(), "histogram": pa.binary()}
+    | {"gain": pa.float64(), "goes_right": pa.binary(), "histogram": pa.binary(), "tree": pa.binary()}
 )
 
 
@@ -89,50 +91,84 @@ class Round:
         """The rows of a block that this tree learns from."""
         return np.flatnonzero(block.train & (block.ticket * self.scramble < self.boosting.row_fraction * 2**32))
 
+    def derivatives(self, block: Block, rows: np.ndarray, model: int) -> np.ndarray:
+        """The rows' gradients and hessians in whole ``UNITS``, as complex numbers so that both are added at once."""
+        candidate = model % len(self.powers)
+        score = block.scores[candidate].take(rows)
+        for finished in self.pending:
+            tree = finished.value[model]
+            score += (self.boosting.learning_rate * tree.steps).take(tree.route(block.bins, rows))
+        gradient, hessian = tweedie.derivatives(block.label.take(rows), score, self.powers[candidate])
+        return np.rint(gradient * tweedie.GRID) + 1j * np.rint(hessian * tweedie.GRID)
+
+    def search(self, node: int, total: np.ndarray, part: np.ndarray) -> dict:
+        """The best split of a leaf, from its histogram for a part of this tree's inputs."""
+        found = best_split(total.reshape(3, len(part), -1) * UNITS, self.is_text[part], self.boosting.min_leaf_rows)
+        return found | {"node": node, "input": self.inputs[part[found["input"]]]}
+
 
 @dataclass(frozen=True)
 class _Level:
     """The leaves of one tree that a pass searches.
 
     Attributes:
-        summed: The leaves whose histograms are summed from the rows.
-        families: By the number that it had in the last pass, the parent of a summed leaf and of its sibling.
+        leaves: The leaves whose rows are read; none if the tree is finished.
+        families: By the number that it had in the last pass, the parent of one of these leaves and of its sibling.
+        gathered: Whether the rows themselves are shuffled.
     """
 
     tree: Tree
-    summed: np.ndarray
+    depth: int
+    leaves: np.ndarray
     families: dict[int, tuple[int, int]] = field(default_factory=dict)
-
-
-def grow_trees(blocks: DataFrame, n_tasks: int, n_models: int, this_round: Round, n_rows: float) -> dict[int, Tree]:
-    """The next tree of every model. ``n_rows`` is a guess at the sampled rows, which affects only the speed."""
+    gathered: bool = False
+
+    def rows_in_leaves(self, bins: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the rows that reach one of the leaves, and that leaf's position among them."""
+        positions = np.full(len(self.tree.nodes), -1)
+        positions[self.leaves] = np.arange(len(self.leaves))
+        reached = positions.take(self.tree.route(bins, rows))
+        return rows[reached >= 0], reached[reached >= 0]
+
+    def following(self, findings: Sequence[dict], boosting: Boosting, subtract: bool, gather: int = 0) -> _Level:
+        """The next level: gathered if it has at most ``gather`` rows, else with ``subtract`` its smaller leaves."""
+        tree, former = self.tree.with_splits(findings, boosting.max_leaves)
+        depth, counts = self.depth + 1, tree.nodes["sums"][:, COUNT]
+        pairs = tree.open_leaves(depth, boosting.max_leaves).reshape(-1, 2)
+        pairs = pairs[(counts[pairs].max(axis=1) >= 2 * boosting.min_leaf_rows) & (depth != boosting.max_depth)]
+        gathered = counts[pairs].sum() <= gather
+        if gathered or not subtract:
+            return _Level(tree, depth, pairs.ravel(), gathered=gathered)
+        splits = np.flatnonzero(tree.nodes["tested"] != NO_INPUT)
+        parents = dict(zip(tree.nodes["left"][splits].tolist(), splits.tolist()))
+        families = {former[parents[pair[0]]]: tuple(sorted(pair, key=counts.item)) for pair in pairs.tolist()}
+        return _Level(tree, depth, np.array([smaller for smaller, _ in families.values()]), families)
+
+
+def grow_trees(blocks: DataFrame, n_tasks: int, sizes: Sequence[float], this_round: Round) -> dict[int, Tree]:
+    """The next tree of every model. ``sizes`` are about the models' sampled rows, or NaN if these aren't known."""
     boosting, n_inputs = this_round.boosting, len(this_round.inputs)
-    n_parts = min(n_inputs, math.ceil(n_tasks / TASKS_PER_PART), MAX_FINDINGS // (n_models * boosting.max_leaves))
+    n_parts = min(n_inputs, math.ceil(n_tasks / TASKS_PER_PART), MAX_FINDINGS // (len(sizes) * boosting.max_leaves))
     parts = np.array_split(np.arange(n_inputs), max(1, n_parts))
-    trees = dict.fromkeys(range(n_models), Tree.stump())
-    levels, totals, depth = {model: _Level(tree, np.array([0])) for model, tree in trees.items()}, None, 0
+    root = np.array([0])
+    levels = {model: _Level(Tree.stump(), 0, root, gathered=size <= GATHERED_ROWS) for model, size in enumerate(sizes)}
+    trees, totals = {}, None
     while levels:
-        keep_totals = n_rows >= SUBTRACTION_ROWS * n_tasks
+        n_summed = sum(sizes[model] for model, level in levels.items() if not level.gathered)
+        keep_totals = n_summed >= SUBTRACTION_ROWS * n_tasks
         findings, totals = _search(blocks, parts, levels, this_round, totals, keep_totals)
-        searched, levels, n_rows, depth = list(levels), {}, 0, depth + 1
-        for model in searched:
-            tree, former = trees[model].with_splits(findings.get(model, []), boosting.max_leaves)
-            trees[model], leaves = tree, tree.open_leaves(depth, boosting.max_leaves)
-            if len(leaves) and depth != boosting.max_depth:
-                levels[model] = _smaller_children(tree, leaves, former) if keep_totals else _Level(tree, leaves)
-                n_rows += tree.nodes["sums"][leaves, COUNT].sum()
+        searched, levels = levels, {}
+        for model, level in searched.items():
+            found = findings.get(model, [])
+            if level.gathered and found:
+                trees[model] = Tree(np.frombuffer(found[0]["tree"], NODE))
+            elif len((level := level.following(found, boosting, keep_totals, GATHERED_ROWS)).leaves):
+                levels[model] = level
+            else:
+                trees[model] = level.tree
     return trees
 
 
-def _smaller_children(tree: Tree, leaves: np.ndarray, former: Sequence[int]) -> _Level:
-    """A level that sums one of each pair of leaves. ``former`` gives each node the number it had in the last pass."""
-    counts, families = tree.nodes["sums"][:, COUNT], {}
-    for parent in np.flatnonzero((tree.nodes["tested"] != NO_INPUT) & np.isin(tree.nodes["left"], leaves)):
-        left = int(tree.nodes["left"][parent])
-        families[former[parent]] = (left, left + 1) if counts[left] <= counts[left + 1] else (left + 1, left)
-    return _Level(tree, np.array([smaller for smaller, _ in families.values()]), families)
-
-
 def _search(
     blocks: DataFrame,
     parts: list[np.ndarray],
@@ -143,14 +179,13 @@ def _search(
 ) -> tuple[dict[int, list], DataFrame | None]:
     """Per model, the best finding for each searched leaf that has rows; and the leaves' totals if they are kept."""
     shared = blocks.sparkSession.sparkContext.broadcast(levels)
-    layout = from_arrow_schema(HISTOGRAMS)
-    histograms = blocks.mapInArrow(partial(_histograms, this_round=this_round, levels=shared, parts=parts), layout)
+    layout, known = from_arrow_schema(HISTOGRAMS), {"this_round": this_round, "levels": shared, "parts": parts}
+    histograms = blocks.mapInArrow(partial(_histograms, **known), layout)
     if parents is not None:
         histograms = histograms.union(parents.mapInArrow(partial(_handed_down, levels=shared), layout))
-    search = partial(_findings, this_round=this_round, parts=parts, keep_totals=keep_totals)
     leaf_part = F.expr("struct(model, node, part)")
     found = histograms.repartition(leaf_part).sortWithinPartitions(leaf_part)
-    found = found.mapInArrow(search, from_arrow_schema(FINDINGS))
+    found = found.mapInArrow(partial(_findings, **known, keep_totals=keep_totals), from_arrow_schema(FINDINGS))
     if keep_totals:
         found = checkpoint(found)
     findings = found.drop("histogram").collect()
@@ -165,23 +200,30 @@ def _search(
 def _histograms(
     batches: Iterator[pa.RecordBatch], this_round: Round, levels: Broadcast, parts: list[np.ndarray]
 ) -> Iterator[pa.RecordBatch]:
-    """A task's sums for the summed leaves. A store's blocks lie together, so one store's are held at a time."""
+    """A task's sums or rows for the searched leaves. Blocks lie by store, so one store's are held at a time."""
     n_candidates = len(this_round.powers)
     needed = Block.read(batches, {model // n_candidates for model in levels.value})
     for group, blocks in groupby(needed, key=lambda block: block.group):
-        models = [model for model in range(group * n_candidates, (group + 1) * n_candidates) if model in levels.value]
-        histograms = {model: _Histogram(this_round, model, levels.value[model]) for model in models}
+        own = {model: level for model, level in levels.value.items() if model // n_candidates == group}
+        histograms = {model: _Histogram(this_round, level) for model, level in own.items() if not level.gathered}
+        sent = []
         for block in blocks:
-            rows = this_round.sample(block)
-            for histogram in histograms.values():
-                histogram.add(block, rows)
-        for model, histogram in histograms.items():
-            sums = [
-                {"model": model, "node": node, "part": number, "histogram": _packed(leaf[:, part])}
-                for node, leaf in histogram.by_leaf()
-                for number, part in enumerate(parts)
-            ]
-            yield pa.RecordBatch.from_pylist(sums, HISTOGRAMS)
+            sample = this_round.sample(block)
+            for model, level in own.items():
+                rows, leaves = level.rows_in_leaves(block.bins, sample)
+                derivatives = this_round.derivatives(block, rows, model)
+                if level.gathered:
+                    content = derivatives.tobytes() + block.bins[this_round.inputs].take(rows, axis=1).tobytes()
+                    sent.append({"model": model, "node": ROWS, "part": 0, "histogram": content})
+                else:
+                    histograms[model].add(block.bins, rows, leaves, derivatives)
+        sent += [
+            {"model": model, "node": node, "part": number, "histogram": pack_histogram(leaf[:, part])}
+            for model, histogram in histograms.items()
+            for node, leaf in histogram.by_leaf()
+            for number, part in enumerate(parts)
+        ]
+        yield pa.RecordBatch.from_pylist(sent, HISTOGRAMS)
 
 
 def _handed_down(batches: Iterator[pa.RecordBatch], levels: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -195,122 +237,68 @@ def _handed_down(batches: Iterator[pa.RecordBatch], levels: Broadcast) -> Iterat
 
 
 class _Histogram:
-    """One model's sums per input, summed leaf and bin. Gradient and hessian are added as one complex number."""
-
-    def __init__(self, this_round: Round, model: int, level: _Level):
-        self.round, self.model, self.level = this_round, model, level
-        self.n_bins = this_round.boosting.max_bins + 1
-        self.first_cells = np.full(len(level.tree.nodes), -1)
-        self.first_cells[level.summed] = np.arange(len(level.summed)) * self.n_bins
-        shape = len(this_round.inputs), len(level.summed) * self.n_bins
+    """One tree's sums per input, leaf of a level and bin."""
+
+    def __init__(self, this_round: Round, level: _Level):
+        self.inputs, self.leaves, self.n_bins = this_round.inputs, level.leaves, this_round.boosting.max_bins + 1
+        shape = len(self.inputs), len(self.leaves) * self.n_bins
         self.derivatives, self.counts = np.zeros(shape, np.complex128), np.zeros(shape, np.int64)
 
-    def add(self, block: Block, rows: np.ndarray) -> None:
-        first_cells = self.first_cells.take(self.level.tree.route(block.bins, rows))
-        rows, first_cells = rows[first_cells >= 0], first_cells[first_cells >= 0]
-        candidate = self.model % len(self.round.powers)
-        score = block.scores[candidate].take(rows)
-        for finished in self.round.pending:
-            tree = finished.value[self.model]
-            score += (self.round.boosting.learning_rate * tree.steps).take(tree.route(block.bins, rows))
-        gradient, hessian = tweedie.derivatives(block.label.take(rows), score, self.round.powers[candidate])
-        derivatives = np.rint(gradient * tweedie.GRID) + 1j * np.rint(hessian * tweedie.GRID)
-        for position, tested in enumerate(self.round.inputs):
-            cells = first_cells + block.bins[tested].take(rows)
+    def add(self, bins: np.ndarray, rows: np.ndarray, leaves: np.ndarray, derivatives: np.ndarray) -> None:
+        first_cells = leaves * self.n_bins
+        for position, tested in enumerate(self.inputs):
+            cells = first_cells + bins[tested].take(rows)
             np.add.at(self.derivatives[position], cells, derivatives)
             np.add.at(self.counts[position], cells, 1)
 
     def by_leaf(self) -> Iterator[tuple[int, np.ndarray]]:
-        for node in self.level.summed.tolist():
-            cells = slice(self.first_cells[node], self.first_cells[node] + self.n_bins)
+        for position, node in enumerate(self.leaves.tolist()):
+            cells = slice(position * self.n_bins, (position + 1) * self.n_bins)
             derivatives, counts = self.derivatives[:, cells], self.counts[:, cells]
             if counts[0].any():
                 yield node, np.stack([derivatives.real, derivatives.imag, counts]).astype(np.int64)
 
 
-def _packed(sums: np.ndarray) -> bytes:
-    """A histogram as a bit per cell, followed by the sums of the cells that have rows."""
-    filled = sums[COUNT] > 0
-    return np.packbits(filled).tobytes() + sums.reshape(3, -1).compress(filled.ravel(), axis=1).tobytes()
-
-
-def _add_packed(total: np.ndarray, packed: bytes) -> None:
-    n_bytes = math.ceil(total.shape[1] / 8)
-    filled = np.flatnonzero(np.unpackbits(np.frombuffer(packed, np.uint8, n_bytes)))
-    for cells, sums in zip(total, np.frombuffer(packed[n_bytes:], np.int64).reshape(3, -1)):
-        cells[filled] += sums
-
-
 def _findings(
-    batches: Iterator[pa.RecordBatch], this_round: Round, parts: list[np.ndarray], keep_totals: bool
+    batches: Iterator[pa.RecordBatch], this_round: Round, levels: Broadcast, parts: list[np.ndarray], keep_totals: bool
 ) -> Iterator[pa.RecordBatch]:
     """Add up the sorted histograms of each leaf and part as they stream by, and search the totals."""
-    boosting = this_round.boosting
-
-    def search(model: int, node: int, number: int, total: np.ndarray) -> dict:
-        part = parts[number]
-        found = best_split(total.reshape(3, len(part), -1) * UNITS, this_round.is_text[part], boosting.min_leaf_rows)
-        place = {"model": model, "node": node, "part": number, "input": this_round.inputs[part[found["input"]]]}
-        return found | place | {"histogram": _packed(total) if keep_totals else None}
 
     def search_all() -> Iterator[dict]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        for (model, node, number), histograms in groupby(rows, key=itemgetter("model", "node", "part")):
-            own, parent = np.zeros((2, 3, len(parts[number]) * (boosting.max_bins + 1)), np.int64)
+        for (model, node, number), received in groupby(rows, key=itemgetter("model", "node", "part")):
+            place = {"model": model, "part": number}
+            if node == ROWS:
+                tree = _finished(levels.value[model], [row["histogram"] for row in received], this_round)
+                yield place | {"node": node, "gain": 0.0, "input": 0, "tree": tree.nodes.tobytes()}
+                continue
+            own, parent = np.zeros((2, 3, len(parts[number]) * (this_round.boosting.max_bins + 1)), np.int64)
             sibling = None
-            for row in histograms:
+            for row in received:
                 sibling = row["sibling"] or sibling
-                _add_packed(parent if row["sibling"] else own, row["histogram"])
-            yield search(model, node, number, own)
-            if sibling:
-                yield search(model, sibling, number, parent - own)
+                add_packed(parent if row["sibling"] else own, row["histogram"])
+            for leaf, total in [(node, own), (sibling, parent - own)] if sibling else [(node, own)]:
+                kept = {"histogram": pack_histogram(total)} if keep_totals else {}
+                yield place | this_round.search(leaf, total, parts[number]) | kept
 
     for findings in batched(search_all(), 64):
         yield pa.RecordBatch.from_pylist(findings, FINDINGS)
 
 
-def best_split(sums: np.ndarray, is_text: np.ndarray, min_rows: int) -> dict:
-    """The best split of one leaf, given its gradient, hessian and count per input and bin; a gain of 0 if none.
-
-    The bins of a number are cut in their own order and those of a text in the order of their Newton steps.
-    Missing values are tried on either side.
-    """
-    total = sums[:, 0].sum(axis=1)
-    missing, known = sums[:, :, :1], sums[:, :, 1:].copy()
-    order = np.tile(np.arange(known.shape[2]), (len(is_text), 1))
-    texts = known[:, is_text]
-    steps = np.where(texts[COUNT] > 0, texts[GRADIENT] / (texts[HESSIAN] + CATEGORY_SMOOTHING), np.inf)
-    order[is_text] = steps.argsort(axis=1, kind="stable")
-    known[:, is_text] = np.take_along_axis(texts, order[is_text][None], axis=2)
-
-    below = known.cumsum(axis=2)
-    left = np.stack([below, below + missing], axis=-1)
-    right = total[:, None, None, None] - left
-    allowed = (np.minimum(left[COUNT], right[COUNT]) >= min_rows) & (known[COUNT, :, :, None] > 0)
-    allowed &= np.minimum(left[HESSIAN], right[HESSIAN]) >= MIN_HESSIAN
-    found = {"sums": total, "gain": 0.0, "input": 0}
-    if not allowed.any():
-        return found
-    left, right = left[:, allowed], right[:, allowed]
-    gains = _merit(left) + _merit(right) - _merit(total)
-    best = gains.argmax()
-    if gains[best] < MIN_GAIN:
-        return found
-
-    position, cut, missing_left = np.argwhere(allowed)[best]
-    left, right = left[:, best], right[:, best]
-    goes_left = np.zeros(sums.shape[2], bool)
-    goes_left[1 + order[position, : cut + 1]] = True
-    goes_left[MISSING_BIN] = missing_left
-    if not sums[COUNT, position, MISSING_BIN]:
-        goes_left[MISSING_BIN] = left[COUNT] > right[COUNT]
-    return found | {
-        "gain": gains[best],
-        "input": position,
-        "goes_right": np.packbits(~goes_left).tobytes(),
-        "left_sums": left,
-    }
-
-
-def _merit(sums: np.ndarray) -> np.ndarray:
-    return np.square(sums[GRADIENT]) / sums[HESSIAN]
+def _finished(level: _Level, contents: Sequence[bytes], this_round: Round) -> Tree:
+    """Grow a tree to its end, given all rows of its open leaves."""
+    inputs = this_round.inputs
+    ends = np.cumsum([len(content) // (16 + len(inputs)) for content in contents])
+    bins, derivatives = np.zeros((inputs[-1] + 1, ends[-1]), np.uint8), np.empty(ends[-1], np.complex128)
+    for content, start, end in zip(contents, [0, *ends], ends):
+        derivatives[start:end] = np.frombuffer(content, np.complex128, end - start)
+        bins[inputs, start:end] = np.frombuffer(content, np.uint8)[16 * (end - start) :].reshape(len(inputs), -1)
+    rows, totals = np.arange(len(derivatives)), {}
+    while len(level.leaves):
+        histogram, (summed, leaves) = _Histogram(this_round, level), level.rows_in_leaves(bins, rows)
+        histogram.add(bins, summed, leaves, derivatives.take(summed))
+        parents, totals = totals, dict(histogram.by_leaf())
+        totals |= {other: parents[parent] - totals[smaller] for parent, (smaller, other) in level.families.items()}
+        findings = [this_round.search(node, total, np.arange(len(inputs))) for node, total in totals.items()]
+        level = level.following(findings, this_round.boosting, subtract=True)
+    return level.tree

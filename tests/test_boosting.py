@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from shelfcast.model import boosting, splits, training
 from shelfcast.model.diagnostics import rmse_by_round
+from shelfcast.model.histograms import best_split
 from shelfcast.model.scoring import predict
 from shelfcast.model.training import ModelFolder, train_models
 from shelfcast.model.training_set import TrainingSet
@@ -73,7 +74,7 @@ def test_the_best_split_is_the_best_of_all_cuts(seed, min_rows):
 
     cuts = product(bins, range(1, n_bins), (False, True))
     best = max(gain(np.where(row == 0, missing_left, row <= cut)) for row, cut, missing_left in cuts)
-    found = splits.best_split(sums, np.zeros(3, bool), min_rows)
+    found = best_split(sums, np.zeros(3, bool), min_rows)
     assert found["gain"] == pytest.approx(best)
     if best:
         goes_right = np.unpackbits(np.frombuffer(found["goes_right"], np.uint8))
@@ -119,6 +120,7 @@ def test_the_model_does_not_depend_on_how_the_work_is_divided(spark, fitted, tmp
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(boosting, "MAX_HELD_BYTES", 30)
     monkeypatch.setattr(splits, "SUBTRACTION_ROWS", 0)
+    monkeypatch.setattr(splits, "GATHERED_ROWS", 0)
     assert nodes_of(fit(planted_rows(spark).repartition(7), tmp_path)) == nodes_of(fitted)
 
 
