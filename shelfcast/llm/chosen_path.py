@@ -25,7 +25,7 @@ _FINDING = "a bigint, b bigint, crowded boolean, depth int"
 
 
 def search(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Two tables of nodes ``a`` and ``b``: distinct candidate pairs, and ties that hold each crowd together.
+    """The distinct candidate pairs ``a`` and ``b``, and the ties of each ``node`` of a crowd to its hub as ``peer``.
 
     ``sets`` is a saved table of ``node`` and ``signature``. Independent runs are added until the depths at which pairs
     were found show that the recall is reached.
@@ -33,12 +33,14 @@ def search(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
     batches, done, wanted = [], 0, similarity.runs_for({ASSUMED_DEPTH: 1})
     while done < wanted:
         batches.append(_run(sets, range(done, wanted), similarity))
-        ordered = reduce(DataFrame.unionByName, batches).selectExpr("least(a, b) a", "greatest(a, b) b", "crowded", "depth")
+        ordered = reduce(DataFrame.unionByName, batches).selectExpr(
+            "if(crowded, a, least(a, b)) AS a", "if(crowded, b, greatest(a, b)) AS b", "crowded", "depth"
+        )
         found = stage(ordered.where("a != b").groupBy("a", "b", "crowded").agg(*named(depth="max(depth)")))
         pairs_by_depth = dict(found.where("NOT crowded").groupBy("depth").count().collect())
         log.info("%d chosen-path runs found these candidate pairs by depth: %s", wanted, pairs_by_depth)
         batches, done, wanted = [found], wanted, similarity.runs_for(pairs_by_depth, wanted)
-    return found.where("NOT crowded").select("a", "b"), found.where("crowded").select("a", "b")
+    return found.where("NOT crowded").select("a", "b"), found.where("crowded").selectExpr("a AS node", "b AS peer")
 
 
 def _run(sets: DataFrame, runs: range, similarity: Similarity) -> DataFrame:

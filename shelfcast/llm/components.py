@@ -9,6 +9,16 @@ from shelfcast.llm.frames import Lookup
 from shelfcast.sources.scratch import stage
 
 
+def thinned(ties: DataFrame) -> DataFrame:
+    """Edges ``a`` and ``b`` that connect what the ties of a ``node`` to a ``peer`` do, where each node has few peers.
+
+    A node keeps one edge, and its peers are joined to each other instead. Many nodes that share their peers thus give
+    one edge each, however many peers those are.
+    """
+    nodes = ties.groupBy("node").agg(*named(peers="collect_set(peer)", b="min(peer)"))
+    return nodes.selectExpr("explode(array_append(peers, node)) AS a", "b")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that an edge of ``a`` and ``b`` joins to another, with its component's smallest node as ``root``.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from shelfcast.functions.names import named
 from shelfcast.llm.batches import Columns, map_slices
 from shelfcast.llm.chosen_path import search
-from shelfcast.llm.components import connected_components
+from shelfcast.llm.components import connected_components, thinned
 from shelfcast.llm.crowds import crowd_links
 from shelfcast.llm.frames import Lookup, carry, extend, restore, stage_counted
 from shelfcast.llm.path_tree import Similarity
@@ -59,7 +59,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sets = stage(extend(sets, node="monotonically_increasing_id()"))
     links = stage(_links(docs, sets, similarity))
 
-    roots = connected_components(links.selectExpr("node AS a", "peer AS b"))
+    roots = connected_components(thinned(links))
     degrees = links.groupBy("node").agg(*named(to_other_sets="sum(n_links)"))
     grouped = sets.drop("signature").join(roots.join(degrees, "node"), "node", "left")
     grouped = grouped.where("weight > 1 OR root IS NOT NULL").selectExpr(
@@ -84,7 +84,7 @@ def _sketched(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _links(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Verified links between different sets, in the form of ``crowd_links``."""
     pairs, ties = search(sets, similarity)
-    crowds, n_crowded = stage_counted(connected_components(ties).withColumnRenamed("root", "crowd"))
+    crowds, n_crowded = stage_counted(connected_components(thinned(ties)).withColumnRenamed("root", "crowd"))
     crowds = with_group_totals(crowds, ["crowd"], "node", crowd_size="count(*)")
     named_nodes = pairs.selectExpr("explode(array(a, b)) AS node").distinct().join(crowds, "node", "full")
     members = _with_shingles(docs, named_nodes.join(sets.select("node", "document", "weight"), "node"), similarity)
