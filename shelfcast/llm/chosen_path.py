@@ -14,7 +14,7 @@ from shelfcast.functions.names import named
 from shelfcast.llm.batches import Columns, map_partitions, map_slices, slices
 from shelfcast.llm.frames import Lookup, extend
 from shelfcast.llm.path_tree import Similarity, finish_buckets, root_paths, split
-from shelfcast.llm.shingles import SIGNATURE_TOKENS, signature_matrix
+from shelfcast.llm.shingles import SHORT_SIGNATURE, SIGNATURE_TOKENS, signature_matrix
 from shelfcast.sources.scratch import stage
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,8 @@ def _run(sets: DataFrame, runs: range, similarity: Similarity) -> DataFrame:
     fitting.append(extend(frontier, depth=str(len(ties) + 1)))
 
     buckets = reduce(DataFrame.unionByName, fitting).repartition("path").sortWithinPartitions("path")
-    return reduce(DataFrame.unionByName, ties, map_partitions(buckets, partial(_finish, similarity=similarity), _FINDING))
+    findings = map_partitions(buckets, partial(_finish, similarity=similarity), _FINDING)
+    return reduce(DataFrame.unionByName, ties, findings)
 
 
 def _first_level(sets: DataFrame, runs: range, similarity: Similarity) -> DataFrame:
@@ -70,8 +71,8 @@ def _first_level(sets: DataFrame, runs: range, similarity: Similarity) -> DataFr
         paths, rows = split(np.tile(roots, batch.num_rows), rows, signature_matrix(batch["signature"]), similarity)
         return paths.view(np.int64), batch["node"].take(rows)
 
-    signatures = sets.select("node", "signature")
-    placed = stage(map_slices(signatures, first_paths, "path bigint, node bigint"))
+    signatures = sets.select("node", *named(signature=SHORT_SIGNATURE))
+    placed = stage(map_slices(sets.select("node", "signature"), first_paths, "path bigint, node bigint"))
     shared = Lookup.of(placed.groupBy("path").agg(*named(n_sets="count(*)")).where("n_sets > 1"))
     return stage(shared.attach(placed, "path", spread_by="node").where("n_sets > 1").join(signatures, "node"))
 
@@ -82,7 +83,7 @@ def _large_buckets(frontier: DataFrame, similarity: Similarity) -> Lookup:
     buckets = frontier.groupBy("path").agg(*named(n_sets="count(*)", drawn=drawn))
     large = buckets.where(f"n_sets > {similarity.task_bucket}")
     hubs = large.selectExpr("path", "drawn.node AS hub", "drawn.signature AS hub_signature")
-    return Lookup.of(hubs, row_bytes=64 + 4 * SIGNATURE_TOKENS)
+    return Lookup.of(hubs, row_bytes=64 + 2 * SIGNATURE_TOKENS)
 
 
 def _children(members: DataFrame, similarity: Similarity) -> DataFrame:

@@ -60,10 +60,10 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     links = stage(_links(docs, sets, similarity))
 
     roots = connected_components(thinned(links))
-    degrees = links.groupBy("node").agg(*named(to_other_sets="sum(n_links)"))
+    degrees = links.groupBy("node").agg(*named(outward="sum(n_links)"))
     grouped = sets.drop("signature").join(roots.join(degrees, "node"), "node", "left")
     grouped = grouped.where("weight > 1 OR root IS NOT NULL").selectExpr(
-        "digest", "document", "weight", "coalesce(root, node) AS root", "weight - 1 + coalesce(to_other_sets, 0) n_links"
+        "digest", "document", "weight", "coalesce(root, node) AS root", "weight - 1 + coalesce(outward, 0) AS n_links"
     )
     classes = with_group_totals(stage(grouped), ["root"], "digest", leader="min(document)", class_size="sum(weight)")
     by_digest = Lookup.of(classes.select("digest", "leader", "class_size", "n_links"), _KEYED_ROW_BYTES)
@@ -90,7 +90,8 @@ def _links(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFram
     members = _with_shingles(docs, named_nodes.join(sets.select("node", "document", "weight"), "node"), similarity)
 
     def side(name: str, *columns: str) -> DataFrame:
-        return members.selectExpr(f"node AS {name}", *(f"{column} AS {name}_{column}" for column in columns)).hint("merge")
+        prefixed = (f"{column} AS {name}_{column}" for column in columns)
+        return members.selectExpr(f"node AS {name}", *prefixed).hint("merge")
 
     # Pairs inside a crowd are counted with it. A node has few others, because leaves are small.
     apart = pairs.join(side("b", "crowd", "weight"), "b").join(side("a", "crowd", "weight", "shingles"), "a")

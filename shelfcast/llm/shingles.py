@@ -8,6 +8,8 @@ import pyarrow as pa
 from shelfcast.llm.text import words
 
 SIGNATURE_TOKENS = 128
+# Half the bits of a token are enough among sets that have a whole token in common already.
+SHORT_SIGNATURE = f"substring(signature, 1, {2 * SIGNATURE_TOKENS})"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 512
 
@@ -45,15 +47,17 @@ def shingle_sets(texts: pa.ListArray, width: int) -> list[np.ndarray]:
 def signature(shingles: np.ndarray) -> bytes:
     """A 32-bit token for the set's first shingle in each of ``SIGNATURE_TOKENS`` random orderings.
 
-    Two sets have the same token in a place with a probability equal to their Jaccard similarity.
+    Two sets have the same token in a place with a probability equal to their Jaccard similarity. The low halves of all
+    tokens come first, so that ``SHORT_SIGNATURE`` is a signature too.
     """
     firsts = [(_ORDERINGS * shingles[at : at + _BLOCK]).min(axis=1) for at in range(0, len(shingles), _BLOCK)]
-    return np.minimum.reduce(firsts).astype("<u4").tobytes()
+    return np.minimum.reduce(firsts).astype("<u4").view("<u2").reshape(-1, 2).T.tobytes()
 
 
 def signature_matrix(signatures: pa.Array) -> np.ndarray:
-    """Signatures as rows of tokens."""
-    return np.frombuffer(b"".join(signatures.to_pylist()), "<u4").reshape(-1, SIGNATURE_TOKENS)
+    """Signatures, all whole or all short, as rows of tokens."""
+    halves = np.frombuffer(b"".join(signatures.to_pylist()), "<u2").reshape(len(signatures), -1, SIGNATURE_TOKENS)
+    return halves[:, 0] if halves.shape[1] == 1 else halves[:, 0] | halves[:, 1].astype(np.uint32) << 16
 
 
 def _windows(hashes: np.ndarray, width: int) -> np.ndarray:
