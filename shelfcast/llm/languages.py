@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,9 +10,9 @@ from pyspark.sql import DataFrame
 from shelfcast.functions.arrays import array_of
 from shelfcast.functions.names import named
 from shelfcast.llm.frames import extend, stage_counted
-from shelfcast.llm.text import SPACE, literal, without, words
+from shelfcast.llm.text import literal, without, words
 
-SMALL_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 RARER_CLASSES = {
     "capitals": r"\p{Lu}\p{Lt}",
     "digits": r"\p{N}",
@@ -67,7 +68,9 @@ BUILT_IN_PROFILES = {
 
 def with_character_counts(rows: DataFrame) -> DataFrame:
     """From a non-null ``body``, add ``words``, ``word_chars``, ``rare`` characters and counts of the ``classes``."""
-    rows = extend(rows, words=words("body"), rare=without("body", SPACE + SMALL_LETTERS))
+    # A class of listed characters is matched several times faster than one of Unicode properties, so it goes first.
+    rare = without(without("body", " " + string.ascii_lowercase), rf"\s{SMALL_LETTERS}")
+    rows = extend(rows, words=words("body"), rare=rare)
     rows = extend(rows, word_chars="cast(length(concat_ws('', words)) AS bigint)")
     rarer = [f"length(rare) - length({without('rare', characters)})" for characters in RARER_CLASSES.values()]
     symbols = f"length({without('rare', ''.join(RARER_CLASSES.values()))})"
@@ -82,7 +85,8 @@ def fit_profiles(
     All texts of a language count, equal ones once, and those without a word or a language not at all. Character
     shares are medians over the texts, so that a minority of junk doesn't shape the profile it is then held against.
     """
-    texts, n_texts = stage_counted(docs.where("lang IS NOT NULL AND text != ''").selectExpr("lang", "text body").distinct())
+    tagged = docs.where("lang IS NOT NULL AND text != ''").selectExpr("lang", "text AS body")
+    texts, n_texts = stage_counted(tagged.distinct())
     if n_texts < min_documents:
         return {}
     counted = with_character_counts(texts).where("size(words) > 0")

@@ -92,17 +92,25 @@ def _assessed(docs: DataFrame, rules: QualityRules, profiles: Mapping[str, Profi
     )
 
 
+def _with_repeat_starts(rows: DataFrame) -> DataFrame:
+    """Add the sorted ``starts`` of the three-word windows that occur more than once.
+
+    Sorting puts equal windows side by side. All are sorted as bigints of a hash and a position, which is quick, and
+    only those that share their hash are sorted again by their words.
+    """
+    position = 2**31 - 1
+    window = "words[at], words[at + 1], words[at + 2]"
+    keys = f"transform(slice(words, 3, size(words)), (word, at) -> xxhash64({window}) & ~{position}L | at)"
+    alike = f"get(keys, at - 1) >= (key & ~{position}L) OR get(keys, at + 1) <= (key | {position}L)"
+    suspects = f"transform(filter(keys, (key, at) -> {alike}), key -> int(key & {position}))"
+    spelled = f"transform({suspects}, at -> named_struct('words', concat_ws(' ', {window}), 'at', at))"
+    equal = "x.words = get(windows, at - 1).words OR x.words = get(windows, at + 1).words"
+    rows = extend(extend(rows, keys=f"sort_array({keys})"), windows=f"sort_array({spelled})")
+    return extend(rows, starts=f"sort_array(filter(windows, (x, at) -> {equal}).at)")
+
+
 def _with_counts(rows: DataFrame) -> DataFrame:
-    """Sorting a text's windows puts equal ones side by side, so the work is n log n in its words."""
-    n_windows = "greatest(size(words) - 2, 0)"
-    window = "named_struct('words', concat_ws(' ', word, words[at + 1], words[at + 2]), 'at', at)"
-    rows = extend(
-        rows,
-        lines=f"filter(split(body, '\\n'), line -> line RLIKE {literal(WORD)})",
-        windows=f"sort_array(transform(slice(words, 1, {n_windows}), (word, at) -> {window}))",
-    )
-    repeated = "filter(windows, (x, at) -> x.words = get(windows, at - 1).words OR x.words = get(windows, at + 1).words)"
-    rows = extend(rows, starts=f"sort_array({repeated}.at)")
+    rows = extend(_with_repeat_starts(rows), lines=f"filter(split(body, '\\n'), line -> line RLIKE {literal(WORD)})")
     covered = "transform(starts, (start, at) -> least(3, get(starts, at + 1) - start))"
     return extend(
         rows,
@@ -117,9 +125,10 @@ def _with_counts(rows: DataFrame) -> DataFrame:
 def _with_word_shares(rows: DataFrame, profiles: Mapping[str, Profile]) -> DataFrame:
     """Add a map from each common word of any language that the text has to its share of the text's words."""
     known = sorted({"", *(word for profile in profiles.values() for word in profile.words)})
-    rows = extend(rows, common=f"filter(words, word -> word IN ({', '.join(map(literal, known))}))")
-    entry = "struct(word, (size(common) - size(array_remove(common, word))) / n_words)"
-    return extend(rows, word_shares=f"map_from_entries(transform(array_distinct(common), word -> {entry}))")
+    rows = extend(rows, common=f"sort_array(filter(words, word -> word IN ({', '.join(map(literal, known))})))")
+    rows = extend(rows, ends="array_compact(transform(common, (word, at) -> if(word = get(common, at + 1), NULL, at)))")
+    entry = "struct(common[last], (last - coalesce(get(ends, run - 1), -1)) / n_words)"
+    return extend(rows, word_shares=f"map_from_entries(transform(ends, (last, run) -> {entry}))")
 
 
 def _with_nearest_profile(rows: DataFrame, rules: QualityRules, profiles: Mapping[str, Profile]) -> DataFrame:
@@ -141,7 +150,7 @@ def _with_nearest_profile(rows: DataFrame, rules: QualityRules, profiles: Mappin
     fit = f"""named_struct('odd_characters', {odd_characters}, 'odd_words', {odd_words},
         'by_words', far.words, 'by_characters', far.characters, 'lang', profile.lang)"""
     fits = f"transform({_profile_array(profiles)}, profile -> {let('far', distances, fit)})"
-    return extend(settle(rows, "word_shares", "classes"), nearest=f"array_min({fits})")
+    return extend(settle(rows, "word_shares", "classes", "n_characters"), nearest=f"array_min({fits})")
 
 
 def _profile_array(profiles: Mapping[str, Profile]) -> str:

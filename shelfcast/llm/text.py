@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-SPACE = r"\x20\x09-\x0D"
-WORD = f"[^{SPACE}]+"
+# In Spark's regular expressions, white space is the blank and the five controls from tab to carriage return.
+WORD = r"\S+"
 
 # Tells documents apart even if ids are null or shared. As a struct it joins null-safely and sorts null ids last.
 DOCUMENT_KEY = "named_struct('no_id', doc_id IS NULL, 'doc_id', cast(doc_id AS bigint), 'text_hash', xxhash64(text))"
