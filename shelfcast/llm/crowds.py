@@ -22,6 +22,7 @@ from shelfcast.llm.frames import extend
 from shelfcast.operators.keys import salted_lookup, with_group_totals
 from shelfcast.sources.scratch import stage
 
+CORE_VOTERS = 64
 BLOCK_SETS = 2048
 BLOCK_SHINGLES = 500_000
 _SLAB = 1024
@@ -59,9 +60,11 @@ def crowd_links(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _with_differences(members: DataFrame) -> DataFrame:
-    held = members.selectExpr("crowd", "crowd_size", "explode(shingles) AS shingle")
-    by_most = held.groupBy(*held.columns).count().where("2 * count > crowd_size")
-    # A core has at most twice the shingles of the crowd's average set.
+    """Any core gives the same links and only changes the work, so a few members are enough to find it."""
+    voters = members.where(f"pmod(xxhash64(node), crowd_size) < {CORE_VOTERS}")
+    held = voters.selectExpr("crowd", "crowd_size", "explode(shingles) AS shingle")
+    by_most = held.groupBy(*held.columns).count().where(f"2 * count > least(crowd_size, {CORE_VOTERS})")
+    # A core has at most about twice the shingles of the voters' average set.
     cores = by_most.groupBy("crowd").agg(*named(core="collect_list(shingle)"))
     difference = "coalesce(concat(array_except(shingles, core), array_except(core, shingles)), shingles)"
     return extend(salted_lookup(members, cores, ["crowd"], "node"), difference=difference)
