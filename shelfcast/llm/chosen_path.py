@@ -37,12 +37,21 @@ def search(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
             "if(crowded, a, least(a, b)) AS a", "if(crowded, b, greatest(a, b)) AS b", "crowded", "depth"
         )
         found = stage(ordered.where("a != b").groupBy("a", "b", "crowded").agg(*named(depth="max(depth)")))
-        pairs_by_depth = dict(found.where("NOT crowded").groupBy("depth").count().collect())
+        pairs_by_depth = dict(_outside_crowds(found).groupBy("depth").count().collect())
         log.info("%d chosen-path runs found these candidate pairs by depth: %s", wanted, pairs_by_depth)
         batches, done, wanted = [found], wanted, similarity.runs_for(pairs_by_depth, wanted)
     return found.where("NOT crowded").select("a", "b"), found.where("crowded").selectExpr("a AS node", "b AS peer")
 
 
+def _outside_crowds(found: DataFrame) -> DataFrame:
+    """The pairs with an end in no crowd. A crowd's links are all counted later, however deep the search met them."""
+    members = found.where("crowded").select("a").distinct()
+    pairs = found.where("NOT crowded")
+    for end in "ab":
+        pairs = pairs.join(members.selectExpr(f"a AS {end}", f"true AS {end}_crowded"), end, "left")
+    return pairs.where("a_crowded IS NULL OR b_crowded IS NULL")
+
+
 def _run(sets: DataFrame, runs: range, similarity: Similarity) -> DataFrame:
     """Several runs at once. Each level is a Spark step until every bucket fits a task or is a crowd."""
     first = _first_level(sets, runs, similarity)

@@ -47,8 +47,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One unchanged row of each class of ``jaccard_join``: the one whose id names it."""
     grouped = _classified(docs, similarity).where("leader IS NOT NULL")
-    verdicts = Lookup.of(grouped.selectExpr("document", "document = leader AS leads").distinct(), _KEYED_ROW_BYTES)
-    rows = verdicts.attach(carry(docs, document=DOCUMENT_KEY), "document", spread_by="document")
+    outcomes = Lookup.of(grouped.selectExpr("document", "document = leader AS leads").distinct(), _KEYED_ROW_BYTES)
+    rows = outcomes.attach(carry(docs, document=DOCUMENT_KEY), "document", spread_by="document")
     return restore(rows.where("leads IS NULL").unionByName(rows.where("leads").dropDuplicates(["document"])), docs)
 
 
