@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.names import named
-from shelfcast.llm.frames import Lookup
+from shelfcast.llm.frames import Lookup, one_part_per_core
 from shelfcast.sources.scratch import stage
 
 
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     pointing = edges.where("a != b").selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
     while True:
-        pointing = stage(pointing.distinct())
+        pointing = stage(one_part_per_core(pointing.distinct()))
         ends = pointing.selectExpr("stack(2, child, parent, parent, NULL) AS (node, parent)")
         degrees = ends.groupBy("node").agg(*named(least="min(parent)", n_edges="count(*)"))
         unsettled = Lookup.of(degrees.where("least IS NOT NULL AND n_edges > 1").drop("n_edges"))

@@ -37,6 +37,11 @@ def settle(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.selectExpr(*others, f"inline(array(struct({listed(columns)})))")
 
 
+def one_part_per_core(rows: DataFrame) -> DataFrame:
+    """Narrow rows dealt out evenly, so that the few which a wide shuffle leaves aren't saved as a file per task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def stage_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Compute a frame once into the shared folder, and count its rows on the way."""
     seen = Observation()
@@ -54,7 +59,7 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame, row_bytes: int = 64) -> Lookup:
         """Compute the table."""
-        return cls(*stage_counted(table), row_bytes)
+        return cls(*stage_counted(one_part_per_core(table)), row_bytes)
 
     def renamed(self, *names: str) -> Lookup:
         """The same table with other column names."""
