@@ -59,29 +59,30 @@ def rotate_perspectives(
         )
     )
     parted = _with_parts(extend(rows, draw="shiftrightunsigned(xxhash64(speaker, text), 33)"), part_bytes)
-    parts = parted.groupBy("dialogue", "part").agg(*named(turns="sort_array(collect_set(struct(place, draw, speaker, text)))"))
+    parts = parted.groupBy("part").agg(*named(turns="sort_array(collect_set(struct(place, draw, speaker, text)))"))
 
     participants = rows.where(f"speaker != '{SYSTEM}'").selectExpr("dialogue", "speaker AS perspective").distinct()
     views = parted.select("dialogue", "part").distinct().join(participants, "dialogue")
-    shown = parts.join(views.hint("merge"), ["dialogue", "part"]).select("dialogue.conv_id", "part", "perspective", "turns")
+    shown = parts.join(views.hint("merge"), "part").select("part.*", "perspective", "turns")
     shared = turns.sparkSession.sparkContext.broadcast(vocabulary)
     return map_partitions(shown, partial(_render_all, vocabulary=shared), EXAMPLES)
 
 
 def _with_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
-    """Add ``part``, by the bytes before a turn. Turns with one number share out their bytes by their ``draw``."""
+    """Add the key of each turn's ``part``, by the bytes before it. Turns with one number are dealt out by ``draw``."""
+    key = "named_struct('conv_id', dialogue.conv_id, 'part', {})"
     sized = extend(rows, size=f"octet_length(text) + octet_length(speaker) + {TURN_OVERHEAD}L")
     totals = sized.groupBy("dialogue").agg(*named(total="sum(size)"))
     long = Lookup.of(totals.where(f"total > {part_bytes}"), row_bytes=96)
     if not long.n_rows:
-        return extend(rows, part="0L")
+        return extend(rows, part=key.format("0L"))
     keyed = extend(sized, moment="struct(dialogue, place)", spread="xxhash64(place, draw)")
     moments = long.attach(keyed.drop("text"), "dialogue", spread_by="spread").where("total IS NOT NULL")
     moments = stage(moments.groupBy("dialogue", "place", "moment").agg(*named(span="sum(size)")))
     offsets = with_offsets(moments, "dialogue", ["place"], "span").select("moment", "offset", "span")
     placed = Lookup.of(offsets, row_bytes=256).attach(keyed, "moment", spread_by="spread")
     within = f"if(span > {part_bytes}, floor(span * (draw / {2**31})), 0)"
-    return extend(placed, part=f"coalesce((offset + {within}) div {part_bytes}, 0)")
+    return extend(placed, part=key.format(f"coalesce((offset + {within}) div {part_bytes}, 0)"))
 
 
 def _render_all(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast[Vocabulary]) -> Iterator[Columns]:
