@@ -64,7 +64,9 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(tokens: pa.Array) -> pa.Array:
-        return pa.array([shared.value.decode(row.as_py()) if row.is_valid else None for row in tokens], pa.binary())
+        # The system's allocator hands a whole batch's buffer back at once, where Arrow's own would keep it.
+        texts = (shared.value.decode(row.as_py()) if row.is_valid else None for row in tokens)
+        return pa.array(texts, pa.binary(), size=len(tokens), memory_pool=pa.system_memory_pool())
 
     return restore(carry(encoded, packed="tokens").withColumn("decoded", decode("packed")), encoded, "decoded")
 
