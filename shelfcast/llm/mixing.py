@@ -101,7 +101,9 @@ class Mix:
         """The mix in whole, unchanged rows: a document appears once for every pass that takes its middle word."""
         copies = array_count("spans", "x.start <= size div 2 AND size div 2 < x.stop")
         wanted = self._placed.groupBy("document", "origin").agg(*named(copies=f"sum({copies})")).where("copies > 0")
-        rows = carry(self._docs, document=DOCUMENT_KEY, origin="struct(source)").dropDuplicates(["document", "origin"])
+        # Without the saved key's exact type, the join would cast the key and shuffle all texts a second time.
+        key = f"cast({DOCUMENT_KEY} AS {dict(wanted.dtypes)['document']})"
+        rows = carry(self._docs, document=key, origin="struct(source)").dropDuplicates(["document", "origin"])
         taken = rows.join(wanted, ["document", "origin"])
         return restore(taken.selectExpr("*", "explode(sequence(1, copies)) AS copy"), self._docs)
 
