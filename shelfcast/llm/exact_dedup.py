@@ -61,7 +61,7 @@ def _with_counts(rows: DataFrame, bits: int) -> DataFrame:
     rows = extend(rows, fingerprint=f"shiftrightunsigned(xxhash64(body), {64 - bits})")
     filters = map_partitions(rows.select("fingerprint"), partial(_build, width=width), "segment bigint, filter binary")
     repeated = map_groups(filters, ["segment"], partial(_repeated, width=width), "fingerprint bigint, n_counted bigint")
-    return Lookup.of(repeated).attach(rows, "fingerprint", spread_by="doc_id")
+    return Lookup.of(repeated).attach_sieved(rows, "fingerprint", spread_by="doc_id")
 
 
 def _build(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:

@@ -12,6 +12,9 @@ from shelfcast.operators.keys import salted_lookup
 from shelfcast.sources.scratch import stage
 
 MAX_BROADCAST_BYTES = 32 << 20
+# A sieve is broadcast too, so it has no more bytes than that, however many keys it holds.
+MAX_SIEVE_BITS = 8 * MAX_BROADCAST_BYTES
+SIEVE_BITS_PER_KEY = 64
 
 
 def carry(source: DataFrame, **expressions: str) -> DataFrame:
@@ -67,10 +70,32 @@ class Lookup:
 
     def attach(self, rows: DataFrame, key: str, spread_by: str) -> DataFrame:
         """Left-join the table: by broadcast if it is small, otherwise with each key's rows split by ``spread_by``."""
-        if self.n_rows * self.row_bytes <= MAX_BROADCAST_BYTES:
+        if self._is_small:
             return rows.join(self.table.hint("broadcast"), key, "left")
         return salted_lookup(rows, self.table, [key], spread_by)
 
+    def attach_sieved(self, rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+        """``attach`` for wide rows of which few match. If the table is large, only rows that may match are shuffled.
+
+        The sieve is a broadcast bitmap of the hashes of the table's keys. A row whose bit is clear has no match and
+        stays where it is. With more keys than bits, too few rows would be spared to pay for the further scan.
+        """
+        if self._is_small or self.n_rows > MAX_SIEVE_BITS:
+            return self.attach(rows, key, spread_by)
+        n_bits = min(MAX_SIEVE_BITS, SIEVE_BITS_PER_KEY * self.n_rows)
+        # Equal keys of different types have different hashes.
+        place = f"pmod(xxhash64(try_cast({quoted(key)} AS {dict(self.table.dtypes)[key]})), {n_bits}) + 1"
+        page, bit = f"bitmap_bucket_number({place})", f"bitmap_bit_position({place})"
+        sieve = stage(self.table.groupBy(*named(_page=page)).agg(*named(_bits=f"bitmap_construct_agg({bit})")))
+        tested = extend(rows, _page=page).join(sieve.hint("broadcast"), "_page", "left")
+        is_set = f"getbit(int(conv(hex(substring(_bits, int({bit} div 8) + 1, 1)), 16, 10)), int({bit} % 8)) <=> 1"
+        likely, unmatched = (tested.where(test).drop("_page", "_bits") for test in (is_set, f"NOT ({is_set})"))
+        return self.attach(likely, key, spread_by).unionByName(unmatched, allowMissingColumns=True)
+
+    @property
+    def _is_small(self) -> bool:
+        return self.n_rows * self.row_bytes <= MAX_BROADCAST_BYTES
+
 
 def with_offsets(rows: DataFrame, group: str, order: Sequence[str], amount: str) -> DataFrame:
     """Add ``offset``, the sum of ``amount`` over the earlier rows of a row's non-null group.

@@ -97,7 +97,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = _read(spark, data_dir, "labels").where(f"NOT {HELD_OUT}")
     (prior,) = labels.selectExpr("(count_if(toxic = 1) + 1) / (count(toxic) + 2)").first()
     confirmed = Lookup.of(labels.where("toxic = 1").select("doc_id", "toxic").distinct())
-    positives = confirmed.attach(docs, "doc_id", spread_by="doc_id").where("toxic = 1")
+    positives = confirmed.attach_sieved(docs, "doc_id", spread_by="doc_id").where("toxic = 1")
     model = fit_toxicity(positives, docs.where("NOT held_out"), prior)
     return model.score(docs).drop("text")
 

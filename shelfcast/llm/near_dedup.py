@@ -48,7 +48,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One unchanged row of each class of ``jaccard_join``: the one whose id names it."""
     grouped = _classified(docs, similarity).where("leader IS NOT NULL")
     outcomes = Lookup.of(grouped.selectExpr("document", "document = leader AS leads").distinct(), _KEYED_ROW_BYTES)
-    rows = outcomes.attach(carry(docs, document=DOCUMENT_KEY), "document", spread_by="document")
+    rows = outcomes.attach_sieved(carry(docs, document=DOCUMENT_KEY), "document", spread_by="document")
     return restore(rows.where("leads IS NULL").unionByName(rows.where("leads").dropDuplicates(["document"])), docs)
 
 
@@ -111,7 +111,7 @@ def _with_shingles(docs: DataFrame, nodes: DataFrame, similarity: Similarity) ->
         return *batch.columns[:-1], [found.view(np.int64) for found in sets]
 
     texts = docs.select("text", *named(document=DOCUMENT_KEY))
-    texts = Lookup.of(nodes, _KEYED_ROW_BYTES).attach(texts, "document", spread_by="document")
+    texts = Lookup.of(nodes, _KEYED_ROW_BYTES).attach_sieved(texts, "document", spread_by="document")
     texts = texts.where("node IS NOT NULL").dropDuplicates(["node"])
     hashed = texts.select("node", "weight", "crowd", "crowd_size", *named(words=word_hashes(similarity.fold_case)))
     layout = "node bigint, weight bigint, crowd bigint, crowd_size bigint, shingles array<bigint>"

@@ -51,7 +51,8 @@ def write_archives(
 
     first = "min(struct(page_id IS NULL, page_id, record_id)).record_id"
     payloads = rows.where(f"size >= {min_revisit_bytes}").groupBy("digest").agg(*named(original=first, n="count(*)"))
-    rows = Lookup.of(payloads.where("n > 1").drop("n"), row_bytes=256).attach(rows, "digest", spread_by="record_id")
+    originals = Lookup.of(payloads.where("n > 1").drop("n"), row_bytes=256)
+    rows = originals.attach_sieved(rows, "digest", spread_by="record_id")
     rows = extend(rows, refers_to="nullif(original, record_id)")
     rows = rows.selectExpr("* EXCEPT (original, payload)", "if(refers_to IS NULL, payload, X'') AS payload")
 
