@@ -5,8 +5,10 @@ from pyspark.errors import PySparkException
 
 from shelfcast.jobs import features, quality
 from shelfcast.operators.blocks import attach_block, key_violations
+from shelfcast.plans.features import base_table, feature_table
 from shelfcast.sources.tables import StoreTable
 from tests import shop
+from tests.compare import assert_same_rows
 
 
 def spine(spark, *days):
@@ -49,6 +51,22 @@ def test_any_number_of_blocks_extend_the_modelling_table(spark, shop_dir):
     assert (row["discount"], row["__state"], row["n_inputs"]) == (pytest.approx(0.2), "TX", 60)
 
 
+def test_a_block_with_gaps_and_stray_keys_gives_the_rows_of_a_plain_join(spark, shop_panel, shop_features):
+    def gappy(base):
+        keys = [("tea_007", -4), ("tea_007", 9000), ("tea_007", None), (None, 5), ("unknown", 5)]
+        stray = spark.createDataFrame([(*key, 1) for key in keys], "id string, d int, history int")
+        return stray.union(base.where("hash(id, d) % 3 <> 0").selectExpr("id", "d", "nullif(d % 5, 0)"))
+
+    expected = attach_block(shop_features.where("d >= 3"), gappy(base_table(shop_panel)), "gappy")
+    assert_same_rows(feature_table(shop_panel, 3, {"gappy": gappy}), expected)
+
+
+def test_the_modelling_table_refuses_a_block_that_repeats_a_key(spark, shop_panel):
+    twice = spark.createDataFrame([("tea_007", 9000, 1)] * 2, "id string, d int, extra int")
+    with pytest.raises(PySparkException, match="repeats a key"):
+        feature_table(shop_panel, blocks={"twice": lambda _: twice}).select("id", "d").collect()
+
+
 @pytest.mark.parametrize("repeated", [True, False])
 def test_an_outside_table_is_attached_only_if_its_keys_are_unique(spark, make_inputs, tmp_path, repeated):
     outside = shop.reports([(1, "north", "tea", 141, 2, 142)] * (2 if repeated else 1))

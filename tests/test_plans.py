@@ -1,11 +1,13 @@
 """Properties of the physical plans on which their cost at scale depends."""
 
 import re
+from functools import partial
 
 import pytest
 
 from shelfcast.model.models import Models
 from shelfcast.operators import reshape
+from shelfcast.operators.blocks import days_since_sale
 from shelfcast.operators.reshape import pack_days, spread_series
 from shelfcast.plans.features import feature_table
 from shelfcast.plans.forecast import forecast
@@ -33,6 +35,13 @@ def test_the_long_rows_of_the_modelling_table_are_neither_shuffled_nor_sorted(sh
     assert "Sort" not in plan
 
 
+def test_a_block_is_attached_without_shuffling_or_sorting_the_modelling_rows(shop_panel, plan_of):
+    table = feature_table(shop_panel, blocks={"days_since_sale": partial(days_since_sale, shift=7)})
+    plan = above_the_unfolding(plan_of(table))
+    assert "Exchange" not in plan
+    assert "Sort" not in plan
+
+
 def test_features_need_no_python_no_cross_join_and_no_single_task(shop_panel, plan_of):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan_of(feature_table(shop_panel)))
 
