@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfcast.model import boosting, splits, training
+from shelfcast.model.binned import Binning, coded, round_up
 from shelfcast.model.diagnostics import rmse_by_round
 from shelfcast.model.histograms import best_split
 from shelfcast.model.scoring import predict
@@ -171,6 +172,23 @@ def test_a_stop_in_the_middle_of_a_wave_loses_only_the_uncommitted_trees(spark,
     assert len(grown) == 4
 
 
+def test_coded_numbers_fall_into_the_bins_of_the_originals():
+    edges = np.unique(round_up(np.random.default_rng(0).normal(size=60)))
+    beside = [np.nextafter(edges, side) for side in (-np.inf, np.inf)]
+    values = np.concatenate([edges, *beside, [0.0, -0.0, 5e-324, np.inf, -np.inf, np.nan]])
+    binning = Binning(("x",), frozenset(), 100, {"x": edges})
+    (found,) = binning.apply(pa.record_batch({"x": coded(pa.array(values))}))
+    assert found.tolist() == [*(np.searchsorted(edges, values[:-1]) + 1), 0]
+
+
+def test_fractional_inputs_wait_for_their_bins_in_a_few_bytes_each(spark):
+    inputs = [f"x{seed}" for seed in range(10)]
+    fractions = (f"rand({seed}) AS {name}" for seed, name in enumerate(inputs))
+    rows = spark.range(20_000, numPartitions=1).selectExpr("id", "0 AS d", "'s' AS store_id", "1D AS sales", *fractions)
+    (stored,) = TrainingSet(rows, inputs)._chunks.selectExpr("sum(length(chunk))").first()
+    assert stored < 3 * len(inputs) * 20_000
+
+
 def test_a_partial_wave_keeps_all_cores_busy(spark):
     rows = planted_rows(spark).repartitionByRange(4, "store_id", "d")
     wave = TrainingSet(rows, INPUTS).of(["small"])

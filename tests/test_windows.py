@@ -1,10 +1,12 @@
 import math
 import statistics
+from dataclasses import replace
 from datetime import date, datetime
 
 import numpy as np
 import pytest
 
+from shelfcast.columns import window_names
 from shelfcast.operators.densify import daily_panel
 from shelfcast.operators.windows import with_window_features
 from shelfcast.plans.features import window_table
@@ -67,6 +69,18 @@ def test_statistics_equal_those_computed_by_hand(windows_of, kind, values):
             np.testing.assert_allclose(*pair, rtol=1e-9, atol=0)
 
 
+@pytest.mark.parametrize("spans", [{"rolling_spans": (1, 7, 30)}, {"rolling_spans": (), "recent_spans": ()}])
+def test_revenue_needs_no_sliding_frames_and_keeps_their_every_digit(shop_panel, capsys, spans):
+    panel = replace(shop_panel, settings=replace(shop.SETTINGS, target="revenue", **spans))
+    names = ["id", "d", *window_names(panel.settings)]
+    found = window_table(panel, first=20).select(*names)
+    found.explain()
+    assert "Window" not in capsys.readouterr().out
+    days = panel.with_target().grid().selectExpr("store_id", "id", "d", "sales AS revenue")
+    framed = with_window_features(days, panel.settings, target="revenue").where("d >= 20").select(*names)
+    assert sorted(found.collect()) == sorted(framed.collect())
+
+
 def test_lines_become_a_panel_with_zeros_in_the_gaps_and_nulls_in_the_horizon(spark):
     day = [datetime(2020, 2, 26 + offset, 23) for offset in range(4)]
     lines = [(1, day[0], 2.0), (1, day[0], 2.0), (1, day[2], 1.0), (2, day[3], 5.0)]
