@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import permutations
 
 import pytest
@@ -90,6 +91,27 @@ def test_without_ranks_the_later_merge_wins(spark, tmp_path, monkeypatch, broadc
     assert table.read().collect() == [(1, "a", 0)]
 
 
+@pytest.mark.parametrize("sieve_words", [1, 1000])
+def test_many_changes_are_folded_in_exactly_however_full_the_sieve_is(spark, tmp_path, monkeypatch, sieve_words):
+    monkeypatch.setattr("shelfcast.sources.tables.BROADCAST_KEYS", 0)
+    monkeypatch.setattr("shelfcast.operators.keys.MAX_SIEVE_WORDS", sieve_words)
+    old, new = dict.fromkeys([None, *range(1000)], "old"), dict.fromkeys(range(-30, 1200, 3), "new")
+    table = KeyedTable(spark, str(tmp_path), ["k"]).write(ranked(spark, *((*row, 0) for row in old.items())))
+    table.merge(ranked(spark, *((*row, 0) for row in new.items())))
+    expected = Counter((*row, 0) for row in (old | new).items())
+    assert Counter(table.read().collect()) == expected
+    assert Counter(table.compact().read().collect()) == expected
+
+
+def test_compaction_neither_shuffles_nor_sorts_the_bulk_of_the_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfcast.sources.tables.BROADCAST_KEYS", 0)
+    table = KeyedTable(spark, str(tmp_path), ["id"]).write(spark.range(10_000, 0, -1, 1).selectExpr("id", "0 AS n"))
+    table.merge(spark.range(50, 10_000, 50).selectExpr("id", "1 AS n"))
+    saved = (spark.read.parquet(path).toArrow()["id"].to_pylist() for path in table.compact().read().inputFiles())
+    bulk = max(saved, key=len)
+    assert len(bulk) > 9000 and bulk == sorted(bulk, reverse=True)
+
+
 def test_outputs_go_to_a_new_folder_inside_the_shared_one(spark):
     first, second = output_folder(spark, None), output_folder(spark, None)
     assert first != second and first.startswith(f"{shared_root(spark)}/")
