@@ -1,6 +1,8 @@
+import pyarrow as pa
 import pytest
 
 from shelfcast.model import recursive
+from shelfcast.model.batches import OWNER, chunks_by_owner
 from shelfcast.model.models import BROADCAST_BYTES, Models
 from shelfcast.sources.inputs import ParquetInputs
 from tests import shop
@@ -21,3 +23,8 @@ def test_a_kernel_gets_a_bounded_number_of_series_at_once(spark, shop_dir, shop_
     largest, predictions = batches()
     monkeypatch.setattr(recursive, "VALUES_PER_BATCH", 2 * shop.SETTINGS.horizon * (len(models.inputs) + 1))
     assert largest > 2 and batches() == (2, predictions)
+
+
+def test_no_further_batch_is_held_once_a_kernel_has_rows_enough():
+    batches = [pa.record_batch({OWNER: ["north"] * 3})] * 5
+    assert [len(chunk) for _, chunk in chunks_by_owner(batches, 5)] == [6, 6, 3]

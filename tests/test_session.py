@@ -1,5 +1,6 @@
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
 from shelfcast.session import PARTITIONS, RUNTIME_SETTINGS, tune
@@ -27,3 +28,12 @@ def test_shuffles_follow_each_jobs_input_unless_the_user_has_sized_them(spark):
     assert tune(session, 1 << 40).conf.get(PARTITIONS) == "3"
     session.conf.unset(PARTITIONS)
     assert [tune(session, size).conf.get(PARTITIONS) for size in (1 << 40, 0)] == ["32768", "4"]
+
+
+def test_wide_rows_reach_python_in_batches_of_a_few_megabytes(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    wide = tune(spark.newSession()).range(2000, numPartitions=1).selectExpr("array_repeat(id, 2000)")
+    found = [row.size for row in wide.mapInArrow(sizes, "size bigint").collect()]
+    assert sum(found) >= 2000 * 2000 * 8 and max(found) < 9 << 20
