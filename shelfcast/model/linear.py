@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfcast.functions.arrays import array_of
 from shelfcast.functions.names import named
+from shelfcast.sources.scratch import stage
 
 TERMS = {
     "log_recent_mean": "ln(0.1D + greatest(rolling_mean_tmp_1_7, 0))",
@@ -20,28 +20,50 @@ TERMS = {
 }
 USABLE = "rolling_mean_tmp_1_7 IS NOT NULL AND rolling_mean_30 IS NOT NULL AND price_norm IS NOT NULL"
 
+MAX_STEPS = 100
+TOLERANCE = 1e-10
+MIN_MEAN = 1e-16
+# A combination of terms that varies this much less than the others is rounding noise, and gets no coefficient.
+COLLINEAR = 1e-12
+
 
 def fit_linear(training: DataFrame, power: float) -> dict[str, float]:
     """The ``intercept`` and the coefficient of each term that minimize the total deviance of the usable rows.
 
-    A term that never varies says nothing that the intercept doesn't, and gets 0.
+    A term that never varies says nothing that the intercept doesn't, and gets 0. The method is iteratively reweighted
+    least squares, each step being some twenty sums over all rows.
     """
     coefficients = dict.fromkeys(["intercept", *TERMS], 0.0)
-    rows = training.where(USABLE).select(*named(label="sales", **TERMS)).persist()
-    try:
-        varies = rows.agg(*named(mean="avg(label)", **{name: f"min({name}) < max({name})" for name in TERMS})).first()
-        terms = [name for name in TERMS if varies[name]]
-        if not terms:
-            return coefficients | {"intercept": math.log(varies.mean) if varies.mean else 0.0}
-        design = rows.select("label", array_to_vector(F.expr(array_of(terms))).alias("features"))
-        estimator = GeneralizedLinearRegression(family="tweedie", variancePower=power, linkPower=0.0)
-        fitted = estimator.setTol(1e-10).setMaxIter(100).fit(design)
-        return coefficients | {"intercept": fitted.intercept} | dict(zip(terms, fitted.coefficients.values.tolist()))
-    finally:
-        rows.unpersist()
+    rows = stage(training.where(USABLE).select(*named(label="sales", **TERMS)))
+    varies = rows.agg(*named(mean="avg(label)", **{name: f"min({name}) < max({name})" for name in TERMS})).first()
+    terms = [name for name in TERMS if varies[name]]
+    if not terms:
+        return coefficients | {"intercept": math.log(varies.mean) if varies.mean else 0.0}
+    design = ["1D", *terms]
+    fitted = _least_squares(rows.selectExpr("*", "1D AS weight", "ln(if(label = 0, 0.1D, label)) AS response"), design)
+    for _ in range(MAX_STEPS):
+        score = " + ".join(f"{value!r}D * {term}" for value, term in zip(fitted.tolist(), design))
+        scored = rows.selectExpr("*", f"greatest({score}, {math.log(MIN_MEAN)!r}D) AS score")
+        working = named(weight=f"exp({2 - power!r}D * score)", response="label * exp(-score) - 1")
+        step = _least_squares(scored.select("*", *working), design)
+        fitted += step
+        if np.abs(step).max() < TOLERANCE:
+            break
+    return coefficients | dict(zip(["intercept", *terms], fitted.tolist()))
 
 
 def predict_linear(rows: DataFrame, coefficients: dict[str, float]) -> DataFrame:
     """The usable rows with their ``prediction``."""
     terms = [f"{coefficients['intercept']!r}D", *(f"{coefficients[name]!r}D * {term}" for name, term in TERMS.items())]
     return rows.where(USABLE).selectExpr("*", f"exp({' + '.join(terms)}) AS prediction")
+
+
+def _least_squares(rows: DataFrame, design: Sequence[str]) -> np.ndarray:
+    """The coefficients that best fit the rows' ``response`` by their ``weight``, from one aggregation."""
+    pairs = list(combinations_with_replacement(range(len(design) + 1), 2))[:-1]
+    columns = [*design, "response"]
+    sums = rows.selectExpr(*(f"sum(weight * {columns[i]} * {columns[j]})" for i, j in pairs)).first()
+    products = np.zeros((len(columns), len(columns)))
+    for (i, j), total in zip(pairs, sums):
+        products[i, j] = products[j, i] = total
+    return np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=COLLINEAR)[0]
