@@ -49,3 +49,11 @@ def test_small_trees_score_many_rows_without_looking_up_each_rows_node(make_fore
     forest, matrix = make_forest(0, damaged=False)
     forest.goes_left = lambda *_: pytest.fail("rows were tested at their own nodes")
     assert np.isfinite(forest.score(matrix)).all()
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_visits_of_many_rows_follow_from_their_leaves_without_a_descent(make_forest, seed):
+    forest, matrix = make_forest(seed, damaged=True)
+    few_at_a_time = np.sum([forest.visits(part) for part in np.split(matrix, 100)], axis=0)
+    forest.descend = lambda *_: pytest.fail("rows were counted level by level")
+    np.testing.assert_array_equal(forest.visits(matrix), few_at_a_time)
