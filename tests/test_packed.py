@@ -69,3 +69,8 @@ def test_training_codes_odd_series_without_building_the_whole_long_table(odd_pan
 def test_rows_may_still_be_held_out_by_any_of_their_columns(odd_panel):
     training = replace(training_set(odd_panel), train="tm_dw < 5", valid="SALES > 2")
     assert learned_from(training) == learned_from(replace(training, packed_of=None))
+
+
+def test_days_are_held_out_without_building_the_long_table(shop_panel):
+    training = replace(training_set(shop_panel), train="NOT d > 133", valid="d > 133")
+    assert learned_from(without_long_rows(training)) == learned_from(replace(training, packed_of=None))
