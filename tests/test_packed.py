@@ -74,3 +74,8 @@ def test_rows_may_still_be_held_out_by_any_of_their_columns(odd_panel):
 def test_days_are_held_out_without_building_the_long_table(shop_panel):
     training = replace(training_set(shop_panel), train="NOT d > 133", valid="d > 133")
     assert learned_from(without_long_rows(training)) == learned_from(replace(training, packed_of=None))
+
+
+def test_an_earlier_last_day_hides_later_sales_without_building_the_long_table(shop_panel):
+    training = training_set(shop_panel.as_of(133))
+    assert learned_from(without_long_rows(training)) == learned_from(replace(training, packed_of=None))
