@@ -79,3 +79,9 @@ def test_days_are_held_out_without_building_the_long_table(shop_panel):
 def test_an_earlier_last_day_hides_later_sales_without_building_the_long_table(shop_panel):
     training = training_set(shop_panel.as_of(133))
     assert learned_from(without_long_rows(training)) == learned_from(replace(training, packed_of=None))
+
+
+def test_some_of_the_inputs_are_coded_without_building_the_long_table(shop_panel):
+    known_ahead = [name for name in builtin_inputs(shop.SETTINGS) if "_tmp_" not in name]
+    training = replace(training_set(shop_panel), inputs=known_ahead)
+    assert learned_from(without_long_rows(training)) == learned_from(replace(training, packed_of=None))
