@@ -1,4 +1,5 @@
 import logging
+from contextlib import closing
 from dataclasses import replace
 from itertools import product
 
@@ -237,3 +238,12 @@ def test_searching_level_by_level_gives_the_tree_of_splitting_the_best_leaf_each
             places += [2 * places[parent], 2 * places[parent] + 1]
         searched = tree.open_leaves(depth, max_leaves)
     assert tree.nodes["gain"][parents].tolist() == expected
+
+
+@pytest.mark.parametrize("partitions_per_core", [1, 20, 37])
+def test_no_core_waits_for_a_few_last_tasks_of_a_pass(spark, partitions_per_core):
+    n_cores = spark.sparkContext.defaultParallelism
+    blocks = spark.range(0, 1000, 1, n_cores * partitions_per_core)
+    with closing(boosting._CachedBlocks(blocks, SMALL)) as cached:
+        assert cached.n_tasks % n_cores == 0
+        assert n_cores * partitions_per_core <= cached.n_tasks * boosting.PARTITIONS_PER_TASK
