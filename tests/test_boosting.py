@@ -247,3 +247,16 @@ def test_no_core_waits_for_a_few_last_tasks_of_a_pass(spark, partitions_per_core
     with closing(boosting._CachedBlocks(blocks, SMALL)) as cached:
         assert cached.n_tasks % n_cores == 0
         assert n_cores * partitions_per_core <= cached.n_tasks * boosting.PARTITIONS_PER_TASK
+
+
+def test_a_pass_is_handed_only_the_inputs_that_its_trees_need(spark, fitted, tmp_path, monkeypatch):
+    def checked(batches, this_round, **known):
+        batches = list(batches)
+        for block in (row for batch in batches for row in batch.to_pylist()):
+            tested = (trees.value[block["group"]].nodes["tested"] for trees in this_round.pending)
+            needed = set(this_round.inputs).union(*tested)
+            assert [cell is not None for cell in block["bins"]] == [place in needed for place in range(len(INPUTS))]
+        return splits._histograms(iter(batches), this_round, **known)
+
+    monkeypatch.setattr(splits, "_histograms", checked)
+    assert nodes_of(fit(planted_rows(spark), tmp_path)) == nodes_of(fitted)
