@@ -260,3 +260,18 @@ def test_a_pass_is_handed_only_the_inputs_that_its_trees_need(spark, fitted, tmp
 
     monkeypatch.setattr(splits, "_histograms", checked)
     assert nodes_of(fit(planted_rows(spark), tmp_path)) == nodes_of(fitted)
+
+
+def test_even_the_first_tree_gets_large_leaves_by_subtraction(spark, fitted, tmp_path, monkeypatch):
+    search, subtracted = splits._search, []
+
+    def watched(blocks, parts, levels, *others):
+        subtracted.extend(bool(level.families) for level in levels.values() if level.depth >= 2)
+        return search(blocks, parts, levels, *others)
+
+    monkeypatch.setattr(splits, "_search", watched)
+    monkeypatch.setattr(splits, "SUBTRACTION_ROWS", 1)
+    monkeypatch.setattr(splits, "GATHERED_ROWS", 0)
+    first = fit(planted_rows(spark), tmp_path, replace(SMALL, rounds=1))
+    assert subtracted and all(subtracted)
+    assert sorted(first.error_history().collect()) == sorted(fitted.error_history().where("tree_no = 1").collect())
