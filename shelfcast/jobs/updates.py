@@ -15,9 +15,10 @@ from shelfcast.operators.keys import covering, in_batches
 from shelfcast.operators.prices import distinct_prices
 from shelfcast.operators.reports import REPORT_ORDER, standing_reports, with_reported_sales
 from shelfcast.operators.reshape import largest_store, unpivot_days
-from shelfcast.plans.features import feature_table, select_labelled, window_table
+from shelfcast.plans.features import select_labelled, window_table
 from shelfcast.plans.refresh import differing_rows, refreshed_rows
 from shelfcast.plans.run import FeatureRun, bring_up_to_date
+from shelfcast.plans.saving import features_to_save
 from shelfcast.settings import DEFAULTS, Settings
 from shelfcast.sources import schemas
 from shelfcast.sources.scratch import stage
@@ -105,7 +106,8 @@ def rebuild_one_store(
         run.finish("features")
     stores = largest_store(work.inputs.sales()) if store is None else [store]
     own = replace(work.inputs.panel(settings, True, stores), first_release=features.notes()["first_release"])
-    table = features.replace_stores(stores, feature_table(with_reported_sales(own, work.inputs.reports()))).read()
+    recounted = features_to_save(with_reported_sales(own, work.inputs.reports()), features.column)
+    table = features.replace_stores(stores, recounted).read()
     shown = ["enc_dept_id_mean", "enc_item_id_std", "sales_lag_28", "rolling_mean_60"]
     last_values = {name: f"max(if(d = {settings.end_day}, {name}, NULL))" for name in shown if name in table.columns}
     return table.groupBy("id", "store_id", F.col("store_id").isin(stores).alias("rebuilt")).agg(

@@ -6,7 +6,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shelfcast.jobs import features
+from shelfcast.jobs import features, updates
+from shelfcast.plans.features import feature_table
+from shelfcast.plans.saving import features_to_save
 from shelfcast.plans.training_sets import coded_training_rows
 from shelfcast.sources import encoded
 from shelfcast.sources.tables import StoreTable, Table
@@ -72,3 +74,17 @@ def test_the_training_sets_of_odd_series_have_every_digit(spark, odd_inputs, tmp
 def test_the_validation_days_can_be_read_without_the_whole_training_set(spark, shop_dir, tmp_path):
     features.training_sets(spark, shop_dir, str(tmp_path), SETTINGS)
     assert mixed_row_groups(tmp_path / "training") == 0
+
+
+@pytest.mark.parametrize("changes", [{}, {"target": "revenue", "group": "dept_id"}])
+def test_the_saved_features_of_odd_series_have_every_digit(spark, odd_inputs, tmp_path, changes):
+    panel = odd_inputs.panel(replace(SETTINGS, **changes), profiled=True)
+    table = StoreTable(spark, str(tmp_path), panel.settings.group)
+    assert_identical(table.write(features_to_save(panel, table.column)).read(), feature_table(panel))
+
+
+def test_both_the_first_table_and_a_rebuilt_store_are_saved_by_column(spark, shop_dir, tmp_path):
+    updates.rebuild_one_store(spark, shop_dir, str(tmp_path), SETTINGS)
+    paths = list((tmp_path / "features").rglob("*.parquet"))
+    assert len({path.parents[1] for path in paths}) == 2
+    assert all("arrow" in pq.read_metadata(path).created_by for path in paths)
