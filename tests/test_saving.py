@@ -88,3 +88,8 @@ def test_both_the_first_table_and_a_rebuilt_store_are_saved_by_column(spark, sho
     paths = list((tmp_path / "features").rglob("*.parquet"))
     assert len({path.parents[1] for path in paths}) == 2
     assert all("arrow" in pq.read_metadata(path).created_by for path in paths)
+
+
+def test_an_update_can_read_the_tail_without_the_whole_history(spark, shop_dir, tmp_path):
+    updates.update_forecast(spark, shop_dir, str(tmp_path), SETTINGS)
+    assert mixed_row_groups(tmp_path / "features") == 0
